@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.models.results import Quality, publish_predictions
-from waybill.operators.joins import lookup
+from waybill.operators.joins import HotKeys, lookup
 from waybill.operators.profiling import sum_or_zero
-from waybill.plans.lifecycle import Status, fold_log, has_status
+from waybill.plans.lifecycle import services_reaching
 from waybill.runtime import materialize, work_folder
 from waybill.sources.operational import Source, Tables, open_source
 
@@ -32,10 +32,9 @@ WEEKDAY_PRIOR = 2_000
 def city_demand(tables: Tables) -> DataFrame:
     """The ``services`` started per ``city_id`` of their own site and ``day``."""
     sites = tables["sites"].select("site_id", "city_id").where(F.isnotnull("city_id"))
-    starts = fold_log(tables["status_log"].where(has_status(Status.STARTED)))
+    started = services_reaching(tables, "started_at")
     return (
-        lookup(tables["services"], sites, "site_id", "inner")
-        .join(starts.where(F.isnotnull("started_at")), "service_id")
+        lookup(started, sites, "site_id", "inner", HotKeys(tables["services"], "site_id"))
         .groupBy("city_id", F.to_date("started_at").alias("day"))
         .agg(F.count("*").alias("services"))
     )

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.runtime import checkpoint
+from waybill.runtime import checkpoint, materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, keep_order: bool = False
+) -> DataFrame:
     """Put a BIGINT column first that counts from ``start`` by ``order``, ascending, nulls last.
 
     A global ``row_number`` would sort everything in one task. Here the rows are sorted into
@@ -17,10 +19,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     per range is collected. Rows that tie are spread over ranges by the partition they came from,
     so even a flood of identical rows is shared out.
 
-    The sort is checkpointed, because Spark draws range bounds anew on every execution and the
-    counts have to describe the very ranges that get numbered. The result is still in order.
+    The sorted rows are saved first, because Spark draws range bounds anew on every execution and
+    the counts have to describe the very ranges that get numbered. With ``keep_order`` they are
+    saved in a slower form that leaves the result's partitions in order.
     """
-    ranged = checkpoint(
+    save = checkpoint if keep_order else materialize
+    ranged = save(
         rows.withColumn("_origin", F.spark_partition_id())
         .orderBy(*map(F.asc_nulls_last, order), "_origin")
         .select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waybill.functions.numbers import percent
 from waybill.operators.groups import first_n_per_group
 from waybill.operators.joins import HotKeys, lookup
-from waybill.operators.shaping import as_rows
+from waybill.operators.shaping import as_rows, quoted
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -19,17 +19,14 @@ def sum_or_zero(value: Column | str) -> Column:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Each column's type and its numbers of filled and null rows."""
-    counts = rows.agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in rows.columns))
-    return counts.select(
-        as_rows(
-            {
-                "column_name": name,
-                "data_type": data_type,
-                "non_null_rows": F.col(name),
-                "null_rows": F.col("_rows") - F.col(name),
-            }
-            for name, data_type in rows.dtypes
-        )
+    filled = as_rows(
+        {"column_name": name, "data_type": data_type, "non_null_rows": F.count(quoted(name))}
+        for name, data_type in rows.dtypes
+    )
+    return (
+        rows.select(filled, F.count("*").alias("_rows"))
+        .withColumn("null_rows", F.col("_rows") - F.col("non_null_rows"))
+        .drop("_rows")
     )
 
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns, order and types of ``schema``.
 
@@ -16,11 +21,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """
     present = set(rows.columns)
 
-    def fitted(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
+    def fitted(field: StructField) -> str:
+        value = quoted(field.name) if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
 
-    return rows.select(*map(fitted, schema))
+    return rows.selectExpr(*map(fitted, schema))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -39,11 +44,10 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     A record maps output names to columns or constants. If the columns are aggregates, the
     table is scanned once and every record still gives its row when the table is empty.
     """
-    structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in record.items()))
-        for record in records
-    ]
-    return F.inline(F.array(*structs))
+    records = list(records)
+    names = list(records[0])
+    values = [F.lit(record[name]) for record in records for name in names]
+    return F.stack(F.lit(len(records)), *values).alias(*names)
 
 
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:

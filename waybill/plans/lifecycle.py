@@ -1,6 +1,6 @@
 """The life of a service: from log rows to events, milestones and phase durations."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waybill.functions import clock
 from waybill.functions.labels import day_period
 from waybill.operators.shaping import as_rows
-from waybill.sources.operational import Source, open_source
+from waybill.sources.operational import Source, Tables, open_source
 
 
 class Status(IntEnum):
@@ -25,13 +25,13 @@ class Status(IntEnum):
 
 # Each milestone is the earliest or the latest event of one status.
 MILESTONES = {
-    "started_at": (Status.STARTED, F.min),
-    "assigned_at": (Status.ASSIGNED, F.min),
-    "first_incident_at": (Status.INCIDENT, F.min),
-    "last_incident_at": (Status.INCIDENT, F.max),
-    "picked_up_at": (Status.PICKED_UP, F.min),
-    "delivered_at": (Status.DELIVERED, F.min),
-    "closed_at": (Status.CLOSED, F.min),
+    "started_at": (Status.STARTED, "min"),
+    "assigned_at": (Status.ASSIGNED, "min"),
+    "first_incident_at": (Status.INCIDENT, "min"),
+    "last_incident_at": (Status.INCIDENT, "max"),
+    "picked_up_at": (Status.PICKED_UP, "min"),
+    "delivered_at": (Status.DELIVERED, "min"),
+    "closed_at": (Status.CLOSED, "min"),
 }
 
 # The stages that a service is expected to pass, in order. An incident is not one of them.
@@ -52,6 +52,8 @@ DURATIONS = {
     "closing_s": (["delivered_at"], "closed_at"),
 }
 
+MEASURES = (*MILESTONES, *DURATIONS, "incident_count")
+
 # The names under which reports show the four phases that every service goes through.
 PHASE_LABELS = {
     "assignment_s": "Asignación",
@@ -63,7 +65,7 @@ PHASE_LABELS = {
 
 def has_status(*statuses: Status) -> Column:
     """Whether a log row has one of these codes."""
-    return F.col("status_id").isin([status.value for status in statuses])
+    return F.expr(f"status_id IN ({', '.join(str(status.value) for status in statuses)})")
 
 
 def event_time() -> Column:
@@ -97,10 +99,10 @@ def timed_events(log: DataFrame, statuses: Iterable[Status] = Status) -> DataFra
     )
 
 
-def milestone_aggregates(names: Iterable[str] = MILESTONES) -> list[Column]:
+def milestone_aggregates(names: Collection[str] = MILESTONES) -> list[Column]:
     """The aggregates that pick these milestones from a service's rows with an ``event_at``."""
     return [
-        pick(F.when(has_status(status), F.col("event_at"))).alias(name)
+        F.expr(f"{pick}(if(status_id = {status.value}, event_at, NULL)) AS {name}")
         for name, (status, pick) in MILESTONES.items()
         if name in names
     ]
@@ -125,7 +127,7 @@ def fold_log(log: DataFrame) -> DataFrame:
 def combine_folds(folds: DataFrame, *more: Column) -> DataFrame:
     """Merge the folds of separate parts of the log into the fold of all of them together."""
     return folds.groupBy("service_id").agg(
-        *(pick(name).alias(name) for name, (_, pick) in MILESTONES.items()),
+        *(F.expr(f"{pick}({name}) AS {name}") for name, (_, pick) in MILESTONES.items()),
         F.sum("incident_count").alias("incident_count"),
         *more,
     )
@@ -136,12 +138,13 @@ def with_parties(fold: DataFrame, services: DataFrame) -> DataFrame:
     return services.select("service_id", "customer_id", "courier_id").join(fold, "service_id")
 
 
-def with_durations(milestones: DataFrame) -> DataFrame:
-    """Add the five durations in seconds: null if an end is missing, positive if reversed."""
+def with_durations(milestones: DataFrame, names: Collection[str] = DURATIONS) -> DataFrame:
+    """Add the durations in seconds: null if an end is missing, positive if reversed."""
     return milestones.withColumns(
         {
             name: clock.elapsed_absolute(F.coalesce(*starts), F.col(end))
             for name, (starts, end) in DURATIONS.items()
+            if name in names
         }
     )
 
@@ -152,6 +155,23 @@ def measured_phases(lifecycles: DataFrame, *keep: Column | str) -> DataFrame:
     return lifecycles.select(*keep, phases).where(F.col("seconds") > 0)
 
 
+def services_reaching(tables: Tables, *milestones: str) -> DataFrame:
+    """The known services that have all these milestones, with their header and those times.
+
+    Cheaper than the full fold, as the rows of all other codes are dropped in the scan.
+    """
+    statuses = sorted({MILESTONES[name][0] for name in milestones})
+    events = timed_events(tables["status_log"], statuses)
+    reached = events.groupBy("service_id").agg(*milestone_aggregates(milestones)).dropna()
+    return tables["services"].join(reached, "service_id")
+
+
+def measured_deliveries(tables: Tables) -> DataFrame:
+    """The known services whose ``delivery_s`` is above zero, with their header and its two ends."""
+    delivered = services_reaching(tables, "picked_up_at", "delivered_at")
+    return with_durations(delivered, ["delivery_s"]).where(F.col("delivery_s") > 0)
+
+
 def status_event_times(spark: SparkSession, source: Source) -> DataFrame:
     """Every log row with its event time, hour and day period; all null if it is untimed."""
     return (

@@ -1,14 +1,15 @@
 """A copy of the daily fact that is stored by month and corrected month by month."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import month_start
-from waybill.plans.lifecycle import Status, has_status
 from waybill.plans.warehouse.build import with_prerequisites
-from waybill.plans.warehouse.facts import demand_rows
-from waybill.plans.warehouse.model import DAILY, DIMENSIONS, TABLES
-from waybill.plans.warehouse.store import LiveWarehouse, StoredWarehouse
+from waybill.plans.warehouse.facts import demand_rows, request_rows
+from waybill.plans.warehouse.model import DAILY, DIMENSIONS, SNAPSHOT, TABLES
+from waybill.plans.warehouse.store import StoredWarehouse
 from waybill.sources.operational import Source, open_source
 from waybill.sources.partitioned import sync_partitions
 
@@ -21,15 +22,9 @@ def backfill_daily_fact(warehouse: StoredWarehouse, source: Source, folder: str)
     Keys and link are those of ``warehouse``. The rows have no key or load date of their own, as
     one late service would change those in every month. Returns what happened to each month.
     """
-    spark = warehouse.spark
-    tables = open_source(spark, source)
-    starts = {
-        "services": tables["services"],
-        "status_log": tables["status_log"].where(has_status(Status.STARTED)),
-    }
-    dimensions = {name: warehouse[name] for name in REQUIRED_DIMENSIONS}
-    current = LiveWarehouse(spark, starts, warehouse.options, given=dimensions)
-    rows = demand_rows(starts, current, warehouse.options.link).select(
+    tables = open_source(warehouse.spark, source)
+    current = ChainMap({SNAPSHOT: request_rows(tables, warehouse)}, warehouse)
+    rows = demand_rows(tables, current, warehouse.options.link).select(
         *TABLES[DAILY].parents,
         "service_id",
         F.col("service_count").cast("long"),

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.plans.lifecycle import DURATIONS, MILESTONES, combine_folds, fold_log, with_durations
+from waybill.plans.lifecycle import MEASURES, combine_folds, fold_log, with_durations
 from waybill.runtime import materialize
 from waybill.sources.tables import StoredTable
 
-COLUMNS = ("service_id", *MILESTONES, *DURATIONS, "incident_count", "last_batch")
-
 
 def applied_batches(table: StoredTable) -> list[int]:
     """The numbers of the batches that the table contains, in the order they were merged."""
@@ -33,6 +31,6 @@ def merge_log_batch(table: StoredTable, log: DataFrame, services: DataFrame, bat
         known = table.read().join(fresh, "service_id", "semi").select(*fresh.columns)
         changed = combine_folds(fresh.unionByName(known), F.max("last_batch").alias("last_batch"))
 
-    rows = with_durations(changed).select(*COLUMNS)
+    rows = with_durations(changed).select("service_id", *MEASURES, "last_batch")
     table.upsert(rows, ["service_id"], notes={"batches": [*applied, batch]})
     return True

@@ -8,7 +8,7 @@ from waybill.operators.joins import HotKeys, lookup
 from waybill.operators.percentiles import trim_outliers
 from waybill.operators.shaping import as_rows
 from waybill.operators.windows import sum_before, with_running
-from waybill.plans.lifecycle import Status, service_lifecycles, timed_events
+from waybill.plans.lifecycle import Status, measured_deliveries, services_reaching, timed_events
 from waybill.runtime import materialize
 from waybill.sources.operational import Source, open_source
 
@@ -29,7 +29,7 @@ def courier_peak_load(spark: SparkSession, source: Source) -> DataFrame:
         for milestone, step in (("assigned_at", 1), ("delivered_at", -1))
     )
     changes = materialize(
-        service_lifecycles(spark, tables)
+        services_reaching(tables, "assigned_at", "delivered_at")
         .where(F.isnotnull("courier_id") & (F.col("assigned_at") < F.col("delivered_at")))
         .select("courier_id", steps)
         .groupBy("courier_id", "second")
@@ -97,8 +97,8 @@ def courier_shifts(spark: SparkSession, source: Source, max_gap_s: int = 2 * HOU
 def usual_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The deliveries that are not unusually long for their courier, with that courier's fence."""
     deliveries = materialize(
-        service_lifecycles(spark, source)
-        .where((F.col("delivery_s") > 0) & F.isnotnull("courier_id"))
+        measured_deliveries(open_source(spark, source))
+        .where(F.isnotnull("courier_id"))
         .select("service_id", "courier_id", "delivery_s")
     )
     usual = trim_outliers(deliveries, ["courier_id"], "delivery_s")
@@ -114,8 +114,8 @@ def courier_adjusted_pace(spark: SparkSession, source: Source, sweeps: int = 10)
     """
     log_time = F.log("delivery_s")
     pairs = materialize(
-        service_lifecycles(spark, source)
-        .where((F.col("delivery_s") > 0) & F.isnotnull("courier_id") & F.isnotnull("site_id"))
+        measured_deliveries(open_source(spark, source))
+        .where(F.isnotnull("courier_id") & F.isnotnull("site_id"))
         .groupBy("courier_id", "site_id")
         .agg(F.count("*").alias("services"), F.sum(log_time).alias("total"))
     )

@@ -8,7 +8,7 @@ from waybill.functions.durations import measured
 from waybill.functions.text import ascii_lower
 from waybill.operators.components import connected_components
 from waybill.operators.groups import with_group_stats
-from waybill.operators.joins import lookup
+from waybill.operators.joins import HotKeys, lookup
 from waybill.operators.profiling import sum_or_zero
 from waybill.operators.shaping import as_rows, constant_rows
 from waybill.plans.warehouse.dimensions import site_rows
@@ -52,7 +52,7 @@ def location_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
     mean_delivery = F.try_divide(F.sum("delivery_s"), F.sum("deliveries"))
     return (
-        lookup(accounts, sites, "site_id", "inner")
+        lookup(accounts, sites, "site_id", "inner", HotKeys(tables["services"], "site_id"))
         .select(*accounts.columns, areas)
         .unionByName(constant_rows(spark, [{"area_level": "total"}]), allowMissingColumns=True)
         .groupBy("area_level", "area_id", "area_name")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import month_start
-from waybill.plans.lifecycle import measured_phases, service_lifecycles
+from waybill.plans.lifecycle import measured_phases, service_lifecycles, services_reaching
 from waybill.runtime import work_folder
 from waybill.sources.operational import Source, open_source
 from waybill.sources.tables import StoredTable
@@ -32,18 +32,11 @@ def approx_phase_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def daily_activity_sketches(services: DataFrame) -> DataFrame:
+def daily_activity_sketches(started: DataFrame) -> DataFrame:
     """Per starting day, the number of services and a sketch of their customers and couriers."""
-    return (
-        services.where(F.isnotnull("started_at"))
-        .groupBy(F.to_date("started_at").alias("day"))
-        .agg(
-            F.count("*").alias("services"),
-            *(
-                F.hll_sketch_agg(column, SKETCH_BITS).alias(party)
-                for party, column in COUNTED_PARTIES.items()
-            ),
-        )
+    return started.groupBy(F.to_date("started_at").alias("day")).agg(
+        F.count("*").alias("services"),
+        *(F.hll_sketch_agg(key, SKETCH_BITS).alias(party) for party, key in COUNTED_PARTIES.items()),
     )
 
 
@@ -67,7 +60,8 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store the daily sketches, and estimate active customers and couriers from them alone."""
     sketches = StoredTable(spark, target or work_folder(spark, "activity-sketches"))
-    sketches.replace(daily_activity_sketches(service_lifecycles(spark, source)))
+    started = services_reaching(open_source(spark, source), "started_at")
+    sketches.replace(daily_activity_sketches(started))
     return active_per_period(sketches.read())
 
 

@@ -11,7 +11,13 @@ from waybill.operators.groups import first_per_group, ordered_list, top_k
 from waybill.operators.joins import join_null_safe, lookup
 from waybill.operators.shaping import as_rows
 from waybill.operators.windows import max_before, with_running
-from waybill.plans.lifecycle import STAGES, Status, service_milestones, timed_events
+from waybill.plans.lifecycle import (
+    STAGES,
+    Status,
+    service_milestones,
+    services_reaching,
+    timed_events,
+)
 from waybill.plans.warehouse.dimensions import calendar
 from waybill.plans.warehouse.model import DEFAULT_OPTIONS
 from waybill.sources.operational import Source, open_source
@@ -147,12 +153,12 @@ def started_versus_closed(spark: SparkSession, source: Source) -> DataFrame:
 
     A missing customer or courier is a value like any other, and gives one row, not two.
     """
-    services = service_milestones(spark, source)
+    tables = open_source(spark, source)
     keys = ["activity_date", "customer_id", "courier_id"]
 
     def per_day(stage: str) -> DataFrame:
         return (
-            services.where(F.isnotnull(STAGES[stage]))
+            services_reaching(tables, STAGES[stage])
             .withColumn("activity_date", F.to_date(STAGES[stage]))
             .groupBy(*keys)
             .agg(F.count("*").alias(f"{stage}_services"))
@@ -164,10 +170,8 @@ def started_versus_closed(spark: SparkSession, source: Source) -> DataFrame:
 def slowest_services(spark: SparkSession, source: Source, k: int = 100) -> DataFrame:
     """The ``k`` services that took longest from request to closing; ties go to the smaller id."""
     total = elapsed_signed(F.col("started_at"), F.col("closed_at"))
-    completed = (
-        service_milestones(spark, source)
-        .select("service_id", "customer_id", "courier_id", total.alias("total_s"))
-        .where(F.isnotnull("total_s"))
+    completed = services_reaching(open_source(spark, source), "started_at", "closed_at").select(
+        "service_id", "customer_id", "courier_id", total.alias("total_s")
     )
     return top_k(completed, [F.desc("total_s"), "service_id"], k, "row_position")
 

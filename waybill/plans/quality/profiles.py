@@ -10,7 +10,13 @@ from waybill.operators import profiling
 from waybill.operators.groups import first_n_per_group
 from waybill.operators.numbering import number_rows
 from waybill.operators.shaping import union_labeled
-from waybill.plans.lifecycle import DURATIONS, event_second, event_time, service_milestones
+from waybill.plans.lifecycle import (
+    DURATIONS,
+    event_second,
+    event_time,
+    service_milestones,
+    services_reaching,
+)
 from waybill.plans.warehouse.model import SNAPSHOT
 from waybill.plans.warehouse.store import open_warehouse
 from waybill.sources.operational import Source, Tables, open_source
@@ -131,15 +137,11 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def spot_check_services(spark: SparkSession, source: Source, n: int = 3) -> DataFrame:
     """The first ``n`` services of each period of every day, as a repeatable pick for review."""
-    started = (
-        service_milestones(spark, source)
-        .where(F.isnotnull("started_at"))
-        .select(
-            F.to_date("started_at").alias("start_date"),
-            day_period(F.hour("started_at")).alias("day_period"),
-            "service_id",
-            "started_at",
-        )
+    started = services_reaching(open_source(spark, source), "started_at").select(
+        F.to_date("started_at").alias("start_date"),
+        day_period(F.hour("started_at")).alias("day_period"),
+        "service_id",
+        "started_at",
     )
     slot = ["start_date", "day_period"]
     picked = first_n_per_group(started, slot, ["started_at", "service_id"], n, "row_position")

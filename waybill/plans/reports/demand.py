@@ -9,6 +9,7 @@ from waybill.operators.groups import top_rank_per_group
 from waybill.operators.joins import lookup, resolve_keys
 from waybill.plans.warehouse.model import BY_SERVICE, DAILY, HOURLY
 from waybill.plans.warehouse.store import Warehouse, open_warehouse
+from waybill.runtime import materialize
 from waybill.sources.operational import Source
 
 
@@ -17,13 +18,14 @@ def _with_calendar(warehouse: Warehouse, fact: str) -> DataFrame:
     return lookup(warehouse[fact], calendar, "date_key", "inner")
 
 
-def _with_names(counts: DataFrame, warehouse: Warehouse, *parties: str) -> DataFrame:
-    """Add the id and name of each party, ``customer`` or ``site``, whose key the counts have."""
-    columns = {party: [f"{party}_{part}" for part in ("key", "id", "name")] for party in parties}
-    return resolve_keys(
-        counts,
-        {f"{party}_key": warehouse[f"dim_{party}"].select(columns[party]) for party in parties},
-    )
+def _names(warehouse: Warehouse, party: str) -> DataFrame:
+    return warehouse[f"dim_{party}"].select(f"{party}_key", f"{party}_id", f"{party}_name")
+
+
+def _with_names(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the id and the name of the customer and of the site."""
+    parties = ("customer", "site")
+    return resolve_keys(counts, {f"{party}_key": _names(warehouse, party) for party in parties})
 
 
 def _count_services(rows: DataFrame, *by: str) -> DataFrame:
@@ -81,7 +83,7 @@ def customer_monthly_demand(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     counts = _count_services(_with_calendar(warehouse, HOURLY), "customer_key", "year", "month")
     return (
-        _with_names(counts, warehouse, "customer")
+        counts.join(_names(warehouse, "customer"), "customer_key")
         .orderBy("customer_id", "year", "month")
         .withColumn("month_name", month_name(F.col("month")))
         .select("customer_id", "customer_name", "year", "month_name", "services")
@@ -91,12 +93,12 @@ def customer_monthly_demand(spark: SparkSession, source: Source) -> DataFrame:
 def top_site_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's busiest sites, ties kept, with their share of its services; largest first."""
     warehouse = open_warehouse(spark, source)
-    counts = _count_services(warehouse[HOURLY], "customer_key", "site_key")
+    counts = materialize(_count_services(warehouse[HOURLY], "customer_key", "site_key"))
     busiest = top_rank_per_group(
         counts, ["customer_key"], "services", customer_services=F.sum("services")
     )
     return (
-        _with_names(busiest, warehouse, "customer", "site")
+        _with_names(busiest, warehouse)
         .select(
             "customer_id",
             "customer_name",
@@ -118,9 +120,9 @@ def top_site_per_customer_by_service(spark: SparkSession, source: Source) -> Dat
 def customer_site_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Services per customer name and site name, largest first. Namesakes merge."""
     warehouse = open_warehouse(spark, source)
-    counts = _count_services(warehouse[DAILY], "customer_key", "site_key")
+    counts = materialize(_count_services(warehouse[DAILY], "customer_key", "site_key"))
     return (
-        _with_names(counts, warehouse, "customer", "site")
+        _with_names(counts, warehouse)
         .groupBy("customer_name", "site_name")
         .agg(F.sum("services").alias("services"))
         .orderBy(F.desc("services"), "customer_name", "site_name")

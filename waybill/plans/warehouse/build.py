@@ -22,6 +22,19 @@ from waybill.sources.operational import Tables
 # Tables of one stage need only those of earlier stages, and can be loaded side by side.
 LOAD_STAGES = (DIMENSIONS, (SNAPSHOT,), (HOURLY, DAILY, INCIDENTS))
 
+# The operational tables that each warehouse table reads.
+SOURCE_TABLES = {
+    "dim_customer": ("customers", "customer_types", "cities"),
+    "dim_courier": ("couriers", "cities"),
+    "dim_site": ("sites", "cities", "departments"),
+    "dim_incident": ("incidents",),
+    "dim_status": ("statuses",),
+    SNAPSHOT: ("services", "status_log"),
+    HOURLY: ("services",),
+    DAILY: ("services",),
+    INCIDENTS: ("incidents", "services"),
+}
+
 # Surrogate keys count from 1 in this order. The calendar and the hours come with their keys.
 NATURAL_KEYS = {
     "dim_customer": ["customer_id"],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup, resolve_keys
-from waybill.plans.lifecycle import fold_log, with_durations
+from waybill.plans.lifecycle import fold_log, services_reaching, with_durations
 from waybill.plans.warehouse.model import SNAPSHOT, Link
 from waybill.sources.operational import Tables
 
@@ -35,14 +35,25 @@ def with_start_slot(services: DataFrame) -> DataFrame:
     return services.withColumns({"date": F.to_date("started_at"), "hour": F.hour("started_at")})
 
 
+def _with_party_keys(source: Tables, warehouse: Tables) -> DataFrame:
+    """The service headers with customer and courier keys, looked up while rows are still narrow."""
+    return with_dimension_keys(source["services"], warehouse, "customer_id", "courier_id")
+
+
 def snapshot_rows(source: Tables, warehouse: Tables) -> DataFrame:
     """The accumulating snapshot: each logged service's keys, milestones and durations."""
-    # Customers and couriers are looked up on the narrow headers, before the milestones join.
-    headers = with_dimension_keys(source["services"], warehouse, "customer_id", "courier_id")
+    headers = _with_party_keys(source, warehouse)
     services = with_durations(headers.join(fold_log(source["status_log"]), "service_id"))
     return with_dimension_keys(with_start_slot(services), warehouse, "date", "hour")
 
 
+def request_rows(source: Tables, warehouse: Tables) -> DataFrame:
+    """The part of the snapshot that demand depends on: started services and their keys."""
+    keyed = {"services": _with_party_keys(source, warehouse), "status_log": source["status_log"]}
+    started = services_reaching(keyed, "started_at")
+    return with_dimension_keys(with_start_slot(started), warehouse, "date", "hour")
+
+
 def demand_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
     """The snapshot rows that resolve in every dimension and have a site, with its ``site_key``.
 

@@ -1,34 +1,60 @@
-"""Loading the warehouse: in full, from where a run stopped, or one table at a time.
+"""Loading the warehouse: in full, a few tables at a time, or from where a run stopped.
 
-Each table is written aside, audited, and only then published. A refresh consists of one or more
-runs. The target keeps a record of every run, and every table notes the run that wrote it.
+Each table is written aside, audited, and only then marked as finished. Readers move to the new
+tables when the last one is. Every run is recorded in the target before it writes anything.
 """
 
 import logging
 import uuid
 from collections.abc import Iterable
-from typing import Any
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from waybill.operators.constraints import MAX_LENGTH, count_violations
 from waybill.operators.shaping import union_labeled
-from waybill.plans.warehouse.build import LOAD_STAGES, build_table, with_prerequisites
+from waybill.plans.warehouse.build import LOAD_STAGES, SOURCE_TABLES, build_table, with_prerequisites
 from waybill.plans.warehouse.model import DEFAULT_OPTIONS, TABLES, LoadOptions
-from waybill.plans.warehouse.store import LiveWarehouse, StoredWarehouse, open_warehouse
+from waybill.plans.warehouse.store import LiveWarehouse, Run, StoredWarehouse, open_warehouse
 from waybill.runtime import run_concurrently, work_folder
 from waybill.sources.operational import Source, Tables, open_source
+from waybill.sources.tables import MissingTableError
 
 logger = logging.getLogger(__name__)
 
-Run = dict[str, Any]
-
 
 class ConstraintError(ValueError):
     """A table has a broken key or lacks a required value, and was not published."""
 
 
+def refresh_warehouse(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    names: Iterable[str] = TABLES,
+) -> DataFrame:
+    """Rebuild all eleven tables. Returns each one's rows, and how many have an unresolved key."""
+    warehouse = load_tables(spark, source, names, target, options)
+    return describe_tables(warehouse).drop("written_by_run")
+
+
+def resume_refresh(spark: SparkSession, target: str, source: Source | None = None) -> DataFrame:
+    """Finish the latest refresh of ``target`` with the source and options that it recorded.
+
+    Finished tables are not touched. Returns each table's rows and the run that wrote it.
+    """
+    warehouse = StoredWarehouse(spark, target)
+    last = Run.latest_in(warehouse.started)
+    if last is None:
+        raise MissingTableError(f"No refresh was ever started in {target}")
+    if last != warehouse.run:
+        if source is None and last.source is None:
+            raise ValueError("This refresh was started from DataFrames; pass them again")
+        _carry_out(warehouse, source or last.source, replace(last, number=last.number + 1))
+    return describe_tables(warehouse).select("table_name", "row_count", "written_by_run")
+
+
 def start_refresh(
     warehouse: StoredWarehouse,
     source: Source,
@@ -36,17 +62,19 @@ def start_refresh(
     options: LoadOptions = DEFAULT_OPTIONS,
     audited: bool = True,
 ) -> None:
-    """Run a new refresh of these tables and of those they are built from."""
-    wanted = with_prerequisites(names)
-    run = {
-        "refresh": uuid.uuid4().hex,
-        "run": 1,
-        "tables": [name for name in TABLES if name in wanted],
-        "source": source if isinstance(source, str) else None,
-        "options": options.to_record(),
-        "audited": audited,
-    }
-    _carry_out(warehouse, source, run)
+    """Load these tables, any missing ones they are built from, and stored ones built from them."""
+    refresh = uuid.uuid4().hex
+    previous = warehouse.run
+    stored = previous.tables if previous else {}
+    stale = set(names)
+    if previous and replace(previous.options, load_date=options.load_date) != options:
+        stale.update(stored)
+    kept = {name: stored[name] for name in stored if not with_prerequisites([name]) & stale}
+    wanted = with_prerequisites(stale.union(stored))
+
+    tables = {name: kept.get(name, refresh) for name in TABLES if name in wanted}
+    location = source if isinstance(source, str) else None
+    _carry_out(warehouse, source, Run(refresh, 1, tables, location, options, audited))
 
 
 def load_tables(
@@ -70,7 +98,7 @@ def load_table(
     target: str | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Load one table, after those it is built from, and return it as stored."""
+    """:func:`load_tables` for one table, which is returned as stored."""
     return load_tables(spark, source, [name], target, options)[name]
 
 
@@ -88,61 +116,20 @@ def stored_warehouse(
     return warehouse
 
 
-def refresh_warehouse(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """Rebuild all eleven tables. Returns each one's rows, and how many have an unresolved key."""
-    warehouse = load_tables(spark, source, TABLES, target, options)
-    return _row_counts(warehouse, TABLES).withColumn("load_date", F.lit(options.load_date))
-
-
-def resume_refresh(spark: SparkSession, target: str, source: Source | None = None) -> DataFrame:
-    """Finish the latest refresh of ``target`` with the source and options that it recorded.
-
-    Finished tables are not touched. Returns each table's rows and the run that wrote it.
-    """
-    warehouse = StoredWarehouse(spark, target)
-    last = warehouse.latest_run()
-    if warehouse.unfinished(last["tables"]):
-        source = source or last["source"]
-        if source is None:
-            raise ValueError("This refresh was started from DataFrames; pass them again")
-        _carry_out(warehouse, source, {**last, "run": last["run"] + 1})
-
-    names = last["tables"]
-    runs = [warehouse.table(name).notes["run"] for name in names]
-    written_by = F.map_from_arrays(F.lit(names), F.lit(runs))[F.col("table_name")]
-    return _row_counts(warehouse, names).select(
-        "table_name", "row_count", written_by.alias("written_by_run")
-    )
-
-
-def _carry_out(warehouse: StoredWarehouse, source: Source, run: Run) -> None:
-    """Record the run, then load its refresh's unfinished tables stage by stage."""
-    tables = open_source(warehouse.spark, source, verify=True)
-    warehouse.runs.append(run)
+def describe_tables(warehouse: StoredWarehouse) -> DataFrame:
+    """Per stored table: its rows, those with a null key, its load date and the run that wrote it."""
 
-    for stage in LOAD_STAGES:
-        names = [name for name in stage if name in run["tables"]]
-        run_concurrently(
-            warehouse.spark,
-            lambda name: _load_table(warehouse, tables, name, run),
-            warehouse.unfinished(names),
+    def describe(name: str) -> DataFrame:
+        notes = warehouse.table(name).notes
+        keys = [TABLES[name].primary_key, *TABLES[name].parents]
+        return warehouse[name].selectExpr(
+            "count(*) AS row_count",
+            f"count(*) - count({', '.join(keys)}) AS unresolved_rows",
+            f"DATE '{notes['load_date']}' AS load_date",
+            f"{notes['run']} AS written_by_run",
         )
-        warehouse.require(names)
-
 
-def _load_table(warehouse: StoredWarehouse, source: Tables, name: str, run: Run) -> None:
-    options = LoadOptions.from_record(run["options"])
-    warehouse.table(name).replace(
-        build_table(warehouse.spark, name, source, warehouse, options),
-        notes={"refresh": run["refresh"], "run": run["run"]},
-        audit=(lambda rows: audit_table(rows, name, warehouse)) if run["audited"] else None,
-    )
-    logger.info("Published %s", name)
+    return union_labeled({name: describe(name) for name in warehouse.run.tables}, "table_name")
 
 
 def audit_table(rows: DataFrame, name: str, warehouse: Tables) -> None:
@@ -157,12 +144,28 @@ def audit_table(rows: DataFrame, name: str, warehouse: Tables) -> None:
         raise ConstraintError(f"{name} was not published: {'; '.join(broken)}")
 
 
-def _row_counts(warehouse: StoredWarehouse, names: Iterable[str]) -> DataFrame:
-    def counts(name: str) -> DataFrame:
-        keys = F.array(TABLES[name].primary_key, *TABLES[name].parents)
-        return warehouse[name].agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.exists(keys, F.isnull)).alias("unresolved_rows"),
-        )
+def _carry_out(warehouse: StoredWarehouse, source: Source, run: Run) -> None:
+    """Load the unfinished tables of a run, stage by stage, and record it as completed."""
+    spark = warehouse.spark
+    in_use = {name: warehouse.stamp(name) for name in run.tables}
+    warehouse.follow(run)
+    pending = warehouse.unfinished(run.tables)
+
+    # Opening the source first lets a wrong path or schema fail before anything is written.
+    operational = open_source(spark, source, verify=True)
+    needed = sorted({table for name in pending for table in SOURCE_TABLES.get(name, ())})
+    tables = dict(zip(needed, run_concurrently(spark, lambda name: operational[name], needed)))
+    warehouse.started.append(run.to_record())
+
+    notes = {"refresh": run.refresh, "run": run.number, "load_date": str(run.options.load_date)}
+
+    def load(name: str) -> None:
+        rows = build_table(spark, name, tables, warehouse, run.options)
+        audit = (lambda written: audit_table(written, name, warehouse)) if run.audited else None
+        warehouse.table(name).replace(rows, notes, audit=audit, sparing=in_use[name])
+        logger.info("Finished %s", name)
 
-    return union_labeled({name: counts(name) for name in names}, "table_name")
+    for stage in LOAD_STAGES:
+        run_concurrently(spark, load, (name for name in stage if name in pending))
+        warehouse.require(name for name in stage if name in run.tables)
+    warehouse.completed.append(run.to_record())

@@ -1,6 +1,7 @@
-"""Jobs that load one table, with those it takes keys from, and return it as stored.
+"""Jobs that load one table and return it as stored.
 
-Each is a small refresh of its own. Without a ``target`` it goes to a new work folder.
+Tables it takes keys from are reused if ``target`` has them, and loaded otherwise. Stored facts
+that use its keys are reloaded with it. Without a ``target`` it goes to a new work folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession

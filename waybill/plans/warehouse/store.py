@@ -1,19 +1,55 @@
 """Access to the warehouse's tables, stored or derived on the fly from the source."""
 
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.plans.lifecycle import service_lifecycles
+from waybill.plans.warehouse import facts
 from waybill.plans.warehouse.build import build_table
-from waybill.plans.warehouse.facts import pair_incidents
-from waybill.plans.warehouse.model import DEFAULT_OPTIONS, INCIDENTS, SNAPSHOT, TABLES, LoadOptions
+from waybill.plans.warehouse.model import (
+    DAILY,
+    DEFAULT_OPTIONS,
+    HOURLY,
+    INCIDENTS,
+    SNAPSHOT,
+    TABLES,
+    LoadOptions,
+)
 from waybill.sources.files import Journal
 from waybill.sources.operational import DATABASE_SCHEME, Source, Tables, open_source
 from waybill.sources.tables import MissingTableError, StoredTable
 
 
+@dataclass(frozen=True)
+class Run:
+    """One attempt at a refresh, with all that another attempt needs to finish it.
+
+    ``tables`` is the warehouse that it leads to: each table with the refresh that writes it,
+    which is an earlier one for tables that are kept.
+    """
+
+    refresh: str
+    number: int
+    tables: dict[str, str]
+    source: str | None
+    options: LoadOptions
+    audited: bool
+
+    def to_record(self) -> dict[str, Any]:
+        return {**vars(self), "options": self.options.to_record()}
+
+    @classmethod
+    def latest_in(cls, journal: Journal) -> "Run | None":
+        record = journal.latest()
+        if record is None:
+            return None
+        return cls(**{**record, "options": LoadOptions.from_record(record["options"])})
+
+
 class Warehouse(Tables):
     """The eleven tables by name."""
 
@@ -40,81 +76,85 @@ class Warehouse(Tables):
 
 
 class StoredWarehouse(Warehouse):
-    """The tables that a refresh wrote to a folder.
+    """The tables in a folder, as of the last refresh that was completed when it was opened.
 
-    Every refresh numbers its keys anew, so tables of different refreshes must not be joined.
-    Only those that the latest refresh has finished count as present.
+    Every refresh numbers its keys anew, so old facts must never meet new dimensions. Readers
+    therefore stay with the completed refresh while another is running or lies interrupted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.runs = Journal(spark, f"{self.folder}/_runs")
+        self.started = Journal(spark, f"{self.folder}/_started")
+        self.completed = Journal(spark, f"{self.folder}/_completed")
+        self.follow(Run.latest_in(self.completed))
 
-    def __getitem__(self, name: str) -> DataFrame:
-        self.require([name])
-        return self.table(name).read()
+    def follow(self, run: Run | None) -> None:
+        """Show the tables of ``run`` from now on. A loader follows the run it is carrying out."""
+        self.run = run
+        self._opened: dict[str, DataFrame] = {}
 
     @property
     def options(self) -> LoadOptions:
-        """The options of the latest refresh."""
-        return LoadOptions.from_record(self.latest_run()["options"])
+        if self.run is None:
+            raise self._lacking(TABLES)
+        return self.run.options
 
-    def latest_run(self) -> dict[str, Any]:
-        """The record of the last run that was started, finished or not."""
-        run = self.runs.latest()
-        if run is None:
-            raise MissingTableError(f"No refresh was ever started in {self.folder}")
-        return run
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self.require([name])
+            self._opened[name] = self.table(name).read(self.stamp(name))
+        return self._opened[name]
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{TABLES[name].name}")
 
+    def stamp(self, name: str) -> dict[str, str]:
+        """The notes that mark this warehouse's version of a table."""
+        return {"refresh": self.run.tables.get(name, "") if self.run else ""}
+
     def unfinished(self, names: Iterable[str]) -> list[str]:
-        """Those of ``names`` that the latest refresh has not published."""
-        refresh = self.latest_run()["refresh"]
-        return [name for name in names if self.table(name).notes.get("refresh") != refresh]
+        """Those of ``names`` that are not there, or not there completely."""
+        unopened = (name for name in names if name not in self._opened)
+        return [name for name in unopened if not self.table(name).exists(self.stamp(name))]
 
     def require(self, names: Iterable[str]) -> None:
         """Fail, naming what is missing, unless all these tables are present."""
         if missing := self.unfinished(names):
-            raise MissingTableError(
-                f"The warehouse in {self.folder} lacks {', '.join(missing)}; "
-                "run or resume a refresh"
-            )
+            raise self._lacking(missing)
 
+    def _lacking(self, names: Iterable[str]) -> MissingTableError:
+        return MissingTableError(
+            f"The warehouse in {self.folder} lacks {', '.join(names)}; run or resume a refresh"
+        )
 
-class LiveWarehouse(Warehouse):
-    """The tables as unevaluated plans over the source, with natural keys for surrogate keys.
 
-    ``given`` supplies tables to use as they are, such as stored dimensions with their real keys.
-    """
+class LiveWarehouse(Warehouse):
+    """The tables as unevaluated plans over the source, with natural keys for surrogate keys."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: Source,
-        options: LoadOptions = DEFAULT_OPTIONS,
-        given: Tables | None = None,
-    ):
+    def __init__(self, spark: SparkSession, source: Source, options: LoadOptions = DEFAULT_OPTIONS):
         self.spark = spark
         self.source = open_source(spark, source)
         self.options = options
-        self._tables = dict(given or {})
+        self._planned: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = build_table(
-                self.spark, name, self.source, self, self.options, numbered=False
+        if name not in self._planned:
+            earlier: Tables = self
+            if name in (HOURLY, DAILY):
+                earlier = ChainMap({SNAPSHOT: facts.request_rows(self.source, self)}, self)
+            self._planned[name] = build_table(
+                self.spark, name, self.source, earlier, self.options, numbered=False
             )
-        return self._tables[name]
+        return self._planned[name]
 
     def lifecycles(self) -> DataFrame:
         return service_lifecycles(self.spark, self.source)
 
     def incident_texts(self) -> DataFrame:
-        incidents, services = self.source["incidents"], self.source["services"]
-        return pair_incidents(incidents, services, self.options.link).select("description")
+        incidents = self.source["incidents"].select("incident_id", "service_id", "description")
+        services = self.source["services"].select("service_id", "customer_id")
+        return facts.pair_incidents(incidents, services, self.options.link).select("description")
 
 
 def open_warehouse(
@@ -126,7 +166,7 @@ def open_warehouse(
     """
     if isinstance(location, str) and not location.startswith(DATABASE_SCHEME):
         stored = StoredWarehouse(spark, location)
-        location = stored if stored.runs.exists() else location
+        location = stored if stored.started.exists() else location
     if not isinstance(location, Warehouse):
         return LiveWarehouse(spark, location, options or DEFAULT_OPTIONS)
     if options and options.link is not location.options.link:

@@ -52,8 +52,9 @@ class StoredTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def exists(self) -> bool:
-        return self._latest() is not None
+    def exists(self, matching: Notes | None = None) -> bool:
+        """Whether a finished version is there, optionally one whose notes include ``matching``."""
+        return self._latest(matching) is not None
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -65,9 +66,12 @@ class StoredTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self._current().schema)
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays valid until the second replacement from now."""
-        return self._rows(self._current())
+    def read(self, matching: Notes | None = None) -> DataFrame:
+        """The current rows, or the replaced ones if only their notes include ``matching``.
+
+        The DataFrame stays valid until its folder is written over, two replacements later.
+        """
+        return self._rows(self._current(matching))
 
     def declare(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -79,14 +83,17 @@ class StoredTable:
         rows: DataFrame,
         notes: Notes | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        sparing: Notes | None = None,
     ) -> None:
         """Replace the rows and the definition, or create the table.
 
         ``audit`` sees the written rows before anyone else does, and rejects them by raising.
+        The current version stays readable, or instead the one whose notes include ``sparing``.
         """
         previous = self._latest()
         number = previous.number + 1 if previous else 1
-        slot = next(slot for slot in _SLOTS if not previous or slot != previous.slot)
+        spared = (previous and self._latest(sparing)) or previous
+        slot = next(slot for slot in _SLOTS if not spared or slot != spared.slot)
         folder = f"{self.folder}/{slot}"
         rows.write.mode("overwrite").parquet(folder)
         size = Folder(self.spark, folder).size()
@@ -142,13 +149,14 @@ class StoredTable:
     def _journal(self, slot: str) -> Journal:
         return Journal(self.spark, f"{self.folder}/{slot}/_journal")
 
-    def _latest(self) -> _Version | None:
+    def _latest(self, matching: Notes | None = None) -> _Version | None:
         records = filter(None, (self._journal(slot).latest() for slot in _SLOTS))
-        versions = (_Version(**record) for record in records)
+        wanted = (matching or {}).items()
+        versions = [_Version(**record) for record in records if wanted <= record["notes"].items()]
         return max(versions, key=lambda version: version.number, default=None)
 
-    def _current(self) -> _Version:
-        version = self._latest()
+    def _current(self, matching: Notes | None = None) -> _Version:
+        version = self._latest(matching)
         if version is None:
             raise MissingTableError(f"There is no finished table in {self.folder}")
         return version

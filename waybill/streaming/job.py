@@ -125,10 +125,10 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     ``dropDuplicates`` would shuffle every copy to its key's task. An aggregate merges the copies
     first, and a row is new as long as all its sightings carry one batch's timestamp.
     """
-    batch_time = F.current_timestamp()
     return (
-        stream.groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_new"))
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
         .where("_new")
         .drop("_new")
     )

@@ -17,7 +17,10 @@ class ServiceSnapshot(StreamJob):
 
     def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
         known = lifecycle.with_parties(self.settle(changes), self.fixed_tables()["services"])
-        self.table.upsert(lifecycle.with_durations(known), ["service_id"], notes)
+        rows = lifecycle.with_durations(known).select(
+            "service_id", "customer_id", "courier_id", *lifecycle.MEASURES
+        )
+        self.table.upsert(rows, ["service_id"], notes)
 
 
 class OverdueAssignments(StreamJob):
