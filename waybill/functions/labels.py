@@ -1,10 +1,12 @@
 """The Spanish labels that dimensions and reports show in place of codes."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waybill.functions.literals import array_literal
+
 # Month names from January, weekday names from Monday, the six-hour periods of a day from
 # midnight, and the placeholder for missing text.
 MONTH_NAMES = (
@@ -16,25 +18,24 @@ DAY_PERIODS = ("Madrugada", "Mañana", "Tarde", "Noche")
 UNSPECIFIED = "No especificado"
 
 
-def decode(code: Column, labels: Mapping[int, str]) -> Column:
-    """The label of an integer code; null for a code that has none."""
-    table = F.map_from_arrays(F.lit(list(labels)).cast("array<long>"), F.lit(list(labels.values())))
-    return F.try_element_at(table, code.cast("long"))
+def decode(code: Column, labels: Sequence[str], first: int = 0) -> Column:
+    """The label of a code that counts from ``first``; null for a code that has none."""
+    return F.get(array_literal(labels, "string"), (code - first).try_cast("int"))
 
 
 def month_name(month: Column) -> Column:
     """The name of month 1 to 12."""
-    return decode(month, dict(enumerate(MONTH_NAMES, start=1)))
+    return decode(month, MONTH_NAMES, first=1)
 
 
 def weekday_name(weekday: Column) -> Column:
     """The name of weekday 0 (Monday) to 6."""
-    return decode(weekday, dict(enumerate(WEEKDAY_NAMES)))
+    return decode(weekday, WEEKDAY_NAMES)
 
 
 def day_period(hour: Column) -> Column:
     """The period of the day that hour 0 to 23 lies in."""
-    return decode(F.floor(hour / 6), dict(enumerate(DAY_PERIODS)))
+    return decode(F.floor(hour / 6), DAY_PERIODS)
 
 
 def fill_unspecified(text: Column, placeholder: str = UNSPECIFIED) -> Column:

@@ -65,7 +65,7 @@ class AdditiveModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the stored model's expected outcome. A model trained on nothing returns no rows."""
-        overall = self.table.notes["overall"]
+        overall = self.table.notes()["overall"]
         stored = self.table.read()
         effects = {
             factor: stored.where(F.col("factor") == factor)

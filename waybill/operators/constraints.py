@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.operators.profiling import sum_or_zero
-from waybill.operators.shaping import as_rows, union_all, union_labeled
+from waybill.operators.shaping import as_rows, label_rows, quoted, union_all, union_labeled
 
 PRIMARY_KEY = "primary_key"
 FOREIGN_KEY = "foreign_key"
@@ -43,7 +43,7 @@ class TableDefinition:
         """The table that each foreign key points to."""
         return {field.name: field.parent for field in self.fields if field.parent}
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(", ".join(f"{f.name} {f.data_type}" for f in self.fields))
 
@@ -53,29 +53,26 @@ def dangling_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
 
     All columns are counted by value in one pass, so the join sees each value once.
     """
-    values = rows.unpivot([], list(parents), "column_name", "id").groupBy("column_name", "id")
+    cell = ["column_name", "id"]
+    tallies = rows.unpivot([], list(parents), *cell).groupBy(*cell).count()
     known = union_labeled(
-        {name: parent.select(F.col(name).alias("id")) for name, parent in parents.items()},
+        {name: table.selectExpr(f"{quoted(name)} AS id") for name, table in parents.items()},
         "column_name",
     )
-    tallies = (
-        values.agg(F.count("*").alias("rows"))
-        .join(known.distinct().withColumn("known", F.lit(True)), ["column_name", "id"], "left")
-        .withColumn("orphan", F.isnotnull("id") & F.isnull("known"))
+    every_column = label_rows(rows.sparkSession, "column_name", parents)
+    return (
+        tallies.join(known.distinct().withColumn("known", F.lit(True)), cell, "left")
+        .unionByName(every_column, allowMissingColumns=True)
+        .selectExpr(*cell, "ifnull(count, 0) AS n", "id IS NOT NULL AND known IS NULL AS orphan")
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(n) AS row_count"),
+            F.expr("sum(if(id IS NULL, n, 0)) AS null_rows"),
+            F.expr("sum(if(orphan, n, 0)) AS orphan_rows"),
+            F.expr("count_if(orphan) AS orphan_ids"),
+        )
     )
 
-    def record(name: str) -> dict[str, Column | str]:
-        own = F.col("column_name") == name
-        return {
-            "column_name": name,
-            "row_count": sum_or_zero(F.when(own, F.col("rows"))),
-            "null_rows": sum_or_zero(F.when(own & F.isnull("id"), F.col("rows"))),
-            "orphan_rows": sum_or_zero(F.when(own & F.col("orphan"), F.col("rows"))),
-            "orphan_ids": F.count_if(own & F.col("orphan")),
-        }
-
-    return tallies.select(as_rows(map(record, parents)))
-
 
 def count_violations(
     rows: DataFrame, definition: TableDefinition, tables: Mapping[str, DataFrame]
@@ -85,22 +82,20 @@ def count_violations(
     ``tables`` holds the parents of its foreign keys. A null foreign key breaks nothing.
     """
 
-    def rule(column: str, name: str, violations: Column) -> dict[str, Column | str]:
-        return {"column_name": column, "rule_name": name, "violations": violations}
+    def rule(column: str, name: str, violations: str) -> dict[str, Column | str]:
+        return {"column_name": column, "rule_name": name, "violations": F.expr(violations)}
 
     key = definition.primary_key
-    bad_keys = rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1))
-    results = [bad_keys.select(as_rows([rule(key, PRIMARY_KEY, sum_or_zero("count"))]))]
-
-    row_rules = [
-        rule(field.name, NOT_NULL, F.count_if(F.isnull(field.name)))
-        for field in definition.fields
-        if field.required
-    ] + [
-        rule(field.name, MAX_LENGTH, F.count_if(F.length(field.name) > field.max_length))
-        for field in definition.fields
-        if field.max_length
-    ]
+    bad_keys = rows.groupBy(key).count().where(f"{quoted(key)} IS NULL OR count > 1")
+    results = [bad_keys.select(as_rows([rule(key, PRIMARY_KEY, "ifnull(sum(count), 0)")]))]
+
+    row_rules = []
+    for field in definition.fields:
+        value = quoted(field.name)
+        if field.required:
+            row_rules.append(rule(field.name, NOT_NULL, f"count_if({value} IS NULL)"))
+        if limit := field.max_length:
+            row_rules.append(rule(field.name, MAX_LENGTH, f"count_if(length({value}) > {limit})"))
     if row_rules:
         results.append(rows.select(as_rows(row_rules)))
 

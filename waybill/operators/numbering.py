@@ -1,11 +1,11 @@
 """Gap-free row numbers for tables of any size."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.literals import array_literal
 from waybill.runtime import checkpoint, materialize
 
 
@@ -38,5 +38,5 @@ def number_rows(
     for index, first_slot, size in ranges:
         shifts[index] = start - first_slot
         start += size
-    shift = F.from_json(F.lit(json.dumps(shifts)), "array<long>")[F.col("_range")]
+    shift = array_literal(shifts, "long")[F.col("_range")]
     return ranged.select((F.col("_slot") + shift).alias(name), *rows.columns)

@@ -6,8 +6,6 @@ the wanted ranks, and look inside those alone.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from waybill.operators.joins import join_null_safe, lookup
 
 BLOCK_BITS = 12
 FENCE_FACTOR = 1.5
+_EDGES = ("floor", "ceil")
 
 
 def histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -27,20 +26,14 @@ def histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def _holds(rank: Column) -> Column:
-    """Whether the 0-based ``rank`` falls on one of the values that this row stands for."""
-    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("weight"))
-
-
-def _position(fraction: float) -> Column:
-    return (F.col("n") - 1) * fraction
+def _holds(edge: str, fraction: float) -> str:
+    """SQL for whether a row covers the rank at the ``floor`` or ``ceil`` of a percentile."""
+    return f"{edge}((n - 1) * {fraction}D) BETWEEN _below AND _below + weight - 1"
 
 
 def _interpolated(fraction: float) -> Column:
-    position = _position(fraction)
-    lower = F.max(F.when(_holds(F.floor(position)), F.col("value")))
-    upper = F.max(F.when(_holds(F.ceil(position)), F.col("value")))
-    return lower + (upper - lower) * (position - F.floor(position))
+    lower, upper = (f"max(if({_holds(edge, fraction)}, value, NULL))" for edge in _EDGES)
+    return F.expr(f"{lower} + ({upper} - {lower}) * ((n - 1) * {fraction}D % 1)")
 
 
 def describe(counts: DataFrame, by: Sequence[str], percentiles: Mapping[str, float]) -> DataFrame:
@@ -51,7 +44,7 @@ def describe(counts: DataFrame, by: Sequence[str], percentiles: Mapping[str, flo
     blocked = counts.withColumn("_block", F.shiftright("value", BLOCK_BITS))
     weight = F.sum("weight")
     group = Window.partitionBy(*by)
-    wanted = [_holds(edge(_position(p))) for p in percentiles.values() for edge in (F.floor, F.ceil)]
+    wanted = " OR ".join(_holds(edge, p) for p in percentiles.values() for edge in _EDGES)
     blocks = (
         blocked.groupBy(*by, "_block")
         .agg(
@@ -69,7 +62,7 @@ def describe(counts: DataFrame, by: Sequence[str], percentiles: Mapping[str, flo
                 "_below": weight.over(group.orderBy("_block")) - F.col("weight"),
             }
         )
-        .where(reduce(or_, wanted))
+        .where(wanted)
         .drop("weight")
     )
     in_block = Window.partitionBy(*by, "_block").orderBy("value")

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from waybill.functions.literals import array_literal
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
@@ -50,6 +52,7 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.stack(F.lit(len(records)), *values).alias(*names)
 
 
-def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
-    """A few fixed rows, such as the categories that a report shows even when they are empty."""
-    return spark.range(0, 1, numPartitions=1).select(as_rows(records))
+def label_rows(spark: SparkSession, name: str, labels: Iterable[str]) -> DataFrame:
+    """One row per label, for the categories that a result shows even when they are empty."""
+    values = F.explode(array_literal(list(labels), "string"))
+    return spark.range(0, 1, numPartitions=1).select(values.alias(name))

@@ -76,7 +76,7 @@ def delivery_by_day_period(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def slow_for_their_site(spark: SparkSession, source: Source, factor: float = 2) -> DataFrame:
+def slow_for_their_site(spark: SparkSession, source: Source, factor: float = 2.0) -> DataFrame:
     """The deliveries that took more than ``factor`` times the mean of their site."""
     deliveries = materialize(
         measured_deliveries(open_source(spark, source))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waybill.operators.numbering import number_rows
 from waybill.operators.windows import max_before, min_after, sum_before, with_running
 from waybill.plans.warehouse.dimensions import customer_rows
+from waybill.plans.warehouse.store import StoredWarehouse
 from waybill.runtime import materialize, work_folder
 from waybill.sources.operational import Source, open_source
 from waybill.sources.tables import StoredTable
@@ -23,13 +24,17 @@ def _last_edits(edits: DataFrame, *by: str) -> DataFrame:
     return edits.groupBy(*by).agg(winner.alias("edit")).select(*by, "edit.*")
 
 
-def upsert_customers(dimension: StoredTable, source: Source, load_date: date) -> DataFrame:
+def upsert_customers(warehouse: StoredWarehouse, source: Source, load_date: date) -> DataFrame:
     """Apply the source's ``customer_edits`` to the stored dimension, and return it.
 
     Known customers keep their keys, so facts stay valid; new ones get the next keys in id order.
     Only rows that really change are written and take ``load_date``, all in one atomic step.
     """
-    tables = open_source(dimension.spark, source)
+    warehouse.require(["dim_customer"])
+    dimension = warehouse.table("dim_customer")
+    if dimension.notes() != dimension.notes(warehouse.stamp("dim_customer")):
+        raise RuntimeError(f"Finish the refresh of {warehouse.folder} before editing customers")
+    tables = open_source(warehouse.spark, source)
     stored = dimension.read()
     attributes = stored.drop("customer_key", "customer_id", "load_date").columns
 
@@ -47,8 +52,9 @@ def upsert_customers(dimension: StoredTable, source: Source, load_date: date) ->
     newcomers = changed.where(is_new).drop("customer_key")
     inserted = number_rows(newcomers, ["customer_id"], "customer_key", start=last_key + 1)
     rows = changed.where(~is_new).unionByName(inserted).withColumn("load_date", F.lit(load_date))
-    dimension.upsert(rows, ["customer_id"], dimension.notes)
-    return dimension.read()
+    dimension.upsert(rows, ["customer_id"], dimension.notes())
+    warehouse.follow(warehouse.run)
+    return warehouse["dim_customer"]
 
 
 def customer_versions(customers: DataFrame, edits: DataFrame) -> DataFrame:

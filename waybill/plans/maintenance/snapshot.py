@@ -10,7 +10,7 @@ from waybill.sources.tables import StoredTable
 
 def applied_batches(table: StoredTable) -> list[int]:
     """The numbers of the batches that the table contains, in the order they were merged."""
-    return table.notes.get("batches", [])
+    return table.notes().get("batches", [])
 
 
 def merge_log_batch(table: StoredTable, log: DataFrame, services: DataFrame, batch: int) -> bool:

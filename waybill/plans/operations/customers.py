@@ -10,7 +10,7 @@ from waybill.operators.components import connected_components
 from waybill.operators.groups import with_group_stats
 from waybill.operators.joins import HotKeys, lookup
 from waybill.operators.profiling import sum_or_zero
-from waybill.operators.shaping import as_rows, constant_rows
+from waybill.operators.shaping import as_rows, label_rows
 from waybill.plans.warehouse.dimensions import site_rows
 from waybill.plans.warehouse.facts import demand_rows
 from waybill.plans.warehouse.model import Link
@@ -54,7 +54,7 @@ def location_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lookup(accounts, sites, "site_id", "inner", HotKeys(tables["services"], "site_id"))
         .select(*accounts.columns, areas)
-        .unionByName(constant_rows(spark, [{"area_level": "total"}]), allowMissingColumns=True)
+        .unionByName(label_rows(spark, "area_level", ["total"]), allowMissingColumns=True)
         .groupBy("area_level", "area_id", "area_name")
         .agg(
             sum_or_zero("services").alias("services"),

@@ -7,7 +7,7 @@ from waybill.functions.clock import DAY, HOUR, MINUTE, elapsed_signed
 from waybill.functions.durations import measured
 from waybill.functions.numbers import exact_sum, percent, rounded_ratio
 from waybill.operators.percentiles import describe, histogram
-from waybill.operators.shaping import constant_rows
+from waybill.operators.shaping import label_rows
 from waybill.plans.lifecycle import PHASE_LABELS, measured_phases
 from waybill.plans.warehouse.facts import key_map
 from waybill.plans.warehouse.model import SNAPSHOT
@@ -73,7 +73,7 @@ def phase_bottlenecks(spark: SparkSession, source: Source) -> DataFrame:
     """
     waits = measured_phases(open_warehouse(spark, source).lifecycles())
     stats = describe(histogram(waits, ["phase"], "seconds"), ["phase"], {"median": 0.5})
-    phases = constant_rows(spark, ({"phase": label} for label in PHASE_LABELS.values()))
+    phases = label_rows(spark, "phase", PHASE_LABELS.values())
     return (
         phases.join(stats, "phase", "left")
         .select(

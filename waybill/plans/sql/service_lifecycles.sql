@@ -1,4 +1,4 @@
-SELECT milestones.*, services.site_id,
+SELECT services.*, milestones.* EXCLUDE (service_id, customer_id, courier_id),
     abs(date_diff('second', started_at, assigned_at)) AS assignment_s,
     abs(date_diff('second', first_incident_at, last_incident_at)) AS incident_s,
     abs(date_diff('second', coalesce(last_incident_at, assigned_at), picked_up_at)) AS pickup_s,

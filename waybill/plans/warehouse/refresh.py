@@ -120,7 +120,7 @@ def describe_tables(warehouse: StoredWarehouse) -> DataFrame:
     """Per stored table: its rows, those with a null key, its load date and the run that wrote it."""
 
     def describe(name: str) -> DataFrame:
-        notes = warehouse.table(name).notes
+        notes = warehouse.table(name).notes(warehouse.stamp(name))
         keys = [TABLES[name].primary_key, *TABLES[name].parents]
         return warehouse[name].selectExpr(
             "count(*) AS row_count",

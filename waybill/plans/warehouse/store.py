@@ -87,6 +87,7 @@ class StoredWarehouse(Warehouse):
         self.folder = folder.rstrip("/")
         self.started = Journal(spark, f"{self.folder}/_started")
         self.completed = Journal(spark, f"{self.folder}/_completed")
+        self._storage: dict[str, StoredTable] = {}
         self.follow(Run.latest_in(self.completed))
 
     def follow(self, run: Run | None) -> None:
@@ -107,7 +108,10 @@ class StoredWarehouse(Warehouse):
         return self._opened[name]
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{TABLES[name].name}")
+        """The storage of one table, with all its versions."""
+        if name not in self._storage:
+            self._storage[name] = StoredTable(self.spark, f"{self.folder}/{TABLES[name].name}")
+        return self._storage[name]
 
     def stamp(self, name: str) -> dict[str, str]:
         """The notes that mark this warehouse's version of a table."""

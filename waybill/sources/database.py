@@ -58,21 +58,26 @@ class Database:
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Drop a table if it exists and create it anew from ``rows``."""
-        self._writer(rows, table).mode("overwrite").save()
+        self._overwrite(rows, table, truncate=False)
 
     def reload(self, rows: DataFrame, table: str) -> None:
         """Replace all rows of an existing table and keep its definition, grants and indexes.
 
-        The rows are computed before the table is emptied. Each task commits separately, and one
-        that is retried after its commit inserts twice, so the load ends by comparing row counts.
-        After any error, running it again repairs the table.
+        Columns are matched by name in any case, as some databases store names in capitals.
         """
         definition = self.read_table(table).schema
         spelling = {name.lower(): name for name in definition.names}
         renamed = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
-        staged = materialize(conform(renamed, definition))
-        self._writer(staged, table).mode("overwrite").option("truncate", True).save()
+        self._overwrite(conform(renamed, definition), table, truncate=True)
+
+    def _overwrite(self, rows: DataFrame, table: str, truncate: bool) -> None:
+        """Replace a table's rows. After any error, doing it again repairs the table.
 
+        The rows are computed before the table is emptied. Each task commits separately, and one
+        that is retried after its commit inserts twice, so the load ends by comparing row counts.
+        """
+        staged = materialize(rows)
+        self._writer(staged, table).mode("overwrite").option("truncate", truncate).save()
         expected = staged.count()
         (loaded,) = self.read_query(f'SELECT COUNT(*) AS "loaded" FROM {table}').first()
         if loaded != expected:

@@ -51,15 +51,15 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._journals = {slot: Journal(spark, f"{self.folder}/{slot}/_journal") for slot in _SLOTS}
 
     def exists(self, matching: Notes | None = None) -> bool:
         """Whether a finished version is there, optionally one whose notes include ``matching``."""
         return self._latest(matching) is not None
 
-    @property
-    def notes(self) -> dict[str, Any]:
+    def notes(self, matching: Notes | None = None) -> dict[str, Any]:
         """What the last write recorded, such as the batches applied so far."""
-        version = self._latest()
+        version = self._latest(matching)
         return version.notes if version else {}
 
     @property
@@ -144,13 +144,10 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one set of files, with the same rows and notes."""
-        self.replace(self.read(), self.notes)
-
-    def _journal(self, slot: str) -> Journal:
-        return Journal(self.spark, f"{self.folder}/{slot}/_journal")
+        self.replace(self.read(), self.notes())
 
     def _latest(self, matching: Notes | None = None) -> _Version | None:
-        records = filter(None, (self._journal(slot).latest() for slot in _SLOTS))
+        records = filter(None, (journal.latest() for journal in self._journals.values()))
         wanted = (matching or {}).items()
         versions = [_Version(**record) for record in records if wanted <= record["notes"].items()]
         return max(versions, key=lambda version: version.number, default=None)
@@ -162,7 +159,7 @@ class StoredTable:
         return version
 
     def _commit(self, version: _Version) -> None:
-        self._journal(version.slot).append(asdict(version))
+        self._journals[version.slot].append(asdict(version))
 
     def _stage(self, previous: _Version, rows: DataFrame, notes: Notes | None) -> _Version:
         """Write an addition, and describe the version that it makes once committed."""

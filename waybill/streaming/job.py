@@ -113,7 +113,7 @@ def holds_batch(table: StoredTable, batch: int) -> bool:
 
     An earlier number means that the saved progress was lost, and rows would be counted again.
     """
-    last = table.notes.get("batch", -1)
+    last = table.notes().get("batch", -1)
     if batch < last:
         raise RuntimeError(f"{table.folder} is at batch {last}, but the stream is at {batch}")
     return batch == last

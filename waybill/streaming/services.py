@@ -74,4 +74,4 @@ class OverdueAssignments(StreamJob):
         )
 
     def _clock(self) -> Column:
-        return F.lit(self.table.notes.get("clock")).cast("timestamp_ntz")
+        return F.lit(self.table.notes().get("clock")).cast("timestamp_ntz")
