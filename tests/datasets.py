@@ -60,7 +60,7 @@ _BAD_TIMES = [
     "08:60:00", "08:00:60", "０８:00:00", "08:00:00,5", ".08:00:00", "+8:00:00",
 ]
 _TEXTS = [
-    None, "", " ", "Vía cerrada", "VÍA  CERRADA ", "Vía\tcerrada", "via cerrada", "Ñandú",
+    None, "", " ", "Vía cerrada", "VÍA  CERRADA ", "Vi\u0301a\tcerrada", "via cerrada", "Ñandú",
     'dijo "no",\nsalió 🛵', "🛵" * 60, "x" * 300, "y" * 100 + " ",
 ]
 _LINES = [
@@ -121,7 +121,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
                 incidents.append((occurred_at, link(), link(), pick(_TEXTS), service_id))
     rng.shuffle(log)
     rng.shuffle(incidents)
-    edits = [(edit, moment(pick(_MOMENTS[:2])), *customer(pick([*ids, 1, 4, -9]))) for edit in range(90)]
+    edited = [*ids, 1, 4, -9]
+    edits = [(edit, moment(pick(_MOMENTS[:2])), *customer(pick(edited))) for edit in range(90)]
 
     return {
         "status_log": log,

@@ -46,10 +46,11 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert _arrow_rows(actual) == [
-        tuple(pytest.approx(value, rel=1e-12) if isinstance(value, float) else value for value in row)
-        for row in _arrow_rows(expected)
-    ]
+    assert _arrow_rows(actual) == [tuple(map(_nearly, row)) for row in _arrow_rows(expected)]
+
+
+def _nearly(value):
+    return pytest.approx(value, rel=1e-12) if isinstance(value, float) else value
 
 
 def _arrow_rows(table: pa.Table) -> list[tuple]:

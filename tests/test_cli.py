@@ -45,17 +45,18 @@ def test_a_warehouse_is_loaded_queried_and_maintained(spark, awkward, tmp_path,
 
 
 def test_batches_and_streams_reach_the_same_services(spark, awkward, tmp_path, capsys):
-    open_source(spark, awkward)["status_log"].write.parquet(f"{tmp_path}/log")
+    log, merged, streamed = (str(tmp_path / name) for name in ("log", "merged", "streamed"))
+    open_source(spark, awkward)["status_log"].write.parquet(log)
     for _ in range(2):
-        waybill(f"merge-batch --source {awkward} --log {tmp_path}/log --batch 1 --target {tmp_path}/a")
+        waybill(f"merge-batch --source {awkward} --log {log} --batch 1 --target {merged}")
     assert "already merged" in capsys.readouterr().out
 
     waybill(
-        f"stream service-snapshot --source {awkward} --inbox {tmp_path}/log --target {tmp_path}/b "
+        f"stream service-snapshot --source {awkward} --inbox {log} --target {streamed} "
         "--state-partitions 1"
     )
-    merged, streamed = StoredTable(spark, f"{tmp_path}/a"), StoredTable(spark, f"{tmp_path}/b/table")
-    assert merged.read().count() == streamed.read().count() > 0
+    counts = [StoredTable(spark, folder).read().count() for folder in (merged, f"{streamed}/table")]
+    assert counts[0] == counts[1] > 0
 
 
 def test_a_job_runs_by_name_with_its_parameters(spark, sample, tmp_path):

@@ -76,9 +76,10 @@ def test_duration_text_round_trips_past_99_hours(spark):
 
 def test_ratios_are_rounded_like_exact_decimals(spark):
     rng = random.Random(0)
-    pairs = [(rng.randint(-(10**6), 10**6), rng.choice([8, 40, 160, 200, 3600])) for _ in range(300)]
+    pairs = [(rng.randint(-(10**6), 10**6), divisor) for divisor in [8, 40, 160, 200, 3600] * 60]
     pairs += [(5 * 10**15 - 1, 10**18), (5 * 10**15, 10**18), (-1, 200), (-1, 201)]
-    cases = {(a, b): float((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, b in pairs}
+    cent = Decimal("0.01")
+    cases = {(a, b): float((Decimal(a) / b).quantize(cent, ROUND_HALF_UP)) for a, b in pairs}
     check(spark, numbers.rounded_ratio, "bigint bigint", {**cases, (1, 0): None, (None, 2): None})
 
 
@@ -95,10 +96,10 @@ def test_ids_are_plain_ascii_digits(spark):
 def test_wordings_ignore_accents_ascii_case_and_spacing(spark):
     cases = {
         " SEÑAL\t\r\n Débil ": "senal debil",
-        "señal débil": "senal debil",
+        "sen\u0303al de\u0301bil": "senal debil",
         "ØRE ДОМ": "Øre ДОМ",
-        "한": "한",
-        " ́\n": None,
+        "한": "\u1112\u1161\u11ab",
+        " \u0301\n": None,
         None: None,
     }
     check(spark, text.normalize_wording, "string", cases)
@@ -106,4 +107,5 @@ def test_wordings_ignore_accents_ascii_case_and_spacing(spark):
 
 def test_words_and_trigrams(spark):
     check(spark, text.plain_words, "string", {"¡Vía 12, CERRADA! 🛵": "via cerrada", None: ""})
-    check(spark, text.trigrams, "string", {"ok": [" ok", "ok "], "aaaa": [" aa", "aaa", "aa "], "": []})
+    grams = {"ok": [" ok", "ok "], "aaaa": [" aa", "aaa", "aa "], "": []}
+    check(spark, text.trigrams, "string", grams)

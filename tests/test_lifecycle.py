@@ -12,7 +12,10 @@ from waybill.plans.warehouse.exports import durations_from_text, snapshot_text_e
 # Per service: its events, then assignment, incident, pickup, delivery and closing seconds and
 # the incident count.
 CASES = {
-    101: ("1@08:00:00, 2@08:10:00, 4@08:30:00, 5@09:00:00, 6@09:05:00", 600, None, 1200, 1800, 300, 0),
+    101: (
+        "1@08:00:00, 2@08:10:00, 4@08:30:00, 5@09:00:00, 6@09:05:00",
+        600, None, 1200, 1800, 300, 0,
+    ),
     102: (
         "1@10:00:00, 2@10:05:00, 3@10:10:00, 3@10:25:00, 4@10:40:00, 5@11:00:00",
         300, 900, 900, 1200, None, 2,
@@ -22,7 +25,10 @@ CASES = {
     105: ("1@05:59:59, 3@06:30:00", None, 0, None, None, None, 1),
     106: ("2@09:00:00, 4@09:20:00, 5@09:50:00, 6@10:00:00", None, None, 1200, 1800, 600, 0),
     107: ("1@06:00:00, 2@06:00:00, 4@2024-03-09 09:04:05", 0, None, 443_045, None, None, 0),
-    108: ("1@13:00:00, 2@13:10:00, 4@13:20:00, 3@14:00:00, 5@14:30:00", 600, 0, 2400, 4200, None, 1),
+    108: (
+        "1@13:00:00, 2@13:10:00, 4@13:20:00, 3@14:00:00, 5@14:30:00",
+        600, 0, 2400, 4200, None, 1,
+    ),
     109: ("1@2025-01-02 08:00:00", None, None, None, None, None, 0),
 }
 

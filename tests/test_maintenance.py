@@ -89,7 +89,8 @@ def test_edits_keep_keys_and_applying_them_again_changes_nothing(spark, make_sou
     warehouse = load_tables(spark, source, ["dim_customer"])
     for load_date in (EDITED, date(2025, 2, 3)):
         rows = upsert_customers(warehouse, source, load_date)
-        assert in_any_order(rows.select("customer_key", "customer_id", "customer_name", "load_date")) == [
+        shown = rows.select("customer_key", "customer_id", "customer_name", "load_date")
+        assert in_any_order(shown) == [
             (1, 10, "Same", LOADED),
             (2, 20, "Winner", EDITED),
             (3, 30, None, EDITED),

@@ -23,7 +23,7 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("keep_order", [False, True])
 def test_rows_are_numbered_without_gaps_across_ranges(spark, keep_order):
     rng = random.Random(0)
-    values = [(rng.choice([None, 7, rng.getrandbits(63)]), rng.choice([None, 1, 2])) for _ in range(900)]
+    values = [(rng.choice([None, 7, rng.getrandbits(63)]), b) for b in [None, 1, 2] * 300]
     rows = frame(spark, "a bigint, b bigint", values).repartition(5)
     with without_broadcasts(spark):
         numbered = tuples(number_rows(rows, ["a", "b"], "n", start=0, keep_order=keep_order))
@@ -123,7 +123,8 @@ def test_each_column_takes_its_own_first_value(spark):
 
 def test_lists_keep_repeats_and_top_ranks_keep_ties(spark):
     rows = frame(spark, "g int, v int", [(1, 9), (1, 2), (1, 9), (1, None), (None, 4)])
-    assert in_any_order(groups.ordered_list(rows, ["g"], "v", "all")) == [(1, [2, 9, 9]), (None, [4])]
+    lists = groups.ordered_list(rows, ["g"], "v", "all")
+    assert in_any_order(lists) == [(1, [2, 9, 9]), (None, [4])]
     assert in_any_order(groups.top_rank_per_group(rows, ["g"], "v")) == [(1, 9), (1, 9), (None, 4)]
 
 
@@ -156,7 +157,8 @@ def test_a_repeated_dimension_key_shows_as_growth_at_its_lookup(spark):
         profiling.LookupStep("first", frame(spark, "a int", [(1,), (1,), (2,), (None,)]), "a"),
         profiling.LookupStep("second", frame(spark, "b int", [(1,)] * 3), "b"),
     ]
-    assert tuples(profiling.lookup_audit(rows, steps)) == [(1, "first", 4, 6, 1), (2, "second", 6, 12, 3)]
+    audit = profiling.lookup_audit(rows, steps)
+    assert tuples(audit) == [(1, "first", 4, 6, 1), (2, "second", 6, 12, 3)]
 
 
 def test_every_kind_of_broken_constraint_is_counted(spark):
@@ -168,7 +170,8 @@ def test_every_kind_of_broken_constraint_is_counted(spark):
     data = [(1, 1, "🛵🛵"), (2, None, "ab "), (2, 9, None), (None, 9, ""), (3, 1, None)]
     rows = frame(spark, "id bigint, owner bigint, name string", data)
     owners = frame(spark, "owner bigint", [(1,), (1,), (None,)])
-    assert in_any_order(count_violations(rows, TableDefinition("t", fields), {"owners": owners})) == [
+    violations = count_violations(rows, TableDefinition("t", fields), {"owners": owners})
+    assert in_any_order(violations) == [
         ("id", "primary_key", 3),
         ("name", "max_length", 1),
         ("name", "not_null", 2),

@@ -28,14 +28,16 @@ JOINING_JOBS = [
 
 
 @pytest.mark.parametrize("job", JOINING_JOBS, ids=lambda job: job.__name__)
-def test_results_hold_when_nothing_fits_a_broadcast_and_keys_are_salted(
+def test_results_hold_with_salted_keys_and_only_the_calendar_broadcast(
     spark, awkward, monkeypatch, job
 ):
     monkeypatch.setattr(joins, "CENSUS_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     with without_broadcasts(spark):
         rows = job(spark, awkward)
-        assert not re.search("Broadcast|Cartesian|EvalPython", physical_plan(rows))
+        plan = physical_plan(rows)
+        assert not re.search("NestedLoop|Cartesian|EvalPython", plan)
+        assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) <= {"date", "hour"}
         assert_same_table(rows, run_sql(awkward, definition_of(job)))
 
 
@@ -51,5 +53,6 @@ def test_demand_reads_only_the_starts(spark, sample):
 
 
 def test_limits_are_applied_before_the_shuffle(spark, sample):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(profiles.spot_check_services(spark, sample)))
+    per_group = physical_plan(profiles.spot_check_services(spark, sample))
+    assert re.search("WindowGroupLimit.*Partial", per_group)
     assert "TakeOrderedAndProject" in physical_plan(flow.slowest_services(spark, sample))

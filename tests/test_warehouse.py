@@ -112,12 +112,12 @@ def test_a_report_refuses_a_warehouse_with_the_other_link(spark, warehouse):
 def test_a_correct_build_breaks_only_text_lengths(spark, warehouse):
     results = tuples(constraint_violations(spark, warehouse.folder))
     assert len(results) == len({row[:3] for row in results}) == 67
-    overlong = {
-        (name, field.name, "max_length"): sum(len(text or "") > field.max_length for (text,) in texts)
-        for name, definition in TABLES.items()
-        for field in definition.fields
-        if field.max_length and (texts := warehouse[name].select(field.name).collect())
-    }
+    overlong = {}
+    for name, definition in TABLES.items():
+        rows = warehouse[name].collect()
+        for field in (field for field in definition.fields if field.max_length):
+            lengths = [len(row[field.name] or "") for row in rows]
+            overlong[name, field.name, "max_length"] = sum(n > field.max_length for n in lengths)
     assert any(overlong.values())
     assert all(row[3] == overlong.get(row[:3], 0) for row in results)
 
@@ -168,12 +168,14 @@ def test_readers_keep_the_old_warehouse_through_failed_refreshes(
     for _ in range(2):
         with pytest.raises(InterruptedError):
             load_tables(spark, sample, ["dim_incident"], target, NEXT_DAY)
-    assert_same_table(StoredWarehouse(spark, target)["dim_incident"], warehouse["dim_incident"].toArrow())
+    still_visible = StoredWarehouse(spark, target)["dim_incident"]
+    assert_same_table(still_visible, warehouse["dim_incident"].toArrow())
 
     monkeypatch.undo()
     resume_refresh(spark, target)
     new_ids = StoredWarehouse(spark, target)["dim_incident"].select("incident_id", "load_date")
-    assert in_any_order(new_ids) == sql_rows(sample, "SELECT incident_id, DATE '2025-02-02' FROM incidents")
+    expected = sql_rows(sample, "SELECT incident_id, DATE '2025-02-02' FROM incidents")
+    assert in_any_order(new_ids) == expected
 
 
 def test_loading_one_table_reloads_its_dependents_and_nothing_else(spark, target, awkward):

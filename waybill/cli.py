@@ -95,7 +95,8 @@ def _upsert_customers(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from arriving files."""
     job = STREAMS[args.name](spark, args.inbox, args.source, args.target)
-    job.start(StreamOptions(args.interval, args.max_files, args.state_partitions)).awaitTermination()
+    options = StreamOptions(args.interval, args.max_files, args.state_partitions)
+    job.start(options).awaitTermination()
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -22,13 +22,13 @@ def _with_words(incidents: DataFrame) -> DataFrame:
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to ``words`` and ``incident_type_id``, each row counting ``weight`` times."""
+    """Fit naive Bayes to ``words`` and ``incident_type_id``, weighting rows by ``count``."""
     types = StringIndexer(
         inputCol="incident_type_id", outputCol="label", stringOrderType="alphabetAsc"
     ).fit(examples)
     stages = [
         CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(weightCol="weight"),
+        NaiveBayes(weightCol="count"),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
     ]
     return Pipeline(stages=stages).fit(types.transform(examples))
@@ -44,8 +44,8 @@ def predict_incident_types(
     target = target or work_folder(spark, "incident-types")
     incidents = open_source(spark, source)["incidents"]
     is_example = F.isnotnull("incident_type_id") & (F.to_date("occurred_at") < cutoff)
-    counts = incidents.where(is_example).groupBy("description", "incident_type_id")
-    examples = materialize(_with_words(counts.agg(F.count("*").alias("weight"))).drop("description"))
+    counts = incidents.where(is_example).groupBy("description", "incident_type_id").count()
+    examples = materialize(_with_words(counts).drop("description"))
 
     if examples.isEmpty():
         predicted = incidents.limit(0).withColumn("predicted_type", F.lit(None))

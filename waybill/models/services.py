@@ -48,7 +48,8 @@ def predict_delivery_times(
     is_past = _before("picked_up_at", cutoff)
     training = services.where(is_past & _before("delivered_at", cutoff) & (F.col("delivery_s") > 0))
 
-    model = AdditiveModel(StoredTable(spark, f"{target}/model"), DELIVERY_FACTORS, LINEAR, 2)
+    storage = StoredTable(spark, f"{target}/model")
+    model = AdditiveModel(storage, DELIVERY_FACTORS, LINEAR, prior_rows=2)
     model.fit(training, F.log("delivery_s"))
     predictions = model.predict(services.where(~is_past), "log_seconds").select(
         "service_id",
@@ -60,11 +61,14 @@ def predict_delivery_times(
 
 def _delivery_errors(predictions: DataFrame, training: DataFrame) -> Quality:
     """The model's mean absolute error, and that of always predicting the training median."""
-    median = describe(histogram(training, [], "delivery_s"), [], {"median": 0.5}).first()
-    guesses = {"model_mae_s": F.col("predicted_s"), "baseline_mae_s": F.lit(median and median.median)}
-    errors = [F.avg(F.abs(F.col("actual_s") - guess)).alias(name) for name, guess in guesses.items()]
-    delivered = predictions.where(F.col("actual_s") > 0)
-    return delivered.agg(F.count("*").alias("services"), *errors).first().asDict()
+    stats = describe(histogram(training, [], "delivery_s"), [], {"median": 0.5}).first()
+    median, actual = stats.median if stats else None, F.col("actual_s")
+    errors = predictions.where(actual > 0).agg(
+        F.count("*").alias("services"),
+        F.avg(F.abs(actual - F.col("predicted_s"))).alias("model_mae_s"),
+        F.avg(F.abs(actual - F.lit(median))).alias("baseline_mae_s"),
+    )
+    return errors.first().asDict()
 
 
 def predict_incident_risk(
@@ -83,7 +87,8 @@ def predict_incident_risk(
     )
     is_past = _before("started_at", cutoff)
 
-    model = AdditiveModel(StoredTable(spark, f"{target}/model"), RISK_FACTORS, LOG_ODDS, 25)
+    storage = StoredTable(spark, f"{target}/model")
+    model = AdditiveModel(storage, RISK_FACTORS, LOG_ODDS, prior_rows=25)
     model.fit(services.where(is_past), F.col("had_incident").cast("double"))
     predictions = model.predict(services.where(~is_past), "risk")
     return publish_predictions(

@@ -12,7 +12,7 @@ A candidate holds at least ``min_share`` of the incidents, so there are at most
 of them at any scale. Wordings are compared with those alone, and never with each other.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.numbers import percent
@@ -30,11 +30,11 @@ NO_TEXT = "(sin descripción)"
 UNMATCHED = "(otras causas)"
 
 
-def _trigram_rows(wordings: DataFrame, *keep: Column | str) -> DataFrame:
-    with_grams = wordings.withColumn("grams", trigrams(F.col("wording")))
-    return with_grams.select(*keep, F.size("grams").alias("size"), "grams").select(
-        "*", F.explode("grams").alias("gram")
-    ).drop("grams")
+def _trigram_rows(wordings: DataFrame) -> DataFrame:
+    """One row per wording and ``gram``. The text stays behind, as it can be very long."""
+    return wordings.withColumn("grams", trigrams(F.col("wording"))).select(
+        "id", "incidents", F.size("grams").alias("size"), F.explode("grams").alias("gram")
+    )
 
 
 def _resemblances(wordings: DataFrame, themes: DataFrame) -> DataFrame:
@@ -44,13 +44,9 @@ def _resemblances(wordings: DataFrame, themes: DataFrame) -> DataFrame:
         F.col("incidents").alias("theme_incidents"),
         F.col("size").alias("theme_size"),
     )
-    index = (
-        _trigram_rows(themes, "id", "incidents")
-        .groupBy("gram")
-        .agg(F.collect_list(theme).alias("themes"))
-    )
+    index = _trigram_rows(themes).groupBy("gram").agg(F.collect_list(theme).alias("themes"))
     return (
-        lookup(_trigram_rows(wordings, "id", "incidents"), index, "gram", "inner")
+        lookup(_trigram_rows(wordings), index, "gram", "inner")
         .select("id", "incidents", "size", F.inline("themes"))
         .groupBy("id", "incidents", "size", "theme_id", "theme_incidents", "theme_size")
         .agg(F.count("*").alias("shared"))
@@ -98,7 +94,8 @@ def incident_themes(spark: SparkSession, source: Source, min_share: float = 0.00
     order = Window.partitionBy("is_theme").orderBy(F.desc("incidents"), "theme")
     return (
         assign_themes(wordings, themes)
-        .groupBy(F.isnotnull("theme").alias("is_theme"), F.coalesce("theme", leftover).alias("theme"))
+        .withColumn("is_theme", F.isnotnull("theme"))
+        .groupBy("is_theme", F.coalesce("theme", leftover).alias("theme"))
         .agg(F.sum("incidents").alias("incidents"), F.sum("variants").alias("variants"))
         .select(
             F.when(F.col("is_theme"), F.row_number().over(order)).alias("theme_rank"),

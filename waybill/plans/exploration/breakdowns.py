@@ -56,10 +56,10 @@ def monthly_completion(spark: SparkSession, source: Source) -> DataFrame:
 def lifecycle_paths(spark: SparkSession, source: Source) -> DataFrame:
     """The orders in which services really passed their stages, with the services taking each."""
     steps = [
-        F.when(F.isnotnull(at), F.struct(F.col(at).alias("at"), F.lit(rank), F.lit(stage).alias("stage")))
-        for rank, (stage, at) in enumerate(STAGES.items())
+        F.struct(F.col(milestone).alias("at"), F.lit(rank), F.lit(stage).alias("stage"))
+        for rank, (stage, milestone) in enumerate(STAGES.items())
     ]
-    path = F.sort_array(F.array_compact(F.array(*steps)))["stage"]
+    path = F.sort_array(F.filter(F.array(*steps), lambda step: step["at"].isNotNull()))["stage"]
     return (
         service_milestones(spark, source)
         .groupBy(path.alias("stages"))

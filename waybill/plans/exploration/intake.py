@@ -44,7 +44,7 @@ def milestones_from_uploads(spark: SparkSession, source: Source) -> DataFrame:
     return (
         uploaded.join(tables["services"].select("service_id"), "service_id")
         .join(logged, ["service_id", "status_id"], "left")
-        .where(F.isnull("logged_event_at") | (F.col("uploaded_event_at") < F.col("logged_event_at")))
+        .where("logged_event_at IS NULL OR uploaded_event_at < logged_event_at")
     )
 
 

@@ -9,7 +9,7 @@ from waybill.functions.labels import fill_unspecified
 from waybill.operators.joins import HotKeys, lookup, resolve_keys
 from waybill.operators.numbering import number_rows
 from waybill.plans.lifecycle import STAGES, fold_log, services_reaching
-from waybill.plans.warehouse.facts import with_dimension_keys
+from waybill.plans.warehouse.facts import with_calendar, with_dimension_keys
 from waybill.plans.warehouse.model import BY_SERVICE, DAILY, DEFAULT_OPTIONS
 from waybill.plans.warehouse.refresh import load_tables
 from waybill.plans.warehouse.store import open_warehouse
@@ -103,23 +103,19 @@ def billing_sequence(spark: SparkSession, source: Source) -> DataFrame:
 def service_dimension_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The customer, courier and site keys that a load gives each service, logged or not."""
     tables = open_source(spark, source)
-    parties = ("customer", "courier", "site")
-    warehouse = load_tables(spark, tables, [f"dim_{party}" for party in parties])
-    keyed = with_dimension_keys(tables["services"], warehouse, *(f"{party}_id" for party in parties))
-    return keyed.select("service_id", *(f"{party}_key" for party in parties))
+    warehouse = load_tables(spark, tables, ["dim_customer", "dim_courier", "dim_site"])
+    natural_keys = ("customer_id", "courier_id", "site_id")
+    keyed = with_dimension_keys(tables["services"], warehouse, *natural_keys)
+    return keyed.select("service_id", "customer_key", "courier_key", "site_key")
 
 
 def flat_demand(spark: SparkSession, source: Source) -> DataFrame:
     """The daily fact with the attributes of its dimensions, for tools that want one table."""
     warehouse = open_warehouse(spark, source, BY_SERVICE)
-    attributes = {
-        "date": ["date"],
-        "customer": ["customer_name", "sector"],
-        "site": ["site_name", "site_city"],
+    parties = {
+        "customer_key": warehouse["dim_customer"].select("customer_key", "customer_name", "sector"),
+        "site_key": warehouse["dim_site"].select("site_key", "site_name", "site_city"),
     }
-    dimensions = {
-        f"{name}_key": warehouse[f"dim_{name}"].select(f"{name}_key", *columns)
-        for name, columns in attributes.items()
-    }
-    shown = [column for columns in attributes.values() for column in columns]
-    return resolve_keys(warehouse[DAILY], dimensions).select("service_id", *shown)
+    return resolve_keys(with_calendar(warehouse[DAILY], warehouse), parties).select(
+        "service_id", "date", "customer_name", "sector", "site_name", "site_city"
+    )

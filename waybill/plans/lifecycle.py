@@ -151,8 +151,8 @@ def with_durations(milestones: DataFrame, names: Collection[str] = DURATIONS) ->
 
 def measured_phases(lifecycles: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per service and ``phase`` that took any time, with its ``seconds``."""
-    phases = as_rows({"phase": label, "seconds": F.col(name)} for name, label in PHASE_LABELS.items())
-    return lifecycles.select(*keep, phases).where(F.col("seconds") > 0)
+    phases = ({"phase": label, "seconds": F.col(name)} for name, label in PHASE_LABELS.items())
+    return lifecycles.select(*keep, as_rows(phases)).where(F.col("seconds") > 0)
 
 
 def services_reaching(tables: Tables, *milestones: str) -> DataFrame:

@@ -68,7 +68,11 @@ def courier_shifts(spark: SparkSession, source: Source, max_gap_s: int = 2 * HOU
     visits = materialize(
         timed_events(tables["status_log"], COURIER_STATUSES)
         .groupBy("service_id", F.floor(F.col("second") / (max_gap_s + 1)).alias("slot"))
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("rows"))
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.count("*").alias("rows"),
+        )
         .join(tables["services"].select("service_id", "courier_id").dropna(), "service_id")
     )
 

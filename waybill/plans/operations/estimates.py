@@ -17,6 +17,8 @@ PERCENTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
 SKETCH_BITS = 14
 COUNTED_PARTIES = {"customers": "customer_id", "couriers": "courier_id"}
 
+SKETCH_MERGERS = 256
+
 
 def approx_phase_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median, 90th and 99th percentile of each phase's waits, per starting month."""
@@ -36,7 +38,7 @@ def daily_activity_sketches(started: DataFrame) -> DataFrame:
     """Per starting day, the number of services and a sketch of their customers and couriers."""
     return started.groupBy(F.to_date("started_at").alias("day")).agg(
         F.count("*").alias("services"),
-        *(F.hll_sketch_agg(key, SKETCH_BITS).alias(party) for party, key in COUNTED_PARTIES.items()),
+        *(F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in COUNTED_PARTIES.items()),
     )
 
 
@@ -68,20 +70,29 @@ def approx_active_customers(
 def approx_frequent_incidents(
     spark: SparkSession, source: Source, min_share: float = 0.01
 ) -> DataFrame:
-    """The descriptions held by ``min_share`` of the incidents, found in one pass without a shuffle.
+    """The descriptions held by ``min_share`` of the incidents, from sketches of bounded size.
 
-    The frequent-items sketch miscounts by less than a quarter of that share, so every such
-    description is reported, and none that has less than half of it.
+    A frequent-items sketch miscounts by less than a quarter of that share, so every such
+    description is reported, and none that has less than half of it. The sketches of the input
+    partitions are merged in two steps, so that no task receives all of them.
     """
-    candidates = int(2 / min_share)
-    top = F.call_function(
-        "approx_top_k", F.col("description"), F.lit(candidates), F.lit(candidates * 10)
-    )
+    candidates, tracked = int(2 / min_share), int(20 / min_share)
     return (
         open_source(spark, source)["incidents"]
         .where(F.isnotnull("description"))
-        .agg(top.alias("top"), F.count("*").alias("described"))
-        .select(F.inline("top"), "described")
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(description, {tracked}) AS sketch"),
+            F.count("*").alias("described"),
+        )
+        # Grouped by a constant, because an ungrouped merge fails on a partition without rows.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("described").alias("described"),
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "described")
         .where(F.col("count") >= F.col("described") * (0.75 * min_share))
         .select(F.col("item").alias("description"), F.col("count").alias("estimated_occurrences"))
     )

@@ -12,6 +12,7 @@ from waybill.plans.warehouse.facts import key_map, with_dimension_keys, with_sta
 from waybill.plans.warehouse.model import TABLES, Link
 from waybill.plans.warehouse.refresh import stored_warehouse
 from waybill.plans.warehouse.store import LiveWarehouse, open_warehouse
+from waybill.runtime import materialize
 from waybill.sources.operational import Source, open_source
 
 # For each operational table, its columns that point to another table.
@@ -57,7 +58,7 @@ def join_row_audit(spark: SparkSession, source: Source) -> DataFrame:
     }
     steps = [profiling.LookupStep(name, warehouse[name], on) for name, on in natural_keys.items()]
     services = with_start_slot(service_milestones(spark, warehouse.source))
-    return profiling.lookup_audit(services, steps)
+    return profiling.lookup_audit(materialize(services.select(*natural_keys.values())), steps)
 
 
 def constraint_violations(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from waybill.functions.labels import month_name, weekday_name
 from waybill.functions.numbers import percent_label, rounded_ratio
 from waybill.operators.groups import top_rank_per_group
-from waybill.operators.joins import lookup, resolve_keys
+from waybill.operators.joins import resolve_keys
+from waybill.plans.warehouse.facts import with_calendar
 from waybill.plans.warehouse.model import BY_SERVICE, DAILY, HOURLY
 from waybill.plans.warehouse.store import Warehouse, open_warehouse
 from waybill.runtime import materialize
 from waybill.sources.operational import Source
 
 
-def _with_calendar(warehouse: Warehouse, fact: str) -> DataFrame:
-    calendar = warehouse["dim_date"].select("date_key", "year", "month", "weekday")
-    return lookup(warehouse[fact], calendar, "date_key", "inner")
+def _daily_demand(spark: SparkSession, source: Source) -> DataFrame:
+    warehouse = open_warehouse(spark, source)
+    return with_calendar(warehouse[DAILY], warehouse)
 
 
 def _names(warehouse: Warehouse, party: str) -> DataFrame:
@@ -40,9 +41,8 @@ def _share_label(*within: str) -> Column:
 
 def demand_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Services per month and their share of that year, in calendar order."""
-    days = _with_calendar(open_warehouse(spark, source), DAILY)
     return (
-        _count_services(days, "year", "month")
+        _count_services(_daily_demand(spark, source), "year", "month")
         .select("*", month_name(F.col("month")).alias("month_name"), _share_label("year"))
         .orderBy("year", "month")
         .select("year", "month_name", "services", "share_label")
@@ -52,7 +52,7 @@ def demand_by_month(spark: SparkSession, source: Source) -> DataFrame:
 def demand_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """Services per weekday from Monday on, with their share and the mean count of a fact row."""
     return (
-        _with_calendar(open_warehouse(spark, source), DAILY)
+        _daily_demand(spark, source)
         .groupBy("weekday")
         .agg(F.count("*").alias("services"), F.sum("service_count").alias("counted"))
         .select(
@@ -72,7 +72,7 @@ def demand_by_hour(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     counts = _count_services(warehouse[HOURLY], "hour_key")
     return (
-        lookup(counts, warehouse["dim_hour"], "hour_key", "inner")
+        counts.join(F.broadcast(warehouse["dim_hour"]), "hour_key")
         .select("hour", "day_period", "services", _share_label())
         .orderBy(F.desc("services"), "hour")
     )
@@ -81,7 +81,8 @@ def demand_by_hour(spark: SparkSession, source: Source) -> DataFrame:
 def customer_monthly_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Services per customer and month, by customer id and then in calendar order."""
     warehouse = open_warehouse(spark, source)
-    counts = _count_services(_with_calendar(warehouse, HOURLY), "customer_key", "year", "month")
+    dated = with_calendar(warehouse[HOURLY], warehouse)
+    counts = _count_services(dated, "customer_key", "year", "month")
     return (
         counts.join(_names(warehouse, "customer"), "customer_key")
         .orderBy("customer_id", "year", "month")
@@ -136,5 +137,4 @@ def customer_site_demand_by_service(spark: SparkSession, source: Source) -> Data
 
 def daily_rows_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     """The daily fact's rows per weekday number, Monday (0) first."""
-    days = _with_calendar(open_warehouse(spark, source), DAILY)
-    return _count_services(days, "weekday").orderBy("weekday")
+    return _count_services(_daily_demand(spark, source), "weekday").orderBy("weekday")

@@ -17,6 +17,8 @@ _DIMENSION_OF = {
     "site_id": "site",
     "incident_id": "incident",
 }
+# The calendar and the 24 hours do not grow with the data, so they are always broadcast.
+_GENERATED = ("date", "hour")
 
 
 def key_map(warehouse: Tables, natural_key: str) -> DataFrame:
@@ -27,7 +29,16 @@ def key_map(warehouse: Tables, natural_key: str) -> DataFrame:
 
 def with_dimension_keys(rows: DataFrame, warehouse: Tables, *natural_keys: str) -> DataFrame:
     """Add the surrogate key of each natural key; null where the dimension lacks it."""
-    return resolve_keys(rows, {key: key_map(warehouse, key) for key in natural_keys})
+    growing = [key for key in natural_keys if key not in _GENERATED]
+    rows = resolve_keys(rows, {key: key_map(warehouse, key) for key in growing})
+    for key in (key for key in natural_keys if key in _GENERATED):
+        rows = rows.join(F.broadcast(key_map(warehouse, key)), key, "left")
+    return rows
+
+
+def with_calendar(fact: DataFrame, warehouse: Tables) -> DataFrame:
+    """The fact's rows that have a ``date_key``, with that day's date and its parts."""
+    return fact.join(F.broadcast(warehouse["dim_date"].drop("load_date")), "date_key")
 
 
 def with_start_slot(services: DataFrame) -> DataFrame:

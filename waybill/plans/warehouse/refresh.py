@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.constraints import MAX_LENGTH, count_violations
 from waybill.operators.shaping import union_labeled
-from waybill.plans.warehouse.build import LOAD_STAGES, SOURCE_TABLES, build_table, with_prerequisites
+from waybill.plans.warehouse.build import (
+    LOAD_STAGES,
+    SOURCE_TABLES,
+    build_table,
+    with_prerequisites,
+)
 from waybill.plans.warehouse.model import DEFAULT_OPTIONS, TABLES, LoadOptions
 from waybill.plans.warehouse.store import LiveWarehouse, Run, StoredWarehouse, open_warehouse
 from waybill.runtime import run_concurrently, work_folder
@@ -117,7 +122,7 @@ def stored_warehouse(
 
 
 def describe_tables(warehouse: StoredWarehouse) -> DataFrame:
-    """Per stored table: its rows, those with a null key, its load date and the run that wrote it."""
+    """Per table: its rows, those with a null key, its load date and the run that wrote it."""
 
     def describe(name: str) -> DataFrame:
         notes = warehouse.table(name).notes(warehouse.stamp(name))

@@ -44,8 +44,8 @@ class HourlyActivity(StreamJob):
         visits = timed_events(stream).select(
             hour_start(F.col("event_at")).alias("hour_start"), "status_id", "service_id"
         )
-        rows = visits.withColumns({"log_rows": F.lit(1), "services": F.lit(0)})
-        newcomers = first_sightings(visits).withColumns({"log_rows": F.lit(0), "services": F.lit(1)})
+        rows = visits.selectExpr("*", "1 AS log_rows", "0 AS services")
+        newcomers = first_sightings(visits).selectExpr("*", "0 AS log_rows", "1 AS services")
         return rows.unionByName(newcomers)
 
     def store(self, changes: DataFrame, notes: dict[str, int]) -> None:

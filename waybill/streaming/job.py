@@ -37,6 +37,10 @@ class StreamOptions:
     max_files_per_batch: int = 10_000
     state_partitions: int | None = None
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 class StreamJob(ABC):
     """Reads the Parquet files arriving in ``inbox`` and maintains a table under ``target``.
@@ -72,7 +76,6 @@ class StreamJob(ABC):
             .option("maxFilesPerTrigger", options.max_files_per_batch)
             .parquet(self.inbox)
         )
-        trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
         settings = dict(STATE_SETTINGS)
         if options.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
@@ -82,7 +85,7 @@ class StreamJob(ABC):
                 .writeStream.outputMode("update")
                 .foreachBatch(self._handle)
                 .option("checkpointLocation", f"{self.target}/progress")
-                .trigger(**trigger)
+                .trigger(**options.trigger)
                 .start()
             )
 
