@@ -1,15 +1,20 @@
 """JDBC reads and loads, against a Derby database inside the test's own process."""
 
+import json
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql.types import StructType
 
+from tests.datasets import log_rows
 from tests.support import assert_same_table, frame, in_any_order, run_sql, tuples
+from waybill.cli import main
 from waybill.plans.exploration.listings import status_extract
 from waybill.plans.lifecycle import service_milestones
 from waybill.plans.warehouse.exports import publish_tables
+from waybill.plans.warehouse.model import SNAPSHOT
 from waybill.plans.warehouse.refresh import load_tables
 from waybill.runtime import session_settings
 from waybill.sources.database import Database
@@ -79,3 +84,22 @@ def test_publishing_twice_leaves_one_copy(spark, database, awkward):
     publish_tables(warehouse, database, ["dim_courier"], recreate=True)
     publish_tables(warehouse, database, ["dim_courier"])
     assert_same_table(database.read_table("dim_courier"), warehouse["dim_courier"].toArrow())
+
+
+def test_publishing_fits_an_existing_schema(spark, database, make_source, tmp_path):
+    source = make_source(services=[(7,)], status_log=log_rows(7, "1@08:00:00, 2@08:10:05"))
+    warehouse = load_tables(spark, source, [SNAPSHOT])
+    execute(spark, "CREATE TABLE trips (trip BIGINT, begun DATE, waited CLOB)")
+    renames = {
+        SNAPSHOT: "trips",
+        "service_id": "unused",
+        f"{SNAPSHOT}.service_id": "trip",
+        "started_date": "begun",
+        "assignment_text": "waited",
+    }
+    (tmp_path / "names.json").write_text(json.dumps(renames))
+    main(
+        f"publish --warehouse {warehouse.folder} --database local --tables {SNAPSHOT} "
+        f"--text-layout --renames {tmp_path}/names.json".split()
+    )
+    assert tuples(database.read_table("trips")) == [(7, date(2024, 3, 4), "00:10:05")]

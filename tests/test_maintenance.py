@@ -10,6 +10,7 @@ from tests.support import file_times, in_any_order, tuples
 from waybill.plans.lifecycle import MEASURES, service_lifecycles
 from waybill.plans.maintenance.backfill import REQUIRED_DIMENSIONS, backfill_daily_fact
 from waybill.plans.maintenance.customers import dim_customer_history, upsert_customers
+from waybill.plans.maintenance.side_tables import archive_log_load
 from waybill.plans.maintenance.snapshot import applied_batches, merge_log_batch
 from waybill.plans.warehouse.refresh import load_tables
 from waybill.sources.files import Journal
@@ -50,6 +51,14 @@ def test_batches_merged_out_of_order_and_after_a_stop_equal_one_fold(
     assert in_any_order(table.read().drop("last_batch")) == in_any_order(whole)
 
 
+def test_a_load_is_archived_once(spark, awkward, tmp_path):
+    log, archive = open_source(spark, awkward)["status_log"], StoredTable(spark, str(tmp_path))
+    assert [archive_log_load(archive, log, number) for number in (1, 1, 2)] == [True, False, True]
+    assert in_any_order(archive.read()) == in_any_order(
+        (*row, number) for row in tuples(log) for number in (1, 2)
+    )
+
+
 def test_late_starts_move_services_between_months(spark, make_source, tmp_path):
     def source(*starts: tuple[int, str]) -> str:
         log = [row for key, day in starts for row in log_rows(key, f"1@{day} 10:00:00")]

@@ -91,6 +91,13 @@ def test_running_aggregates_carry_across_blocks(spark):
     assert in_any_order(result) == in_any_order(expected)
 
 
+def test_a_row_takes_the_latest_state_up_to_its_own_time(spark):
+    states = frame(spark, "g int, t int, v string", [(1, None, "a"), (1, 20, None), (2, 20, "b")])
+    rows = frame(spark, "g int, t int", [(1, 19), (1, 20), (2, 19), (2, 20), (2, 900), (3, 20)])
+    joined = windows.join_as_of(rows, states, by=["g"], time="t", block=F.shiftright("t", 3))
+    assert [row[2] for row in in_any_order(joined)] == ["a", None, None, "b", "b", None]
+
+
 def test_percentiles_are_exact_when_neighbours_lie_in_different_blocks(spark):
     rng = random.Random(0)
     samples = {

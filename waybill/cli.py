@@ -1,10 +1,12 @@
 """The command line. Any failure ends the process with an error."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,7 +73,9 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Load warehouse tables into a SQL database."""
     warehouse = StoredWarehouse(spark, args.warehouse)
-    publish_tables(warehouse, Database.named(spark, args.database), args.tables, args.recreate)
+    database = Database.named(spark, args.database)
+    renames = json.loads(args.renames.read_text(encoding="utf-8")) if args.renames else None
+    publish_tables(warehouse, database, args.tables, args.recreate, args.text_layout, renames)
 
 
 def _merge_batch(spark: SparkSession, args: Namespace) -> None:
@@ -162,6 +166,8 @@ def build_parser() -> ArgumentParser:
     publish = add("publish", _publish, "warehouse")
     publish.add_argument("--database", required=True, help="name of a configured database")
     publish.add_argument("--recreate", action="store_true", help="drop and create the tables")
+    publish.add_argument("--text-layout", action="store_true", help="times and durations as text")
+    publish.add_argument("--renames", type=Path, help="JSON file of table and column names to use")
     add_tables(publish)
 
     merge = add("merge-batch", _merge_batch, "source", "log", "target")

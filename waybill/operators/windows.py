@@ -78,3 +78,22 @@ def with_running(
         for name, running in columns.items()
     }
     return extended.withColumns(within_block).where(F.col("_side") == _OWN).drop("_block", "_side")
+
+
+def join_as_of(
+    rows: DataFrame, states: DataFrame, *, by: Sequence[str], time: str, block: Column
+) -> DataFrame:
+    """Add to each row the other columns of its group's latest state at or before its ``time``.
+
+    Both sides have the columns ``by`` and ``time``. A state with a null time has always held, and
+    a row without a state gets nulls. The sides are merged into one timeline and never paired; as
+    in :func:`with_running`, each should have one row per group and time.
+    """
+    values = [name for name in states.columns if name not in (*by, time)]
+    timeline = rows.unionByName(
+        states.select(*by, time, F.struct(time, *values).alias("_state")), allowMissingColumns=True
+    ).withColumn("_place", F.struct(time, F.isnull("_state")))
+    merged = with_running(
+        timeline, by=by, order="_place", block=block, _latest=max_before(F.col("_state"))
+    )
+    return merged.where(F.isnull("_state")).select(*rows.columns, *(f"_latest.{v}" for v in values))

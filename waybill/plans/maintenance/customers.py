@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.clock import hour_start
 from waybill.operators.numbering import number_rows
 from waybill.operators.windows import max_before, min_after, sum_before, with_running
 from waybill.plans.warehouse.dimensions import customer_rows
@@ -63,7 +64,8 @@ def customer_versions(customers: DataFrame, edits: DataFrame) -> DataFrame:
     The state in ``customers`` has no beginning, and the current version no end. An edit that
     changes no tracked attribute opens no version.
     """
-    timeline = {"by": ["customer_id"], "order": "valid_from", "block": F.to_date("valid_from")}
+    valid_from = F.col("valid_from")
+    timeline = {"by": ["customer_id"], "order": "valid_from", "block": hour_start(valid_from)}
     values = F.struct(*TRACKED)
     edits = edits.select("customer_id", "effective_at", "edit_id", *TRACKED)
     states = customers.select("customer_id", *TRACKED).unionByName(
@@ -80,7 +82,7 @@ def customer_versions(customers: DataFrame, edits: DataFrame) -> DataFrame:
         .drop("previous")
     )
     return with_running(
-        versions, **timeline, earlier=sum_before(F.lit(1)), valid_to=min_after(F.col("valid_from"))
+        versions, **timeline, earlier=sum_before(F.lit(1)), valid_to=min_after(valid_from)
     ).select(
         "customer_id",
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_number"),

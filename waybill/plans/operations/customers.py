@@ -1,16 +1,20 @@
-"""Where demand comes from: places, and the firms behind customer accounts."""
+"""Where demand comes from: places, sectors, cohorts, and the firms behind customer accounts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import MINUTE
+from waybill.functions.clock import MINUTE, month_start
 from waybill.functions.durations import measured
+from waybill.functions.numbers import percent
 from waybill.functions.text import ascii_lower
 from waybill.operators.components import connected_components
 from waybill.operators.groups import with_group_stats
 from waybill.operators.joins import HotKeys, lookup
 from waybill.operators.profiling import sum_or_zero
 from waybill.operators.shaping import as_rows, label_rows
+from waybill.operators.windows import join_as_of
+from waybill.plans.lifecycle import services_reaching
+from waybill.plans.maintenance.customers import customer_versions
 from waybill.plans.warehouse.dimensions import site_rows
 from waybill.plans.warehouse.facts import demand_rows
 from waybill.plans.warehouse.model import Link
@@ -65,6 +69,44 @@ def location_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def demand_by_sector(spark: SparkSession, source: Source) -> DataFrame:
+    """Services per month and the sector that their customer was in when they started.
+
+    Reclassifying a customer thus leaves earlier months as they were reported.
+    """
+    tables = open_source(spark, source)
+    requests = services_reaching(tables, "started_at").groupBy("customer_id", "started_at").count()
+    sectors = customer_versions(tables["customers"], tables["customer_edits"]).select(
+        "customer_id", F.col("valid_from").alias("started_at"), "sector"
+    )
+    day = F.to_date("started_at")
+    return (
+        join_as_of(materialize(requests), sectors, by=["customer_id"], time="started_at", block=day)
+        .groupBy(month_start(day).alias("month_start"), "sector")
+        .agg(F.sum("count").alias("services"))
+    )
+
+
+def customer_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the customers first seen in each month, how many ordered again so many months later."""
+    active = (
+        services_reaching(open_source(spark, source), "started_at")
+        .where(F.isnotnull("customer_id"))
+        .select("customer_id", month_start(F.col("started_at")).alias("month"))
+        .distinct()
+    )
+    # Both windows hold one row per month, however large a customer or a cohort is.
+    cohort_month = F.min("month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    months_later = F.round(F.months_between("month", "cohort_month")).cast("int")
+    return (
+        active.withColumn("cohort_month", cohort_month)
+        .groupBy("cohort_month", months_later.alias("months_later"))
+        .agg(F.count("*").alias("customers"))
+        .withColumn("retained_pct", percent(F.col("customers"), cohort_size))
+    )
+
+
 def shared_identifier_links(customers: DataFrame) -> DataFrame:
     """Edges from each account to the first account that shares an identifier with it.
 

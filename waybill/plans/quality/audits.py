@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators import profiling
 from waybill.operators.constraints import count_violations, dangling_keys
+from waybill.operators.groups import with_group_stats
 from waybill.operators.joins import flag_membership, resolve_keys
 from waybill.operators.shaping import as_rows, union_labeled
 from waybill.plans.lifecycle import STAGES, Status, fold_log, has_status, service_milestones
@@ -97,6 +98,17 @@ def incident_source_flags(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def duplicate_incident_reports(spark: SparkSession, source: Source) -> DataFrame:
+    """The reports that repeat another's service, time, courier and text, with that one's id."""
+    sameness = ["service_id", "occurred_at", "courier_id", "description"]
+    reports = open_source(spark, source)["incidents"].dropna(subset=["service_id", "occurred_at"])
+    return (
+        with_group_stats(reports, sameness, original_id=F.min("incident_id"))
+        .where(F.col("incident_id") > F.col("original_id"))
+        .select("incident_id", "service_id", "original_id")
+    )
+
+
 def service_dropout_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Under each link, the services that reach the demand facts and where the others drop out."""
     warehouse = LiveWarehouse(spark, source)

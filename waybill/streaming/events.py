@@ -50,13 +50,11 @@ class HourlyActivity(StreamJob):
 
     def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
         sums = [F.sum(count).alias(count) for count in ("log_rows", "services")]
-        counts = (
-            self.settle(changes.groupBy(*self.KEY, "service_id").agg(*sums))
-            .join(self.fixed_tables()["services"].select("service_id"), "service_id")
-            .drop("service_id")
-        )
+        added = self.settle(changes.groupBy(*self.KEY, "service_id").agg(*sums))
+        known = self.fixed_tables()["services"].select("service_id")
+        counts = added.join(known, "service_id").drop("service_id")
         if self.table.exists():
-            touched = counts.select(*self.KEY).distinct()
+            touched = added.select(*self.KEY).distinct()
             counts = counts.unionByName(self.table.read().join(touched, list(self.KEY), "semi"))
         self.table.upsert(counts.groupBy(*self.KEY).agg(*sums), self.KEY, notes)
 

@@ -16,13 +16,8 @@ from waybill.runtime import session_settings
 from waybill.sources.operational import SCHEMAS, Source, Tables, open_source
 from waybill.sources.tables import StoredTable
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -41,6 +36,19 @@ class StreamOptions:
     def trigger(self) -> dict[str, str | bool]:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
+    @property
+    def settings(self) -> dict[str, str]:
+        # Saving only the state's changes makes a batch quicker and a restart slower, so it pays
+        # for a stream that keeps running.
+        settings = {
+            f"{_STATE_STORE}.providerClass": _ROCKSDB,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(bool(self.interval)),
+            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        }
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
+
 
 class StreamJob(ABC):
     """Reads the Parquet files arriving in ``inbox`` and maintains a table under ``target``.
@@ -76,10 +84,7 @@ class StreamJob(ABC):
             .option("maxFilesPerTrigger", options.max_files_per_batch)
             .parquet(self.inbox)
         )
-        settings = dict(STATE_SETTINGS)
-        if options.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, options.settings):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")
