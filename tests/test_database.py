@@ -59,6 +59,13 @@ def test_a_split_read_loses_and_doubles_nothing(spark, database, keys):
     assert in_any_order(database.read_table("numbers", split_by="k")) == in_any_order(zip(keys))
 
 
+def test_time_columns_are_read_as_clock_text(spark, database):
+    execute(spark, "CREATE TABLE taps (tapped TIME)")
+    execute(spark, "INSERT INTO taps VALUES ('00:00:00'), ('23:59:59'), (NULL)")
+    taps = database.read_table("taps", StructType.fromDDL("tapped string"))
+    assert in_any_order(taps) == [("00:00:00",), ("23:59:59",), (None,)]
+
+
 def test_a_declared_column_has_to_exist(spark, database):
     database.append(frame(spark, "k bigint", []), "numbers")
     with pytest.raises(AnalysisException, match="absent"):
@@ -89,12 +96,13 @@ def test_publishing_twice_leaves_one_copy(spark, database, awkward):
 def test_publishing_fits_an_existing_schema(spark, database, make_source, tmp_path):
     source = make_source(services=[(7,)], status_log=log_rows(7, "1@08:00:00, 2@08:10:05"))
     warehouse = load_tables(spark, source, [SNAPSHOT])
-    execute(spark, "CREATE TABLE trips (trip BIGINT, begun DATE, waited CLOB)")
+    execute(spark, "CREATE TABLE trips (trip BIGINT, begun DATE, clock TIME, waited CLOB)")
     renames = {
         SNAPSHOT: "trips",
         "service_id": "unused",
         f"{SNAPSHOT}.service_id": "trip",
         "started_date": "begun",
+        "started_time": "clock",
         "assignment_text": "waited",
     }
     (tmp_path / "names.json").write_text(json.dumps(renames))
@@ -102,4 +110,4 @@ def test_publishing_fits_an_existing_schema(spark, database, make_source, tmp_pa
         f"publish --warehouse {warehouse.folder} --database local --tables {SNAPSHOT} "
         f"--text-layout --renames {tmp_path}/names.json".split()
     )
-    assert tuples(database.read_table("trips")) == [(7, date(2024, 3, 4), "00:10:05")]
+    assert tuples(database.read_table("trips")) == [(7, date(2024, 3, 4), "08:00:00", "00:10:05")]

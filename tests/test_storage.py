@@ -40,6 +40,14 @@ def test_append_creates_the_table_and_leaves_earlier_files_alone(spark, table):
     assert first_load.items() <= file_times(table.folder).items()
 
 
+def test_many_additions_are_gathered_into_one_set_of_files(spark, table, monkeypatch):
+    monkeypatch.setattr("waybill.sources.tables.MAX_ADDITIONS", 2)
+    for load in range(4):
+        table.append(frame(spark, SCHEMA, [(load, "")]), {"load": load})
+    assert in_any_order(table.read()) == [(load, "") for load in range(4)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_reload_keeps_the_definition_and_replace_does_not(spark, table):
     table.declare(StructType.fromDDL(SCHEMA))
     table.reload(frame(spark, "extra int, k int", [(0, 2)]))

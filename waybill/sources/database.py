@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.functions.clock import clock_text
 from waybill.operators.shaping import conform
 from waybill.runtime import materialize
 
@@ -39,9 +41,10 @@ class Database:
 
         The outer ranges are open-ended and nulls go to the first, so every row is read exactly
         once. With a ``schema``, the result has just its columns and types, and a column that the
-        database lacks is an error.
+        database lacks is an error. TIME columns arrive as ``HH:mm:ss`` text.
         """
         rows = self._load(table, **self._ranges(table, split_by))
+        rows = rows.withColumns({name: clock_text(rows[name]) for name in _times(rows.schema)})
         if schema is None:
             return rows
         return conform(rows.select(*schema.names), schema)
@@ -63,12 +66,15 @@ class Database:
     def reload(self, rows: DataFrame, table: str) -> None:
         """Replace all rows of an existing table and keep its definition, grants and indexes.
 
-        Columns are matched by name in any case, as some databases store names in capitals.
+        Columns are matched by name in any case, as some databases store names in capitals. TIME
+        columns take ``HH:mm:ss`` text.
         """
-        definition = self.read_table(table).schema
+        definition = self._load(table).schema
         spelling = {name.lower(): name for name in definition.names}
         renamed = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
-        self._overwrite(conform(renamed, definition), table, truncate=True)
+        given_times = [name for name in _times(definition) if name in renamed.columns]
+        dated = {name: F.concat(F.lit("1970-01-01 "), renamed[name]) for name in given_times}
+        self._overwrite(conform(renamed.withColumns(dated), definition), table, truncate=True)
 
     def _overwrite(self, rows: DataFrame, table: str, truncate: bool) -> None:
         """Replace a table's rows. After any error, doing it again repairs the table.
@@ -100,3 +106,8 @@ class Database:
         if low is None:
             return {}
         return {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
+
+
+def _times(schema: StructType) -> list[str]:
+    """The database's TIME columns, which Spark presents as timestamps on the first day of 1970."""
+    return [field.name for field in schema if field.metadata.get("logical_time_type")]

@@ -29,10 +29,10 @@ class Journal(Folder):
 
     def latest(self) -> dict[str, Any] | None:
         """The last record, if there is any."""
-        count = self._count()
-        if not count:
+        number = self._last_number()
+        if not number:
             return None
-        stream = self._files.open(self._record_path(count))
+        stream = self._files.open(self._record_path(number))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -40,7 +40,7 @@ class Journal(Folder):
 
     def append(self, record: Mapping[str, Any]) -> None:
         """Write a record under a temporary name, then give it the next number."""
-        final = self._record_path(self._count() + 1)
+        final = self._record_path(self._last_number() + 1)
         draft = self._path.suffix(f"/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft)
         try:
@@ -50,8 +50,11 @@ class Journal(Folder):
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise OSError(f"Could not add {final.toString()}; is another job writing there?")
 
-    def _count(self) -> int:
-        return len(self._files.globStatus(self._path.suffix("/*.json")) or ())
+    def _last_number(self) -> int:
+        in_name_order = self._files.globStatus(self._path.suffix("/*.json"))
+        if not in_name_order:
+            return 0
+        return int(in_name_order[-1].getPath().getName().removesuffix(".json"))
 
     def _record_path(self, number: int) -> JavaObject:
         return self._path.suffix(f"/{number:08d}.json")

@@ -23,6 +23,8 @@ from waybill.operators.shaping import conform
 from waybill.sources.files import Folder, Journal
 
 _SLOTS = ("blue", "green")
+# After this many additions a table is rewritten, so that a long stream leaves no endless listing.
+MAX_ADDITIONS = 1_000
 
 Notes = Mapping[str, Any]
 
@@ -44,6 +46,10 @@ class _Version:
     added_bytes: int = 0
     key: list[str] = field(default_factory=list)
 
+    @property
+    def additions(self) -> range:
+        return range(self.base + 1, self.number + 1)
+
 
 class StoredTable:
     """A table in a folder. Every write can save ``notes``, which commit together with the rows."""
@@ -111,10 +117,13 @@ class StoredTable:
         previous = self._latest()
         if previous is None:
             self.replace(rows, notes)
-        elif previous.key:
+            return
+        if previous.key:
             raise ValueError(f"{self.folder} is kept by key; upsert into it instead")
-        else:
-            self._commit(self._stage(previous, conform(rows, self.schema), notes))
+        if len(previous.additions) >= MAX_ADDITIONS:
+            self.compact()
+            previous = self._current()
+        self._commit(self._stage(previous, conform(rows, self.schema), notes))
 
     def upsert(
         self,
@@ -134,8 +143,9 @@ class StoredTable:
         if previous is None:
             self.replace(rows.where(~deleted), notes)
             return
-        rekeyed = previous.number > previous.base and previous.key != list(key)
-        if rekeyed or previous.added_bytes > previous.base_bytes:
+        rekeyed = previous.additions and previous.key != list(key)
+        outweighed = previous.added_bytes > previous.base_bytes
+        if rekeyed or outweighed or len(previous.additions) >= MAX_ADDITIONS:
             self.compact()
             previous = self._current()
         changes = rows.withColumns({"_version": F.lit(previous.number + 1), "_deleted": deleted})
@@ -171,7 +181,7 @@ class StoredTable:
 
     def _rows(self, version: _Version) -> DataFrame:
         folder = f"{self.folder}/{version.slot}"
-        added = [f"{folder}/_added/{n}" for n in range(version.base + 1, version.number + 1)]
+        added = [f"{folder}/_added/{n}" for n in version.additions]
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         if not version.key:
             return reader.parquet(folder, *added)
