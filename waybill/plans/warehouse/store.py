@@ -13,6 +13,7 @@ from waybill.plans.warehouse.build import build_table
 from waybill.plans.warehouse.model import (
     DAILY,
     DEFAULT_OPTIONS,
+    DIMENSIONS,
     HOURLY,
     INCIDENTS,
     SNAPSHOT,
@@ -144,11 +145,8 @@ class LiveWarehouse(Warehouse):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._planned:
-            earlier: Tables = self
-            if name in (HOURLY, DAILY):
-                earlier = ChainMap({SNAPSHOT: facts.request_rows(self.source, self)}, self)
             self._planned[name] = build_table(
-                self.spark, name, self.source, earlier, self.options, numbered=False
+                self.spark, name, self.source, self._inputs_of(name), self.options, numbered=False
             )
         return self._planned[name]
 
@@ -160,6 +158,21 @@ class LiveWarehouse(Warehouse):
         services = self.source["services"].select("service_id", "customer_id")
         return facts.pair_incidents(incidents, services, self.options.link).select("description")
 
+    def _inputs_of(self, name: str) -> Tables:
+        """The earlier tables, without the work that ``name`` has no use for.
+
+        Spark prunes unused columns, but not the joins and log rows that lead to them.
+        """
+        if name in DIMENSIONS:
+            return {}
+        inputs = ChainMap({}, self)
+        for party in ("customer", "courier"):
+            ids = self.source[f"{party}s"].select(f"{party}_id")
+            inputs[f"dim_{party}"] = ids.withColumn(f"{party}_key", ids[f"{party}_id"])
+        if name in (HOURLY, DAILY):
+            inputs[SNAPSHOT] = facts.request_rows(self.source, inputs)
+        return inputs
+
 
 def open_warehouse(
     spark: SparkSession, location: Source, options: LoadOptions | None = None
