@@ -5,7 +5,12 @@ import pytest
 from tests.datasets import ONE_OF_EACH, log_rows, write_tables
 from tests.support import in_any_order, tuples
 from waybill.plans.lifecycle import DURATIONS, service_lifecycles
-from waybill.plans.quality.audits import sequence_violations, service_dropout_reconciliation
+from waybill.plans.quality.audits import (
+    milestone_completeness,
+    sequence_violations,
+    service_dropout_reconciliation,
+)
+from waybill.plans.quality.profiles import repeated_statuses, value_distribution
 from waybill.plans.reports.performance import end_to_end_time, phase_bottlenecks
 from waybill.plans.warehouse.exports import durations_from_text, snapshot_text_export
 
@@ -69,6 +74,25 @@ def test_only_reversed_neighbours_are_violations(spark, source):
     ]
 
 
+def test_milestones_are_counted_in_lifecycle_order(spark, source):
+    assert [row[:2] for row in tuples(milestone_completeness(spark, source))] == [
+        ("started", 8),
+        ("assigned", 7),
+        ("incident", 3),
+        ("picked_up", 5),
+        ("delivered", 4),
+        ("closed", 2),
+    ]
+
+
+def test_distributions_are_ordered_by_value_and_not_by_its_text(spark, make_source):
+    log = log_rows(1, "10@08:00:00, 2@08:00:00, -1@08:00:00") * 2
+    source = make_source(status_log=log, services=[(1,)])
+    shown = [row[1] for row in tuples(value_distribution(spark, source)) if row[0] == "status_id"]
+    assert shown == ["-1", "2", "10"]
+    assert tuples(repeated_statuses(spark, source)) == [(-1, 1), (2, 1), (10, 1)]
+
+
 def test_every_service_has_one_outcome(spark, source):
     rows = service_dropout_reconciliation(spark, source).where("link_mode = 'service'").collect()
     assert {row.outcome: row.services for row in rows if row.services} == {

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from threading import Timer
 
 import numpy as np
 import pytest
@@ -50,6 +51,24 @@ def test_a_salted_lookup_equals_the_plain_join_and_spreads_the_hot_key(spark, ho
         assert salted.toArrow().sort_by("id") == plain.toArrow().sort_by("id")
 
 
+def test_salted_and_numbered_rows_survive_the_loss_of_shuffle_output(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_all_output():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    rows = spark.range(0, 200_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS k", "id")
+    losses = [Timer(delay, lose_all_output) for delay in (0.3, 0.6, 0.9)]
+    with without_broadcasts(spark):
+        for loss in losses:
+            loss.start()
+        joined = joins.lookup(rows, spark.range(200_000).toDF("k"), "k", "inner")
+        numbered = number_rows(joined, ["id"], "n", start=0)
+        for loss in losses:
+            loss.join()
+        assert numbered.count() == numbered.where("n = id").count() == 200_000
+
+
 def test_only_small_tables_are_broadcast(spark):
     assert joins.is_broadcastable(spark.range(1000))
     assert not joins.is_broadcastable(spark.range(10**9))

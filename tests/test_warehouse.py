@@ -18,6 +18,7 @@ from tests.support import (
     without_broadcasts,
 )
 from waybill.functions.labels import MONTH_NAMES, WEEKDAY_NAMES
+from waybill.plans.maintenance.customers import upsert_customers
 from waybill.plans.quality.audits import constraint_violations
 from waybill.plans.quality.profiles import PROFILED_TABLES, profile_columns
 from waybill.plans.reports.demand import top_site_per_customer_by_service
@@ -178,6 +179,16 @@ def test_readers_keep_the_old_warehouse_through_failed_refreshes(
     assert in_any_order(new_ids) == expected
 
 
+def test_customers_are_not_edited_while_their_refresh_is_unfinished(
+    spark, target, awkward, monkeypatch
+):
+    fail_at(monkeypatch, "dim_status")
+    with pytest.raises(InterruptedError):
+        load_tables(spark, awkward, ["dim_customer", "dim_status"], target)
+    with pytest.raises(RuntimeError, match="Finish the refresh"):
+        upsert_customers(StoredWarehouse(spark, target), awkward, NEXT_DAY.load_date)
+
+
 def test_loading_one_table_reloads_its_dependents_and_nothing_else(spark, target, awkward):
     before = file_times(target)
     load_tables(spark, awkward, ["dim_site"], target, NEXT_DAY).require(TABLES)

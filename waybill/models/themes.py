@@ -5,8 +5,8 @@ known in advance, so they are found in the data:
 
 1. Descriptions are reduced to their words and counted.
 2. A wording that recurs is a candidate. It becomes a theme unless it resembles a commoner one.
-3. Every wording joins the theme that it shares the most character trigrams with, provided they
-   make up most of the shorter of the two. Typos, added detail and cut-off text all pass that.
+3. Every wording joins the theme that it resembles best. Two texts resemble each other if they
+   share most trigrams of the shorter one. Typos, added detail and cut-off text all pass that.
 
 A candidate holds at least ``min_share`` of the incidents, so there are at most ``1 / min_share``
 of them at any scale. Wordings are compared with those alone, and never with each other.
@@ -50,7 +50,8 @@ def _resemblances(wordings: DataFrame, themes: DataFrame) -> DataFrame:
         .select("id", "incidents", "size", F.inline("themes"))
         .groupBy("id", "incidents", "size", "theme_id", "theme_incidents", "theme_size")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= MIN_OVERLAP * F.least("size", "theme_size"))
+        .withColumn("overlap", F.col("shared") / F.least("size", "theme_size"))
+        .where(F.col("overlap") >= MIN_OVERLAP)
     )
 
 
@@ -65,7 +66,9 @@ def find_themes(wordings: DataFrame, min_incidents: float) -> DataFrame:
 
 def assign_themes(wordings: DataFrame, themes: DataFrame) -> DataFrame:
     """Add to each wording its ``theme``, which is null if none resembles it."""
-    best = F.max_by("theme_id", F.struct("shared", "theme_incidents", "theme_id"))
+    # A very long text shares many trigrams with any theme, but nearly all only with its own.
+    fit = F.col("shared") * F.col("overlap")
+    best = F.max_by("theme_id", F.struct(fit, "theme_incidents", "theme_id"))
     matches = _resemblances(wordings, themes).groupBy("id").agg(best.alias("theme_id"))
     names = themes.select(F.col("id").alias("theme_id"), F.col("spelling").alias("theme"))
     return wordings.join(lookup(matches, names, "theme_id", "inner"), "id", "left")

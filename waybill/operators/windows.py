@@ -55,6 +55,7 @@ def with_running(
 
     ``block`` must never fall as ``order`` rises. Callers aggregate to one row per group and
     ``order`` value first, so the width of a block bounds the rows that one task has to sort.
+    ``rows`` is read twice: materialize it if costly.
     """
     blocked = rows.withColumns(
         {"_block": block, **{name: running.value for name, running in columns.items()}}

@@ -56,7 +56,7 @@ class Database:
         return self.read_table(f"({query}) result_rows", schema, split_by)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table, creating it if need be. A retried task can add its rows twice."""
         self._writer(rows, table).mode("append").save()
 
     def replace(self, rows: DataFrame, table: str) -> None:

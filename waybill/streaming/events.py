@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import hour_start
 from waybill.operators.joins import lookup
 from waybill.plans.lifecycle import is_usable, timed_events
-from waybill.sources.tables import StoredTable
+from waybill.sources.tables import Notes, StoredTable
 from waybill.streaming.job import StreamJob, first_sightings, holds_batch
 
 
@@ -25,9 +25,9 @@ class CleanEvents(StreamJob):
         unusable = stream.where(~is_usable().eqNullSafe(True)).select(F.struct("*").alias("raw"))
         return events.unionByName(unusable, allowMissingColumns=True)
 
-    def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
+    def store(self, changes: DataFrame, notes: Notes) -> None:
         changes = self.settle(changes)
-        if not holds_batch(self.quarantine, notes["batch"]):
+        if not holds_batch(self.quarantine, notes):
             self.quarantine.append(changes.where(F.isnotnull("raw")).select("raw.*"), notes)
         self.table.append(changes.where(F.isnotnull("event_at")).drop("raw"), notes)
 
@@ -48,7 +48,7 @@ class HourlyActivity(StreamJob):
         newcomers = first_sightings(visits).selectExpr("*", "0 AS log_rows", "1 AS services")
         return rows.unionByName(newcomers)
 
-    def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
+    def store(self, changes: DataFrame, notes: Notes) -> None:
         sums = [F.sum(count).alias(count) for count in ("log_rows", "services")]
         added = self.settle(changes.groupBy(*self.KEY, "service_id").agg(*sums))
         known = self.fixed_tables()["services"].select("service_id")
@@ -67,7 +67,7 @@ class IncidentFeed(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("incident_date", F.to_date("occurred_at"))
 
-    def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
+    def store(self, changes: DataFrame, notes: Notes) -> None:
         tables = self.fixed_tables()
         services = tables["services"].select("service_id", "customer_id")
         customers = tables["customers"].select("customer_id", "customer_name")

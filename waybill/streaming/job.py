@@ -1,8 +1,8 @@
 """What the streaming jobs share: the file source, saved progress and exactly-once writes.
 
 Log rows can arrive months late and still have to count, so no job sets a watermark. State is
-therefore never evicted, and is kept on disk in RocksDB. A batch reads and writes only the keys
-that it touches.
+therefore never evicted, and is kept on disk in RocksDB. A batch updates and writes only the keys
+that it touches; the fixed tables that it is joined to are scanned each time.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from waybill.runtime import session_settings
 from waybill.sources.operational import SCHEMAS, Source, Tables, open_source
-from waybill.sources.tables import StoredTable
+from waybill.sources.tables import Notes, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,7 +70,7 @@ class StreamJob(ABC):
         """The streaming plan, whose output is what each batch changes."""
 
     @abstractmethod
-    def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
+    def store(self, changes: DataFrame, notes: Notes) -> None:
         """Write one batch's changes to ``self.table``, saving ``notes`` in the same step."""
 
     def read(self) -> DataFrame:
@@ -109,22 +109,24 @@ class StreamJob(ABC):
         return self.spark.read.schema(changes.schema).parquet(folder)
 
     def _handle(self, changes: DataFrame, batch: int) -> None:
-        if holds_batch(self.table, batch):
+        stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        notes = {"stream": stream, "batch": batch}
+        if holds_batch(self.table, notes):
             # Spark repeats a batch that was stored just before a stop; only the state needs it.
             changes.write.format("noop").mode("overwrite").save()
         else:
-            self.store(changes, {"batch": batch})
+            self.store(changes, notes)
 
 
-def holds_batch(table: StoredTable, batch: int) -> bool:
-    """Whether this is the batch that was last written to the table.
+def holds_batch(table: StoredTable, notes: Notes) -> bool:
+    """Whether the batch that ``notes`` describes is the one last written to the table.
 
-    An earlier number means that the saved progress was lost, and rows would be counted again.
+    A stream whose saved progress was lost or rolled back would count rows again, and is refused.
     """
-    last = table.notes().get("batch", -1)
-    if batch < last:
-        raise RuntimeError(f"{table.folder} is at batch {last}, but the stream is at {batch}")
-    return batch == last
+    last = table.notes()
+    if last and (last.get("stream") != notes["stream"] or last["batch"] > notes["batch"]):
+        raise RuntimeError(f"The saved progress does not match {table.folder}; use a new target")
+    return last.get("batch") == notes["batch"]
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from waybill.functions.clock import MINUTE, add_seconds
 from waybill.plans import lifecycle
 from waybill.sources.operational import Source
+from waybill.sources.tables import Notes
 from waybill.streaming.job import StreamJob
 
 
@@ -15,7 +16,7 @@ class ServiceSnapshot(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return lifecycle.fold_log(stream)
 
-    def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
+    def store(self, changes: DataFrame, notes: Notes) -> None:
         known = lifecycle.with_parties(self.settle(changes), self.fixed_tables()["services"])
         rows = lifecycle.with_durations(known).select(
             "service_id", "customer_id", "courier_id", *lifecycle.MEASURES
@@ -53,7 +54,7 @@ class OverdueAssignments(StreamJob):
             )
         )
 
-    def store(self, changes: DataFrame, notes: dict[str, int]) -> None:
+    def store(self, changes: DataFrame, notes: Notes) -> None:
         changes = self.settle(changes)
         (clock,) = changes.agg(F.greatest(F.max("logged_at"), self._clock()).cast("string")).first()
         started = (
