@@ -9,7 +9,7 @@ from waybill.functions.text import normalize_wording
 from waybill.operators.percentiles import describe, histogram, upper_fences
 from waybill.plans.lifecycle import PHASE_LABELS
 from waybill.plans.warehouse.model import BY_SERVICE
-from waybill.plans.warehouse.store import Warehouse, open_warehouse
+from waybill.plans.warehouse.store import open_warehouse
 from waybill.runtime import materialize
 from waybill.sources.operational import Source
 
@@ -18,13 +18,9 @@ WITH_INCIDENTS = "Con Novedades"
 WITHOUT_INCIDENTS = "Sin Novedades"
 
 
-def _description_counts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.incident_texts().groupBy("description").agg(F.count("*").alias("occurrences"))
-
-
 def incident_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """The incident fact's rows per exact description, most frequent first. Null is a group."""
-    counts = _description_counts(open_warehouse(spark, source))
+    counts = open_warehouse(spark, source).description_counts()
     return counts.orderBy(F.desc("occurrences"), "description")
 
 
@@ -39,7 +35,8 @@ def incident_frequency_normalized(spark: SparkSession, source: Source) -> DataFr
     ``variants`` is the number of spellings. Each is normalized once, however often it occurs.
     """
     return (
-        _description_counts(open_warehouse(spark, source, BY_SERVICE))
+        open_warehouse(spark, source, BY_SERVICE)
+        .description_counts()
         .groupBy(normalize_wording(F.col("description")).alias("wording"))
         .agg(F.sum("occurrences").alias("occurrences"), F.count("description").alias("variants"))
     )

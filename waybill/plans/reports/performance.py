@@ -10,7 +10,6 @@ from waybill.operators.percentiles import describe, histogram
 from waybill.operators.shaping import label_rows
 from waybill.plans.lifecycle import PHASE_LABELS, measured_phases
 from waybill.plans.warehouse.facts import key_map
-from waybill.plans.warehouse.model import SNAPSHOT
 from waybill.plans.warehouse.store import open_warehouse
 from waybill.sources.operational import Source
 
@@ -26,7 +25,7 @@ def courier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         for duration in PHASE_LABELS
     ]
     scores = (
-        warehouse[SNAPSHOT]
+        warehouse.lifecycles()
         .groupBy("courier_key")
         .agg(
             F.count("*").alias("services"),

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waybill.plans.lifecycle import service_lifecycles
 from waybill.plans.warehouse import facts
@@ -18,6 +19,7 @@ from waybill.plans.warehouse.model import (
     INCIDENTS,
     SNAPSHOT,
     TABLES,
+    Link,
     LoadOptions,
 )
 from waybill.sources.files import Journal
@@ -63,12 +65,15 @@ class Warehouse(Tables):
         return len(TABLES)
 
     def lifecycles(self) -> DataFrame:
-        """The snapshot's milestones, durations and incident counts, for those who need no keys."""
+        """The snapshot, for those who need its measures and no key but ``courier_key``.
+
+        That key is only meaningful after an inner join to ``dim_courier``.
+        """
         return self[SNAPSHOT]
 
-    def incident_texts(self) -> DataFrame:
-        """The ``description`` of every row of the incident fact."""
-        return self[INCIDENTS].select("description")
+    def description_counts(self) -> DataFrame:
+        """The ``occurrences`` of each ``description`` in the incident fact."""
+        return self[INCIDENTS].groupBy("description").agg(F.count("*").alias("occurrences"))
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -151,12 +156,19 @@ class LiveWarehouse(Warehouse):
         return self._planned[name]
 
     def lifecycles(self) -> DataFrame:
-        return service_lifecycles(self.spark, self.source)
-
-    def incident_texts(self) -> DataFrame:
+        services = service_lifecycles(self.spark, self.source)
+        return services.withColumn("courier_key", F.col("courier_id"))
+
+    def description_counts(self) -> DataFrame:
+        # An incident is weighted with the services that it pairs with, not repeated for each.
+        services = self.source["services"]
+        if self.options.link is Link.SERVICE:
+            weights = services.select("service_id", F.lit(1).alias("count"))
+        else:
+            weights = services.groupBy("customer_id").count()
         incidents = self.source["incidents"].select("incident_id", "service_id", "description")
-        services = self.source["services"].select("service_id", "customer_id")
-        return facts.pair_incidents(incidents, services, self.options.link).select("description")
+        paired = facts.pair_incidents(incidents, weights, self.options.link)
+        return paired.groupBy("description").agg(F.sum("count").alias("occurrences"))
 
     def _inputs_of(self, name: str) -> Tables:
         """The earlier tables, without the work that ``name`` has no use for.
