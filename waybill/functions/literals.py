@@ -7,6 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: Sequence[int | str], element_type: str) -> Column:
+def array_literal(values: Sequence[int | float | str], element_type: str) -> Column:
     """A constant array, sent to the JVM in one call where ``lit`` makes several per element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

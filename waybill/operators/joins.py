@@ -1,35 +1,54 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+
+from waybill.runtime import shuffle_partitions
 
 CENSUS_FRACTION = 0.01
-HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+# A task is not worth starting for fewer rows, so smaller keys are never split.
+MIN_ROWS_PER_SALT = 10_000
+FIELD_BYTES = 8
 
 
 def is_broadcastable(table: DataFrame) -> bool:
-    """Whether a lookup table is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether what would be sent of a table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark sizes a join as the product of its sides. A lookup table has one row per key, and so
-    no more rows than its largest input; that input's size is used where it is the lower figure.
+    Spark sizes a join as the product of its sides, and an exploded table as its input. So where
+    such a table is made of small inputs, its rows are measured, up to the first that is too many.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = table._jdf.queryExecution().optimizedPlan()
-    if int(plan.stats().sizeInBytes()) <= limit:
+    patterns = table.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    if int(plan.stats().sizeInBytes()) <= limit and not plan.containsPattern(patterns.GENERATE()):
         return True
     inputs = plan.collectLeaves()
-    return all(int(inputs.apply(i).stats().sizeInBytes()) <= limit for i in range(inputs.size()))
+    if any(int(inputs.apply(i).stats().sizeInBytes()) > limit for i in range(inputs.size())):
+        return False
+    row_bytes = sum(map(_field_bytes, table.schema), F.lit(0))
+    too_many = limit // (FIELD_BYTES * len(table.columns)) + 1
+    sizes = table.select(row_bytes.alias("size")).limit(too_many)
+    return (sizes.agg(F.sum("size")).first()[0] or 0) <= limit
+
+
+def _field_bytes(field: StructField) -> Column:
+    kind = field.dataType
+    if isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType)):
+        return F.lit(FIELD_BYTES)
+    return FIELD_BYTES + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
 
 
 class HotKeys:
-    """The heaviest join keys of a table, counted on first use.
+    """The join keys that would overload a task, counted on first use.
 
-    The count only decides where rows are joined, never whether they are, so a sample is enough.
-    Keys beyond the heaviest ``MAX_HOT_KEYS`` are joined in the ordinary way.
+    A key is hot if it has more rows than an average shuffle partition, so there are fewer hot keys
+    than partitions. The count only decides where rows are joined, never whether they are, and so a
+    sample is enough.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -42,22 +61,26 @@ class HotKeys:
         return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self._keys))
 
     @cached_property
-    def fingerprints(self) -> list[int]:
-        """Hashes of the keys that hold about ``HOT_KEY_ROWS`` rows or more."""
-        heaviest = (
-            self._rows.select(*self._keys)
-            .sample(CENSUS_FRACTION, seed=0)
-            .groupBy(self._fingerprint().alias("fingerprint"))
-            .count()
-            .where(F.col("count") >= HOT_KEY_ROWS * CENSUS_FRACTION)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-        )
-        return [row.fingerprint for row in heaviest.collect()]
-
-    def matches(self) -> Column:
-        """Whether a row's key is one of the heavy ones."""
-        return self._fingerprint().isin(self.fingerprints)
+    def salts(self) -> dict[int, int]:
+        """By the hash of each hot key, over how many tasks it is spread: a power of two."""
+        partitions = shuffle_partitions(self._rows.sparkSession)
+        sample = self._rows.select(*self._keys).sample(CENSUS_FRACTION, seed=0)
+        counts = sample.select(self._fingerprint().alias("key")).rollup("key").count()
+        heaviest = dict(counts.orderBy(F.desc("count"), "key").limit(partitions + 1).collect())
+        fair_share = max(heaviest.pop(None, 0) / partitions, MIN_ROWS_PER_SALT * CENSUS_FRACTION)
+        return {
+            key: 2 ** math.ceil(math.log2(count / fair_share))
+            for key, count in heaviest.items()
+            if count > fair_share
+        }
+
+    def spread(self) -> Column:
+        """Over how many tasks a row's key is spread."""
+        spread = F.lit(1)
+        for tasks in sorted(set(self.salts.values())):
+            keys = [key for key, own in self.salts.items() if own == tasks]
+            spread = F.when(self._fingerprint().isin(keys), tasks).otherwise(spread)
+        return spread
 
 
 def lookup(
@@ -69,23 +92,22 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key (``left``, ``inner`` or ``semi``).
 
-    A small table is broadcast. Otherwise the rows of each heavy key are salted over many tasks,
-    and only those keys' table rows are repeated. Pass ``hot`` to count the keys on something
-    cheaper than ``rows``, or to count them once for several joins.
+    A small table is broadcast. Otherwise the rows of each hot key are salted over as many tasks as
+    they need, and only those keys' table rows are repeated: fewer than two for each partition.
+    Counting the keys runs ``rows`` once more, so pass ``hot`` to count them on something cheaper.
+    Filter ``rows`` before the lookup, since Spark moves no filter past a salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = hot or HotKeys(rows, *keys)
-    if not hot.fingerprints:
+    if not hot.salts:
         return rows.join(table, keys, how)
 
     # The salt is the row's input partition: it splits identical rows, and a retried task
     # gives every row the same salt again, which a random number would not.
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.when(hot.matches(), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % spread)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.spread())
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.spread() - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 

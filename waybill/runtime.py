@@ -41,6 +41,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/waybill/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session deals out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read them from there.
 
