@@ -19,9 +19,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def total(values: Column, term: Callable[[Column], Column], data_type: str = "long") -> Column:
-    """The sum of ``term`` over an array, 0 if it is empty."""
-    return F.aggregate(values, F.lit(0).cast(data_type), lambda sum_, value: sum_ + term(value))
+def total(values: Column, data_type: str = "long") -> Column:
+    """The sum of an array, 0 if it is empty."""
+    return F.aggregate(values, F.lit(0).cast(data_type), lambda summed, value: summed + value)
 
 
 def packed_row() -> Column:

@@ -1,13 +1,15 @@
 """Quality rules: fixed limits, then a likelihood ratio of trusted text to the corpus as a whole.
 
-Words and word pairs are hashed into buckets, and both the trusted documents and the whole corpus
-are summarised as a multinomial over the buckets (as in Xie et al., "Data Selection for Language
-Models via Importance Resampling", 2023). A document's score is the mean log-ratio of its n-grams.
+Words, word pairs and word endings are hashed into buckets, and both the trusted documents and the
+whole corpus are summarised as a multinomial over the buckets (as in Xie et al., "Data Selection for
+Language Models via Importance Resampling", 2023). A score is the mean log-ratio of a text's n-grams.
 Everything is DataFrame functions on the row's own arrays, so no text or word is ever shuffled.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,13 @@ SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 14
 # Each bucket starts with this many n-grams that speak neither for nor against a document.
 SMOOTHING = 10.0
-MIN_LOG_RATIO = -0.02
+# A text goes if its n-grams are on average a third rarer in trusted text than overall.
+MIN_LOG_RATIO = math.log(2 / 3)
+ENDING_CHARS = 2
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PLACE_BITS = 32
+_GRAMS_PER_WORD = 3
 
 
 def fit_log_ratios(
@@ -57,21 +62,24 @@ def judge_quality(
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier line),
     ``n_repeat_words`` (words in a three-word window that occurs more than once) and ``log_ratio``.
     A text has ``base_failed`` if it is too short or too repetitive. Any other is kept if its ratio
-    is at least ``min_log_ratio``; the default lies just under 0, so that text about which the two
-    models agree stays. A null or empty text measures 0 throughout and fails. Repeated rows are
-    judged alike, and no rows give no rows.
+    is at least ``min_log_ratio``. A null or empty text measures 0 throughout and fails. Repeated
+    rows are judged alike, and no rows give no rows.
     """
     ratios = array_literal(list(log_ratios), "double")
 
     def measures(words: Column, hashes: Column) -> Column:
-        summed = total(_buckets(hashes, len(log_ratios)), lambda bucket: ratios[bucket], "double")
+        def of_word(word: Column, at: Column) -> Column:
+            own = _buckets(word, hashes[at], F.get(hashes, at - 1), len(log_ratios))
+            return reduce(add, (ratios[bucket] for bucket in own))
+
+        summed = total(F.transform(words, of_word), "double")
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
             F.regexp_count(whole_text(), F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
             _duplicate_lines(whole_text()).cast("long").alias("n_dup_lines"),
             _repeated_words(words, hashes).alias("n_repeat_words"),
-            (summed / F.greatest(2 * F.size(words), F.lit(1))).alias("log_ratio"),
+            (summed / F.greatest(_GRAMS_PER_WORD * F.size(words), F.lit(1))).alias("log_ratio"),
         )
 
     # A generator keeps Spark from copying the measures into every expression that reads one.
@@ -91,18 +99,29 @@ def _words() -> Column:
 
 
 def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.hash(word).cast("long"))
+    return F.transform(words, lambda word: F.hash(word))
 
 
-def _buckets(hashes: Column, buckets: int) -> Column:
-    """The bucket of every word, and of every word with the one before it."""
-    pairs = F.transform(hashes, lambda word, at: F.xxhash64(F.get(hashes, at - 1), word))
-    return F.transform(F.concat(hashes, pairs), lambda gram: F.pmod(gram, buckets).cast("int"))
+def _buckets(word: Column, own_hash: Column, previous_hash: Column, buckets: int) -> list[Column]:
+    """The buckets of a word, of its pair with the word before it, and of its ending."""
+    ending = F.substring(word, -ENDING_CHARS, ENDING_CHARS)
+    grams = own_hash, F.hash(previous_hash, own_hash), F.hash(ending, F.lit(0))
+    return [F.pmod(gram, buckets) for gram in grams]
 
 
 def _count_buckets(documents: DataFrame, buckets: int) -> list[int]:
-    grams = let(_hashes(_words()), lambda hashes: _buckets(hashes, buckets))
-    counts = dict(documents.select(F.explode(grams).alias("bucket")).groupBy("bucket").count().collect())
+    # Zipping and exploding, unlike a function over the array, are compiled with the aggregate.
+    pairs = let(_words(), lambda words: F.arrays_zip(words, F.array_prepend(words, "")))
+    word, previous = F.col("word"), F.nullif("previous", F.lit(""))
+    grams = _buckets(word, F.hash(word), F.when(F.isnotnull(previous), F.hash(previous)), buckets)
+    counts = dict(
+        documents.select(F.inline(pairs).alias("word", "previous"))
+        .where(F.isnotnull(word))
+        .select(F.explode(F.array(*grams)).alias("bucket"))
+        .groupBy("bucket")
+        .count()
+        .collect()
+    )
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
@@ -128,8 +147,8 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
         return F.struct(window.alias("window"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
-        return total(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WINDOW)))
+        whole = F.lit(REPEAT_WINDOW)
+        return total(F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), whole)))
 
     firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
     candidates = _twins(F.transform(firsts, keyed), lambda key: F.shiftright(key, _PLACE_BITS))

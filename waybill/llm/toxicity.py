@@ -24,9 +24,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # Further occurrences of a cue in one text add nothing.
 SATURATION = 3
 # A cue must multiply the odds of toxicity by this much, with this log-likelihood ratio.
-MIN_ODDS_RATIO = 4.0
-MIN_EVIDENCE = 4.0
-SPARSITY = 0.5
+MIN_ODDS_RATIO = 3.0
+MIN_EVIDENCE = 3.0
+SPARSITY = 0.25
 STEPS = 400
 
 
