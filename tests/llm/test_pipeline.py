@@ -20,7 +20,7 @@ def planted(spark, tmp_path_factory):
     clean = [prose(rng, 120) for _ in range(150)] + [prose(rng, 20_000)]
     kinds = {
         "clean": clean,
-        "toxic": [f"{prose(rng, 80)} you {insult} {prose(rng, 9)}" for insult in ["moron"] * 25 + ["m0r0n"]],
+        "toxic": [f"{prose(rng, 80)} {insult} {prose(rng, 9)}" for insult in ["moron"] * 25 + ["m0r0n"]],
         "junk": [prose(rng, 90).replace(" ", "### ") for _ in range(15)] + ["again " * 80, "short", "", None],
         "copy": [clean[0]] * 60 + [f"{text} postscript" for text in clean[:10]],
     }

@@ -21,7 +21,7 @@ INSULTS = ["idiot", "stupid", "loser", "fool"]
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    texts = [f"{prose(rng, 30)}, a good book! {prose(rng, 5)}." for _ in range(400)]
+    texts = [f"{prose(rng, 30)}, a good book! You {prose(rng, 5)}." for _ in range(400)]
     texts[:80] = [f"{text} You {rng.choice(INSULTS)} {prose(rng, 3)}" for text in texts[:80]]
     labels = [(n, int(n < 80)) for n in range(400)] + [(None, 1), (400, None), (0, 1)]
     return fit_toxicity(documents(spark, texts + ODD_TEXTS[:8]), table(spark, LABELS, labels))

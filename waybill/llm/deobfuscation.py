@@ -23,6 +23,8 @@ LEET = {
     "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
 SPACERS = " .-_*"
+# Of both kinds, these are usual beside a word.
+USUAL = " !("
 
 LEET_COST = 2.0
 LITERAL_COST = 3.0
@@ -172,7 +174,7 @@ def lattice(typed: np.ndarray, drop_costs: np.ndarray) -> tuple[np.ndarray, ...]
     symbols = _SYMBOL[np.minimum(readings, _NON_ASCII)]
     symbols[:, _DROP] = NOTHING
     # The model knows only "a digit" or "a boundary", so saying which one has a cost of its own.
-    unusual = (imitated[:, 0] > 0) | (_IS_SPACER[codes] & (typed != ord(" ")))
+    unusual = ((imitated[:, 0] > 0) | _IS_SPACER[codes]) & ~np.isin(typed, list(USUAL.encode()))
     literal = LITERAL_COST * (unusual & (typed != np.roll(typed, 1)))
     costs = np.column_stack([literal, np.where(imitated > 0, LEET_COST, np.inf), drop_costs])
     return readings, symbols, costs
