@@ -1,9 +1,9 @@
 """Normal forms of free text, so that spellings of one phrase can be compared."""
 
 import string
-import unicodedata
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +18,12 @@ def strip_accents(text: Column) -> Column:
 
     # Spark has no Unicode normalization. Being nested, the function is shipped by value, and
     # executors need not have this package installed.
-    @F.pandas_udf("string")
-    def decompose(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: unicodedata.normalize("NFD", value), na_action="ignore")
+    @F.arrow_udf("string")
+    def decompose(texts: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(texts, "NFD")
 
-    return F.regexp_replace(decompose(text), r"[\x{0300}-\x{036F}]", "")
+    beyond_ascii = F.when(F.octet_length(text) != F.length(text), text)
+    return F.coalesce(F.regexp_replace(decompose(beyond_ascii), r"[\x{0300}-\x{036F}]", ""), text)
 
 
 def normalize_wording(text: Column) -> Column:

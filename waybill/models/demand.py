@@ -6,6 +6,8 @@ Most cities have too few requests to show a pattern of their own, so the forecas
     x the change that the same weeks brought last year
     x the city's share of the company, recent days counting most
     x the weekday's share of the city's week, pulled towards the company's pattern
+
+The second factor needs 420 days of history, a year and eight weeks. With less it is 1.
 """
 
 from datetime import date, timedelta

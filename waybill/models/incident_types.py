@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.text import plain_words
 from waybill.models import DEFAULT_CUTOFF
 from waybill.models.results import Quality, publish_predictions
+from waybill.operators.joins import lookup
 from waybill.runtime import materialize, work_folder
 from waybill.sources.operational import Source, open_source
 
@@ -22,12 +23,15 @@ def _with_words(incidents: DataFrame) -> DataFrame:
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to ``words`` and ``incident_type_id``, weighting rows by ``count``."""
+    """Fit naive Bayes to ``words`` and ``incident_type_id``, weighting rows by ``count``.
+
+    Words are hashed, so every one takes part and no vocabulary is collected.
+    """
     types = StringIndexer(
         inputCol="incident_type_id", outputCol="label", stringOrderType="alphabetAsc"
     ).fit(examples)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features"),
+        HashingTF(inputCol="words", outputCol="features"),
         NaiveBayes(weightCol="count"),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
     ]
@@ -40,6 +44,7 @@ def predict_incident_types(
     """A suggested type for every incident that is untyped, undated or from ``cutoff`` on.
 
     The classifier learns from the others, each different description and type once with a count.
+    Each different description is also scored only once.
     """
     target = target or work_folder(spark, "incident-types")
     incidents = open_source(spark, source)["incidents"]
@@ -51,8 +56,11 @@ def predict_incident_types(
         predicted = incidents.limit(0).withColumn("predicted_type", F.lit(None))
     else:
         train_classifier(examples).write().overwrite().save(f"{target}/model")
-        others = _with_words(incidents.where(~is_example.eqNullSafe(True)))
-        predicted = PipelineModel.load(f"{target}/model").transform(others)
+        others = incidents.where(~is_example.eqNullSafe(True)).fillna("", "description")
+        texts = _with_words(others.select("description").distinct())
+        scored = PipelineModel.load(f"{target}/model").transform(texts)
+        types = materialize(scored.select("description", "predicted_type"))
+        predicted = lookup(others, types, "description")
 
     suggestion = F.col("predicted_type").cast("long").alias("predicted_type_id")
     predictions = predicted.select("incident_id", "incident_type_id", suggestion)

@@ -106,5 +106,5 @@ def _risk_quality(predictions: DataFrame) -> Quality:
     ).first()
     area = None
     if quality.incident_rate not in (None, 0, 1):
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(scored)
     return {**quality.asDict(), "area_under_roc": area}

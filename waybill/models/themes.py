@@ -1,111 +1,162 @@
 """Grouping free-text incident descriptions into recurring causes.
 
-Couriers mostly type a stock phrase, with typos and with detail of their own. The phrases are not
-known in advance, so they are found in the data:
+Couriers name a cause, with typos, and add detail of their own. The causes are not known in advance,
+so they are found in what the descriptions share:
 
 1. Descriptions are reduced to their words and counted.
-2. A wording that recurs is a candidate. It becomes a theme unless it resembles a commoner one.
-3. Every wording joins the theme that it resembles best. Two texts resemble each other if they
-   share most trigrams of the shorter one. Typos, added detail and cut-off text all pass that.
+2. Each wording is cut down to its *core*. One that recurs is its own core. Of any other, it is the
+   first stretch that other reports have too, up to where most of them go on differently.
+3. A core that resembles no commoner one is a theme, and the others join the theme that they
+   resemble best. Two texts resemble each other if they share most trigrams of the shorter one.
 
-A candidate holds at least ``min_share`` of the incidents, so there are at most ``1 / min_share``
-of them at any scale. Wordings are compared with those alone, and never with each other.
+Every wording takes part, however rare. Cores meet in buckets, one for each word and pair of words,
+and are compared only with the commonest core of each bucket.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.numbers import percent
 from waybill.functions.text import plain_words, trigrams
 from waybill.operators.joins import lookup
+from waybill.operators.numbering import number_rows
 from waybill.operators.profiling import sum_or_zero
 from waybill.runtime import materialize
 from waybill.sources.operational import Source, open_source
 
 MIN_OCCURRENCES = 2
 MIN_OVERLAP = 0.65
+SHINGLE_WORDS = 3
+# A core ends where fewer than this share of the reports that began it carry on alike.
+MIN_CONTINUATION = 0.25
 
 # The rows that account for incidents without words, and for those that fit no theme.
 NO_TEXT = "(sin descripción)"
 UNMATCHED = "(otras causas)"
 
 
-def _trigram_rows(wordings: DataFrame) -> DataFrame:
-    """One row per wording and ``gram``. The text stays behind, as it can be very long."""
-    return wordings.withColumn("grams", trigrams(F.col("wording"))).select(
-        "id", "incidents", F.size("grams").alias("size"), F.explode("grams").alias("gram")
-    )
-
+def incident_themes(spark: SparkSession, source: Source) -> DataFrame:
+    """Recurring causes of incidents, commonest first.
 
-def _resemblances(wordings: DataFrame, themes: DataFrame) -> DataFrame:
-    """The pairs of a wording and a theme that overlap enough, with their ``shared`` trigrams."""
-    theme = F.struct(
-        F.col("id").alias("theme_id"),
-        F.col("incidents").alias("theme_incidents"),
-        F.col("size").alias("theme_size"),
-    )
-    index = _trigram_rows(themes).groupBy("gram").agg(F.collect_list(theme).alias("themes"))
-    return (
-        lookup(_trigram_rows(wordings), index, "gram", "inner")
-        .select("id", "incidents", "size", F.inline("themes"))
-        .groupBy("id", "incidents", "size", "theme_id", "theme_incidents", "theme_size")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("overlap", F.col("shared") / F.least("size", "theme_size"))
-        .where(F.col("overlap") >= MIN_OVERLAP)
-    )
-
-
-def find_themes(wordings: DataFrame, min_incidents: float) -> DataFrame:
-    """The wordings with at least ``min_incidents`` that resemble no commoner one."""
-    recurring = (F.col("incidents") >= min_incidents) & (F.col("wording") != "")
-    candidates = materialize(wordings.where(recurring))
-    has_commoner = F.struct("theme_incidents", "theme_id") > F.struct("incidents", "id")
-    variants = _resemblances(candidates, candidates).where(has_commoner)
-    return materialize(candidates.join(variants, "id", "anti"))
-
-
-def assign_themes(wordings: DataFrame, themes: DataFrame) -> DataFrame:
-    """Add to each wording its ``theme``, which is null if none resembles it."""
-    # A very long text shares many trigrams with any theme, but nearly all only with its own.
-    fit = F.col("shared") * F.col("overlap")
-    best = F.max_by("theme_id", F.struct(fit, "theme_incidents", "theme_id"))
-    matches = _resemblances(wordings, themes).groupBy("id").agg(best.alias("theme_id"))
-    names = themes.select(F.col("id").alias("theme_id"), F.col("spelling").alias("theme"))
-    return wordings.join(lookup(matches, names, "theme_id", "inner"), "id", "left")
-
-
-def incident_themes(spark: SparkSession, source: Source, min_share: float = 0.001) -> DataFrame:
-    """Recurring causes of incidents, commonest first, each named by its usual spelling.
-
-    Two unranked rows hold the incidents without words and those that fit no theme, so
-    ``incidents`` sums to the size of the table.
+    A cause is named by its usual spelling, or by its plain words if it never stands alone. Two
+    unranked rows hold the incidents without words and those that fit no theme, so ``incidents``
+    sums to the size of the table.
     """
     descriptions = open_source(spark, source)["incidents"].groupBy("description").count()
     wordings = materialize(
-        descriptions.groupBy(plain_words(F.col("description")).alias("wording"))
-        .agg(
+        descriptions.groupBy(plain_words(F.col("description")).alias("wording")).agg(
             F.sum("count").alias("incidents"),
             F.count("description").alias("variants"),
             F.max_by("description", F.struct("count", "description")).alias("spelling"),
         )
-        .withColumn("id", F.unhex(F.md5("wording")))
     )
     (total,) = wordings.agg(sum_or_zero("incidents")).first()
-    themes = find_themes(wordings, max(MIN_OCCURRENCES, min_share * total))
 
-    leftover = F.when(F.col("wording") == "", NO_TEXT).otherwise(UNMATCHED)
-    order = Window.partitionBy("is_theme").orderBy(F.desc("incidents"), "theme")
+    cores = materialize(find_cores(wordings))
+    sums = [F.sum(count).alias(count) for count in ("incidents", "variants")]
+    named = cores.select(
+        F.col("id").alias("theme_id"), "core", F.coalesce("spelling", "core").alias("theme")
+    )
+    causes = materialize(
+        assign_themes(cores).groupBy("theme_id").agg(*sums).join(named, "theme_id")
+    )
+
+    recurs = (F.col("incidents") >= MIN_OCCURRENCES) & (F.col("core") != "")
+    themes = causes.where(recurs).withColumn("rarity", -F.col("incidents"))
+    leftover = F.when(F.col("core") == "", NO_TEXT).otherwise(UNMATCHED)
+    others = causes.where(~recurs).groupBy(leftover.alias("theme")).agg(*sums)
+    share = percent(F.col("incidents"), F.lit(total))
     return (
-        assign_themes(wordings, themes)
-        .withColumn("is_theme", F.isnotnull("theme"))
-        .groupBy("is_theme", F.coalesce("theme", leftover).alias("theme"))
-        .agg(F.sum("incidents").alias("incidents"), F.sum("variants").alias("variants"))
+        number_rows(themes, ["rarity", "theme"], "theme_rank")
+        .unionByName(others, allowMissingColumns=True)
         .select(
-            F.when(F.col("is_theme"), F.row_number().over(order)).alias("theme_rank"),
+            F.col("theme_rank").cast("int"),
             "theme",
             "incidents",
-            percent(F.col("incidents"), F.lit(total)).alias("share_pct"),
+            share.alias("share_pct"),
             "variants",
         )
         .orderBy(F.asc_nulls_last("theme_rank"), "theme")
     )
+
+
+def find_cores(wordings: DataFrame) -> DataFrame:
+    """Each different ``core`` with an ``id``, its wordings' counts and its own usual spelling."""
+    wordings = wordings.withColumn("id", _fingerprint("wording"))
+    shingles = _word_runs(F.col("wording"), SHINGLE_WORDS)
+    support = materialize(
+        wordings.select(F.explode(F.array_distinct(shingles)).alias("shingle"), "incidents")
+        .groupBy("shingle")
+        .agg(F.sum("incidents").alias("support"))
+        .where(F.col("support") >= MIN_OCCURRENCES)
+    )
+    one_off = wordings.where(F.col("incidents") < MIN_OCCURRENCES)
+    steps = lookup(
+        one_off.select("id", F.posexplode(shingles).alias("at", "shingle")), support, "shingle"
+    )
+
+    # The window holds the words of a single wording.
+    opening = F.min(F.when(F.isnotnull("support"), F.struct("at", "support")))
+    fades = F.coalesce("support", F.lit(0)) < MIN_CONTINUATION * F.col("opening.support")
+    end = F.coalesce(F.min(F.when(fades, F.col("at"))), F.max("at") + 1)
+    stretches = (
+        steps.withColumn("opening", opening.over(Window.partitionBy("id")))
+        .where(F.col("at") >= F.col("opening.at"))
+        .groupBy("id")
+        .agg(F.min("at").alias("first"), (end - F.min("at") + SHINGLE_WORDS - 1).alias("words"))
+    )
+    cut = F.array_join(F.slice(F.split("wording", " "), F.col("first") + 1, F.col("words")), " ")
+    return (
+        wordings.join(stretches, "id", "left")
+        .withColumn("core", F.coalesce(cut, "wording"))
+        .groupBy("core")
+        .agg(
+            F.sum("incidents").alias("incidents"),
+            F.sum("variants").alias("variants"),
+            F.max(F.when(F.col("wording") == F.col("core"), F.col("spelling"))).alias("spelling"),
+        )
+        .withColumn("id", _fingerprint("core"))
+    )
+
+
+def assign_themes(cores: DataFrame) -> DataFrame:
+    """Add to each core the ``theme_id`` that it counts under, which is its own if none fits."""
+    themes = materialize(cores.join(_resemblances(cores, cores), "id", "anti"))
+    # A very long text shares many trigrams with any theme, but nearly all only with its own.
+    best = F.max(F.struct(F.col("shared") * F.col("overlap"), "leader"))["leader"]["id"]
+    matches = _resemblances(cores, themes).groupBy("id").agg(best.alias("theme_id"))
+    return cores.join(matches, "id", "left").withColumn("theme_id", F.coalesce("theme_id", "id"))
+
+
+def _resemblances(cores: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each core's ``id`` with every commoner ``leader`` of one of its buckets that it resembles."""
+    core, standing = F.col("core"), F.struct("incidents", "id")
+    buckets = F.explode(F.array_union(_word_runs(core, 1), _word_runs(core, 2))).alias("bucket")
+    leaders = materialize(
+        candidates.select(buckets, standing.alias("leader")).groupBy("bucket").agg(
+            F.max("leader").alias("leader")
+        )
+    )
+    pairs = materialize(
+        lookup(cores.select("incidents", "id", buckets), leaders, "bucket", "inner")
+        .where(F.col("leader") > standing)
+        .select("id", "leader")
+        .distinct()
+    )
+    theirs = candidates.select(standing.alias("leader"), trigrams(core).alias("theirs"))
+    return (
+        lookup(pairs, theirs, "leader", "inner")
+        .join(cores.select("id", trigrams(core).alias("own")), "id")
+        .withColumn("shared", F.size(F.array_intersect("own", "theirs")))
+        .withColumn("overlap", F.col("shared") / F.least(F.size("own"), F.size("theirs")))
+        .where(F.col("overlap") >= MIN_OVERLAP)
+    )
+
+
+def _word_runs(text: Column, words: int) -> Column:
+    """Every run of so many words of a text whose words are one space apart, in order."""
+    return F.regexp_extract_all(text, F.lit(rf"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{words - 1}}}))"), 1)
+
+
+def _fingerprint(text: str) -> Column:
+    return F.unhex(F.md5(text))
