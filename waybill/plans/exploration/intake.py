@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waybill.functions.clock import elapsed_absolute, truncate_to_second
+from waybill.functions.clock import to_wall_second, truncate_to_second
 from waybill.functions.numbers import parse_id
 from waybill.operators.shaping import conform, union_labeled
 from waybill.plans.lifecycle import Status, event_time, has_status, services_reaching
@@ -87,10 +87,13 @@ def incident_count_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def incident_report_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Per service with both, the seconds between its first logged and first reported incident."""
+    """Per service with both, the seconds between its first logged and first reported incident.
+
+    Both times are cut to whole seconds before they are subtracted.
+    """
     tables = open_source(spark, source)
     reported = tables["incidents"].groupBy("service_id").agg(F.min("occurred_at").alias("at"))
-    gap = elapsed_absolute(F.col("first_incident_at"), F.col("at"))
+    gap = F.abs(to_wall_second(F.col("at")) - to_wall_second(F.col("first_incident_at")))
     return (
         services_reaching(tables, "first_incident_at")
         .join(reported.dropna(), "service_id")

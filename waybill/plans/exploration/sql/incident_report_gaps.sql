@@ -1,5 +1,5 @@
 SELECT service_id,
-    abs(date_diff('microsecond', first_incident_at, min(occurred_at))) // 1000000 AS gap_s
+    abs(date_diff('second', first_incident_at, date_trunc('second', min(occurred_at)))) AS gap_s
 FROM {{service_milestones}} JOIN incidents USING (service_id)
 GROUP BY service_id, first_incident_at
 HAVING gap_s IS NOT NULL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import HOUR, MINUTE, elapsed_absolute, elapsed_signed, month_start
+from waybill.functions.clock import HOUR, MINUTE, elapsed_signed, month_start
 from waybill.functions.durations import format_duration, measured
 from waybill.functions.labels import day_period
 from waybill.functions.numbers import exact_sum, rounded_ratio
@@ -25,14 +25,18 @@ QUARTILES = {"q1_s": 0.25, "median_s": 0.5, "q3_s": 0.75}
 def customer_service_levels(
     spark: SparkSession, source: Source, limit_s: int = 30 * MINUTE
 ) -> DataFrame:
-    """Per customer: services assigned within the limit, and delivery time by incident or none."""
+    """Per customer: services assigned within the limit, and delivery time by incident or none.
+
+    An assignment that a wrong clock puts before the request counts as in time.
+    """
+    waited = elapsed_signed(F.col("started_at"), F.col("assigned_at"))
     had_incident, delivery = F.col("incident_count") > 0, measured(F.col("delivery_s"))
     return (
         service_lifecycles(spark, source)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("services"),
-            F.count_if(F.col("assignment_s") <= limit_s).alias("assigned_in_time"),
+            F.count_if(waited <= limit_s).alias("assigned_in_time"),
             F.count_if(had_incident).alias("with_incidents"),
             F.avg(F.when(had_incident, delivery)).alias("avg_troubled_delivery_s"),
             F.avg(F.when(~had_incident, delivery)).alias("avg_smooth_delivery_s"),
@@ -41,8 +45,11 @@ def customer_service_levels(
 
 
 def customer_turnaround(spark: SparkSession, source: Source) -> DataFrame:
-    """Each customer's mean hours from request to delivery, rounded exactly for a statement."""
-    waited = elapsed_absolute(F.col("started_at"), F.col("delivered_at"))
+    """Each customer's mean hours from request to delivery, rounded exactly for a statement.
+
+    Times are signed, like the end-to-end time, so that clock errors of either sign can cancel.
+    """
+    waited = elapsed_signed(F.col("started_at"), F.col("delivered_at"))
     return (
         services_reaching(open_source(spark, source), "started_at", "delivered_at")
         .groupBy("customer_id")
