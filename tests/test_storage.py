@@ -40,12 +40,23 @@ def test_append_creates_the_table_and_leaves_earlier_files_alone(spark, table):
     assert first_load.items() <= file_times(table.folder).items()
 
 
-def test_many_additions_are_gathered_into_one_set_of_files(spark, table, monkeypatch):
+def test_many_additions_are_gathered_without_rewriting_older_rows(spark, table, monkeypatch):
     monkeypatch.setattr("waybill.sources.tables.MAX_ADDITIONS", 2)
-    for load in range(4):
+    for load in range(6):
         table.append(frame(spark, SCHEMA, [(load, "")]), {"load": load})
-    assert in_any_order(table.read()) == [(load, "") for load in range(4)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert in_any_order(table.read()) == [(load, "") for load in range(6)]
+    held = [sorted(row.k for row in spark.read.parquet(each).collect()) for each in table.folders()]
+    assert held == [[0], [1, 2], [3, 4], [5]] and not Path(table.folder, "green").exists()
+
+
+def test_gathered_upserts_keep_their_order(spark, table, monkeypatch):
+    monkeypatch.setattr("waybill.sources.tables.MAX_ADDITIONS", 2)
+    table.replace(spark.range(5000).selectExpr("id AS k", "md5(string(id)) AS v"))
+    for changes in ([(1, "a"), (2, "a")], [(1, "b"), (2, None)], [(3, "c")]):
+        table.upsert(frame(spark, SCHEMA, changes), ["k"], delete_if=F.isnull("v"))
+    assert in_any_order(table.read().where("k IN (1, 2, 3)")) == [(1, "b"), (3, "c")]
+    with pytest.raises(ValueError, match="compact it first"):
+        table.folders()
 
 
 def test_reload_keeps_the_definition_and_replace_does_not(spark, table):

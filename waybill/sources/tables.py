@@ -23,7 +23,7 @@ from waybill.operators.shaping import conform
 from waybill.sources.files import Folder, Journal
 
 _SLOTS = ("blue", "green")
-# After this many additions a table is rewritten, so that a long stream leaves no endless listing.
+# So many additions are gathered into one, so that a long stream leaves no endless listing.
 MAX_ADDITIONS = 1_000
 
 Notes = Mapping[str, Any]
@@ -45,10 +45,16 @@ class _Version:
     base_bytes: int
     added_bytes: int = 0
     key: list[str] = field(default_factory=list)
+    gathered: list[int] = field(default_factory=list)
 
     @property
-    def additions(self) -> range:
-        return range(self.base + 1, self.number + 1)
+    def loose(self) -> range:
+        """The additions since they were last gathered."""
+        return range(max([self.base, *self.gathered]) + 1, self.number + 1)
+
+    @property
+    def additions(self) -> list[int]:
+        return [*self.gathered, *self.loose]
 
 
 class StoredTable:
@@ -79,6 +85,14 @@ class StoredTable:
         """
         return self._rows(self._current(matching))
 
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that hold exactly the current rows, for other tools to read."""
+        version = self._current()
+        if version.key:
+            raise ValueError(f"{self.folder} has upserts laid over it; compact it first")
+        folder = f"{self.folder}/{version.slot}"
+        return [folder, *(f"{folder}/_added/{number}" for number in version.additions)]
+
     def declare(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
@@ -120,10 +134,7 @@ class StoredTable:
             return
         if previous.key:
             raise ValueError(f"{self.folder} is kept by key; upsert into it instead")
-        if len(previous.additions) >= MAX_ADDITIONS:
-            self.compact()
-            previous = self._current()
-        self._commit(self._stage(previous, conform(rows, self.schema), notes))
+        self._commit(self._stage(self._tidied(previous), conform(rows, self.schema), notes))
 
     def upsert(
         self,
@@ -145,9 +156,10 @@ class StoredTable:
             return
         rekeyed = previous.additions and previous.key != list(key)
         outweighed = previous.added_bytes > previous.base_bytes
-        if rekeyed or outweighed or len(previous.additions) >= MAX_ADDITIONS:
+        if rekeyed or outweighed:
             self.compact()
             previous = self._current()
+        previous = self._tidied(previous)
         changes = rows.withColumns({"_version": F.lit(previous.number + 1), "_deleted": deleted})
         staged = self._stage(previous, conform(changes, _change_schema(previous)), notes)
         self._commit(replace(staged, key=list(key)))
@@ -156,6 +168,24 @@ class StoredTable:
         """Rewrite the table as one set of files, with the same rows and notes."""
         self.replace(self.read(), self.notes())
 
+    def _tidied(self, version: _Version) -> _Version:
+        """The version, after gathering its loose additions in a commit of their own if it is time.
+
+        Older files are not touched, so this moves each row once in its life.
+        """
+        if len(version.loose) < MAX_ADDITIONS:
+            return version
+        schema = _change_schema(version) if version.key else StructType.fromJson(version.schema)
+        folders = (f"{self.folder}/{version.slot}/_added/{number}" for number in version.loose)
+        staged = self._stage(
+            version, self.spark.read.schema(schema).parquet(*folders), version.notes
+        )
+        tidied = replace(
+            staged, gathered=[*version.gathered, staged.number], added_bytes=version.added_bytes
+        )
+        self._commit(tidied)
+        return tidied
+
     def _latest(self, matching: Notes | None = None) -> _Version | None:
         records = filter(None, (journal.latest() for journal in self._journals.values()))
         wanted = (matching or {}).items()
