@@ -1,7 +1,9 @@
 """Helpers for building DataFrames and for comparing results."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -72,6 +74,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list has the input rows of every stage that the block ran."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counting scanned rows")
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        counts.append(store.lastStageAttempt(stage).inputRecords())
+
+
 def run_selected_jobs(request, spark: SparkSession) -> Iterator[dict[tuple[Callable, str], Future]]:
     """Start the ``job`` of each selected test of a module on its ``dataset``, several at a time.
 

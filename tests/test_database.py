@@ -13,8 +13,8 @@ from tests.support import assert_same_table, frame, in_any_order, run_sql, tuple
 from waybill.cli import main
 from waybill.plans.exploration.listings import status_extract
 from waybill.plans.lifecycle import service_milestones
-from waybill.plans.warehouse.exports import publish_tables
-from waybill.plans.warehouse.model import SNAPSHOT
+from waybill.plans.warehouse.exports import describe_published, publish_tables
+from waybill.plans.warehouse.model import INCIDENTS, SNAPSHOT
 from waybill.plans.warehouse.refresh import load_tables
 from waybill.runtime import session_settings
 from waybill.sources.database import Database
@@ -93,6 +93,23 @@ def test_publishing_twice_leaves_one_copy(spark, database, awkward):
     assert_same_table(database.read_table("dim_courier"), warehouse["dim_courier"].toArrow())
 
 
+def test_a_keyed_schema_is_created_reloaded_and_enforced(spark, database, awkward):
+    warehouse = load_tables(spark, awkward, [INCIDENTS])
+    names = list(reversed(warehouse.run.tables))
+    for recreate in (True, False, True):
+        publish_tables(warehouse, database, names, recreate)
+    for name in names:
+        assert_same_table(database.read_table(name), warehouse[name].toArrow())
+    fact = describe_published(database, [INCIDENTS]).first()
+    assert (
+        fact.primary_key, fact.foreign_keys, fact.required_columns
+    ) == ("service_incident_key", 3, 2)
+
+    with pytest.raises(Exception, match="foreign key"):
+        publish_tables(warehouse, database, ["dim_incident"])
+    assert database.read_table("dim_incident").count() == warehouse["dim_incident"].count()
+
+
 def test_publishing_fits_an_existing_schema(spark, database, make_source, tmp_path):
     source = make_source(services=[(7,)], status_log=log_rows(7, "1@08:00:00, 2@08:10:05"))
     warehouse = load_tables(spark, source, [SNAPSHOT])

@@ -59,20 +59,25 @@ def test_a_load_is_archived_once(spark, awkward, tmp_path):
     )
 
 
-def test_late_starts_move_services_between_months(spark, make_source, tmp_path):
+@pytest.mark.parametrize("since", [None, date(2024, 6, 1)])
+def test_late_starts_move_services_between_months(spark, make_source, tmp_path, since):
+    known = [(1, "2023-01-10"), (2, "2023-02-10"), (3, "2023-03-10"), (4, "2023-05-10")]
+    late = [(2, "2023-02-09"), (3, "2022-12-31"), (4, "2023-04-30"), (5, "2023-04-01")]
+
     def source(*starts: tuple[int, str]) -> str:
-        log = [row for key, day in starts for row in log_rows(key, f"1@{day} 10:00:00")]
+        log = []
+        for key, day in starts:
+            arrived = "2024-06-01" if (key, day) in late else "2024-05-31 23:59:59"
+            log += log_rows(key, f"1@{day} 10:00:00", arrived)
         services = [(key, 1, 1) for key in range(1, 6)]
         return make_source(status_log=log, services=services, **ONE_OF_EACH)
 
-    known = [(1, "2023-01-10"), (2, "2023-02-10"), (3, "2023-03-10"), (4, "2023-05-10")]
-    late = [(2, "2023-02-09"), (3, "2022-12-31"), (4, "2023-04-30"), (5, "2023-04-01")]
     warehouse = load_tables(spark, source(*known), REQUIRED_DIMENSIONS)
     folder = str(tmp_path / "daily")
     backfill_daily_fact(warehouse, source(*known), folder)
     january = file_times(f"{folder}/month_start=2023-01-01")
 
-    outcome = tuples(backfill_daily_fact(warehouse, source(*known, *late), folder))
+    outcome = tuples(backfill_daily_fact(warehouse, source(*known, *late), folder, since))
     assert [(month.month, *rest) for month, *rest in outcome] == [
         (1, 1, 1, False), (2, 1, 1, True), (3, 1, 0, True), (4, 0, 2, True), (5, 1, 0, True),
     ]
@@ -80,6 +85,10 @@ def test_late_starts_move_services_between_months(spark, make_source, tmp_path):
     assert in_any_order(stored) == [(1, 10), (2, 40), (4, 120), (5, 91)]
     assert january and file_times(f"{folder}/month_start=2023-01-01") == january
 
+    # Only the full comparison notices a change that no late row points to.
+    without_first = backfill_daily_fact(warehouse, source(*known[1:], *late), folder, since)
+    assert [row.rewritten for row in without_first.collect()] == [since is None, False, False]
+
 
 def test_edits_keep_keys_and_applying_them_again_changes_nothing(spark, make_source):
     source = make_source(

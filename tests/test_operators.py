@@ -14,6 +14,7 @@ from waybill.operators import groups, joins, percentiles, profiling, shaping, wi
 from waybill.operators.components import connected_components
 from waybill.operators.constraints import Field, TableDefinition, count_violations
 from waybill.operators.numbering import number_rows
+from waybill.runtime import session_settings
 
 
 def largest_share(rows) -> float:
@@ -21,21 +22,20 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("keep_order", [False, True])
-def test_rows_are_numbered_without_gaps_across_ranges(spark, keep_order):
+def test_rows_are_numbered_without_gaps_across_ranges(spark):
     rng = random.Random(0)
     values = [(rng.choice([None, 7, rng.getrandbits(63)]), b) for b in [None, 1, 2] * 300]
     rows = frame(spark, "a bigint, b bigint", values).repartition(5)
     with without_broadcasts(spark):
-        numbered = tuples(number_rows(rows, ["a", "b"], "n", start=0, keep_order=keep_order))
+        numbered = tuples(number_rows(rows, ["a", "b"], "n", start=0))
     expected = [(n, *value) for n, value in enumerate(in_any_order(values))]
-    assert (numbered if keep_order else sorted(numbered)) == expected
+    assert numbered == expected
 
 
 def test_identical_rows_are_numbered_by_many_tasks(spark):
     copies = spark.range(0, 8000, numPartitions=16).select((F.col("id") * 0).alias("a"))
     with without_broadcasts(spark):
-        assert largest_share(number_rows(copies, ["a"], "n", keep_order=True)) < 0.3
+        assert largest_share(number_rows(copies, ["a"], "n")) < 0.3
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi"])
@@ -75,6 +75,22 @@ def test_only_small_tables_are_broadcast(spark):
     assert not joins.is_broadcastable(spark.range(10**9).join(spark.range(10), "id", "left"))
 
 
+def test_joined_and_exploded_tables_are_sized_by_their_own_rows(spark):
+    small = spark.range(100_000).withColumn("k", F.col("id") % 2)
+    assert joins.is_broadcastable(small.join(small.toDF("id", "other"), "id"))
+    assert not joins.is_broadcastable(small.join(small.toDF("other", "k"), "k"))
+    assert not joins.is_broadcastable(small.select(F.explode(F.sequence("k", F.lit(10_000)))))
+
+
+def test_each_hot_key_is_salted_by_its_share_of_a_partition(spark, monkeypatch):
+    monkeypatch.setattr(joins, "CENSUS_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
+    rows = spark.range(16_000).selectExpr("if(id < 4000, -1, if(id < 13000, id % 1500, id)) AS k")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        assert Counter(joins.HotKeys(rows, "k").salts.values()) == {1024: 1, 2: 1500}
+    assert list(joins.HotKeys(rows, "k").salts.values()) == [2]
+
+
 def test_null_keys_match_in_a_null_safe_join(spark):
     left = frame(spark, "a int, b int, x int", [(1, None, 10), (None, None, 11), (None, 1, 12)])
     right = frame(spark, "a int, b int, y int", [(1, None, 20), (None, None, 21), (1, 1, 22)])

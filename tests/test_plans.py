@@ -4,13 +4,21 @@ import re
 
 import pytest
 
-from tests.support import assert_same_table, physical_plan, run_sql, without_broadcasts
+from tests.datasets import ONE_OF_EACH, log_rows, write_tables
+from tests.support import (
+    assert_same_table,
+    physical_plan,
+    rows_scanned,
+    run_sql,
+    without_broadcasts,
+)
 from waybill.operators import joins
 from waybill.plans import lifecycle
 from waybill.plans.exploration import listings
 from waybill.plans.operations import couriers, customers, flow
 from waybill.plans.quality import audits, profiles
 from waybill.plans.reports import demand, incidents, performance
+from waybill.runtime import session_settings
 from waybill.sql_definitions import definition_of
 
 JOINING_JOBS = [
@@ -25,14 +33,57 @@ JOINING_JOBS = [
     listings.status_extract,
     performance.phase_bottlenecks,
 ]
+SINGLE_SCAN_JOBS = [
+    demand.customer_monthly_demand,
+    demand.customer_site_demand,
+    demand.demand_by_hour,
+    demand.demand_by_month,
+    demand.demand_by_weekday,
+    demand.top_site_per_customer,
+    flow.status_transitions,
+    listings.flat_demand,
+    profiles.value_distribution,
+]
+LOG_ROWS = 50_000
+
+
+@pytest.fixture
+def salting(monkeypatch):
+    """Count every row, and split keys however small the tables are."""
+    monkeypatch.setattr(joins, "CENSUS_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 2)
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda _: 1000)
+
+
+@pytest.fixture(scope="module")
+def long_log(tmp_path_factory):
+    """A source whose log has far more rows than all other tables and steps together."""
+    log = log_rows(1, "1@08:00:00, 2@08:05:00") * (LOG_ROWS // 2)
+    folder = tmp_path_factory.mktemp("long-log")
+    return write_tables(folder, status_log=log, services=[(1, 1, 1, 1)], **ONE_OF_EACH)
+
+
+@pytest.mark.parametrize("job", SINGLE_SCAN_JOBS, ids=lambda job: job.__name__)
+def test_the_log_is_read_once_even_without_broadcasts(spark, long_log, job):
+    with without_broadcasts(spark), rows_scanned(spark) as stages:
+        assert job(spark, long_log).collect()
+    assert sum(stages) // LOG_ROWS == 1
+
+
+def test_log_filters_reach_the_scan_below_a_salted_lookup(spark, awkward, salting, monkeypatch):
+    plans = []
+    monkeypatch.setattr(flow, "materialize", lambda rows: plans.append(physical_plan(rows)) or rows)
+    with without_broadcasts(spark), session_settings(
+        spark, {"spark.sql.maxMetadataStringLength": "999"}
+    ):
+        flow.incident_status_as_of(spark, awkward)
+    assert "_salt" in plans[0] and re.search(r"PushedFilters: \[[^\]]*In\(status_id", plans[0])
 
 
 @pytest.mark.parametrize("job", JOINING_JOBS, ids=lambda job: job.__name__)
 def test_results_hold_with_salted_keys_and_only_the_calendar_broadcast(
-    spark, awkward, monkeypatch, job
+    spark, awkward, salting, job
 ):
-    monkeypatch.setattr(joins, "CENSUS_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     with without_broadcasts(spark):
         rows = job(spark, awkward)
         plan = physical_plan(rows)

@@ -17,13 +17,16 @@ from tests.support import (
     tuples,
     without_broadcasts,
 )
+from waybill.cli import main
 from waybill.functions.labels import MONTH_NAMES, WEEKDAY_NAMES
+from waybill.operators.numbering import number_rows
 from waybill.plans.maintenance.customers import upsert_customers
 from waybill.plans.quality.audits import constraint_violations
 from waybill.plans.quality.profiles import PROFILED_TABLES, profile_columns
 from waybill.plans.reports.demand import top_site_per_customer_by_service
+from waybill.plans.reports.incidents import incident_frequency, incident_frequency_by_service
 from waybill.plans.reports.pack import REPORTS, publish_reports
-from waybill.plans.warehouse import refresh, single_tables
+from waybill.plans.warehouse import build, refresh, single_tables
 from waybill.plans.warehouse.exports import sorted_log_export
 from waybill.plans.warehouse.model import (
     BY_SERVICE,
@@ -36,6 +39,9 @@ from waybill.plans.warehouse.model import (
 )
 from waybill.plans.warehouse.refresh import ConstraintError, load_tables, resume_refresh
 from waybill.plans.warehouse.store import StoredWarehouse
+from waybill.runtime import shared_folder
+from waybill.sources.files import Folder
+from waybill.sources.operational import OPTIONAL_COLUMNS, MissingColumnsError
 from waybill.sources.tables import MissingTableError
 from waybill.sql_definitions import definition_of
 
@@ -202,6 +208,54 @@ def test_changing_the_link_reloads_all_stored_tables(spark, awkward, tmp_path):
     assert rewritten(before, str(tmp_path)) == {"dim_hour", "dim_date"}
 
 
+def test_a_partial_load_keeps_the_link_and_the_calendar(spark, awkward, tmp_path):
+    target, options = str(tmp_path), replace(BY_SERVICE, first_day=date(2022, 1, 1))
+    load_tables(spark, awkward, [INCIDENTS], target, options)
+    before = file_times(target)
+    single_tables.dim_status(spark, awkward, target)
+    main(f"refresh --source {awkward} --target {target} --tables dim_status".split())
+    assert rewritten(before, target) == {"dim_status"}
+    assert StoredWarehouse(spark, target).next_options() == options
+
+
+def test_a_refresh_writes_each_table_once_and_numbers_demand_once(
+    spark, awkward, tmp_path, monkeypatch
+):
+    keys = []
+
+    def recording(rows, order, name):
+        keys.append(name)
+        return number_rows(rows, order, name)
+
+    monkeypatch.setattr(build, "number_rows", recording)
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.size()
+    load_tables(spark, awkward, [HOURLY, DAILY], str(tmp_path))
+    assert "hourly_key" in keys and len(keys) == len(set(keys) - {"daily_key"})
+    assert scratch.size() == before
+
+
+def test_optional_source_columns_are_needed_only_by_the_service_link(
+    spark, warehouse, awkward, tmp_path
+):
+    source, target = shutil.copytree(awkward, str(tmp_path / "source")), str(tmp_path / "warehouse")
+    for table, column in (name.split(".") for name in OPTIONAL_COLUMNS):
+        path = Path(source, f"{table}.parquet")
+        pq.write_table(pq.read_table(path).drop_columns(column), path)
+    for name, rows in load_tables(spark, source, TABLES, target).items():
+        assert_same_table(rows, warehouse[name].toArrow())
+    assert tuples(incident_frequency(spark, source)) == tuples(incident_frequency(spark, awkward))
+
+    before = file_times(target)
+    with pytest.raises(MissingColumnsError, match="lacks incidents.service_id, services.site_id"):
+        load_tables(spark, source, TABLES, target, BY_SERVICE)
+    assert file_times(target) == before
+    with pytest.raises(MissingColumnsError, match="lacks incidents.service_id"):
+        incident_frequency_by_service(spark, source)
+    with pytest.raises(MissingColumnsError, match="lacks services.site_id"):
+        top_site_per_customer_by_service(spark, source)
+
+
 def test_a_missing_required_value_stops_the_run_before_any_fact(spark, make_source, tmp_path):
     source = make_source(incidents=[(None,), (1,)])
     with pytest.raises(ConstraintError, match="1 rows break not_null on incident_id"):
@@ -219,7 +273,7 @@ def test_overlong_text_is_reported_and_stored_whole(spark, make_source, caplog):
 def test_a_source_without_a_declared_column_fails_before_any_write(spark, make_source, tmp_path):
     path = Path(make_source(), "statuses.parquet")
     pq.write_table(pq.read_table(path).drop_columns("status_name"), path)
-    with pytest.raises(ValueError, match="statuses lacks status_name"):
+    with pytest.raises(ValueError, match="lacks statuses.status_name"):
         refresh.refresh_warehouse(spark, str(path.parent), str(tmp_path))
     assert not file_times(tmp_path)
 

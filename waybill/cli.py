@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.jobs import Job, all_jobs
 from waybill.plans.maintenance.backfill import backfill_daily_fact
 from waybill.plans.maintenance.customers import upsert_customers
+from waybill.plans.maintenance.increments import INCREMENT_TABLES, apply_increment
 from waybill.plans.maintenance.snapshot import merge_log_batch
 from waybill.plans.reports.pack import publish_reports
+from waybill.plans.warehouse.comparison import compare_warehouses
 from waybill.plans.warehouse.exports import publish_tables
-from waybill.plans.warehouse.model import DEFAULT_OPTIONS, TABLES, Link, LoadOptions
+from waybill.plans.warehouse.model import TABLES, Link
 from waybill.plans.warehouse.refresh import refresh_warehouse, resume_refresh
 from waybill.plans.warehouse.store import StoredWarehouse
 from waybill.sources.database import Database
@@ -42,6 +44,8 @@ _LOCATIONS = {
     "target": "folder that the job writes to",
     "output": "folder for the results",
     "log": "folder of the batch's status log files",
+    "increment": f"folder with the new rows of {', '.join(INCREMENT_TABLES)}",
+    "old": "folder of the warehouse to compare with",
     "inbox": "folder in which new Parquet files arrive",
 }
 
@@ -50,7 +54,12 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the warehouse, or some of its tables, from the operational tables."""
-    options = LoadOptions(args.load_date, Link(args.link), args.first_day, args.last_day)
+    options = StoredWarehouse(spark, args.target).next_options(
+        load_date=args.load_date,
+        link=args.link and Link(args.link),
+        first_day=args.first_day,
+        last_day=args.last_day,
+    )
     return refresh_warehouse(spark, args.source, args.target, options, args.tables)
 
 
@@ -88,7 +97,21 @@ def _merge_batch(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the months of the daily fact that late log rows have changed."""
-    return backfill_daily_fact(StoredWarehouse(spark, args.warehouse), args.source, args.target)
+    warehouse = StoredWarehouse(spark, args.warehouse)
+    return backfill_daily_fact(warehouse, args.source, args.target, args.since)
+
+
+def _load_increment(spark: SparkSession, args: Namespace) -> None:
+    """Update the warehouse from new log rows, incidents and customer edits, keeping its keys."""
+    warehouse = StoredWarehouse(spark, args.warehouse)
+    applied = apply_increment(warehouse, args.source, args.increment, args.load_date, args.name)
+    print(f"The load {'is now' if applied else 'was already'} applied")
+
+
+def _diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the records that differ between two stored warehouses."""
+    old, new = StoredWarehouse(spark, args.old), StoredWarehouse(spark, args.warehouse)
+    return _saved(compare_warehouses(old, new), args.output)
 
 
 def _upsert_customers(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +161,7 @@ def build_parser() -> ArgumentParser:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return sub
 
-    def add_day(sub: ArgumentParser, flag: str, default: date, meaning: str) -> None:
+    def add_day(sub: ArgumentParser, flag: str, default: date | None, meaning: str) -> None:
         sub.add_argument(flag, type=date.fromisoformat, default=default, help=meaning)
 
     def add_tables(sub: ArgumentParser) -> None:
@@ -146,14 +169,14 @@ def build_parser() -> ArgumentParser:
 
     refresh = add("refresh", _refresh, "source", "target")
     add_day(refresh, "--load-date", date.today(), "date stamped on every row (default: today)")
-    add_day(refresh, "--first-day", DEFAULT_OPTIONS.first_day, "first day of the calendar")
-    add_day(refresh, "--last-day", DEFAULT_OPTIONS.last_day, "last day of the calendar")
+    add_day(refresh, "--first-day", None, "first day of the calendar (default: as stored)")
+    add_day(refresh, "--last-day", None, "last day of the calendar (default: as stored)")
     add_tables(refresh)
     refresh.add_argument(
         "--link",
         choices=[link.value for link in Link],
-        default=DEFAULT_OPTIONS.link.value,
-        help="tie sites and incidents to services by the customer's number, or by their own ids",
+        help="tie sites and incidents to services by the customer's number, or by their own ids "
+        "(default: as stored)",
     )
 
     add("resume", _resume, "target")
@@ -165,7 +188,9 @@ def build_parser() -> ArgumentParser:
 
     publish = add("publish", _publish, "warehouse")
     publish.add_argument("--database", required=True, help="name of a configured database")
-    publish.add_argument("--recreate", action="store_true", help="drop and create the tables")
+    publish.add_argument(
+        "--recreate", action="store_true", help="create the tables anew, with keys"
+    )
     publish.add_argument("--text-layout", action="store_true", help="times and durations as text")
     publish.add_argument("--renames", type=Path, help="JSON file of table and column names to use")
     add_tables(publish)
@@ -173,7 +198,14 @@ def build_parser() -> ArgumentParser:
     merge = add("merge-batch", _merge_batch, "source", "log", "target")
     merge.add_argument("--batch", type=int, required=True, help="number of the batch")
 
-    add("backfill", _backfill, "source", "warehouse", "target")
+    backfill = add("backfill", _backfill, "source", "warehouse", "target")
+    add_day(backfill, "--since", None, "day of the last run (default: compare all history)")
+
+    increment = add("load-increment", _load_increment, "source", "increment", "warehouse")
+    add_day(increment, "--load-date", date.today(), "date stamped on changed rows (default: today)")
+    increment.add_argument("--name", required=True, help="name by which a repeated load is known")
+
+    add("diff", _diff, "old", "warehouse").add_argument("--output", help=_LOCATIONS["output"])
 
     upsert = add("upsert-customers", _upsert_customers, "source", "warehouse")
     add_day(upsert, "--load-date", date.today(), "date stamped on changed rows (default: today)")

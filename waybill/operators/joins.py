@@ -111,15 +111,18 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def resolve_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def resolve_keys(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], census: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of several dimensions, each found by the natural key it is listed under.
 
-    A null or unknown key gives nulls and never drops the row.
+    A null or unknown key gives nulls and never drops the row. Hot keys are counted on ``census``,
+    for when ``rows`` is costly and a cheaper table has much the same keys.
     """
-    resolved = rows
+    census = rows if census is None else census
     for natural_key, dimension in dimensions.items():
-        resolved = lookup(resolved, dimension, natural_key, hot=HotKeys(rows, natural_key))
-    return resolved
+        rows = lookup(rows, dimension, natural_key, hot=HotKeys(census, natural_key))
+    return rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

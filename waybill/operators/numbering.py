@@ -1,42 +1,34 @@
 """Gap-free row numbers for tables of any size."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.literals import array_literal
-from waybill.runtime import checkpoint, materialize
+from waybill.runtime import pin_partitions
 
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+_PLACE_BITS = 33
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, keep_order: bool = False
-) -> DataFrame:
-    """Put a BIGINT column first that counts from ``start`` by ``order``, ascending, nulls last.
 
-    A global ``row_number`` would sort everything in one task. Here the rows are sorted into
-    ranges in parallel, and each range is shifted by the size of those before it; only one count
-    per range is collected. Rows that tie are spread over ranges by the partition they came from,
-    so even a flood of identical rows is shared out.
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Sort by ``order``, nulls last, under a first column that counts from ``start``.
 
-    The sorted rows are saved first, because Spark draws range bounds anew on every execution and
-    the counts have to describe the very ranges that get numbered. With ``keep_order`` they are
-    saved in a slower form that leaves the result's partitions in order.
+    A global ``row_number`` would sort everything in one task. Here the rows are dealt into ranges,
+    which are sorted in parallel, and each range is shifted by the size of those before it; only
+    one count per range is collected. Rows that tie are spread over ranges by the partition they
+    came from, so even a flood of identical rows is shared out.
+
+    Spark draws range bounds anew on every execution, so the ranges are pinned before they are
+    counted. The rows are shuffled once and are not stored in between.
     """
-    save = checkpoint if keep_order else materialize
-    ranged = save(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*map(F.asc_nulls_last, order), "_origin")
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_slot"),
-        )
-    )
-    ranges = sorted(ranged.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
-    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 0)
-    for index, first_slot, size in ranges:
-        shifts[index] = start - first_slot
-        start += size
-    shift = array_literal(shifts, "long")[F.col("_range")]
-    return ranged.select((F.col("_slot") + shift).alias(name), *rows.columns)
+    ascending = [F.asc_nulls_last(column) for column in order]
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = pin_partitions(with_origin.repartitionByRange(*ascending, "_origin").drop("_origin"))
+    sizes = dict(ranged.groupBy(F.spark_partition_id()).count().collect())
+    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    first = array_literal(list(accumulate(earlier, initial=start)), "long")[F.spark_partition_id()]
+    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
+    return ranged.sortWithinPartitions(*ascending).select((first + place).alias(name), "*")

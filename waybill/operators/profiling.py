@@ -50,16 +50,6 @@ def key_ranges(rows: DataFrame, keys: Sequence[str], weight: str | None = None)
     )
 
 
-def frequencies(rows: DataFrame, column: str, weight: str | None = None) -> DataFrame:
-    """The ``occurrences`` of each non-null ``value`` of a column."""
-    occurrences = F.sum(weight) if weight else F.count("*")
-    return (
-        rows.where(F.isnotnull(column))
-        .groupBy(F.col(column).alias("value"))
-        .agg(occurrences.alias("occurrences"))
-    )
-
-
 def commonest_values(rows: DataFrame, columns: Sequence[str], n: int) -> DataFrame:
     """The ``n`` commonest values of several columns of one type; ties go to the smaller value."""
     counts = (

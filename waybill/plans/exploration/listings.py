@@ -116,6 +116,7 @@ def flat_demand(spark: SparkSession, source: Source) -> DataFrame:
         "customer_key": warehouse["dim_customer"].select("customer_key", "customer_name", "sector"),
         "site_key": warehouse["dim_site"].select("site_key", "site_name", "site_city"),
     }
-    return resolve_keys(with_calendar(warehouse[DAILY], warehouse), parties).select(
+    dated = with_calendar(warehouse[DAILY], warehouse)
+    return resolve_keys(dated, parties, warehouse.demand_census()).select(
         "service_id", "date", "customer_name", "sector", "site_name", "site_city"
     )

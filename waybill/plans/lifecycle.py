@@ -108,8 +108,8 @@ def milestone_aggregates(names: Collection[str] = MILESTONES) -> list[Column]:
     ]
 
 
-def fold_log(log: DataFrame) -> DataFrame:
-    """One row per logged ``service_id``, with its milestones and ``incident_count``.
+def fold_log(log: DataFrame, *more: Column) -> DataFrame:
+    """One row per logged ``service_id``: its milestones, ``incident_count`` and ``more``.
 
     This is a single aggregate, on a table or a stream. It is combined before the shuffle, so
     however much a service logs, it sends one row per input partition.
@@ -119,7 +119,9 @@ def fold_log(log: DataFrame) -> DataFrame:
         .withColumn("event_at", event_time())
         .groupBy("service_id")
         .agg(
-            *milestone_aggregates(), F.count_if(has_status(Status.INCIDENT)).alias("incident_count")
+            *milestone_aggregates(),
+            F.count_if(has_status(Status.INCIDENT)).alias("incident_count"),
+            *more,
         )
     )
 

@@ -1,33 +1,63 @@
 """A copy of the daily fact that is stored by month and corrected month by month."""
 
-from collections import ChainMap
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import month_start
+from waybill.operators.joins import lookup
+from waybill.plans.lifecycle import Status, has_status
 from waybill.plans.warehouse.build import with_prerequisites
-from waybill.plans.warehouse.facts import demand_rows, request_rows
-from waybill.plans.warehouse.model import DAILY, DIMENSIONS, SNAPSHOT, TABLES
+from waybill.plans.warehouse.facts import request_rows
+from waybill.plans.warehouse.model import DAILY, DIMENSIONS, TABLES
 from waybill.plans.warehouse.store import StoredWarehouse
-from waybill.sources.operational import Source, open_source
+from waybill.runtime import materialize
+from waybill.sources.files import Folder
+from waybill.sources.operational import Source, Tables, open_source, require_columns
 from waybill.sources.partitioned import sync_partitions
 
 REQUIRED_DIMENSIONS = [name for name in DIMENSIONS if name in with_prerequisites([DAILY])]
 
 
-def backfill_daily_fact(warehouse: StoredWarehouse, source: Source, folder: str) -> DataFrame:
+def backfill_daily_fact(
+    warehouse: StoredWarehouse, source: Source, folder: str, since: date | None = None
+) -> DataFrame:
     """Bring the monthly partitions in ``folder`` up to date with the log; others are untouched.
 
+    A routine run names the day ``since`` which log rows have arrived. Then only the services with
+    a new start are placed again, and only the months that they leave or enter are compared. Without
+    it the whole history is, which also takes up changed dimensions.
+
     Keys and link are those of ``warehouse``. The rows have no key or load date of their own, as
     one late service would change those in every month. Returns what happened to each month.
     """
-    tables = open_source(warehouse.spark, source)
-    current = ChainMap({SNAPSHOT: request_rows(tables, warehouse)}, warehouse)
-    rows = demand_rows(tables, current, warehouse.options.link).select(
+    spark = warehouse.spark
+    tables = open_source(spark, source)
+    if since is None or not Folder(spark, folder).exists():
+        return sync_partitions(_monthly_rows(tables, warehouse), folder, "month_start")
+
+    require_columns(tables, ["status_log.logged_at"])
+    starts = tables["status_log"].where(has_status(Status.STARTED))
+    arrived = starts.where(F.col("logged_at") >= F.lit(since).cast("timestamp_ntz"))
+    late = materialize(arrived.select("service_id").distinct())
+    concerned = {
+        "services": tables["services"].join(late, "service_id", "semi"),
+        "status_log": lookup(starts, late, "service_id", "semi"),
+    }
+    placed = materialize(_monthly_rows(concerned, warehouse))
+
+    stored = spark.read.schema(placed.schema).parquet(folder)
+    touched = stored.join(late, "service_id", "semi").unionByName(placed)
+    months = [row.month_start for row in touched.select("month_start").distinct().collect()]
+    staying = stored.where(F.col("month_start").isin(months)).join(late, "service_id", "anti")
+    return sync_partitions(placed.unionByName(staying), folder, "month_start", only=months)
+
+
+def _monthly_rows(tables: Tables, warehouse: StoredWarehouse) -> DataFrame:
+    return request_rows(tables, warehouse, warehouse.options.link).select(
         *TABLES[DAILY].parents,
         "service_id",
         F.col("service_count").cast("long"),
         month_start(F.col("started_at")).alias("month_start"),
     )
-    return sync_partitions(rows, folder, "month_start")

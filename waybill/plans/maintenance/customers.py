@@ -6,55 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import hour_start
-from waybill.operators.numbering import number_rows
 from waybill.operators.windows import max_before, min_after, sum_before, with_running
+from waybill.plans.maintenance.editing import TableEditor
 from waybill.plans.warehouse.dimensions import customer_rows
 from waybill.plans.warehouse.store import StoredWarehouse
 from waybill.runtime import materialize, work_folder
-from waybill.sources.operational import Source, open_source
+from waybill.sources.operational import Source, Tables, open_source
 from waybill.sources.tables import StoredTable
 
 # The attributes whose change opens a new version of a customer.
 TRACKED = ("customer_name", "customer_type_id", "sector", "city_id")
 
 
-def _last_edits(edits: DataFrame, *by: str) -> DataFrame:
+def last_edits(edits: DataFrame, *by: str) -> DataFrame:
     """Per group, the edit with the latest ``effective_at``, and of those the last to arrive."""
     others = F.struct(*(column for column in edits.columns if column not in by))
     winner = F.max_by(others, F.struct("effective_at", "edit_id"))
     return edits.groupBy(*by).agg(winner.alias("edit")).select(*by, "edit.*")
 
 
+def edited_customers(edits: DataFrame, tables: Tables) -> DataFrame:
+    """The dimension's attributes of each edited customer, as its winning edit has them."""
+    winners = last_edits(edits, "customer_id")
+    return customer_rows(materialize(winners), tables["customer_types"], tables["cities"])
+
+
 def upsert_customers(warehouse: StoredWarehouse, source: Source, load_date: date) -> DataFrame:
     """Apply the source's ``customer_edits`` to the stored dimension, and return it.
 
     Known customers keep their keys, so facts stay valid; new ones get the next keys in id order.
     Only rows that really change are written and take ``load_date``, all in one atomic step.
     """
-    warehouse.require(["dim_customer"])
-    dimension = warehouse.table("dim_customer")
-    if dimension.notes() != dimension.notes(warehouse.stamp("dim_customer")):
-        raise RuntimeError(f"Finish the refresh of {warehouse.folder} before editing customers")
+    dimension = TableEditor(warehouse, "dim_customer")
     tables = open_source(warehouse.spark, source)
-    stored = dimension.read()
-    attributes = stored.drop("customer_key", "customer_id", "load_date").columns
-
-    edits = _last_edits(tables["customer_edits"], "customer_id")
-    edited = customer_rows(edits, tables["customer_types"], tables["cities"])
-    before = stored.select("customer_id", "customer_key", F.struct(*attributes).alias("before"))
-    changed = materialize(
-        edited.join(before, "customer_id", "left")
-        .where(~F.struct(*attributes).eqNullSafe(F.col("before")))
-        .select("customer_key", "customer_id", *attributes)
-    )
-
-    (last_key,) = stored.agg(F.coalesce(F.max("customer_key"), F.lit(0))).first()
-    is_new = F.isnull("customer_key")
-    newcomers = changed.where(is_new).drop("customer_key")
-    inserted = number_rows(newcomers, ["customer_id"], "customer_key", start=last_key + 1)
-    rows = changed.where(~is_new).unionByName(inserted).withColumn("load_date", F.lit(load_date))
-    dimension.upsert(rows, ["customer_id"], dimension.notes())
-    warehouse.follow(warehouse.run)
+    edited = edited_customers(tables["customer_edits"], tables)
+    dimension.commit(dimension.changes(edited), load_date)
     return warehouse["dim_customer"]
 
 
@@ -69,7 +55,7 @@ def customer_versions(customers: DataFrame, edits: DataFrame) -> DataFrame:
     values = F.struct(*TRACKED)
     edits = edits.select("customer_id", "effective_at", "edit_id", *TRACKED)
     states = customers.select("customer_id", *TRACKED).unionByName(
-        _last_edits(edits, "customer_id", "effective_at").select(
+        last_edits(edits, "customer_id", "effective_at").select(
             "customer_id", *TRACKED, F.col("effective_at").alias("valid_from")
         ),
         allowMissingColumns=True,

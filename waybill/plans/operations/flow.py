@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.clock import elapsed_signed, from_wall_second, to_wall_second
 from waybill.operators.groups import first_per_group, ordered_list, top_k
-from waybill.operators.joins import join_null_safe, lookup
+from waybill.operators.joins import HotKeys, join_null_safe, lookup
 from waybill.operators.shaping import as_rows
 from waybill.operators.windows import max_before, with_running
 from waybill.plans.lifecycle import (
@@ -20,6 +20,7 @@ from waybill.plans.lifecycle import (
 )
 from waybill.plans.warehouse.dimensions import calendar
 from waybill.plans.warehouse.model import DEFAULT_OPTIONS
+from waybill.runtime import materialize
 from waybill.sources.operational import Source, open_source
 
 # A tick packs a second and a status code into one BIGINT that sorts by time, then by code.
@@ -51,7 +52,7 @@ def _with_previous(ticks: DataFrame, candidate: Column) -> DataFrame:
     A service's timeline is handled in blocks of about 18 hours.
     """
     return with_running(
-        ticks.distinct(),
+        materialize(ticks.distinct()),
         by=["service_id"],
         order="tick",
         block=F.shiftright("tick", _BLOCK_BITS),
@@ -95,8 +96,9 @@ def incident_status_as_of(spark: SparkSession, source: Source) -> DataFrame:
         "incident_id", "service_id", _tick(to_wall_second(F.col("occurred_at")), _AFTER_ALL_CODES)
     )
     probes = reports.select("service_id", "tick").dropna()
-    concerned = lookup(log, probes.select("service_id").distinct(), "service_id", "semi")
-    stages = _event_ticks(concerned, set(Status) - {Status.INCIDENT})
+    concerned = probes.select("service_id").distinct()
+    ticks = _event_ticks(log, set(Status) - {Status.INCIDENT})
+    stages = lookup(ticks, concerned, "service_id", "semi", HotKeys(log, "service_id"))
 
     is_probe = _code("tick") == _AFTER_ALL_CODES
     timeline = _with_previous(stages.unionByName(probes), F.when(~is_probe, F.col("tick")))

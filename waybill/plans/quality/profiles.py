@@ -9,12 +9,13 @@ from waybill.functions.labels import day_period
 from waybill.operators import profiling
 from waybill.operators.groups import first_n_per_group
 from waybill.operators.numbering import number_rows
-from waybill.operators.shaping import union_labeled
+from waybill.operators.shaping import union_all, union_labeled
 from waybill.plans.lifecycle import (
     DURATIONS,
+    Status,
     event_second,
     event_time,
-    service_milestones,
+    has_status,
     services_reaching,
 )
 from waybill.plans.warehouse.model import SNAPSHOT
@@ -61,20 +62,31 @@ def profile_key_range(spark: SparkSession, source: Source) -> DataFrame:
 def value_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How often each status code, incident count and courier activity flag occurs, by value."""
     tables = open_source(spark, source)
-    distributions = {
-        "status_id": profiling.frequencies(_status_tallies(tables), "status_id", "log_rows"),
-        "incident_count": profiling.frequencies(
-            service_milestones(spark, tables), "incident_count"
-        ),
-        "active": profiling.frequencies(tables["couriers"], "active"),
-    }
+    # One pass over the tallies sums them both per code and per service.
+    per_code = F.grouping("service_id") == 1
+    incidents = F.when(has_status(Status.INCIDENT), F.col("log_rows")).when(has_status(*Status), 0)
+    logged = (
+        _status_tallies(tables)
+        .groupingSets([["status_id"], ["service_id"]], "status_id", "service_id")
+        .agg(
+            F.when(per_code, "status_id").otherwise("incident_count").alias("column_name"),
+            F.when(per_code, F.col("status_id")).otherwise(F.sum(incidents)).alias("value"),
+            F.when(per_code, F.sum("log_rows")).otherwise(1).alias("rows"),
+        )
+    )
+    flags = tables["couriers"].selectExpr(
+        "'active' AS column_name", "active AS value", "1L AS rows"
+    )
     value = F.col("value")
     uniform = [value.cast("long").alias("rank"), value.cast("string").alias("value_text")]
-    stacked = union_labeled(
-        {name: counts.select(*uniform, "occurrences") for name, counts in distributions.items()},
-        "column_name",
+    return (
+        union_all(part.select("column_name", *uniform, "rows") for part in (logged, flags))
+        .where(F.isnotnull("rank"))
+        .groupBy("column_name", "rank", "value_text")
+        .agg(F.sum("rows").alias("occurrences"))
+        .orderBy("column_name", "rank")
+        .drop("rank")
     )
-    return stacked.orderBy("column_name", "rank").drop("rank")
 
 
 def commonest_durations(spark: SparkSession, source: Source, n: int = 5) -> DataFrame:

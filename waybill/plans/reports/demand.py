@@ -23,10 +23,12 @@ def _names(warehouse: Warehouse, party: str) -> DataFrame:
     return warehouse[f"dim_{party}"].select(f"{party}_key", f"{party}_id", f"{party}_name")
 
 
-def _with_names(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _with_names(
+    rows: DataFrame, warehouse: Warehouse, census: DataFrame | None = None
+) -> DataFrame:
     """Add the id and the name of the customer and of the site."""
-    parties = ("customer", "site")
-    return resolve_keys(counts, {f"{party}_key": _names(warehouse, party) for party in parties})
+    names = {f"{party}_key": _names(warehouse, party) for party in ("customer", "site")}
+    return resolve_keys(rows, names, census)
 
 
 def _count_services(rows: DataFrame, *by: str) -> DataFrame:
@@ -99,7 +101,7 @@ def top_site_per_customer(spark: SparkSession, source: Source) -> DataFrame:
         counts, ["customer_key"], "services", customer_services=F.sum("services")
     )
     return (
-        _with_names(busiest, warehouse)
+        _with_names(busiest, warehouse, census=counts)
         .select(
             "customer_id",
             "customer_name",

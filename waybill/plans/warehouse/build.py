@@ -1,12 +1,14 @@
 """How each warehouse table is made from the source and from the tables before it."""
 
 from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.operators.numbering import number_rows
 from waybill.operators.shaping import conform
+from waybill.plans.lifecycle import fold_log
 from waybill.plans.warehouse import dimensions, facts
 from waybill.plans.warehouse.model import (
     DAILY,
@@ -15,12 +17,13 @@ from waybill.plans.warehouse.model import (
     INCIDENTS,
     SNAPSHOT,
     TABLES,
+    Link,
     LoadOptions,
 )
-from waybill.sources.operational import Tables
+from waybill.sources.operational import Tables, core_columns
 
 # Tables of one stage need only those of earlier stages, and can be loaded side by side.
-LOAD_STAGES = (DIMENSIONS, (SNAPSHOT,), (HOURLY, DAILY, INCIDENTS))
+LOAD_STAGES = (DIMENSIONS, (SNAPSHOT, INCIDENTS), (HOURLY, DAILY))
 
 # The operational tables that each warehouse table reads.
 SOURCE_TABLES = {
@@ -35,6 +38,13 @@ SOURCE_TABLES = {
     INCIDENTS: ("incidents", "services"),
 }
 
+# The optional source column that each fact follows under the service link.
+SERVICE_LINK_COLUMNS = {
+    HOURLY: "services.site_id",
+    DAILY: "services.site_id",
+    INCIDENTS: "incidents.service_id",
+}
+
 # Surrogate keys count from 1 in this order. The calendar and the hours come with their keys.
 NATURAL_KEYS = {
     "dim_customer": ["customer_id"],
@@ -57,56 +67,92 @@ def with_prerequisites(names: Iterable[str]) -> set[str]:
     return wanted.union(*(TABLES[name].parents.values() for name in wanted))
 
 
-def build_table(
-    spark: SparkSession,
-    name: str,
-    source: Tables,
-    warehouse: Tables,
-    options: LoadOptions,
-    numbered: bool = True,
-) -> DataFrame:
-    """A table with exactly its declared columns.
+def source_columns(name: str, link: Link) -> list[str]:
+    """The source's columns, as ``table.column``, without which a table cannot be built."""
+    columns = [column for table in SOURCE_TABLES.get(name, ()) for column in core_columns(table)]
+    if link is Link.SERVICE and name in SERVICE_LINK_COLUMNS:
+        columns.append(SERVICE_LINK_COLUMNS[name])
+    return columns
 
-    Unless ``numbered``, the natural key stands in for the surrogate key. Joins between such
-    tables give the same rows and save a sort of each, which suits questions asked only once.
-    """
-    definition = TABLES[name]
-    rows = _rows(spark, name, source, warehouse, options)
-    if natural_key := NATURAL_KEYS.get(name):
-        needed = {field.name for field in definition.fields}.union(natural_key)
-        rows = rows.select(*(column for column in rows.columns if column in needed))
-        if numbered:
-            rows = number_rows(rows, natural_key, definition.primary_key)
-        else:
-            stand_in = F.col(*natural_key) if len(natural_key) == 1 else F.xxhash64(*natural_key)
-            rows = rows.withColumn(definition.primary_key, stand_in)
-    return conform(rows.withColumn("load_date", F.lit(options.load_date)), definition.schema)
-
-
-def _rows(
-    spark: SparkSession, name: str, source: Tables, warehouse: Tables, options: LoadOptions
-) -> DataFrame:
-    match name:
-        case "dim_date":
-            return dimensions.calendar(spark, options.first_day, options.last_day)
-        case "dim_hour":
-            return dimensions.hours(spark)
-        case "dim_customer":
-            return dimensions.customer_rows(
-                source["customers"], source["customer_types"], source["cities"]
+
+class TableBuilder:
+    """Builds the tables of one load, taking keys and the snapshot from ``warehouse``."""
+
+    def __init__(
+        self, spark: SparkSession, source: Tables, warehouse: Tables, options: LoadOptions
+    ):
+        self._spark = spark
+        self._source = source
+        self._warehouse = warehouse
+        self._options = options
+        self._demand: DataFrame | None = None
+        self._demand_lock = Lock()
+
+    def build(self, name: str) -> DataFrame:
+        """A table with exactly its declared columns."""
+        if name in (HOURLY, DAILY):
+            # Both facts have the same rows and keys, so they share one join and one numbering.
+            with self._demand_lock:
+                if self._demand is None:
+                    self._demand = self._keyed(HOURLY)
+            rows = self._demand.withColumnRenamed(
+                TABLES[HOURLY].primary_key, TABLES[name].primary_key
             )
-        case "dim_courier":
-            return dimensions.courier_rows(source["couriers"], source["cities"])
-        case "dim_site":
-            return dimensions.site_rows(source["sites"], source["cities"], source["departments"])
-        case "dim_incident":
-            return source["incidents"]
-        case "dim_status":
-            return source["statuses"]
-        case "fact_service_snapshot":
-            return facts.snapshot_rows(source, warehouse)
-        case "fact_service_hourly" | "fact_service_daily":
-            return facts.demand_rows(source, warehouse, options.link)
-        case "fact_service_incident":
-            return facts.incident_rows(source, warehouse, options.link)
-    raise KeyError(name)
+        else:
+            rows = self._keyed(name) if name in NATURAL_KEYS else self._rows(name)
+        stamped = rows.withColumn("load_date", F.lit(self._options.load_date))
+        return conform(stamped, TABLES[name].schema)
+
+    def _keyed(self, name: str) -> DataFrame:
+        rows, natural_key = self._rows(name), NATURAL_KEYS[name]
+        needed = {*TABLES[name].schema.names, *natural_key}
+        narrow = rows.select(*(column for column in rows.columns if column in needed))
+        return number_rows(narrow, natural_key, TABLES[name].primary_key)
+
+    def _demand_rows(self) -> DataFrame:
+        return facts.demand_rows(self._source, self._warehouse, self._options.link)
+
+    def _rows(self, name: str) -> DataFrame:
+        source, warehouse, options = self._source, self._warehouse, self._options
+        match name:
+            case "dim_date":
+                return dimensions.calendar(self._spark, options.first_day, options.last_day)
+            case "dim_hour":
+                return dimensions.hours(self._spark)
+            case "dim_customer":
+                return dimensions.customer_rows(
+                    source["customers"], source["customer_types"], source["cities"]
+                )
+            case "dim_courier":
+                return dimensions.courier_rows(source["couriers"], source["cities"])
+            case "dim_site":
+                return dimensions.site_rows(
+                    source["sites"], source["cities"], source["departments"]
+                )
+            case "dim_incident":
+                return source["incidents"]
+            case "dim_status":
+                return source["statuses"]
+            case "fact_service_snapshot":
+                fold = fold_log(source["status_log"])
+                return facts.snapshot_rows(source["services"], fold, warehouse)
+            case "fact_service_hourly":
+                return self._demand_rows()
+            case "fact_service_incident":
+                return facts.incident_rows(source, warehouse, options.link)
+        raise KeyError(name)
+
+
+class PlanBuilder(TableBuilder):
+    """Builds tables that are never stored, in which natural keys stand in for surrogate keys.
+
+    Joins between them give the same rows and save a sort of each.
+    """
+
+    def _keyed(self, name: str) -> DataFrame:
+        natural_key = NATURAL_KEYS[name]
+        stand_in = F.col(*natural_key) if len(natural_key) == 1 else F.xxhash64(*natural_key)
+        return self._rows(name).withColumn(TABLES[name].primary_key, stand_in)
+
+    def _demand_rows(self) -> DataFrame:
+        return facts.request_rows(self._source, self._warehouse, self._options.link)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import lookup, resolve_keys
-from waybill.plans.lifecycle import fold_log, services_reaching, with_durations
+from waybill.operators.joins import HotKeys, lookup, resolve_keys
+from waybill.plans.lifecycle import services_reaching, with_durations
 from waybill.plans.warehouse.model import SNAPSHOT, Link
 from waybill.sources.operational import Tables
 
@@ -46,23 +46,40 @@ def with_start_slot(services: DataFrame) -> DataFrame:
     return services.withColumns({"date": F.to_date("started_at"), "hour": F.hour("started_at")})
 
 
-def _with_party_keys(source: Tables, warehouse: Tables) -> DataFrame:
-    """The service headers with customer and courier keys, looked up while rows are still narrow."""
-    return with_dimension_keys(source["services"], warehouse, "customer_id", "courier_id")
+def snapshot_rows(services: DataFrame, fold: DataFrame, warehouse: Tables) -> DataFrame:
+    """The accumulating snapshot: the keys, milestones and durations of a fold's known services.
+
+    Customer and courier are looked up on the headers, while rows are still narrow.
+    """
+    headers = with_dimension_keys(services, warehouse, "customer_id", "courier_id")
+    lifecycles = with_durations(headers.join(fold, "service_id"))
+    return with_dimension_keys(with_start_slot(lifecycles), warehouse, "date", "hour")
+
+
+def with_linked_site(services: DataFrame, link: Link) -> DataFrame:
+    """The service headers with the ``site_id`` that ``link`` gives them."""
+    return services if link is Link.SERVICE else services.withColumn(
+        "site_id", F.col("customer_id")
+    )
 
 
-def snapshot_rows(source: Tables, warehouse: Tables) -> DataFrame:
-    """The accumulating snapshot: each logged service's keys, milestones and durations."""
-    headers = _with_party_keys(source, warehouse)
-    services = with_durations(headers.join(fold_log(source["status_log"]), "service_id"))
-    return with_dimension_keys(with_start_slot(services), warehouse, "date", "hour")
+def request_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
+    """The rows of :func:`demand_rows` straight from the source, for when no snapshot is stored.
+
+    Every growing dimension is looked up on the headers. So of the log only the starts are read,
+    once, and they go through a single join.
+    """
+    parties = ("customer", "courier", "site")
+    linked = with_linked_site(source["services"], link)
+    headers = with_dimension_keys(linked, warehouse, *(f"{party}_id" for party in parties))
+    placed = {"services": _resolved(headers, *parties), "status_log": source["status_log"]}
+    started = with_start_slot(services_reaching(placed, "started_at"))
+    timed = with_dimension_keys(started, warehouse, "date", "hour")
+    return _resolved(timed, "date", "hour").withColumn("service_count", F.lit(1))
 
 
-def request_rows(source: Tables, warehouse: Tables) -> DataFrame:
-    """The part of the snapshot that demand depends on: started services and their keys."""
-    keyed = {"services": _with_party_keys(source, warehouse), "status_log": source["status_log"]}
-    started = services_reaching(keyed, "started_at")
-    return with_dimension_keys(with_start_slot(started), warehouse, "date", "hour")
+def _resolved(rows: DataFrame, *dimensions: str) -> DataFrame:
+    return rows.where(" AND ".join(f"{dimension}_key IS NOT NULL" for dimension in dimensions))
 
 
 def demand_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
@@ -71,9 +88,7 @@ def demand_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
     The hourly and daily facts are both projections of these. Their grain is the service, so
     ``service_count`` is 1 and no aggregation is needed.
     """
-    resolved = warehouse[SNAPSHOT]
-    for key in ("date_key", "hour_key", "customer_key", "courier_key"):
-        resolved = resolved.where(F.isnotnull(key))
+    resolved = _resolved(warehouse[SNAPSHOT], "date", "hour", "customer", "courier")
     sites = key_map(warehouse, "site_id")
 
     if link is Link.SERVICE:
@@ -85,12 +100,19 @@ def demand_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
     return placed.withColumn("service_count", F.lit(1))
 
 
-def pair_incidents(incidents: DataFrame, services: DataFrame, link: Link) -> DataFrame:
-    """Join each incident to its own service, or to all services of the like-numbered customer."""
+def pair_incidents(
+    source: Tables, incidents: DataFrame, services: DataFrame, link: Link
+) -> DataFrame:
+    """Join each incident to its own service, or to all services of the like-numbered customer.
+
+    Both sides derive from ``source``, on whose plain tables the hot keys are counted.
+    """
     if link is Link.SERVICE:
-        return lookup(incidents, services, "service_id", "inner")
+        hot = HotKeys(source["incidents"], "service_id")
+        return lookup(incidents, services, "service_id", "inner", hot)
     by_number = incidents.drop("service_id").withColumn("customer_id", F.col("incident_id"))
-    return lookup(services, by_number, "customer_id", "inner")
+    hot = HotKeys(source["services"], "customer_id")
+    return lookup(services, by_number, "customer_id", "inner", hot)
 
 
 def incident_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
@@ -101,6 +123,7 @@ def incident_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
     services = source["services"].select("service_id", "customer_id")
     incidents = source["incidents"].withColumn("date", F.to_date("occurred_at"))
     return pair_incidents(
+        source,
         with_dimension_keys(incidents, warehouse, "date", "incident_id"),
         with_dimension_keys(services, warehouse, "customer_id"),
         link,

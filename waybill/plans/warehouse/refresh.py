@@ -16,13 +16,14 @@ from waybill.operators.shaping import union_labeled
 from waybill.plans.warehouse.build import (
     LOAD_STAGES,
     SOURCE_TABLES,
-    build_table,
+    TableBuilder,
+    source_columns,
     with_prerequisites,
 )
-from waybill.plans.warehouse.model import DEFAULT_OPTIONS, TABLES, LoadOptions
+from waybill.plans.warehouse.model import TABLES, Link, LoadOptions
 from waybill.plans.warehouse.store import LiveWarehouse, Run, StoredWarehouse, open_warehouse
 from waybill.runtime import run_concurrently, work_folder
-from waybill.sources.operational import Source, Tables, open_source
+from waybill.sources.operational import Source, Tables, open_source, require_columns
 from waybill.sources.tables import MissingTableError
 
 logger = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def refresh_warehouse(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
+    options: LoadOptions | None = None,
     names: Iterable[str] = TABLES,
 ) -> DataFrame:
     """Rebuild all eleven tables. Returns each one's rows, and how many have an unresolved key."""
@@ -64,10 +65,14 @@ def start_refresh(
     warehouse: StoredWarehouse,
     source: Source,
     names: Iterable[str],
-    options: LoadOptions = DEFAULT_OPTIONS,
+    options: LoadOptions | None = None,
     audited: bool = True,
 ) -> None:
-    """Load these tables, any missing ones they are built from, and stored ones built from them."""
+    """Load these tables, any missing ones they are built from, and stored ones built from them.
+
+    Without ``options`` the warehouse keeps its link and calendar. Changing either reloads it all.
+    """
+    options = options or warehouse.next_options()
     refresh = uuid.uuid4().hex
     previous = warehouse.run
     stored = previous.tables if previous else {}
@@ -87,7 +92,7 @@ def load_tables(
     source: Source,
     names: Iterable[str],
     target: str | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
+    options: LoadOptions | None = None,
     audited: bool = True,
 ) -> StoredWarehouse:
     """:func:`start_refresh` on the warehouse in ``target``, or on one in a new work folder."""
@@ -101,10 +106,12 @@ def load_table(
     source: Source,
     name: str,
     target: str | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
+    link: Link | None = None,
 ) -> DataFrame:
-    """:func:`load_tables` for one table, which is returned as stored."""
-    return load_tables(spark, source, [name], target, options)[name]
+    """Load one table and return it as stored. The calendar stays, and the link unless given."""
+    warehouse = StoredWarehouse(spark, target or work_folder(spark, "warehouse"))
+    start_refresh(warehouse, source, [name], warehouse.next_options(link=link))
+    return warehouse[name]
 
 
 def stored_warehouse(
@@ -157,15 +164,18 @@ def _carry_out(warehouse: StoredWarehouse, source: Source, run: Run) -> None:
     pending = warehouse.unfinished(run.tables)
 
     # Opening the source first lets a wrong path or schema fail before anything is written.
-    operational = open_source(spark, source, verify=True)
+    operational = open_source(spark, source)
+    link = run.options.link
+    require_columns(operational, (each for name in pending for each in source_columns(name, link)))
     needed = sorted({table for name in pending for table in SOURCE_TABLES.get(name, ())})
     tables = dict(zip(needed, run_concurrently(spark, lambda name: operational[name], needed)))
     warehouse.started.append(run.to_record())
 
     notes = {"refresh": run.refresh, "run": run.number, "load_date": str(run.options.load_date)}
+    builder = TableBuilder(spark, tables, warehouse, run.options)
 
     def load(name: str) -> None:
-        rows = build_table(spark, name, tables, warehouse, run.options)
+        rows = builder.build(name)
         audit = (lambda written: audit_table(written, name, warehouse)) if run.audited else None
         warehouse.table(name).replace(rows, notes, audit=audit, sparing=in_use[name])
         logger.info("Finished %s", name)

@@ -2,11 +2,14 @@
 
 Tables it takes keys from are reused if ``target`` has them, and loaded otherwise. Stored facts
 that use its keys are reloaded with it. Without a ``target`` it goes to a new work folder.
+
+An existing warehouse keeps its calendar and its link. Only the ``_by_service`` jobs name a link,
+and so move a warehouse to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.plans.warehouse.model import BY_SERVICE, DAILY, HOURLY, INCIDENTS, SNAPSHOT
+from waybill.plans.warehouse.model import DAILY, HOURLY, INCIDENTS, SNAPSHOT, Link
 from waybill.plans.warehouse.refresh import load_table
 from waybill.sources.operational import Source
 
@@ -66,18 +69,18 @@ def fact_service_hourly_by_service(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Demand by hour of the day, each service placed at the site that asked for it."""
-    return load_table(spark, source, HOURLY, target, BY_SERVICE)
+    return load_table(spark, source, HOURLY, target, Link.SERVICE)
 
 
 def fact_service_daily_by_service(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Demand by day, each service placed at the site that asked for it."""
-    return load_table(spark, source, DAILY, target, BY_SERVICE)
+    return load_table(spark, source, DAILY, target, Link.SERVICE)
 
 
 def fact_service_incident_by_service(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Each incident of a known service once, with that service's customer."""
-    return load_table(spark, source, INCIDENTS, target, BY_SERVICE)
+    return load_table(spark, source, INCIDENTS, target, Link.SERVICE)

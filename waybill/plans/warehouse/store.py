@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from waybill.plans.lifecycle import service_lifecycles
 from waybill.plans.warehouse import facts
-from waybill.plans.warehouse.build import build_table
+from waybill.plans.warehouse.build import PlanBuilder, source_columns
 from waybill.plans.warehouse.model import (
     DAILY,
     DEFAULT_OPTIONS,
     DIMENSIONS,
-    HOURLY,
     INCIDENTS,
     SNAPSHOT,
     TABLES,
@@ -23,7 +22,13 @@ from waybill.plans.warehouse.model import (
     LoadOptions,
 )
 from waybill.sources.files import Journal
-from waybill.sources.operational import DATABASE_SCHEME, Source, Tables, open_source
+from waybill.sources.operational import (
+    DATABASE_SCHEME,
+    Source,
+    Tables,
+    open_source,
+    require_columns,
+)
 from waybill.sources.tables import MissingTableError, StoredTable
 
 
@@ -75,6 +80,10 @@ class Warehouse(Tables):
         """The ``occurrences`` of each ``description`` in the incident fact."""
         return self[INCIDENTS].groupBy("description").agg(F.count("*").alias("occurrences"))
 
+    def demand_census(self) -> DataFrame:
+        """A cheap table whose customer and site keys are about as frequent as in the demand."""
+        return self[DAILY]
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.items():
@@ -107,6 +116,12 @@ class StoredWarehouse(Warehouse):
             raise self._lacking(TABLES)
         return self.run.options
 
+    def next_options(self, **changes: Any) -> LoadOptions:
+        """Options for another load: the stored link and calendar, and the ``changes`` given."""
+        stored = self.run.options if self.run else DEFAULT_OPTIONS
+        given = {name: value for name, value in changes.items() if value is not None}
+        return replace(stored, **{"load_date": DEFAULT_OPTIONS.load_date, **given})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self.require([name])
@@ -150,9 +165,9 @@ class LiveWarehouse(Warehouse):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._planned:
-            self._planned[name] = build_table(
-                self.spark, name, self.source, self._inputs_of(name), self.options, numbered=False
-            )
+            require_columns(self.source, source_columns(name, self.options.link))
+            builder = PlanBuilder(self.spark, self.source, self._inputs_of(name), self.options)
+            self._planned[name] = builder.build(name)
         return self._planned[name]
 
     def lifecycles(self) -> DataFrame:
@@ -161,19 +176,24 @@ class LiveWarehouse(Warehouse):
 
     def description_counts(self) -> DataFrame:
         # An incident is weighted with the services that it pairs with, not repeated for each.
+        require_columns(self.source, source_columns(INCIDENTS, self.options.link))
         services = self.source["services"]
         if self.options.link is Link.SERVICE:
             weights = services.select("service_id", F.lit(1).alias("count"))
         else:
             weights = services.groupBy("customer_id").count()
-        incidents = self.source["incidents"].select("incident_id", "service_id", "description")
-        paired = facts.pair_incidents(incidents, weights, self.options.link)
+        incidents = self.source["incidents"].drop("occurred_at", "courier_id", "incident_type_id")
+        paired = facts.pair_incidents(self.source, incidents, weights, self.options.link)
         return paired.groupBy("description").agg(F.sum("count").alias("occurrences"))
 
+    def demand_census(self) -> DataFrame:
+        headers = facts.with_linked_site(self.source["services"], self.options.link)
+        return headers.selectExpr("customer_id AS customer_key", "site_id AS site_key")
+
     def _inputs_of(self, name: str) -> Tables:
         """The earlier tables, without the work that ``name`` has no use for.
 
-        Spark prunes unused columns, but not the joins and log rows that lead to them.
+        Spark prunes unused columns, but not the joins that lead to them.
         """
         if name in DIMENSIONS:
             return {}
@@ -181,8 +201,6 @@ class LiveWarehouse(Warehouse):
         for party in ("customer", "courier"):
             ids = self.source[f"{party}s"].select(f"{party}_id")
             inputs[f"dim_{party}"] = ids.withColumn(f"{party}_key", ids[f"{party}_id"])
-        if name in (HOURLY, DAILY):
-            inputs[SNAPSHOT] = facts.request_rows(self.source, inputs)
         return inputs
 
 

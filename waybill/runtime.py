@@ -57,10 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for rows whose partitions and order have to be kept."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """Run the shuffles of ``rows`` once, so that all later actions read the very same partitions.
+
+    Nothing is copied and the lineage stays, so a lost executor's output is computed again.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    executed = plan.queryExecution().toRdd()
+    return DataFrame(
+        spark._jsparkSession.internalCreateDataFrame(executed, plan.schema(), False), spark
+    )
 
 
 def run_concurrently(

@@ -1,18 +1,33 @@
 """Reading from and loading into SQL databases through JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import closing
+from functools import cached_property
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.functions.clock import clock_text
+from waybill.operators.constraints import TableDefinition
 from waybill.operators.shaping import conform
 from waybill.runtime import materialize
 
 SETTINGS_PREFIX = "spark.waybill.database"
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": "8"}
 
+_SPARK_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
+
+
+class DeclaredKeys(NamedTuple):
+    """The columns of a table on which the database enforces each kind of rule."""
+
+    primary: list[str]
+    foreign: list[str]
+    required: list[str]
+
 
 class Database:
     """A JDBC connection. ``options`` are Spark's; ``numPartitions`` limits open connections."""
@@ -35,60 +50,162 @@ class Database:
         return cls(spark, options)
 
     def read_table(
-        self, table: str, schema: StructType | None = None, split_by: str | None = None
+        self,
+        table: str,
+        schema: StructType | None = None,
+        split_by: str | None = None,
+        bounds_from: str | None = None,
     ) -> DataFrame:
         """Read a table or view, in parallel ranges of the number or date column ``split_by``.
 
         The outer ranges are open-ended and nulls go to the first, so every row is read exactly
-        once. With a ``schema``, the result has just its columns and types, and a column that the
-        database lacks is an error. TIME columns arrive as ``HH:mm:ss`` text.
+        once. Their bounds can come from a cheaper table with that column, ``bounds_from``. With a
+        ``schema``, the result has just its columns and types, and a column that the database lacks
+        is an error. TIME columns arrive as ``HH:mm:ss`` text.
         """
-        rows = self._load(table, **self._ranges(table, split_by))
+        rows = self._load(table, **self._ranges(bounds_from or table, split_by))
         rows = rows.withColumns({name: clock_text(rows[name]) for name in _times(rows.schema)})
         if schema is None:
             return rows
         return conform(rows.select(*schema.names), schema)
 
     def read_query(
-        self, query: str, schema: StructType | None = None, split_by: str | None = None
+        self,
+        query: str,
+        schema: StructType | None = None,
+        split_by: str | None = None,
+        bounds_from: str | None = None,
     ) -> DataFrame:
         """Read the result of a query that the database evaluates; see :meth:`read_table`."""
-        return self.read_table(f"({query}) result_rows", schema, split_by)
+        return self.read_table(f"({query}) result_rows", schema, split_by, bounds_from)
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if need be. A retried task can add its rows twice."""
         self._writer(rows, table).mode("append").save()
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        """Drop a table if it exists and create it anew from ``rows``."""
-        self._overwrite(rows, table, truncate=False)
+        """Drop a table if it exists and create it anew from ``rows``, which are computed first."""
+        self._write_counted(materialize(rows), table, "overwrite")
 
     def reload(self, rows: DataFrame, table: str) -> None:
-        """Replace all rows of an existing table and keep its definition, grants and indexes.
-
-        Columns are matched by name in any case, as some databases store names in capitals. TIME
-        columns take ``HH:mm:ss`` text.
+        """Compute ``rows``, then :meth:`reload_together` a single table."""
+        self.reload_together({table: materialize(rows)})
+
+    def reload_together(
+        self, tables: Mapping[str, DataFrame], parents: Collection[str] = ()
+    ) -> None:
+        """Replace all rows of existing tables and keep their definitions, grants and indexes.
+
+        ``parents`` are those that foreign keys may point to, and come first in ``tables``. All are
+        emptied in reverse order and filled in order, so the keys stay enforced throughout. After
+        any error, doing it again repairs the tables. Columns are matched by name in any case, as
+        some databases store names in capitals. TIME columns take ``HH:mm:ss`` text.
+        """
+        fitted = {table: self._fitted(rows, table) for table, rows in tables.items()}
+        # Databases refuse to truncate a table that a foreign key points to.
+        self.execute(*(
+            f"DELETE FROM {table}" if table in parents else self._dialect.getTruncateQuery(table)
+            for table in reversed(fitted)
+        ))
+        for table, rows in fitted.items():
+            self._write_counted(rows, table, "append")
+
+    def recreate(self, definitions: Sequence[TableDefinition]) -> None:
+        """Drop these tables and create them empty, with their keys and required values.
+
+        Parents come before the tables that point to them. A foreign key is left out if its parent
+        is neither among them nor in the database. Text has no declared length.
         """
+        names = [definition.name for definition in definitions]
+        others = {parent for each in definitions for parent in each.parents.values()} - set(names)
+        known = {*names, *filter(self.has_table, others)}
+        self.execute(
+            *(f"DROP TABLE {name}" for name in reversed(names) if self.has_table(name)),
+            *(self._create_statement(definition, known) for definition in definitions),
+        )
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, in one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def has_table(self, table: str) -> bool:
+        with self._connect() as connection:
+            return self._spark_class("JdbcUtils").tableExists(connection, self._jvm_options(table))
+
+    def declared_keys(self, table: str) -> DeclaredKeys:
+        """What the database's catalogue says about a table of the current schema."""
+
+        def column(result: JavaObject, name: str, unless: str | None = None) -> Iterator[str]:
+            while result.next():
+                if not (unless and result.getInt(unless)):
+                    yield result.getString(name)
+
+        with self._connect() as connection:
+            catalogue = connection.getMetaData()
+            stored = table.upper() if catalogue.storesUpperCaseIdentifiers() else table
+            place = connection.getCatalog(), connection.getSchema(), stored
+            return DeclaredKeys(
+                list(column(catalogue.getPrimaryKeys(*place), "COLUMN_NAME")),
+                list(column(catalogue.getImportedKeys(*place), "FKCOLUMN_NAME")),
+                list(column(catalogue.getColumns(*place, "%"), "COLUMN_NAME", unless="NULLABLE")),
+            )
+
+    def _create_statement(self, definition: TableDefinition, known: Collection[str]) -> str:
+        quoted, columns, keys = self._dialect.quoteIdentifier, [], []
+        for field in definition.fields:
+            spark_type = getattr(
+                self.spark._jvm, "org.apache.spark.sql.types.DataType"
+            ).fromDDL(field.data_type)
+            own_type = self._spark_class("JdbcUtils").getJdbcType(spark_type, self._dialect)
+            name, is_key = quoted(field.name), field.name == definition.primary_key
+            rule = " NOT NULL" if field.required or is_key else ""
+            columns.append(f"{name} {own_type.databaseTypeDefinition()}{rule}")
+            if is_key:
+                keys.append(f"PRIMARY KEY ({name})")
+            if field.parent in known:
+                keys.append(f"FOREIGN KEY ({name}) REFERENCES {field.parent}")
+        return f"CREATE TABLE {definition.name} ({', '.join(columns + keys)})"
+
+    def _fitted(self, rows: DataFrame, table: str) -> DataFrame:
         definition = self._load(table).schema
         spelling = {name.lower(): name for name in definition.names}
         renamed = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
         given_times = [name for name in _times(definition) if name in renamed.columns]
         dated = {name: F.concat(F.lit("1970-01-01 "), renamed[name]) for name in given_times}
-        self._overwrite(conform(renamed.withColumns(dated), definition), table, truncate=True)
+        return conform(renamed.withColumns(dated), definition)
 
-    def _overwrite(self, rows: DataFrame, table: str, truncate: bool) -> None:
-        """Replace a table's rows. After any error, doing it again repairs the table.
-
-        The rows are computed before the table is emptied. Each task commits separately, and one
-        that is retried after its commit inserts twice, so the load ends by comparing row counts.
-        """
-        staged = materialize(rows)
-        self._writer(staged, table).mode("overwrite").option("truncate", truncate).save()
-        expected = staged.count()
+    def _write_counted(self, rows: DataFrame, table: str, mode: str) -> None:
+        """Fill a table and count its rows, as a task retried after its commit inserts twice."""
+        self._writer(rows, table).mode(mode).save()
+        expected = rows.count()
         (loaded,) = self.read_query(f'SELECT COUNT(*) AS "loaded" FROM {table}').first()
         if loaded != expected:
             raise RuntimeError(f"{table} holds {loaded} rows instead of {expected}; load it again")
 
+    @cached_property
+    def _dialect(self) -> JavaObject:
+        return getattr(
+            self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects"
+        ).get(self._options["url"])
+
+    def _spark_class(self, name: str) -> JavaObject:
+        return getattr(self.spark._jvm, f"{_SPARK_JDBC}.{name}")
+
+    def _jvm_options(self, table: str) -> JavaObject:
+        settings = self.spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
+        return self._spark_class("JdbcOptionsInWrite")(settings)
+
+    def _connect(self) -> closing:
+        """A connection of this process, made the way that Spark's tasks make theirs."""
+        return closing(self._dialect.createConnectionFactory(self._jvm_options("unused")).apply(-1))
+
     def _load(self, table: str, **options: str) -> DataFrame:
         settings = {**self._options, **options, "dbtable": table}
         return self.spark.read.format("jdbc").options(**settings).load()

@@ -3,10 +3,11 @@
 import json
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -58,3 +59,20 @@ class Journal(Folder):
 
     def _record_path(self, number: int) -> JavaObject:
         return self._path.suffix(f"/{number:08d}.json")
+
+
+def parquet_columns(scan: DataFrame) -> list[str]:
+    """The columns that the first file of a Parquet scan really has, read without a Spark job."""
+    files = scan._jdf.inputFiles()
+    if not files:
+        return scan.columns
+    spark, classes = scan.sparkSession, scan.sparkSession._jvm
+    path = getattr(classes, "org.apache.hadoop.fs.Path")(getattr(classes, "java.net.URI")(files[0]))
+    file = getattr(classes, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        path, spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    with closing(
+        getattr(classes, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+    ) as reader:
+        schema = reader.getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]

@@ -1,13 +1,14 @@
 """The courier company's operational tables, read against declared schemas."""
 
 from abc import abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waybill.runtime import materialize
 from waybill.sources.database import Database
+from waybill.sources.files import parquet_columns
 
 DATABASE_SCHEME = "database:"
 
@@ -36,6 +37,9 @@ SCHEMAS = {
     "customer_edits": f"edit_id bigint, effective_at timestamp_ntz, {_CUSTOMER_COLUMNS}",
 }
 
+# Not every operational system records these. Only the jobs that use one fail without it.
+OPTIONAL_COLUMNS = ("status_log.logged_at", "services.site_id", "incidents.service_id")
+
 STATUS_EXTRACT_SCHEMA = (
     "service_id bigint, customer_id bigint, courier_id bigint, status_id bigint, "
     "status_date date, status_time string"
@@ -51,16 +55,48 @@ Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
 
+class MissingColumnsError(ValueError):
+    """A source lacks ``columns``, given as ``table.column``, that a job needs."""
+
+    def __init__(self, columns: list[str]):
+        super().__init__(f"The source lacks {', '.join(columns)}")
+        self.columns = columns
+
+
+def core_columns(table: str) -> list[str]:
+    """The columns, as ``table.column``, that a source table has to have."""
+    declared = (f"{table}.{column.split()[0]}" for column in SCHEMAS[table].split(", "))
+    return [column for column in declared if column not in OPTIONAL_COLUMNS]
+
+
+def require_columns(tables: Tables, columns: Iterable[str]) -> None:
+    """Fail, naming all that are missing, unless the source has every ``table.column``."""
+
+    def is_there(table: str, column: str) -> bool:
+        is_lazy = isinstance(tables, SourceTables)
+        return column in (tables.columns_of(table) if is_lazy else tables[table].columns)
+
+    if missing := [column for column in sorted(set(columns)) if not is_there(*column.split("."))]:
+        raise MissingColumnsError(missing)
+
+
 class SourceTables(Tables):
-    """The operational tables by name, each opened on first use."""
+    """The operational tables by name, each opened on first use.
+
+    An absent column is never read as nulls: it is an error, or left out if it is optional.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
+        self._columns: dict[str, set[str]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened.setdefault(name, self._open(name, StructType.fromDDL(SCHEMAS[name])))
+            require_columns(self, core_columns(name))
+            declared = StructType.fromDDL(SCHEMAS[name])
+            present = [field for field in declared if field.name in self.columns_of(name)]
+            self._opened.setdefault(name, self._open(name, StructType(present)))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -69,30 +105,36 @@ class SourceTables(Tables):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def columns_of(self, name: str) -> set[str]:
+        """The columns that a table really has, in lower case. No row is read."""
+        if name not in self._columns:
+            self._columns[name] = {column.lower() for column in self._inspect(name)}
+        return self._columns[name]
+
+    @abstractmethod
+    def _inspect(self, name: str) -> list[str]:
+        """The names of a table's columns."""
+
     @abstractmethod
     def _open(self, name: str, schema: StructType) -> DataFrame:
         """Read one table with exactly the columns of ``schema``."""
 
 
 class FolderSource(SourceTables):
-    """Tables stored as ``<folder>/<name>.parquet``.
+    """Tables stored as ``<folder>/<name>.parquet``."""
 
-    Read against a schema, a column that the files lack passes as all null. With ``verify``, the
-    files are inspected first and such a column is an error.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, verify: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self._folder = folder.rstrip("/")
-        self._verify = verify
+        self._scans: dict[str, DataFrame] = {}
+
+    def _inspect(self, name: str) -> list[str]:
+        reader = self.spark.read.schema(SCHEMAS[name])
+        self._scans[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+        return parquet_columns(self._scans[name])
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
-        path = f"{self._folder}/{name}.parquet"
-        if self._verify:
-            stored = self.spark.read.parquet(path).columns
-            if missing := [column for column in schema.names if column not in stored]:
-                raise ValueError(f"The source table {name} lacks {', '.join(missing)}")
-        return self.spark.read.schema(schema).parquet(path)
+        return self._scans[name].selectExpr(*schema.names)
 
 
 class DatabaseSource(SourceTables):
@@ -106,22 +148,27 @@ class DatabaseSource(SourceTables):
         super().__init__(database.spark)
         self._database = database
 
+    def _inspect(self, name: str) -> list[str]:
+        return self._database.read_table(name).columns
+
     def _open(self, name: str, schema: StructType) -> DataFrame:
         # One service can hold much of the log, so the log is split by date and not by id.
         split_by = "status_date" if name == "status_log" else schema.names[0]
         return materialize(self._database.read_table(name, schema, split_by))
 
 
-def open_source(spark: SparkSession, source: Source, verify: bool = False) -> Tables:
+def open_source(spark: SparkSession, source: Source) -> Tables:
     """The tables of a Parquet folder or of ``database:<name>``; DataFrames pass through."""
     if isinstance(source, Mapping):
         return source
     if source.startswith(DATABASE_SCHEME):
         return DatabaseSource(Database.named(spark, source.removeprefix(DATABASE_SCHEME)))
-    return FolderSource(spark, source, verify)
+    return FolderSource(spark, source)
 
 
 def extract_status_log(database: Database) -> DataFrame:
     """Every log row of a known service with its customer and courier, joined by the database."""
     schema = StructType.fromDDL(STATUS_EXTRACT_SCHEMA)
-    return database.read_query(STATUS_EXTRACT_QUERY, schema, split_by="status_date")
+    return database.read_query(
+        STATUS_EXTRACT_QUERY, schema, "status_date", bounds_from="status_log"
+    )

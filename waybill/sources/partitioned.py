@@ -1,5 +1,8 @@
 """Keeping a partitioned Parquet folder equal to a DataFrame with as few writes as possible."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +10,13 @@ from waybill.runtime import materialize
 from waybill.sources.files import Folder
 
 
-def sync_partitions(rows: DataFrame, folder: str, partition: str) -> DataFrame:
+def sync_partitions(
+    rows: DataFrame, folder: str, partition: str, only: Collection[date | int] | None = None
+) -> DataFrame:
     """Make ``folder`` hold exactly ``rows``, rewriting only the partitions that differ.
 
-    ``partition`` is a never-null date or integer column with few values, such as a month.
+    ``partition`` is a never-null date or integer column with few values, such as a month. With
+    ``only``, ``rows`` stands for just those partitions; the others are merely counted.
     Returns one row per partition, old or new: ``rows_before``, ``rows_after`` and ``rewritten``.
     The comparison is with what is really stored, so a rerun finishes an interrupted one.
     """
@@ -19,7 +25,10 @@ def sync_partitions(rows: DataFrame, folder: str, partition: str) -> DataFrame:
     stored = wanted.limit(0)
     if Folder(spark, folder).exists():
         stored = spark.read.schema(wanted.schema).parquet(folder)
-    outcome = materialize(_compare(stored, wanted, partition))
+    compared = F.lit(True) if only is None else F.col(partition).isin(list(only))
+    others = stored.where(~compared).groupBy(partition).count()
+    untouched = others.select(partition, "count", "count", F.lit(False))
+    outcome = materialize(_compare(stored.where(compared), wanted, partition).union(untouched))
 
     differing = outcome.where("rewritten").collect()
     refilled = [row[partition] for row in differing if row.rows_after]
