@@ -79,4 +79,6 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     aside = rows.schema["others"].dataType.names
-    return rows.select(*(F.col("others")[name].alias(name) if name in aside else name for name in docs.columns))
+    return rows.select(
+        *(F.col("others")[name].alias(name) if name in aside else name for name in docs.columns)
+    )
