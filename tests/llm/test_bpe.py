@@ -32,7 +32,9 @@ def ranks_of(name: str) -> dict[bytes, int]:
 
 @cache
 def both_codecs(name: str) -> tuple[BytePairCodec, tiktoken.Encoding]:
-    theirs = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of(name), special_tokens={})
+    theirs = tiktoken.Encoding(
+        name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of(name), special_tokens={}
+    )
     return BytePairCodec.from_file(tokenizer_file(name)), theirs
 
 
@@ -50,7 +52,9 @@ def test_every_short_string_with_hardly_any_transitions_kept():
     transducer, theirs = MergeTransducer(ranks_of(RANKS_FILE), 50), both_codecs(RANKS_FILE)[1]
     words = ["".join(letters) for n in range(1, 7) for letters in product("aesl", repeat=n)]
     words += [mark * n for mark in ("-", "=", "0", "ÃÂ") for n in range(1, 200, 7)]
-    assert [transducer.encode([word.encode()]) for word in words] == [*map(theirs.encode_ordinary, words)]
+    assert [transducer.encode([word.encode()]) for word in words] == [
+        *map(theirs.encode_ordinary, words)
+    ]
 
 
 def test_the_lookahead_does_not_grow_with_the_input():
@@ -68,7 +72,9 @@ def test_a_vocabulary_that_is_no_merge_list_is_refused():
 
 
 def test_a_full_word_cache_makes_room_and_stays_right():
-    cache_ = WordCache(lambda words: list("".join(words).encode()), np.ones(256, int), max_bytes=2000)
+    cache_ = WordCache(
+        lambda words: list("".join(words).encode()), np.ones(256, int), max_bytes=2000
+    )
     for seed in range(20):
         text = prose(random.Random(seed), 50)
         assert cache_.encode(pa.array(["", text])).to_pylist() == [[], list(text.encode())]
@@ -76,7 +82,14 @@ def test_a_full_word_cache_makes_room_and_stays_right():
 
 
 @EXAMPLES
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff"), max_size=4)))
+@given(
+    st.lists(
+        st.lists(
+            st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xff"),
+            max_size=4,
+        )
+    )
+)
 def test_bytes_in_any_parts_decode_as_they_do_whole(parts):
     stream = Utf8Stream()
     text = "".join(stream.feed(bytes(part)) for part in parts) + stream.finish()
@@ -85,25 +98,35 @@ def test_bytes_in_any_parts_decode_as_they_do_whole(parts):
 
 def test_a_character_is_emitted_with_the_token_that_completes_it():
     ours, theirs = both_codecs(RANKS_FILE)
-    assert list(ours.decode_stream([token] for token in theirs.encode_ordinary("a🙂b"))) == ["a", "", "🙂", "b", ""]
+    assert list(
+        ours.decode_stream([token] for token in theirs.encode_ordinary("a🙂b"))
+    ) == ["a", "", "🙂", "b", ""]
 
 
 def test_odd_rows_clashing_names_and_no_rows(spark):
     ours, theirs = both_codecs(RANKS_FILE)
     docs = documents(spark, ODD_TEXTS).selectExpr("*", "'old' AS token_ids", "NULL AS decoded")
     rows = records(decode_documents(encode_documents(docs, ours), ours))
-    assert [row["token_ids"] for row in rows] == [theirs.encode_ordinary(t or "") for t in ODD_TEXTS]
+    assert [row["token_ids"] for row in rows] == [
+        theirs.encode_ordinary(t or "") for t in ODD_TEXTS
+    ]
     assert [row["decoded"] for row in rows] == [text or "" for text in ODD_TEXTS]
     assert encode_documents(docs.limit(0), ours).isEmpty()
 
-    broken = table(spark, "doc_id int, token_ids array<int>", [(0, None), (None, [64, None, -3, 10**6, 172])])
-    assert [row["decoded"] for row in records(decode_documents(broken, ours))] == ["", "a" + "�" * 4]
+    broken = table(
+        spark, "doc_id int, token_ids array<int>", [(0, None), (None, [64, None, -3, 10**6, 172])]
+    )
+    assert [
+        row["decoded"] for row in records(decode_documents(broken, ours))
+    ] == ["", "a" + "�" * 4]
 
 
 def test_digests_of_the_sample_corpus(spark, sample):
     expected = []
     for row in stored(sample, "documents"):
         ids = both_codecs(RANKS_FILE)[1].encode_ordinary(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"]))
+        digests = (
+            sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"])
+        )
         expected.append((row["doc_id"], len(ids), *digests))
     assert sorted(token_round_trip(spark, sample).collect()) == sorted(expected)

@@ -40,7 +40,9 @@ def scanned(doc_id: int, text: str | None, templates=TEMPLATES, percent: int = 9
         "base_labels": ",".join(sorted(named)),
         "labels": ",".join(sorted(named | {notice[2] for notice in notices})),
         "score": max([0.5 * bool(places), *(notice[3] for notice in notices)]),
-        "notices": [dict(zip(("first_word", "n_words", "label", "containment"), n)) for n in sorted(notices)],
+        "notices": [
+            dict(zip(("first_word", "n_words", "label", "containment"), n)) for n in sorted(notices)
+        ],
     }
 
 
@@ -48,7 +50,9 @@ def scanned(doc_id: int, text: str | None, templates=TEMPLATES, percent: int = 9
 def test_the_filters_lose_no_match(spark, percent):
     rng = random.Random(percent)
     vocabulary = [f"w{n}" for n in range(18)]
-    templates = [(f"t{n % 7}", " ".join(rng.sample(vocabulary, rng.randint(3, 12)))) for n in range(12)]
+    templates = [
+        (f"t{n % 7}", " ".join(rng.sample(vocabulary, rng.randint(3, 12)))) for n in range(12)
+    ]
     pieces = [*vocabulary, "other", ".\n", "\n", "\r\n\r\n"]
     texts = [" ".join(rng.choices(pieces, range(len(pieces) + 2, 2, -1), k=n)) for n in range(150)]
     rows = records(scan_licenses(documents(spark, texts), templates, min_percent=percent))
@@ -72,11 +76,17 @@ def test_wrapped_notices_names_and_odd_texts(spark):
 
 def test_the_sample_corpus(spark, sample):
     expected = [scanned(row["doc_id"], row["text"]) for row in stored(sample, "documents")]
-    assert records(license_findings(spark, sample)) == sorted(expected, key=lambda row: row["doc_id"])
+    assert records(license_findings(spark, sample)) == sorted(
+        expected, key=lambda row: row["doc_id"]
+    )
 
 
 def test_repeated_ids_clashing_names_and_no_rows(spark):
-    rows = [(None, "All rights reserved.", 1, "x"), (1, "MIT license", 1), (1, "MIT license"), (1, "")]
+    rows = [
+        (None, "All rights reserved.", 1, "x"), (1, "MIT license", 1), (1, "MIT license"), (1, "")
+    ]
     docs = table(spark, "doc_id bigint, text string, row int, labels string", rows)
-    assert sorted(row.labels for row in scan_licenses(docs).collect()) == ["", "all-rights-reserved", "mit", "mit"]
+    assert sorted(row.labels for row in scan_licenses(docs).collect()) == [
+        "", "all-rights-reserved", "mit", "mit"
+    ]
     assert scan_licenses(docs.limit(0)).isEmpty()

@@ -60,7 +60,9 @@ def test_weights_apply_to_sizes_and_partitioning_changes_nothing(spark):
 
 def test_odd_rows_and_clashing_names(spark):
     schema = "doc_id bigint, text string, source string, copy string, row int, `a.b` int"
-    rows = [(None, None, "a", "old", 1, 2), *[(1, "x" * 50_000, "a")] * 2, (2, "", "b"), (3, "", "c")]
+    rows = [
+        (None, None, "a", "old", 1, 2), *[(1, "x" * 50_000, "a")] * 2, (2, "", "b"), (3, "", "c")
+    ]
     docs = table(spark, schema, rows)
     mixed = mix_sources(docs, {"a": 1, "b": float("nan"), "c": 0}, epochs=12)
     assert mixed.columns == ["doc_id", "text", "source", "row", "a.b", "copy", "shuffle_key"]

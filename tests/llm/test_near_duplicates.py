@@ -21,7 +21,9 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 
 def links(sets: dict[int, set], percent: int) -> list[tuple[int, int]]:
     pairs = combinations(sorted(key for key in sets if sets[key]), 2)
-    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return [
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
 
 
 def groups(sets: dict[int, set], percent: int) -> list[tuple]:
@@ -55,7 +57,9 @@ def test_clouds_chains_and_shared_passages(spark, monkeypatch):
 
     def edited(edits: int) -> str:
         changed = rng.sample(range(len(original)), edits)
-        return " ".join(prose(rng, 1) if at in changed else word for at, word in enumerate(original))
+        return " ".join(
+            prose(rng, 1) if at in changed else word for at, word in enumerate(original)
+        )
 
     texts = [edited(rng.randint(1, 5)) for _ in range(120)]
     texts += [" ".join(long_text[at : at + 100]) for at in range(0, 300, 9)]
@@ -72,7 +76,9 @@ def test_clouds_chains_and_shared_passages(spark, monkeypatch):
     assert in_any_order(join.pairs()) == [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between_texts
     ]
-    assert in_any_order(join.link_counts()) == [(n, sum(n in pair for pair in linked)) for n in sets]
+    assert in_any_order(join.link_counts()) == [
+        (n, sum(n in pair for pair in linked)) for n in sets
+    ]
     found = dict(join.representatives().collect())
     assert all(found[n] == first[n] for n in sets if texts[n])
 
@@ -84,7 +90,9 @@ def test_the_sample_corpus(spark, sample):
 
 def test_one_of_each_group_stays_whatever_its_ids_and_columns(spark):
     rows = [
-        (None, "same old text", 0), (5, "Same old text", 1), (5, "Same old text", 1), (7, "same old  text", 2),
+        (
+            None, "same old text", 0
+        ), (5, "Same old text", 1), (5, "Same old text", 1), (7, "same old  text", 2),
         (5, "another text", 3), (None, "a third", 4), (8, None, 5), (9, None, 6),
     ]
     docs = table(spark, "doc_id bigint, text string, text_id int", rows)
@@ -97,4 +105,6 @@ def test_one_of_each_group_stays_whatever_its_ids_and_columns(spark):
 
 def test_no_rows_and_no_words(spark):
     assert JaccardJoin(documents(spark, [])).groups().isEmpty()
-    assert in_any_order(JaccardJoin(documents(spark, [None, ""])).groups()) == [(0, 0, 0, 1), (1, 0, 1, 1)]
+    assert in_any_order(
+        JaccardJoin(documents(spark, [None, ""])).groups()
+    ) == [(0, 0, 0, 1), (1, 0, 1, 1)]

@@ -20,15 +20,24 @@ def planted(spark, tmp_path_factory):
     clean = [prose(rng, 120) for _ in range(150)] + [prose(rng, 20_000)]
     kinds = {
         "clean": clean,
-        "toxic": [f"{prose(rng, 80)} {insult} {prose(rng, 9)}" for insult in ["moron"] * 25 + ["m0r0n"]],
-        "junk": [prose(rng, 90).replace(" ", "### ") for _ in range(15)] + ["again " * 80, "short", "", None],
+        "toxic": [
+            f"{prose(rng, 80)} {insult} {prose(rng, 9)}" for insult in ["moron"] * 25 + ["m0r0n"]
+        ],
+        "junk": [prose(rng, 90).replace(" ", "### ") for _ in range(15)] + [
+            "again " * 80, "short", "", None
+        ],
         "copy": [clean[0]] * 60 + [f"{text} postscript" for text in clean[:10]],
     }
     labelled = list(enumerate((kind, text) for kind, texts in kinds.items() for text in texts))
-    rows = [(n, text, None, rng.choice(["web"] * 8 + ["books", None]), None, "x") for n, (_, text) in labelled]
+    rows = [
+        (n, text, None, rng.choice(["web"] * 8 + ["books", None]), None, "x")
+        for n, (_, text) in labelled
+    ]
     labels = [(n, int(kind != "junk"), int(kind == "toxic")) for n, (kind, _) in labelled if n % 2]
     folder = tmp_path_factory.mktemp("corpus")
-    table(spark, f"{SCHEMAS['documents']}, {CLASHING}", rows + rows[:3]).write.parquet(f"{folder}/documents.parquet")
+    table(
+        spark, f"{SCHEMAS['documents']}, {CLASHING}", rows + rows[:3]
+    ).write.parquet(f"{folder}/documents.parquet")
     table(spark, SCHEMAS["labels"], labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder), {kind: {n for n, (own, _) in labelled if own == kind} for kind in kinds}
 
@@ -40,7 +49,9 @@ def test_each_stage_does_its_part_and_keeps_the_rest(spark, planted):
         results.append(materialize(stage(spark, results[-1], folder)))
     assert all(rows.dtypes == results[0].dtypes for rows in results[:-1])
 
-    _, harmless, good, unique, mixed, encoded = (sorted(row.doc_id for row in rows.select("doc_id").collect()) for rows in results)
+    _, harmless, good, unique, mixed, encoded = (
+        sorted(row.doc_id for row in rows.select("doc_id").collect()) for rows in results
+    )
     assert set(harmless) == ids["clean"] | ids["junk"] | ids["copy"]
     assert set(good) == ids["clean"] | ids["copy"]
     assert unique == sorted(ids["clean"])

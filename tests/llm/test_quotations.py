@@ -32,7 +32,9 @@ def test_interleaved_trees_and_a_long_chain_are_rebuilt(spark, monkeypatch):
 
     with without_broadcasts(spark):
         rows = build_conversations(table(spark, MESSAGES, rng.sample(messages, 150))).collect()
-    assert {r.message_id: (r.conversation_id, r.turn, r.parent_id, r.text) for r in rows} == expected
+    assert {
+        r.message_id: (r.conversation_id, r.turn, r.parent_id, r.text) for r in rows
+    } == expected
     order = [(-row.conversation_id, row.turn, -row.message_id) for row in rows]
     assert order == sorted(order)
 
@@ -46,7 +48,9 @@ def test_inline_replies_missing_parents_and_weak_evidence(spark):
         "Too early.\n> This is only said later.",
         "This is only said later.",
     ]
-    messages = table(spark, MESSAGES, [(n, n, "user" if n else None, t) for n, t in enumerate(texts)])
+    messages = table(
+        spark, MESSAGES, [(n, n, "user" if n else None, t) for n, t in enumerate(texts)]
+    )
     rows = records(build_conversations(messages), "message_id")
     assert [(row["parent_id"], row["quote_depth"], row["text"]) for row in rows[1:5]] == [
         (0, 1, "No.\n\nBo has it."),
@@ -59,8 +63,12 @@ def test_inline_replies_missing_parents_and_weak_evidence(spark):
 
 def test_odd_rows_clashing_names_and_no_rows(spark):
     rows = [(None, None, None, text, 9) for text in [*ODD_TEXTS, ">" * 5000 + " deep"]]
-    rows += [(1, 1, "a", "Same words."), (2, 1, "a", "Same words."), *[(3, 2, "b", "> same words")] * 2]
+    rows += [
+        (1, 1, "a", "Same words."), (2, 1, "a", "Same words."), *[(3, 2, "b", "> same words")] * 2
+    ]
     messages = table(spark, f"{MESSAGES}, turn int", rows)
     turns = tuples(build_conversations(messages).select("conversation_id", "turn", "message_id"))
-    assert turns == [(1, 0, 1), (2, 0, 2), (2, 1, 3), (2, 1, 3)] + [(None, 0, None)] * (len(rows) - 4)
+    assert turns == [
+        (1, 0, 1), (2, 0, 2), (2, 1, 3), (2, 1, 3)
+    ] + [(None, 0, None)] * (len(rows) - 4)
     assert build_conversations(messages.limit(0)).isEmpty()

@@ -26,7 +26,9 @@ def encoded(texts, name: str = TOKENIZER_FILE) -> list[list[int]]:
 def test_odd_texts_are_stored_in_order(spark, tmp_path, name):
     target = str(tmp_path / "tokens")
     with without_broadcasts(spark):
-        write_token_files(documents(spark, ODD_TEXTS).repartition(3), target, tokenizer_file(name), 0)
+        write_token_files(
+            documents(spark, ODD_TEXTS).repartition(3), target, tokenizer_file(name), 0
+        )
     rows, expected = records(read_token_files(spark, target)), encoded(ODD_TEXTS, name)
     assert [row["token_ids"] for row in rows] == expected
     assert [row["start"] for row in rows] == [0, *accumulate(map(len, expected))][:-1]
@@ -48,7 +50,9 @@ def test_checksums_of_the_sample_corpus(spark, sample):
 
 def test_indexes_and_bloom_filters_prune_reads(spark, tmp_path):
     rng, target = random.Random(0), str(tmp_path / "tokens")
-    docs = table(spark, "doc_id bigint, text string", [(2 * n, prose(rng, 40)) for n in range(8000)])
+    docs = table(
+        spark, "doc_id bigint, text string", [(2 * n, prose(rng, 40)) for n in range(8000)]
+    )
     write_token_files(docs, target, tokenizer_file(TOKENIZER_FILE), 0, stripe_bytes=1 << 16)
     assert max(orc.ORCFile(file).nstripes for file in tmp_path.glob("tokens/*.orc")) > 1
 
@@ -62,7 +66,11 @@ def test_indexes_and_bloom_filters_prune_reads(spark, tmp_path):
 
 
 def test_null_and_repeated_ids_clashing_names_and_no_rows(spark, tmp_path):
-    docs = table(spark, "doc_id int, text string, offset string", [(None, "a", "x"), (4, "b c"), (4, "b c"), (-1, None)])
+    docs = table(
+        spark,
+        "doc_id int, text string, offset string",
+        [(None, "a", "x"), (4, "b c"), (4, "b c"), (-1, None)],
+    )
     for name, rows, expected in [
         ("odd", docs, [(-1, 0, 1), (4, 1, 3), (4, 4, 3), (None, 7, 2)]),
         ("none", docs.limit(0), []),

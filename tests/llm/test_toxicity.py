@@ -36,7 +36,9 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
         "a good book,  2024 555-0100": "a good book, 2024 555-0100",
         "": "",
     }
-    assert restore(pa.array(list(expected)), model.character_model).to_pylist() == [*expected.values()]
+    assert restore(
+        pa.array(list(expected)), model.character_model
+    ).to_pylist() == [*expected.values()]
 
 
 def test_viterbi_finds_the_cheapest_path(model):
@@ -52,7 +54,9 @@ def test_viterbi_finds_the_cheapest_path(model):
             symbol = symbols[at, reading]
             cost += costs[at, reading] + model.character_model[context, symbol]
             if symbol != deobfuscation.NOTHING:
-                context = symbol and (context * deobfuscation.SYMBOLS + symbol) % deobfuscation.CONTEXTS
+                context = symbol and (
+                    context * deobfuscation.SYMBOLS + symbol
+                ) % deobfuscation.CONTEXTS
         return cost
 
     chosen = viterbi(symbols, costs, bounds, model.character_model)
@@ -69,7 +73,9 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
 
 
 def test_odd_rows_and_clashing_names(spark, model):
-    docs = table(spark, "doc_id bigint, text string, Score string", [(None, t, "old") for t in ODD_TEXTS])
+    docs = table(
+        spark, "doc_id bigint, text string, Score string", [(None, t, "old") for t in ODD_TEXTS]
+    )
     scored = score_toxicity(docs, model)
     assert scored.columns == ["doc_id", "text", "score", "predicted"]
     assert [0 < row.score < 0.5 for row in scored.collect()] == [True] * len(ODD_TEXTS)

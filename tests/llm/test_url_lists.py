@@ -76,7 +76,9 @@ def test_every_capture_is_judged_by_the_list_of_its_time(spark):
                 for own, action, start, end in entries
                 if own == pattern and (start or datetime.min) <= time
             ]
-            covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"{slash}{prefix}/")
+            covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(
+                f"{slash}{prefix}/"
+            )
             if covers and changes and max(changes)[3] != "remove" and time < max(changes)[2]:
                 found.append((len(domain), len(prefix), pattern, max(changes)[3]))
         return max(found)[2:] if found else (None, None)
@@ -98,6 +100,10 @@ def test_odd_rows_clashing_names_and_empty_tables(spark):
     captures = table(spark, f"{CAPTURES}, time string, blocked int", odd)
     entries = table(spark, ENTRIES, [("a.test/p", "block", at(1))]).drop("expires_at")
     judged = judge_captures(captures, entries).select("page_id", "time", "blocked")
-    assert in_any_order(judged) == [(1, None, False), *[(2, "kept", True)] * 2, (None, "kept", False)]
-    assert [row.blocked for row in judge_captures(captures, entries.limit(0)).collect()] == [False] * 4
+    assert in_any_order(judged) == [
+        (1, None, False), *[(2, "kept", True)] * 2, (None, "kept", False)
+    ]
+    assert [
+        row.blocked for row in judge_captures(captures, entries.limit(0)).collect()
+    ] == [False] * 4
     assert judge_captures(captures.limit(0), entries).isEmpty()

@@ -19,7 +19,9 @@ def brute_force(rows: list[tuple], is_query, k: int) -> list[tuple]:
         if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     results = []
-    for query_id, query in {vec_id: vector for vec_id, vector in usable if is_query(vec_id)}.items():
+    for query_id, query in {
+        vec_id: vector for vec_id, vector in usable if is_query(vec_id)
+    }.items():
         scores = [
             (-max(min(sum(a * b for a, b in zip(query, vector)), 2**63 - 1), -(2**63)), vec_id)
             for vec_id, vector in usable

@@ -55,7 +55,9 @@ def with_computed(
     Spark cannot prune columns through Python, so ``keep`` names those to carry; by default all.
     """
     new = StructType.fromDDL(added)
-    kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in new.names]
+    kept = [
+        name for name in (rows.columns if keep is None else keep) if name.lower() not in new.names
+    ]
     given = rows.select(*map(column_named, kept), argument)
     schema = StructType(given.schema.fields[:-1] + new.fields)
 

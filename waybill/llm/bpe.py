@@ -59,7 +59,9 @@ class BytePairCodec:
         stream = Utf8Stream()
         for part in parts:
             ids = np.asarray(part, np.int64)
-            tokens = self._tokens.take(np.where(ids < 0, self._unknown, ids.clip(max=self._unknown)))
+            tokens = self._tokens.take(
+                np.where(ids < 0, self._unknown, ids.clip(max=self._unknown))
+            )
             yield stream.feed(arrays.text_bytes(tokens)[0].tobytes())
         yield stream.finish()
 

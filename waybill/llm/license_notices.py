@@ -58,6 +58,9 @@ TEMPLATES = (
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
     ),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    (
+        "mpl-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 )

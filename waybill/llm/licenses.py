@@ -80,8 +80,10 @@ def scan_licenses(
 
 
 def _contained_templates(blocks: DataFrame, scanner: "_Scanner", min_percent: int) -> DataFrame:
-    """Each pair of a block and a template that it contains, once, with ``label`` and ``containment``."""
-    frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    """Each block once per template that it contains, with ``label`` and ``containment``."""
+    frequency = dict(
+        blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()
+    )
     counts = [frequency.get(token, 0) for token in range(len(scanner.vocabulary))]
     rank = np.argsort(np.argsort(counts, kind="stable")).tolist()
 
@@ -128,7 +130,9 @@ class _Scanner:
         """The columns ``n_words``, ``places`` and ``blocks`` of a batch of texts."""
         words = _find_words(texts)
         tokens = pc.index_in(words.strings(), self.vocabulary).fill_null(-1).to_numpy()
-        return [np.diff(words.bounds), self._places(tokens, words.bounds), self._blocks(tokens, words)]
+        return [
+            np.diff(words.bounds), self._places(tokens, words.bounds), self._blocks(tokens, words)
+        ]
 
     def _places(self, tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
         starts, labels = np.empty(0, np.int64), []
@@ -139,7 +143,9 @@ class _Scanner:
             starts, labels = np.append(starts, at), labels + [label] * len(at)
         order = np.argsort(starts)
         own = np.searchsorted(starts[order], bounds)
-        places = [starts[order] - bounds[arrays.owners_of(own)], pa.array(labels, pa.string()).take(order)]
+        places = [
+            starts[order] - bounds[arrays.owners_of(own)], pa.array(labels, pa.string()).take(order)
+        ]
         return arrays.as_lists(own, pa.StructArray.from_arrays(places, ["word", "label"]))
 
     def _blocks(self, tokens: np.ndarray, words: arrays.Spans) -> pa.Array:
@@ -157,4 +163,6 @@ class _Scanner:
             np.diff(edges)[block],
             arrays.as_lists(np.append(first, len(pairs)), (pairs % width).astype(np.int32)),
         ]
-        return arrays.as_lists(own, pa.StructArray.from_arrays(blocks, ["first_word", "n_words", "tokens"]))
+        return arrays.as_lists(
+            own, pa.StructArray.from_arrays(blocks, ["first_word", "n_words", "tokens"])
+        )

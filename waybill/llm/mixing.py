@@ -24,7 +24,7 @@ COPIES_PER_BLOCK = 1024
 def smoothed_weights(
     documents: DataFrame, exponent: float = 0.5, size: Column | None = None
 ) -> DataFrame:
-    """A ``weight`` per ``source``: its size to a power, 1 for natural shares and 0 for equal ones."""
+    """A ``weight`` per ``source``: its size to a power, 1 for natural shares and 0 for equal."""
     sizes = _source_sizes(documents, size).where(F.col("size") > 0)
     return sizes.select("origin.source", F.pow("size", F.lit(exponent)).alias("weight"))
 
@@ -87,7 +87,9 @@ def _repetition_rates(sizes: DataFrame, weights: DataFrame, epochs: float) -> Da
     wanted = usable.groupBy(_origin()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = materialize(sizes.where(F.col("size") > 0).join(wanted, "origin", "left"))
     per_weight = sources.agg(F.sum("size") / F.sum("weight")).first()[0] or 0.0
-    rates = sources.select("origin", (epochs * per_weight * F.col("weight") / F.col("size")).alias("rate"))
+    rates = sources.select(
+        "origin", (epochs * per_weight * F.col("weight") / F.col("size")).alias("rate")
+    )
     return rates.where(F.col("rate") > 0)
 
 
@@ -98,7 +100,9 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
     cannot underflow. A table is as long as the square root of its rate, times a constant.
     """
     reach = TAIL_DEVIATIONS * (F.sqrt("rate") + 1)
-    counts = F.sequence(F.greatest(F.floor(F.col("rate") - reach), F.lit(0)), F.ceil(F.col("rate") + reach))
+    counts = F.sequence(
+        F.greatest(F.floor(F.col("rate") - reach), F.lit(0)), F.ceil(F.col("rate") + reach)
+    )
     source = Window.partitionBy("origin")
     so_far = source.orderBy("count")
     ratio = F.col("rate") / F.greatest("count", F.lit(1))
@@ -108,7 +112,10 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
         .withColumn("mass", F.exp(F.col("logarithm") - F.max("logarithm").over(source)))
         .withColumn("chance", F.sum("mass").over(so_far) / F.sum("mass").over(source))
         .groupBy("origin")
-        .agg(F.min("count").alias("fewest"), F.sort_array(F.collect_list("chance")).alias("cumulative"))
+        .agg(
+            F.min("count").alias("fewest"),
+            F.sort_array(F.collect_list("chance")).alias("cumulative"),
+        )
     )
 
 

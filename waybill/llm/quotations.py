@@ -29,7 +29,9 @@ def parse_quotes(text: Column) -> Column:
 
     def parsed(line: Column) -> Column:
         depth = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(depth.alias("depth"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("content"))
+        return F.struct(
+            depth.alias("depth"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("content")
+        )
 
     def without_attributions(lines: Column) -> Column:
         def introduces_quote(line: Column, at: Column) -> Column:
@@ -76,7 +78,9 @@ def build_conversations(
     turns = parsed.join(replies, "message", "left").select(
         "message",
         F.coalesce("root", "message").alias("root"),
-        F.when(F.isnull("root"), F.col("message_id")).otherwise(F.col("first_id")).alias("conversation_id"),
+        F.when(
+            F.isnull("root"), F.col("message_id")
+        ).otherwise(F.col("first_id")).alias("conversation_id"),
         F.coalesce("turn", F.lit(0)).alias("turn"),
         *("message_id", "parent_id", "quote_depth", "role", "text"),
     )
@@ -103,7 +107,9 @@ def _passages(lines: Column) -> Column:
         return F.transform(
             F.array_distinct(F.array_remove(plain, "")),
             lambda text: F.struct(
-                depth.alias("depth"), F.xxhash64(text).alias("passage"), F.length(text).alias("size")
+                depth.alias("depth"),
+                F.xxhash64(text).alias("passage"),
+                F.length(text).alias("size"),
             ),
         )
 
@@ -146,9 +152,7 @@ def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
 
 def _climb_to_roots(parents: DataFrame) -> DataFrame:
     """The ``root`` and ``turn`` of every reply. Each pass doubles the distance climbed."""
-    paths = parents.select(
-        "message", F.col("parent").alias("root"), F.lit(1).cast("long").alias("turn"), F.lit(False).alias("done")
-    )
+    paths = parents.selectExpr("message", "parent AS root", "1L AS turn", "false AS done")
     while not paths.where(~F.col("done")).isEmpty():
         onward = paths.toDF("root", "further", "distance", "arrived")
         climbed = lookup(paths.where(~F.col("done")), onward, "root").select(

@@ -31,7 +31,7 @@ class ShingleSets(NamedTuple):
         return len(np.intersect1d(one, other, assume_unique=True))
 
     def parity_bitmaps(self) -> pa.ListArray:
-        """Bitmaps in which each shingle flips a bit. Two differ in no more bits than their sets do."""
+        """Bitmaps in which each shingle flips a bit. Two differ no more than their sets do."""
         words = np.zeros(len(self.sizes) * BITMAP_WORDS, np.int64)
         word, bit = np.divmod((self.values >> np.uint64(40)).astype(np.int64), 64)
         own_word = arrays.owners_of(self.bounds) * BITMAP_WORDS + word % BITMAP_WORDS

@@ -89,7 +89,7 @@ def write_token_files(
     stripe_bytes: int = 16 << 20,
     rows_per_index: int = 1000,
 ) -> None:
-    """Encode every whole ``text``, append ``end_id`` and write the ids to the new folder ``target``.
+    """Encode every whole ``text``, append ``end_id`` and store the ids in a new ``target``.
 
     Documents are in ascending ``doc_id`` within and across files, with null ids last. Rows that
     share an id are all written, in the order of their texts' hashes. A null or empty text gives
@@ -143,4 +143,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     totals = dict(stored.groupBy("shard").agg(F.sum("n_tokens")).collect())
     sizes = np.array([totals.get(shard, 0) for shard in range(max(totals, default=0))], np.int64)
     before = array_literal(arrays.bounds_of(sizes).tolist(), "long")[F.col("shard")]
-    return stored.select("doc_id", (before + F.col("offset")).alias("start"), "n_tokens", "token_ids")
+    return stored.select(
+        "doc_id", (before + F.col("offset")).alias("start"), "n_tokens", "token_ids"
+    )

@@ -121,7 +121,9 @@ def _telling_cues(sample: DataFrame, toxic_share: float) -> pa.Array:
         for batch in batches:
             cues, text, cue, _ = _find_cues(batch["restored"])
             is_toxic = batch["label"].to_numpy()[text] == 1
-            toxic, clean = (np.bincount(cue[kind], minlength=len(cues)) for kind in (is_toxic, ~is_toxic))
+            toxic, clean = (
+                np.bincount(cue[kind], minlength=len(cues)) for kind in (is_toxic, ~is_toxic)
+            )
             yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": clean})
 
     toxic, clean = F.col("toxic"), F.col("clean")

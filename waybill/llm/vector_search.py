@@ -76,11 +76,13 @@ def top_inner_products(
 
 
 def _quantized(rows: DataFrame, scale: int, distinct: bool = False) -> DataFrame:
-    """The usable rows with a ``vector`` of whole numbers and a ``row`` number that never changes."""
+    """The usable rows with a ``vector`` of whole numbers and a lasting ``row`` number."""
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: F.abs(x * scale) < float("inf"))
     usable = rows.where(F.isnotnull("vec_id") & finite).select(
-        F.col("vec_id").cast("long"), F.transform(values, lambda x: _floor(x * scale)).alias("vector")
+        F.col("vec_id").cast("long"), F.transform(
+            values, lambda x: _floor(x * scale)
+        ).alias("vector")
     )
     usable = usable.distinct() if distinct else usable
     return materialize(usable.withColumn("row", F.monotonically_increasing_id()))
@@ -115,7 +117,9 @@ class VerticalBlock:
         self._ids, self._vectors = ids[by_id], vectors[by_id]
         heaviest = np.argsort(-np.square(vectors).sum(axis=0))
         self._dimensions = np.array_split(heaviest, DIMENSION_BLOCKS)
-        self._columns = [np.ascontiguousarray(self._vectors[:, dims].T) for dims in self._dimensions]
+        self._columns = [
+            np.ascontiguousarray(self._vectors[:, dims].T) for dims in self._dimensions
+        ]
         self._remaining = self._remaining_norms(self._vectors)
 
     def _remaining_norms(self, vectors: np.ndarray) -> np.ndarray:

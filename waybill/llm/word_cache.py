@@ -61,7 +61,9 @@ class WordCache:
         entries[entries < 0] = len(self._words) + np.arange(len(new))
 
         ids = np.asarray(self._encode_words(new.to_numpy(zero_copy_only=False).tolist()), np.int32)
-        bounds = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), arrays.text_bytes(new)[1])
+        bounds = np.searchsorted(
+            arrays.bounds_of(self._token_bytes[ids]), arrays.text_bytes(new)[1]
+        )
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, arrays.as_lists(bounds, ids)])
         self._uses = np.pad(self._uses, (0, len(new)))
