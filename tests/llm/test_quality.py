@@ -45,7 +45,9 @@ def test_measures_equal_plain_counting(spark):
     texts = ODD_TEXTS + [" ".join(words) for words in at_the_limits]
     texts += ["".join(rng.choices(["a ", "A ", "b\n", "#", "\t"], k=n)) for n in range(120)]
     rows = records(judge_quality(documents(spark, texts), [0.0]))
-    assert [{name: row[name] for name in measures("")} for row in rows] == list(map(measures, texts))
+    assert [
+        {name: row[name] for name in measures("")} for row in rows
+    ] == list(map(measures, texts))
     assert [row["kept"] for row in rows[len(ODD_TEXTS) :][:4]] == [False, True, True, False]
 
 
@@ -63,18 +65,27 @@ def test_verdicts_agree_with_labels_that_were_not_trained_on(spark, larger_sampl
     judged = judge_quality(docs, ratios)
     rows = {row["doc_id"]: row for row in records(judged.drop("text"))}
     labelled = [(rows[row["doc_id"]], row["quality"]) for row in stored(larger_sample, "labels")]
-    open_cases = [(row["kept"], good) for row, good in labelled if row["doc_id"] % 2 and not row["base_failed"]]
+    open_cases = [
+        (row["kept"], good)
+        for row, good in labelled
+        if row["doc_id"] % 2 and not row["base_failed"]
+    ]
     assert all(kept for kept, good in open_cases if good)
     assert sum(kept == good for kept, good in open_cases) >= 0.97 * len(open_cases)
     assert sum(not kept for kept, _ in open_cases) >= 5
 
     plan = physical_plan(judged.where("kept"))
-    assert not runs_python(judged) and "Exchange" not in plan and plan.count("x0D]+, 0)") == 1
+    assert not runs_python(judged) and "Exchange" not in plan and plan.count("regexp_replace") == 1
 
 
 def test_no_trusted_text_clashing_names_and_no_rows(spark):
-    docs = table(spark, "doc_id bigint, text string, kept string, row int", [(None, prose(random.Random(0), 60), "", 7)])
+    docs = table(
+        spark,
+        "doc_id bigint, text string, kept string, row int",
+        [(None, prose(random.Random(0), 60), "", 7)],
+    )
     ratios = fit_log_ratios(docs, docs, buckets=8)
     assert ratios == [0.0] * 8 == fit_log_ratios(docs.limit(0), docs, buckets=8)
-    assert judge_quality(docs, ratios).select("doc_id", "row", "kept").collect() == [(None, 7, True)]
+    judged = judge_quality(docs, ratios)
+    assert judged.select("doc_id", "row", "kept").collect() == [(None, 7, True)]
     assert judge_quality(docs.limit(0), ratios).isEmpty()

@@ -2,7 +2,7 @@
 
 Words, word pairs and word endings are hashed into buckets, and both the trusted documents and the
 whole corpus are summarised as a multinomial over the buckets (as in Xie et al., "Data Selection for
-Language Models via Importance Resampling", 2023). A score is the mean log-ratio of a text's n-grams.
+Language Models via Importance Resampling", 2023). A text scores its n-grams' mean log-ratio.
 Everything is DataFrame functions on the row's own arrays, so no text or word is ever shuffled.
 """
 
@@ -95,7 +95,9 @@ def judge_quality(
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
+    # Splitting at a single character is cheaper than a match for every word.
+    spaced = F.regexp_replace(whole_text(), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _hashes(words: Column) -> Column:
@@ -105,17 +107,19 @@ def _hashes(words: Column) -> Column:
 def _buckets(word: Column, own_hash: Column, previous_hash: Column, buckets: int) -> list[Column]:
     """The buckets of a word, of its pair with the word before it, and of its ending."""
     ending = F.substring(word, -ENDING_CHARS, ENDING_CHARS)
-    grams = own_hash, F.hash(previous_hash, own_hash), F.hash(ending, F.lit(0))
+    pair = F.shiftright(F.coalesce(previous_hash, F.lit(-1)), 1).bitwiseXOR(own_hash)
+    grams = own_hash, pair, F.shiftright(F.hash(ending), 2)
     return [F.pmod(gram, buckets) for gram in grams]
 
 
 def _count_buckets(documents: DataFrame, buckets: int) -> list[int]:
     # Zipping and exploding, unlike a function over the array, are compiled with the aggregate.
-    pairs = let(_words(), lambda words: F.arrays_zip(words, F.array_prepend(words, "")))
-    word, previous = F.col("word"), F.nullif("previous", F.lit(""))
+    before = F.array_prepend("words", F.lit(None).cast("string"))
+    word, previous = F.col("word"), F.col("previous")
     grams = _buckets(word, F.hash(word), F.when(F.isnotnull(previous), F.hash(previous)), buckets)
     counts = dict(
-        documents.select(F.inline(pairs).alias("word", "previous"))
+        documents.select(_words().alias("words"))
+        .select(F.inline(F.arrays_zip("words", before)).alias("word", "previous"))
         .where(F.isnotnull(word))
         .select(F.explode(F.array(*grams)).alias("bucket"))
         .groupBy("bucket")
@@ -137,8 +141,10 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
     their words then makes the count exact.
     """
 
-    def keyed(_: Column, at: Column) -> Column:
-        window = F.xxhash64(*(hashes[at + step] for step in range(REPEAT_WINDOW)))
+    def keyed(first: Column, at: Column) -> Column:
+        window = first.cast("long")
+        for step in range(1, REPEAT_WINDOW):
+            window = F.shiftleft(window, 1).bitwiseXOR(hashes[at + step])
         return F.shiftleft(window, _PLACE_BITS).bitwiseOR(at)
 
     def spelled(key: Column) -> Column:
