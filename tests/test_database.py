@@ -101,9 +101,8 @@ def test_a_keyed_schema_is_created_reloaded_and_enforced(spark, database, awkwar
     for name in names:
         assert_same_table(database.read_table(name), warehouse[name].toArrow())
     fact = describe_published(database, [INCIDENTS]).first()
-    assert (
-        fact.primary_key, fact.foreign_keys, fact.required_columns
-    ) == ("service_incident_key", 3, 2)
+    assert fact.primary_key == "service_incident_key"
+    assert (fact.foreign_keys, fact.required_columns) == (3, 2)
 
     with pytest.raises(Exception, match="foreign key"):
         publish_tables(warehouse, database, ["dim_incident"])

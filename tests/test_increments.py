@@ -94,9 +94,11 @@ def test_keys_stay_and_the_difference_is_listed(spark, make_source, tmp_path):
         return in_any_order(rows.select(TABLES[name].primary_key, *columns, "load_date"))
 
     assert stored(SNAPSHOT, "service_id", "customer_key", "incident_count") == [
-        (
-            1, 10, 1, 0, THEN
-        ), (2, 20, 2, 0, NOW), (3, 30, 1, 1, NOW), (4, 40, 1, 0, NOW), (5, 5, 2, 0, NOW),
+        (1, 10, 1, 0, THEN),
+        (2, 20, 2, 0, NOW),
+        (3, 30, 1, 1, NOW),
+        (4, 40, 1, 0, NOW),
+        (5, 5, 2, 0, NOW),
     ]
     assert stored(HOURLY, "service_id") == stored(DAILY, "service_id") == [
         (1, 10, THEN), (2, 30, THEN), (4, 5, NOW), (5, 20, NOW),

@@ -74,9 +74,11 @@ def test_a_report_takes_the_highest_code_of_the_latest_second_up_to_its_own(spar
         ],
     )
     assert [row[2:] for row in in_any_order(flow.incident_status_as_of(spark, source))] == [
-        (None, None, None), (4, at("08:00:00"), 0), (
-            4, at("08:00:00"), 3605
-        ), *[(None, None, None)] * 2,
+        (None, None, None),
+        (4, at("08:00:00"), 0),
+        (4, at("08:00:00"), 3605),
+        (None, None, None),
+        (None, None, None),
     ]
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from waybill.functions.literals import array_literal
+from waybill.runtime import shuffle_partitions
+
+COPIES_PER_BLOCK = 1024
 
 
 def quoted(name: str) -> str:
@@ -56,3 +59,20 @@ def label_rows(spark: SparkSession, name: str, labels: Iterable[str]) -> DataFra
     """One row per label, for the categories that a result shows even when they are empty."""
     values = F.explode(array_literal(list(labels), "string"))
     return spark.range(0, 1, numPartitions=1).select(values.alias(name))
+
+
+def repeat_rows(rows: DataFrame, count: str, copy: str, spread_by: str | None = None) -> DataFrame:
+    """Each row ``count`` times, numbered from 0 in ``copy``.
+
+    Where a count can be huge, name a column that identifies the row as ``spread_by``. Its copies
+    are then dealt out in blocks before they are made.
+    """
+
+    def each(start: Column, end: Column, step: int) -> Column:
+        return F.explode(F.when(start < end, F.sequence(start.cast("long"), end - 1, F.lit(step))))
+
+    blocks = rows.withColumn("_first", each(F.lit(0), F.col(count), COPIES_PER_BLOCK))
+    if spread_by:
+        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession), spread_by, "_first")
+    end = F.least(F.col("_first") + COPIES_PER_BLOCK, count)
+    return blocks.withColumn(copy, each(F.col("_first"), end, 1)).drop("_first")

@@ -15,18 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
-from waybill.operators.shaping import union_all
+from waybill.operators.shaping import repeat_rows, union_all
 from waybill.plans.lifecycle import combine_folds, fold_log
 from waybill.plans.maintenance.customers import edited_customers
 from waybill.plans.maintenance.editing import TableEditor
 from waybill.plans.warehouse import facts
 from waybill.plans.warehouse.model import DAILY, HOURLY, INCIDENTS, SNAPSHOT, Link
 from waybill.plans.warehouse.store import StoredWarehouse
-from waybill.runtime import materialize, shuffle_partitions
+from waybill.runtime import materialize
 from waybill.sources.operational import Source, Tables, open_source
 
 INCREMENT_TABLES = ("status_log", "incidents", "customer_edits")
-COPIES_PER_BLOCK = 10_000
 
 
 def apply_increment(
@@ -94,9 +93,7 @@ class _Load:
 
     def incident_pairs(self, table: TableEditor) -> DataFrame:
         """Correct and add rows incident by incident. All the rows of one incident are alike."""
-        source = {
-            "incidents": self._concerned_incidents(table), "services": self.source["services"]
-        }
+        source = ChainMap({"incidents": self._concerned_incidents(table)}, self.source)
         pairs = facts.incident_rows(source, self.warehouse, self.warehouse.options.link)
         wanted = materialize(pairs.groupBy("incident_id", *table.values.names).count())
 
@@ -110,7 +107,7 @@ class _Load:
         lacking = wanted.join(present, "incident_key", "left").withColumn(
             "count", F.col("count") - F.coalesce("present", F.lit(0))
         )
-        added = _repeated(lacking.where(F.col("count") > 0)).withColumn(table.key, F.lit(None))
+        added = repeat_rows(lacking.withColumn(table.key, F.lit(None)), "count", "copy", table.id)
         columns = [table.key, "incident_id", *table.values.names, F.lit(False).alias("removed")]
         return union_all(rows.select(*columns) for rows in (corrected, added))
 
@@ -139,23 +136,7 @@ class _Load:
             ids.append(lookup(incidents, self._fold.select("service_id"), "service_id", "semi"))
         else:
             ids.append(self._headers(self._fold).withColumnRenamed("customer_id", "incident_id"))
-        earlier = union_all(
-            each.select("incident_id") for each in ids
-        ).subtract(new.select("incident_id"))
-        return materialize(
-            new.unionByName(
-                incidents.join(earlier, "incident_id", "semi"), allowMissingColumns=True
-            )
-        )
-
-
-def _repeated(rows: DataFrame) -> DataFrame:
-    """Each row ``count`` times. Blocks of copies are dealt out first, as a count can be huge."""
-    count, start = F.col("count"), F.col("start")
-    blocks = rows.withColumn(
-        "start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BLOCK)))
-    )
-    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), "incident_id", "start")
-    return spread.withColumn(
-        "copy", F.explode(F.sequence(start, F.least(start + COPIES_PER_BLOCK, count) - 1))
-    )
+        listed = union_all(each.select("incident_id") for each in ids)
+        earlier = incidents.join(listed.distinct(), "incident_id", "semi")
+        others = earlier.join(new, "incident_id", "anti")
+        return materialize(new.unionByName(others, allowMissingColumns=True))

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaClass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/waybill/{purpose}-{uuid.uuid4().hex}"
 
 
+def jvm_class(spark: SparkSession, name: str) -> JavaClass:
+    """A Java class by its full name, found in one call instead of one for each package."""
+    return getattr(spark._jvm, name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session deals out a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,11 +55,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read them from there.
 
-    The result survives lost executors, and later joins are planned from its real size.
+    The result survives lost executors, and later joins are planned from its real size. Its folder
+    is new, and is removed again when the application ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "stage")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    written = jvm_class(spark, "org.apache.hadoop.fs.Path")(folder)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 from waybill.functions.clock import clock_text
 from waybill.operators.constraints import TableDefinition
 from waybill.operators.shaping import conform
-from waybill.runtime import materialize
+from waybill.runtime import jvm_class, materialize
 
 SETTINGS_PREFIX = "spark.waybill.database"
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": "8"}
 
-_SPARK_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
+_JDBC_UTILS = "execution.datasources.jdbc.JdbcUtils"
+_JDBC_OPTIONS = "execution.datasources.jdbc.JdbcOptionsInWrite"
 
 
 class DeclaredKeys(NamedTuple):
@@ -137,7 +138,7 @@ class Database:
 
     def has_table(self, table: str) -> bool:
         with self._connect() as connection:
-            return self._spark_class("JdbcUtils").tableExists(connection, self._jvm_options(table))
+            return self._spark_class(_JDBC_UTILS).tableExists(connection, self._jvm_options(table))
 
     def declared_keys(self, table: str) -> DeclaredKeys:
         """What the database's catalogue says about a table of the current schema."""
@@ -160,10 +161,8 @@ class Database:
     def _create_statement(self, definition: TableDefinition, known: Collection[str]) -> str:
         quoted, columns, keys = self._dialect.quoteIdentifier, [], []
         for field in definition.fields:
-            spark_type = getattr(
-                self.spark._jvm, "org.apache.spark.sql.types.DataType"
-            ).fromDDL(field.data_type)
-            own_type = self._spark_class("JdbcUtils").getJdbcType(spark_type, self._dialect)
+            spark_type = self._spark_class("types.DataType").fromDDL(field.data_type)
+            own_type = self._spark_class(_JDBC_UTILS).getJdbcType(spark_type, self._dialect)
             name, is_key = quoted(field.name), field.name == definition.primary_key
             rule = " NOT NULL" if field.required or is_key else ""
             columns.append(f"{name} {own_type.databaseTypeDefinition()}{rule}")
@@ -191,16 +190,14 @@ class Database:
 
     @cached_property
     def _dialect(self) -> JavaObject:
-        return getattr(
-            self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects"
-        ).get(self._options["url"])
+        return self._spark_class("jdbc.JdbcDialects").get(self._options["url"])
 
     def _spark_class(self, name: str) -> JavaObject:
-        return getattr(self.spark._jvm, f"{_SPARK_JDBC}.{name}")
+        return jvm_class(self.spark, f"org.apache.spark.sql.{name}")
 
     def _jvm_options(self, table: str) -> JavaObject:
         settings = self.spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
-        return self._spark_class("JdbcOptionsInWrite")(settings)
+        return self._spark_class(_JDBC_OPTIONS)(settings)
 
     def _connect(self) -> closing:
         """A connection of this process, made the way that Spark's tasks make theirs."""

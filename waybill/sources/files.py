@@ -4,17 +4,20 @@ import json
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
+from functools import partial
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.runtime import jvm_class
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -66,13 +69,10 @@ def parquet_columns(scan: DataFrame) -> list[str]:
     files = scan._jdf.inputFiles()
     if not files:
         return scan.columns
-    spark, classes = scan.sparkSession, scan.sparkSession._jvm
-    path = getattr(classes, "org.apache.hadoop.fs.Path")(getattr(classes, "java.net.URI")(files[0]))
-    file = getattr(classes, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
-        path, spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    with closing(
-        getattr(classes, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
-    ) as reader:
+    java = partial(jvm_class, scan.sparkSession)
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
+    settings = scan.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    with closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
         schema = reader.getFileMetaData().getSchema()
     return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
