@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels.
 It works on all that the stage before it kept, and all but the last return the columns of ``docs``.
+
+    spark-submit corpus_pipeline.py <corpus folder> <new output folder>
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +70,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each reads what the last one wrote as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -82,3 +87,16 @@ def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(
         *(F.col("others")[name].alias(name) if name in aside else name for name in docs.columns)
     )
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
