@@ -98,9 +98,8 @@ def test_bytes_in_any_parts_decode_as_they_do_whole(parts):
 
 def test_a_character_is_emitted_with_the_token_that_completes_it():
     ours, theirs = both_codecs(RANKS_FILE)
-    assert list(
-        ours.decode_stream([token] for token in theirs.encode_ordinary("a🙂b"))
-    ) == ["a", "", "🙂", "b", ""]
+    one_by_one = ([token] for token in theirs.encode_ordinary("a🙂b"))
+    assert list(ours.decode_stream(one_by_one)) == ["a", "", "🙂", "b", ""]
 
 
 def test_odd_rows_clashing_names_and_no_rows(spark):

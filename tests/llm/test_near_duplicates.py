@@ -90,10 +90,14 @@ def test_the_sample_corpus(spark, sample):
 
 def test_one_of_each_group_stays_whatever_its_ids_and_columns(spark):
     rows = [
-        (
-            None, "same old text", 0
-        ), (5, "Same old text", 1), (5, "Same old text", 1), (7, "same old  text", 2),
-        (5, "another text", 3), (None, "a third", 4), (8, None, 5), (9, None, 6),
+        (None, "same old text", 0),
+        (5, "Same old text", 1),
+        (5, "Same old text", 1),
+        (7, "same old  text", 2),
+        (5, "another text", 3),
+        (None, "a third", 4),
+        (8, None, 5),
+        (9, None, 6),
     ]
     docs = table(spark, "doc_id bigint, text string, text_id int", rows)
     join = JaccardJoin(docs)
@@ -105,6 +109,5 @@ def test_one_of_each_group_stays_whatever_its_ids_and_columns(spark):
 
 def test_no_rows_and_no_words(spark):
     assert JaccardJoin(documents(spark, [])).groups().isEmpty()
-    assert in_any_order(
-        JaccardJoin(documents(spark, [None, ""])).groups()
-    ) == [(0, 0, 0, 1), (1, 0, 1, 1)]
+    wordless = JaccardJoin(documents(spark, [None, ""]))
+    assert in_any_order(wordless.groups()) == [(0, 0, 0, 1), (1, 0, 1, 1)]

@@ -35,9 +35,8 @@ def planted(spark, tmp_path_factory):
     ]
     labels = [(n, int(kind != "junk"), int(kind == "toxic")) for n, (kind, _) in labelled if n % 2]
     folder = tmp_path_factory.mktemp("corpus")
-    table(
-        spark, f"{SCHEMAS['documents']}, {CLASHING}", rows + rows[:3]
-    ).write.parquet(f"{folder}/documents.parquet")
+    docs = table(spark, f"{SCHEMAS['documents']}, {CLASHING}", rows + rows[:3])
+    docs.write.parquet(f"{folder}/documents.parquet")
     table(spark, SCHEMAS["labels"], labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder), {kind: {n for n, (own, _) in labelled if own == kind} for kind in kinds}
 

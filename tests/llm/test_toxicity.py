@@ -36,9 +36,8 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
         "a good book,  2024 555-0100": "a good book, 2024 555-0100",
         "": "",
     }
-    assert restore(
-        pa.array(list(expected)), model.character_model
-    ).to_pylist() == [*expected.values()]
+    restored = restore(pa.array(list(expected)), model.character_model)
+    assert restored.to_pylist() == list(expected.values())
 
 
 def test_viterbi_finds_the_cheapest_path(model):

@@ -32,7 +32,7 @@ def brute_force(rows: list[tuple], is_query, k: int) -> list[tuple]:
     return sorted(results)
 
 
-@pytest.mark.parametrize("blocks", [{}, {"query_block": 10, "candidate_block": 700}])
+@pytest.mark.parametrize("blocks", [{}, {"block_values": 700}])
 def test_results_are_exact_with_ties_and_a_flood_of_copies(spark, blocks):
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(2000, 19)) * 2) / 4

@@ -33,8 +33,8 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit("")))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """The ``text`` and ``label`` of at most ``max_rows`` labelled ids, to fit a classifier on.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most ``max_ids`` labelled ids, to fit a model on.
 
     ``labels`` has ``doc_id`` and ``label``. Rows that lack either are ignored, and the highest
     label of an id counts. Ids are chosen by hash, so the sample is repeatable. Being bounded, it
@@ -45,6 +45,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
+        .limit(max_ids)
     )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

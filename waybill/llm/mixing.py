@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from waybill.llm.expressions import packed_row, unpacked
 from waybill.operators.joins import lookup
-from waybill.runtime import materialize, shuffle_partitions
+from waybill.operators.shaping import COPIES_PER_BLOCK, repeat_rows
+from waybill.runtime import materialize
 
 # Counts further from the mean have a chance below the resolution of the hash.
 TAIL_DEVIATIONS = 10
-COPIES_PER_BLOCK = 1024
 
 
 def smoothed_weights(
@@ -59,12 +59,9 @@ def mix_sources(
         "row", "identity", _invert(uniform, F.col("fewest"), F.col("cumulative")).alias("copies")
     )
 
-    blocks = drawn.withColumn("first", _count_up(F.lit(0), F.col("copies"), COPIES_PER_BLOCK))
-    if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
-        # Without this, the few tasks that read a tiny source would write all of its copies.
-        blocks = blocks.repartition(shuffle_partitions(blocks.sparkSession), "identity", "first")
-    end = F.least(F.col("first") + COPIES_PER_BLOCK, "copies")
-    copies = blocks.withColumn("copy", _count_up(F.col("first"), end))
+    # The few tasks that read a tiny source must not write all of its many copies.
+    has_floods = not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty()
+    copies = repeat_rows(drawn, "copies", "copy", spread_by="identity" if has_floods else None)
     keyed = copies.select("row", "copy", F.xxhash64("identity", "copy").alias("shuffle_key"))
     # Sorting by input partition last spreads a flood of identical rows over several tasks.
     shuffled = keyed.withColumn("tie", F.spark_partition_id()).orderBy("shuffle_key", "tie")
@@ -122,8 +119,3 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
 def _invert(uniform: Column, fewest: Column, cumulative: Column) -> Column:
     """The smallest count whose cumulative chance exceeds ``uniform``."""
     return fewest + F.size(F.filter(cumulative, lambda chance: chance <= uniform))
-
-
-def _count_up(start: Column, end: Column, step: int = 1) -> Column:
-    """One row for each number of ``range(start, end, step)``."""
-    return F.explode(F.when(start < end, F.sequence(start.cast("long"), end - 1, F.lit(step))))

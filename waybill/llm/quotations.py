@@ -78,9 +78,7 @@ def build_conversations(
     turns = parsed.join(replies, "message", "left").select(
         "message",
         F.coalesce("root", "message").alias("root"),
-        F.when(
-            F.isnull("root"), F.col("message_id")
-        ).otherwise(F.col("first_id")).alias("conversation_id"),
+        F.nvl2("root", "first_id", "message_id").alias("conversation_id"),
         F.coalesce("turn", F.lit(0)).alias("turn"),
         *("message_id", "parent_id", "quote_depth", "role", "text"),
     )

@@ -51,12 +51,13 @@ def fit_toxicity(
     """Count the character model over all ``documents``, and learn the cues from labelled ones.
 
     ``labels`` has ``doc_id`` and ``label`` (1 toxic, 0 not; rows with a null are ignored). At most
-    ``max_labelled`` ids are used, which also bounds the cues and what is collected to fit their
-    weights. Copies of a text count once. Unless both labels occur there is nothing to learn, and
-    the model gives every text a score near 0.
+    ``max_labelled`` ids are used, with one text each, which also bounds the cues and what is
+    collected to fit their weights. Copies of a text count once. Unless both labels occur there is
+    nothing to learn, and the model gives every text a score near 0.
     """
     character_model = fit_character_model(documents)
-    chosen = labelled_sample(documents, labels, max_labelled).distinct()
+    per_id = labelled_sample(documents, labels, max_labelled).groupBy("doc_id", "label")
+    chosen = per_id.agg(F.min("text").alias("text")).drop("doc_id").distinct()
     sample = materialize(deobfuscate(chosen, character_model).select("restored", "label"))
     toxic_share = sample.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
@@ -115,7 +116,7 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _telling_cues(sample: DataFrame, toxic_share: float) -> pa.Array:
-    """The cues that are in clearly more toxic texts than chance would have it."""
+    """The cues that recur in clearly more toxic texts than chance would have it."""
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
@@ -135,6 +136,7 @@ def _telling_cues(sample: DataFrame, toxic_share: float) -> pa.Array:
         map_partitions(sample, tally, "cue string, toxic bigint, clean bigint")
         .groupBy("cue")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where(toxic > 1)
         .where(toxic * (1 - toxic_share) >= MIN_ODDS_RATIO * clean * toxic_share)
         .where(surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share) >= MIN_EVIDENCE)
     )

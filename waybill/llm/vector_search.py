@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from waybill.llm import arrays
 from waybill.llm.batches import expose_package
-from waybill.runtime import materialize
+from waybill.runtime import materialize, shuffle_partitions
 
 DIMENSION_BLOCKS = 8
 QUERIES_PER_STEP = 64
@@ -33,9 +33,7 @@ def top_inner_products(
     candidates: DataFrame,
     k: int = 10,
     scale: int = 1024,
-    *,
-    query_block: int = 4096,
-    candidate_block: int = 8192,
+    block_values: int = 2_000_000,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -45,11 +43,16 @@ def top_inner_products(
     take no part. A shorter vector is padded with zeros, and a score beyond BIGINT saturates.
     Repeated candidates each count, and queries that share an id share one ranking.
 
-    Neither side is broadcast. A task holds one block of each, of about the given numbers of rows.
+    Neither side is broadcast. A task holds one block of each, of about ``block_values`` components.
     """
     asked, offered = _quantized(queries, scale, distinct=True), _quantized(candidates, scale)
-    down = max(-(-asked.count() // query_block), 1)
-    across = max(-(-offered.count() // candidate_block), 1)
+    spark = queries.sparkSession
+
+    def blocks_in(rows: DataFrame) -> int:
+        return (rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // block_values + 1
+
+    down = blocks_in(asked)
+    across = max(blocks_in(offered), spark.sparkContext.defaultParallelism // down)
 
     def dealt(blocks: int) -> Column:
         return F.pmod(F.xxhash64("row"), blocks).cast("int")
@@ -57,12 +60,13 @@ def top_inner_products(
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def cells(rows: DataFrame, *place: Column):
-        placed = rows.select("vec_id", "vector", place[0].alias("down"), place[1].alias("across"))
+    def cells(rows: DataFrame, row: Column, column: Column) -> GroupedData:
+        placed = rows.select("vec_id", "vector", row.alias("down"), column.alias("across"))
         # Cells are small but slow, so adaptive execution must not merge them by size.
-        return placed.repartition(down * across, "down", "across").groupBy("down", "across")
+        spread = placed.repartition(shuffle_partitions(spark), "down", "across")
+        return spread.groupBy("down", "across")
 
-    expose_package(queries.sparkSession)
+    expose_package(spark)
     found = (
         cells(asked, dealt(down), every(across))
         .cogroup(cells(offered, every(down), dealt(across)))
@@ -79,11 +83,8 @@ def _quantized(rows: DataFrame, scale: int, distinct: bool = False) -> DataFrame
     """The usable rows with a ``vector`` of whole numbers and a lasting ``row`` number."""
     values = F.col("embedding").cast("array<double>")
     finite = F.forall(values, lambda x: F.abs(x * scale) < float("inf"))
-    usable = rows.where(F.isnotnull("vec_id") & finite).select(
-        F.col("vec_id").cast("long"), F.transform(
-            values, lambda x: _floor(x * scale)
-        ).alias("vector")
-    )
+    whole = F.transform(values, lambda x: _floor(x * scale)).alias("vector")
+    usable = rows.where(F.isnotnull("vec_id") & finite).select(F.col("vec_id").cast("long"), whole)
     usable = usable.distinct() if distinct else usable
     return materialize(usable.withColumn("row", F.monotonically_increasing_id()))
 
@@ -149,7 +150,8 @@ class VerticalBlock:
         for done, (dims, columns) in blocks:
             partial += queries[:, dims] @ columns
             if done % 2 == 0:
-                to_beat = np.maximum(to_beat, self._kth_of_leaders(queries, partial, k) - rounding)
+                reached = self._kth_of_leaders(queries, partial, k)
+                to_beat = np.maximum(to_beat, reached - rounding)
                 alive = partial + np.outer(left[done], self._remaining[done]) >= to_beat[:, None]
                 if alive.mean() < COMPACT_BELOW:
                     break
@@ -170,7 +172,9 @@ class VerticalBlock:
         leaders = np.argpartition(partial, -seeds, axis=1)[:, -seeds:]
         scores = np.stack([self._vectors[own] @ query for own, query in zip(leaders, queries)])
         scores[np.isneginf(np.take_along_axis(partial, leaders, axis=1))] = -np.inf
-        return np.partition(scores, -k, axis=1)[:, -k]
+        kth = np.partition(scores, -k, axis=1)[:, -k]
+        # Scores that saturate tie, whatever they would have been.
+        return np.where(kth <= _LONG.min, -np.inf, np.minimum(kth, _LONG.max))
 
     def _as_integers(
         self, queries: np.ndarray, query: np.ndarray, candidate: np.ndarray, score: np.ndarray
