@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from waybill.llm.expressions import packed_row
 from waybill.llm.shingles import BITMAP_WORDS, shingle_sets
 from waybill.operators.components import connected_components
 from waybill.operators.joins import lookup, resolve_keys
+from waybill.operators.shaping import as_rows
 from waybill.runtime import materialize, shuffle_partitions
 
 SHINGLES_PER_RANGE = 2_000_000
@@ -68,7 +70,7 @@ class JaccardJoin:
         return once.join(kept.distinct(), "identity", "semi").select("row.*")
 
     def representatives(self) -> DataFrame:
-        """Per document, ``doc_id`` and ``representative_id``: the smallest id with the same text."""
+        """Per document, ``doc_id`` and ``representative_id``: the smallest id with its text."""
         members = self._profiles.select("doc_id", "text_id")
         return lookup(members, self._copies, "text_id").select("doc_id", "representative_id")
 
@@ -84,18 +86,23 @@ class JaccardJoin:
         return named.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
 
     def link_counts(self) -> DataFrame:
-        """Per document, ``doc_id`` and ``n_links``: with how many others it links, copies included."""
+        """Per document, ``doc_id`` and ``n_links``: the others it links with, copies too."""
         links = self._all_links.select("a", "b")
         both_ways = links.union(links.select("b", "a")).toDF("own", "text_id")
         others = lookup(both_ways, self._copies, "text_id").select("own", "copies")
         own = self._copies.select("text_id", F.col("copies") - 1)
-        counts = others.union(own).toDF("text_id", "links").groupBy("text_id").agg(F.sum("links").alias("links"))
+        counts = (
+            others.union(own)
+            .toDF("text_id", "links")
+            .groupBy("text_id")
+            .agg(F.sum("links").alias("links"))
+        )
         return lookup(self._profiles, counts, "text_id").select(
             "doc_id", F.when(F.col("n_shingles") > 0, F.col("links")).otherwise(0).alias("n_links")
         )
 
     @cached_property
-    def _levels(self):
+    def _levels(self) -> Broadcast:
         """How frequent shingles are, from a sketch of fixed size over the whole corpus."""
         width = self._width
         counts = count_slots(
@@ -117,7 +124,9 @@ class JaccardJoin:
             return [sets.sizes, typical, sets.parity_bitmaps()]
 
         added = "n_shingles bigint, typical double, bitmap array<bigint>"
-        return materialize(with_computed(self._texts, F.col("text"), profile, added, ["doc_id", "text_id"]))
+        return materialize(
+            with_computed(self._texts, F.col("text"), profile, added, ["doc_id", "text_id"])
+        )
 
     @cached_property
     def _copies(self) -> DataFrame:
@@ -143,20 +152,24 @@ class JaccardJoin:
                 sets = shingle_sets(batch["text"].take(first), width)
                 yield _pack(partenum.signatures(sets, min_percent, levels.value), ids, ranges)
 
-        schema = "range bigint, signatures array<bigint>, texts array<bigint>"
+        schema = "range int, signatures array<bigint>, texts array<bigint>"
         packed = map_partitions(self._texts.drop("doc_id"), sign, schema)
-        shared = packed.groupBy("range").applyInArrow(_sieve, "bucket bigint, text_id bigint")
+        by_range = packed.repartitionById(ranges, "range").groupBy("range")
+        shared = by_range.applyInArrow(_sieve, "bucket bigint, text_id bigint")
         return materialize(shared.distinct())
 
     @cached_property
     def _candidates(self) -> DataFrame:
         """One profile for each text that is in a bucket."""
         profiles = self._profiles.drop("doc_id").dropDuplicates(["text_id"])
-        return materialize(profiles.join(self._buckets.select("text_id").distinct(), "text_id", "semi"))
+        return materialize(
+            profiles.join(self._buckets.select("text_id").distinct(), "text_id", "semi")
+        )
 
     @cached_property
     def _all_links(self) -> DataFrame:
-        return self._verified(self._pairs_across(self._buckets.withColumn("group", F.col("text_id"))))
+        each_alone = self._buckets.withColumn("group", F.col("text_id"))
+        return self._verified(self._pairs_across(each_alone))
 
     @cached_property
     def _components(self) -> DataFrame:
@@ -166,8 +179,9 @@ class JaccardJoin:
         buckets, and in the others only texts of different components remain to be paired.
         """
         members = lookup(self._buckets, self._candidates.select("text_id", "typical"), "text_id")
-        hubs = members.groupBy("bucket").agg(F.max(F.struct("typical", "text_id"))["text_id"].alias("hub"))
-        spokes = materialize(lookup(self._buckets, materialize(hubs), "bucket").where(F.col("text_id") != F.col("hub")))
+        most_typical = F.max(F.struct("typical", "text_id"))["text_id"]
+        hubs = materialize(members.groupBy("bucket").agg(most_typical.alias("hub")))
+        spokes = materialize(lookup(self._buckets, hubs, "bucket").where("text_id != hub"))
         star = spokes.select(F.col("text_id").alias("a"), F.col("hub").alias("b")).distinct()
         profiled = resolve_keys(star, {end: self._side(self._candidates, end) for end in "ab"})
         links = self._verified(profiled.where(self._plausible()))
@@ -182,33 +196,53 @@ class JaccardJoin:
     def _grouped(self) -> DataFrame:
         """The profiles with the ``first`` document and the number of ``members`` of their group."""
         profiles = self._profiles.select("doc_id", "text_id", "n_shingles")
-        rows = materialize(lookup(profiles, self._components, "text_id").select(*profiles.columns, _group()))
-        groups = rows.groupBy("group").agg(F.min(_identity()).alias("first"), F.count("*").alias("members"))
-        return lookup(rows, groups, "group")
+        rows = materialize(
+            lookup(profiles, self._components, "text_id").select(*profiles.columns, _group())
+        )
+        groups = rows.groupBy("group").agg(
+            F.min(_identity()).alias("first"), F.count("*").alias("members")
+        )
+        return lookup(rows, materialize(groups), "group")
 
     def _pairs_across(self, members: DataFrame) -> DataFrame:
-        """The plausible pairs of texts that share a ``bucket`` but not a ``group``.
+        """Plausible pairs, among them all of texts that share a ``bucket`` but not a ``group``.
 
-        Only texts outside a bucket's largest group look for partners. Buckets are cut into tiles,
-        so that a large one is shared among many tasks.
+        Only the texts outside a bucket's largest group seek partners, in two *pools*: among each
+        other, and in that group, which they thus meet once however many buckets they share. Pools
+        are cut into tiles, so that a large one is shared among many tasks.
         """
         mixed = (
             members.groupBy("bucket", "group")
             .count()
             .groupBy("bucket")
-            .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("size"))
-            .where(F.col("size") > F.col("largest.count"))
-            .select("bucket", F.col("largest.group").alias("main"), F.ceil(F.col("size") / TEXTS_PER_TILE).alias("tiles"))
+            .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
+            .where(F.col("groups") > 1)
+            .select("bucket", F.col("largest.group").alias("main"))
+        )
+        outside = F.col("group") != F.col("main")
+        roles = as_rows([
+            {"pool": F.col("bucket"), "seeks": outside, "offers": outside},
+            {"pool": F.col("main"), "seeks": outside, "offers": ~outside},
+        ])
+        entries = materialize(
+            lookup(members, materialize(mixed), "bucket", "inner")
+            .select("text_id", "group", roles)
+            .where("seeks OR offers")
+            .distinct()
+            .join(self._candidates, "text_id")
         )
-        unsettled = lookup(members, materialize(mixed), "bucket", "inner")
-        unsettled = materialize(unsettled.join(self._candidates, "text_id"))
+        tiles = F.ceil(F.count_if("offers") / TEXTS_PER_TILE).alias("tiles")
+        large = materialize(entries.groupBy("pool").agg(tiles).where(F.col("tiles") > 1))
+        tiled = lookup(entries, large, "pool").fillna(1, "tiles")
+
         every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
         own_tile = F.pmod("text_id", "tiles").alias("tile")
-        outsiders = unsettled.where(F.col("group") != F.col("main"))
-        left = self._side(outsiders, "a", "bucket", every_tile, F.col("group").alias("own"))
-        right = self._side(unsettled, "b", "bucket", own_tile, "group", "main")
-        once = (F.col("group") == F.col("main")) | (F.col("own") < F.col("group"))
-        return left.join(right, ["bucket", "tile"]).where(once & self._plausible())
+        left = self._side(
+            tiled.where("seeks"), "a", "pool", every_tile, F.col("group").alias("own")
+        )
+        right = self._side(tiled.where("offers"), "b", "pool", own_tile, "group", "seeks")
+        once = ~F.col("seeks") | (F.col("own") < F.col("group"))
+        return left.join(right, ["pool", "tile"]).where(once & self._plausible())
 
     @staticmethod
     def _side(profiles: DataFrame, end: str, *more: str | Column) -> DataFrame:
@@ -229,7 +263,9 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of texts ``a`` and ``b`` that link, with their ``similarity``."""
         width = self._width
-        pairs = materialize(pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+        pairs = materialize(
+            pairs.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct()
+        )
         if pairs.isEmpty():
             return pairs.withColumn("similarity", F.lit(1.0))
         texts = self._texts_among(pairs.select(F.explode(F.array("a", "b")).alias("text_id")))
@@ -237,19 +273,28 @@ class JaccardJoin:
 
         def compare(couples: pa.ListArray) -> list[np.ndarray]:
             different = couples.flatten().dictionary_encode()
-            sets, ends = shingle_sets(different.dictionary, width), different.indices.to_numpy().reshape(-1, 2)
+            sets = shingle_sets(different.dictionary, width)
+            ends = different.indices.to_numpy().reshape(-1, 2)
             shared = np.array([sets.overlap(*pair) for pair in ends.tolist()])
             return [shared, sets.sizes[ends].sum(axis=1) - shared]
 
-        compared = with_computed(both, F.array("a_text", "b_text"), compare, "shared bigint, either bigint", ["a", "b"])
+        compared = with_computed(
+            both, F.array("a_text", "b_text"), compare, "shared bigint, either bigint", ["a", "b"]
+        )
         links = compared.where(100 * F.col("shared") >= self._min_percent * F.col("either"))
-        return materialize(links.select("a", "b", (F.col("shared") / F.col("either")).alias("similarity")))
+        return materialize(
+            links.select("a", "b", (F.col("shared") / F.col("either")).alias("similarity"))
+        )
 
     def _texts_among(self, wanted: DataFrame) -> DataFrame:
-        """Each wanted text once. A bit filter of fixed size keeps most others out of the shuffle."""
+        """Each wanted text once. A bit filter of fixed size spares most others the shuffle."""
         slot = F.pmod("text_id", FILTER_BITS)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
-        used = wanted.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        used = (
+            wanted.groupBy(F.shiftright(slot, 6).alias("word"))
+            .agg(F.bit_or(bit).alias("bits"))
+            .toArrow()
+        )
         words = np.zeros(FILTER_BITS // 64, np.int64)
         words[used["word"].to_numpy()] = used["bits"].to_numpy()
         shared = wanted.sparkSession.sparkContext.broadcast(words)
@@ -284,7 +329,7 @@ def _pack(signatures: partenum.Signatures, ids: np.ndarray, ranges: int) -> pa.R
     starts = np.flatnonzero(arrays.run_starts(target[order]))
     bounds = np.append(starts, len(order))
     return pa.record_batch({
-        "range": target[order[starts]],
+        "range": target[order[starts]].astype(np.int32),
         "signatures": arrays.as_lists(bounds, (values << 1 | signatures.common)[order]),
         "texts": arrays.as_lists(bounds, texts[order]),
     })
@@ -295,7 +340,9 @@ def _sieve(packed: pa.Table) -> pa.Table:
 
     A shared signature's bucket is named after its members, since near copies share many.
     """
-    values, texts = (packed[name].combine_chunks().flatten().to_numpy() for name in ("signatures", "texts"))
+    values, texts = (
+        packed[name].combine_chunks().flatten().to_numpy() for name in ("signatures", "texts")
+    )
     order = np.argsort(values)
     repeated = ~arrays.run_starts(values[order])
     order = order[repeated | np.roll(repeated, -1) | (values[order] & 1 == 1)]
