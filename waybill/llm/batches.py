@@ -12,32 +12,43 @@ from pyspark.sql.types import StructType
 from waybill.llm.corpus import whole_text
 from waybill.llm.expressions import column_named
 
-BATCH_BYTES = 2_500_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2_000_000
 COUNTERS_PER_ROW = 4096
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import this library from where this process found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Set a session up to run this package's Python code in tasks.
 
-    That is enough on one machine. A cluster needs it installed or passed with ``--py-files``.
+    Workers look for the library where this process found it, which is enough on one machine; a
+    cluster needs it installed or passed with ``--py-files``. Unless the session chooses a size,
+    Arrow batches are kept small, since each is held several times over outside the Java heap.
     """
     environment = spark.sparkContext.environment
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if (root := str(Path(__file__).resolve().parents[2])) not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` over batches that are never empty, and small unless they are a single row."""
-    expose_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(_bounded(batches)), schema)
+
+    def task(batches: Batches) -> Batches:
+        yield from work(_bounded(batches))
+        # The worker lives on, idle, beside stages that need the memory.
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def _bounded(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > BATCH_BYTES:
+        if len(batch) > 1 and batch.nbytes > 1.5 * BATCH_BYTES:
             yield from _bounded([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
         elif len(batch):
             yield batch

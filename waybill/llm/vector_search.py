@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from waybill.llm import arrays
-from waybill.llm.batches import expose_package
+from waybill.llm.batches import prepare_workers
 from waybill.runtime import materialize, shuffle_partitions
 
 DIMENSION_BLOCKS = 8
@@ -66,7 +66,7 @@ def top_inner_products(
         spread = placed.repartition(shuffle_partitions(spark), "down", "across")
         return spread.groupBy("down", "across")
 
-    expose_package(spark)
+    prepare_workers(spark)
     found = (
         cells(asked, dealt(down), every(across))
         .cogroup(cells(offered, every(down), dealt(across)))
