@@ -83,6 +83,22 @@ def test_clouds_chains_and_shared_passages(spark, monkeypatch):
     assert all(found[n] == first[n] for n in sets if texts[n])
 
 
+def test_long_texts_are_screened_without_losing_a_link(spark, monkeypatch):
+    words = [f"w{n}" for n in range(5200)]
+    spans = [(0, 900), (0, 1100), (0, 3500), (0, 4200), (400, 4600), (1000, 5200)]
+    texts = [" ".join(words[start:end]) for start, end in spans]
+    compared, verify = [], JaccardJoin._verified
+
+    def recording(join, pairs):
+        compared.extend(frozenset(pair) for pair in pairs.select("a", "b").collect())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", recording)
+    expected = links({n: shingles(text, 5) for n, text in enumerate(texts)}, 80)
+    assert in_any_order(JaccardJoin(documents(spark, texts)).pairs().drop("similarity")) == expected
+    assert len(set(compared)) == len(expected) == 3
+
+
 def test_the_sample_corpus(spark, sample):
     sets = {row["doc_id"]: shingles(row["text"], 4) for row in stored(sample, "documents")}
     assert in_any_order(similar_document_groups(spark, sample)) == groups(sets, 85)

@@ -1,12 +1,12 @@
 """An exact Jaccard join of documents on their word shingles, and the groups that it forms.
 
 Copies of a text are one *text* from the start. Texts that share a PartEnum signature form a
-*bucket*, and every similar pair lies in some bucket. Pairs are screened by size and by a bitmap
-that never overstates their distance, and those that pass are compared shingle by shingle. Texts
+*bucket*, and every similar pair lies in some bucket. Pairs are screened by size and by bitmaps
+that never overstate their distance, and those that pass are compared shingle by shingle. Texts
 and shingles are told apart by 64-bit hashes; nothing else is approximate.
 """
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from waybill.llm import arrays, partenum
 from waybill.llm.batches import Batches, count_slots, map_partitions, with_computed
 from waybill.llm.corpus import whole_text
-from waybill.llm.expressions import packed_row
-from waybill.llm.shingles import BITMAP_WORDS, shingle_sets
+from waybill.llm.expressions import packed_row, total
+from waybill.llm.shingles import shingle_sets
 from waybill.operators.components import connected_components
 from waybill.operators.joins import lookup, resolve_keys
 from waybill.operators.shaping import as_rows
@@ -26,6 +26,7 @@ from waybill.runtime import materialize, shuffle_partitions
 
 SHINGLES_PER_RANGE = 2_000_000
 TEXTS_PER_TILE = 512
+BITMAP_WORDS = 16
 FILTER_BITS = 1 << 26
 
 
@@ -114,16 +115,20 @@ class JaccardJoin:
 
     @cached_property
     def _profiles(self) -> DataFrame:
-        """Per document, its set's size and bitmap, and how ``typical`` its shingles are."""
+        """Per document, its set's size and bitmaps, and how ``typical`` its shingles are."""
         width, levels = self._width, self._levels
 
         def profile(texts: pa.Array) -> list:
             sets = shingle_sets(texts, width)
             summed = arrays.bounds_of(levels.value[partenum.sketch_slots(sets.values)])
             typical = np.diff(summed[sets.bounds]) / np.maximum(sets.sizes, 1)
-            return [sets.sizes, typical, sets.parity_bitmaps()]
+            # A set that would saturate the short bitmap gets another, of 2 to 4 bits a shingle.
+            saturates = sets.sizes > 64 * BITMAP_WORDS
+            long = np.where(saturates, 2 ** np.frexp(sets.sizes)[1] // 32, 0)
+            short = np.full(len(long), BITMAP_WORDS)
+            return [sets.sizes, typical, sets.parity_bitmaps(short), sets.parity_bitmaps(long)]
 
-        added = "n_shingles bigint, typical double, bitmap array<bigint>"
+        added = "n_shingles bigint, typical double, short array<bigint>, long array<bigint>"
         return materialize(
             with_computed(self._texts, F.col("text"), profile, added, ["doc_id", "text_id"])
         )
@@ -246,18 +251,17 @@ class JaccardJoin:
 
     @staticmethod
     def _side(profiles: DataFrame, end: str, *more: str | Column) -> DataFrame:
-        names = {"text_id": end, "n_shingles": f"{end}_size", "bitmap": f"{end}_bitmap"}
-        return profiles.select(*(F.col(old).alias(new) for old, new in names.items()), *more)
+        own = (F.col(name).alias(f"{end}_{name}") for name in ("n_shingles", "short", "long"))
+        return profiles.select(F.col("text_id").alias(end), *own, *more)
 
     def _plausible(self) -> Column:
         """Whether sizes and bitmaps leave it possible that texts ``a`` and ``b`` link."""
-        percent, sizes = self._min_percent, (F.col("a_size"), F.col("b_size"))
-        differences = sum(
-            F.bit_count(F.col("a_bitmap")[word].bitwiseXOR(F.col("b_bitmap")[word]))
-            for word in range(BITMAP_WORDS)
-        )
-        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
-            (100 + percent) * differences <= (100 - percent) * sum(sizes)
+        percent, sizes = self._min_percent, (F.col("a_n_shingles"), F.col("b_n_shingles"))
+        allowed = (100 - percent) * sum(sizes)
+        return (
+            (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & ((100 + percent) * _short_distance(F.col("a_short"), F.col("b_short")) <= allowed)
+            & ((100 + percent) * _long_distance(F.col("a_long"), F.col("b_long")) <= allowed)
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
@@ -321,6 +325,25 @@ def _group() -> Column:
     return F.coalesce("component", "text_id").alias("group")
 
 
+def _short_distance(a: Column, b: Column) -> Column:
+    return sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(BITMAP_WORDS))
+
+
+def _long_distance(a: Column, b: Column) -> Column:
+    """The bits in which two bitmaps differ, one folded if twice as long; else 0, which is safe."""
+    length = F.least(F.size(a), F.size(b))
+
+    def differing(at: Column) -> Column:
+        words = (F.get(side, at + half * length) for side in (a, b) for half in (0, 1))
+        return F.bit_count(
+            reduce(Column.bitwiseXOR, (F.coalesce(word, F.lit(0)) for word in words))
+        )
+
+    comparable = (length > 0) & (F.size(a) + F.size(b) <= 3 * length)
+    distance = total(F.transform(F.sequence(F.lit(0), length - 1), differing))
+    return F.when(comparable, distance).otherwise(0)
+
+
 def _pack(signatures: partenum.Signatures, ids: np.ndarray, ranges: int) -> pa.RecordBatch:
     """One row per range of signatures. The lowest bit of a signature says that it is common."""
     texts, values = ids[signatures.owners], signatures.values.view(np.int64) >> 1

@@ -10,8 +10,6 @@ from xxhash import xxh3_64_intdigest
 
 from waybill.llm import arrays
 
-BITMAP_WORDS = 16
-
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,13 +28,19 @@ class ShingleSets(NamedTuple):
         one, other = (self.values[self.bounds[i] : self.bounds[i + 1]] for i in (first, second))
         return len(np.intersect1d(one, other, assume_unique=True))
 
-    def parity_bitmaps(self) -> pa.ListArray:
-        """Bitmaps in which each shingle flips a bit. Two differ no more than their sets do."""
-        words = np.zeros(len(self.sizes) * BITMAP_WORDS, np.int64)
-        word, bit = np.divmod((self.values >> np.uint64(40)).astype(np.int64), 64)
-        own_word = arrays.owners_of(self.bounds) * BITMAP_WORDS + word % BITMAP_WORDS
-        np.bitwise_xor.at(words, own_word, 1 << bit)
-        return arrays.as_lists(np.arange(len(self.bounds)) * BITMAP_WORDS, words)
+    def parity_bitmaps(self, lengths: np.ndarray) -> pa.ListArray:
+        """Per set, so many 64-bit words in which each shingle flips a bit.
+
+        Two bitmaps of one length differ no more than their sets do. The exclusive or of a bitmap's
+        two halves is the bitmap of half its length.
+        """
+        bounds, wanted = arrays.bounds_of(lengths), np.repeat(lengths > 0, self.sizes)
+        owners, words = arrays.owners_of(self.bounds)[wanted], np.zeros(bounds[-1], np.int64)
+        hashes = (self.values[wanted] >> np.uint64(20)).astype(np.int64)
+        np.bitwise_xor.at(
+            words, bounds[owners] + (hashes >> 6) % lengths[owners], 1 << (hashes & 63)
+        )
+        return arrays.as_lists(bounds, words)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
