@@ -40,15 +40,15 @@ class TableEditor:
         """The named loads that the table has had since its last refresh."""
         return self._notes.get("loads", [])
 
-    def changes(self, wanted: DataFrame, reviewed: DataFrame | None = None) -> DataFrame:
+    def changes(self, wanted: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """What it takes to store ``wanted``, which has one row per id. Null equals null.
 
-        Stored rows whose id is in ``reviewed`` but not in ``wanted`` are removed.
+        Stored rows whose id is in ``scope`` but not in ``wanted`` are removed.
         """
         values = F.struct(*self.values.names)
         after = conform(wanted, self.values).withColumn("removed", F.lit(False))
-        if reviewed is not None:
-            after = reviewed.select(self.id).join(after, self.id, "left").fillna(True, "removed")
+        if scope is not None:
+            after = scope.select(self.id).join(after, self.id, "left").fillna(True, "removed")
         before = self.stored.select(self.id, self.key, values.alias("before"))
         differs = F.when(F.col("removed"), F.isnotnull(self.key)).otherwise(
             ~values.eqNullSafe(F.col("before"))

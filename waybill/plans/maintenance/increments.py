@@ -89,7 +89,7 @@ class _Load:
         return table.changes(facts.snapshot_rows(self._headers(fold), fold, self.warehouse))
 
     def demand(self, table: TableEditor) -> DataFrame:
-        return table.changes(self._demand_rows, reviewed=self._changed_services)
+        return table.changes(self._demand_rows, scope=self._changed_services)
 
     def incident_pairs(self, table: TableEditor) -> DataFrame:
         """Correct and add rows incident by incident. All the rows of one incident are alike."""
