@@ -99,18 +99,23 @@ def _contained_templates(blocks: DataFrame, scanner: "_Scanner", min_percent: in
     fewest = min((needed for *_, needed in prefixes), default=1)
 
     rank_of, size = array_literal(rank, "int"), F.size("ranks")
-    shared = F.array_intersect("template", "ranks")
-    return (
+    block_prefix = F.slice("ranks", 1, size - fewest + 1)
+    length_filter = size >= F.col("needed")
+    # Enough of the block must be left from the first shared word on.
+    positional_filter = size - F.col("position") >= F.col("needed")
+    candidates = (
         blocks.where(F.size("tokens") >= fewest)
         .withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: rank_of[token])))
-        .select("*", F.posexplode(F.slice("ranks", 1, size - fewest + 1)).alias("position", "word"))
+        .select("*", F.posexplode(block_prefix).alias("position", "word"))
         .join(F.broadcast(index), "word")
-        # Enough of the block must be left from the first shared word on.
-        .where(size - F.col("position") >= F.col("needed"))
-        .where((F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("word")))
-        .withColumn("containment", F.size(shared) / F.size("template"))
+        .where(length_filter & positional_filter)
     )
 
+    # A pair counts only at its first shared word, so no shuffle is needed to drop repeats.
+    shared = F.array_intersect("template", "ranks")
+    matches = (F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("word"))
+    return candidates.where(matches).withColumn("containment", F.size(shared) / F.size("template"))
+
 
 def _find_words(texts: pa.Array) -> arrays.Spans:
     return arrays.find_words(pc.ascii_lower(texts), arrays.LOWER_ALPHANUMERIC)

@@ -55,14 +55,15 @@ def build_conversations(
     counts the replies since then, and ``chat`` is role and text in ``turn_template``. No row holds
     a whole conversation, so one may be of any size.
 
-    Messages without a time come last, and ties go by id, role and text. Every row is a message of
+    Messages without a time come last, and ties go by id, then by hash. Every row is a message of
     its own, even if repeated or without an id; of identical originals the latest is the parent.
     A null or empty text starts a conversation, and a null role is rendered as ``user``.
     """
     given = messages.select("sent_at", "message_id", "role", whole_text().alias("text"))
+    given = given.withColumn("content", F.xxhash64("role", "text"))
     lines = F.col("lines")
     parsed = materialize(
-        number_rows(given, given.columns, "message")
+        number_rows(given, ["sent_at", "message_id", "content"], "message")
         .withColumn("lines", parse_quotes(F.col("text")))
         .select(
             "message",
