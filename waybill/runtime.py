@@ -69,13 +69,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def pin_partitions(rows: DataFrame) -> DataFrame:
     """Run the shuffles of ``rows`` once, so that all later actions read the very same partitions.
 
-    Nothing is copied and the lineage stays, so a lost executor's output is computed again.
+    Nothing is stored and the lineage stays, so a lost executor's output is computed again. The rows
+    never leave the JVM.
     """
     spark, plan = rows.sparkSession, rows._jdf
-    executed = plan.queryExecution().toRdd()
-    return DataFrame(
-        spark._jsparkSession.internalCreateDataFrame(executed, plan.schema(), False), spark
-    )
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
 
 
 def run_concurrently(
