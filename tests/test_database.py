@@ -18,7 +18,7 @@ from waybill.plans.warehouse.model import INCIDENTS, SNAPSHOT
 from waybill.plans.warehouse.refresh import load_tables
 from waybill.runtime import session_settings
 from waybill.sources.database import Database
-from waybill.sources.operational import extract_status_log, open_source
+from waybill.sources.operational import MissingColumnsError, extract_status_log, open_source
 from waybill.sql_definitions import definition_of
 
 
@@ -72,6 +72,16 @@ def test_a_declared_column_has_to_exist(spark, database):
         database.read_table("numbers", StructType.fromDDL("k bigint, absent int"))
 
 
+def test_a_database_may_lack_optional_columns_only(spark, database, awkward):
+    tables = open_source(spark, awkward)
+    database.append(tables["services"].drop("site_id"), "services")
+    database.append(tables["statuses"].select("status_id"), "statuses")
+    source = open_source(spark, "database:local")
+    assert_same_table(source["services"], tables["services"].drop("site_id").toArrow())
+    with pytest.raises(MissingColumnsError, match="statuses.description, statuses.status_name"):
+        load_tables(spark, source, ["dim_status"])
+
+
 def test_reload_keeps_the_definition_and_a_rerun_repairs_a_failed_load(spark, database):
     execute(spark, "CREATE TABLE facts (k BIGINT CHECK (k > 0), note INT)")
     database.reload(frame(spark, "k bigint", [(1,)]), "facts")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on large tables."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -15,9 +16,11 @@ from tests.support import (
 from waybill.operators import joins
 from waybill.plans import lifecycle
 from waybill.plans.exploration import listings
+from waybill.plans.maintenance.backfill import REQUIRED_DIMENSIONS, backfill_daily_fact
 from waybill.plans.operations import couriers, customers, flow
 from waybill.plans.quality import audits, profiles
 from waybill.plans.reports import demand, incidents, performance
+from waybill.plans.warehouse.refresh import load_tables
 from waybill.runtime import session_settings
 from waybill.sql_definitions import definition_of
 
@@ -70,6 +73,14 @@ def test_the_log_is_read_once_even_without_broadcasts(spark, long_log, job):
     assert sum(stages) // LOG_ROWS == 1
 
 
+def test_a_backfill_reads_the_log_once(spark, long_log, tmp_path):
+    warehouse = load_tables(spark, long_log, REQUIRED_DIMENSIONS, audited=False)
+    for since in (None, date(2024, 1, 1)):
+        with without_broadcasts(spark), rows_scanned(spark) as stages:
+            assert backfill_daily_fact(warehouse, long_log, f"{tmp_path}/daily", since).collect()
+        assert sum(stages) // LOG_ROWS == 1
+
+
 def test_log_filters_reach_the_scan_below_a_salted_lookup(spark, awkward, salting, monkeypatch):
     plans = []
     monkeypatch.setattr(flow, "materialize", lambda rows: plans.append(physical_plan(rows)) or rows)

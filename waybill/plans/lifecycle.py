@@ -157,14 +157,19 @@ def measured_phases(lifecycles: DataFrame, *keep: Column | str) -> DataFrame:
     return lifecycles.select(*keep, as_rows(phases)).where(F.col("seconds") > 0)
 
 
-def services_reaching(tables: Tables, *milestones: str) -> DataFrame:
-    """The known services that have all these milestones, with their header and those times.
+def reached_milestones(log: DataFrame, *milestones: str) -> DataFrame:
+    """Each ``service_id`` that has all these milestones, with their times.
 
     Cheaper than the full fold, as the rows of all other codes are dropped in the scan.
     """
     statuses = sorted({MILESTONES[name][0] for name in milestones})
-    events = timed_events(tables["status_log"], statuses)
-    reached = events.groupBy("service_id").agg(*milestone_aggregates(milestones)).dropna()
+    events = timed_events(log, statuses)
+    return events.groupBy("service_id").agg(*milestone_aggregates(milestones)).dropna()
+
+
+def services_reaching(tables: Tables, *milestones: str) -> DataFrame:
+    """The known services that have all these milestones, with their header and those times."""
+    reached = reached_milestones(tables["status_log"], *milestones)
     return tables["services"].join(reached, "service_id")
 
 

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import month_start
-from waybill.operators.joins import lookup
-from waybill.plans.lifecycle import Status, has_status
+from waybill.plans.lifecycle import Status, event_time, is_usable, reached_milestones
 from waybill.plans.warehouse.build import with_prerequisites
 from waybill.plans.warehouse.facts import request_rows
 from waybill.plans.warehouse.model import DAILY, DIMENSIONS, TABLES
 from waybill.plans.warehouse.store import StoredWarehouse
 from waybill.runtime import materialize
 from waybill.sources.files import Folder
-from waybill.sources.operational import Source, Tables, open_source, require_columns
+from waybill.sources.operational import Source, open_source, require_columns
 from waybill.sources.partitioned import sync_partitions
 
 REQUIRED_DIMENSIONS = [name for name in DIMENSIONS if name in with_prerequisites([DAILY])]
@@ -34,18 +33,20 @@ def backfill_daily_fact(
     """
     spark = warehouse.spark
     tables = open_source(spark, source)
+    services, log = tables["services"], tables["status_log"]
     if since is None or not Folder(spark, folder).exists():
-        return sync_partitions(_monthly_rows(tables, warehouse), folder, "month_start")
+        rows = _monthly_rows(services, reached_milestones(log, "started_at"), warehouse)
+        return sync_partitions(rows, folder, "month_start")
 
     require_columns(tables, ["status_log.logged_at"])
-    starts = tables["status_log"].where(has_status(Status.STARTED))
-    arrived = starts.where(F.col("logged_at") >= F.lit(since).cast("timestamp_ntz"))
-    late = materialize(arrived.select("service_id").distinct())
-    concerned = {
-        "services": tables["services"].join(late, "service_id", "semi"),
-        "status_log": lookup(starts, late, "service_id", "semi"),
-    }
-    placed = materialize(_monthly_rows(concerned, warehouse))
+    late = materialize(
+        log.where(is_usable([Status.STARTED]))
+        .groupBy("service_id")
+        .agg(F.min(event_time()).alias("started_at"), F.max("logged_at").alias("arrived_at"))
+        .where(F.to_date("arrived_at") >= since)
+    )
+    headers = materialize(services.join(late, "service_id", "semi"))
+    placed = materialize(_monthly_rows(headers, late, warehouse))
 
     stored = spark.read.schema(placed.schema).parquet(folder)
     touched = stored.join(late, "service_id", "semi").unionByName(placed)
@@ -54,8 +55,8 @@ def backfill_daily_fact(
     return sync_partitions(placed.unionByName(staying), folder, "month_start", only=months)
 
 
-def _monthly_rows(tables: Tables, warehouse: StoredWarehouse) -> DataFrame:
-    return request_rows(tables, warehouse, warehouse.options.link).select(
+def _monthly_rows(services: DataFrame, starts: DataFrame, warehouse: StoredWarehouse) -> DataFrame:
+    return request_rows(services, starts, warehouse, warehouse.options.link).select(
         *TABLES[DAILY].parents,
         "service_id",
         F.col("service_count").cast("long"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.numbering import number_rows
 from waybill.operators.shaping import conform
-from waybill.plans.lifecycle import fold_log
+from waybill.plans.lifecycle import fold_log, reached_milestones
 from waybill.plans.warehouse import dimensions, facts
 from waybill.plans.warehouse.model import (
     DAILY,
@@ -155,4 +155,6 @@ class PlanBuilder(TableBuilder):
         return self._rows(name).withColumn(TABLES[name].primary_key, stand_in)
 
     def _demand_rows(self) -> DataFrame:
-        return facts.request_rows(self._source, self._warehouse, self._options.link)
+        services, link = self._source["services"], self._options.link
+        starts = reached_milestones(self._source["status_log"], "started_at")
+        return facts.request_rows(services, starts, self._warehouse, link)

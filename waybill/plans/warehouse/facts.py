@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import HotKeys, lookup, resolve_keys
-from waybill.plans.lifecycle import services_reaching, with_durations
+from waybill.plans.lifecycle import with_durations
 from waybill.plans.warehouse.model import SNAPSHOT, Link
 from waybill.sources.operational import Tables
 
@@ -63,17 +63,18 @@ def with_linked_site(services: DataFrame, link: Link) -> DataFrame:
     )
 
 
-def request_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
-    """The rows of :func:`demand_rows` straight from the source, for when no snapshot is stored.
+def request_rows(
+    services: DataFrame, starts: DataFrame, warehouse: Tables, link: Link
+) -> DataFrame:
+    """The rows of :func:`demand_rows` without a snapshot, from each service's ``started_at``.
 
-    Every growing dimension is looked up on the headers. So of the log only the starts are read,
-    once, and they go through a single join.
+    Every growing dimension is looked up on the headers, so ``starts`` is computed once and goes
+    through a single join.
     """
     parties = ("customer", "courier", "site")
-    linked = with_linked_site(source["services"], link)
+    linked = with_linked_site(services, link)
     headers = with_dimension_keys(linked, warehouse, *(f"{party}_id" for party in parties))
-    placed = {"services": _resolved(headers, *parties), "status_log": source["status_log"]}
-    started = with_start_slot(services_reaching(placed, "started_at"))
+    started = with_start_slot(_resolved(headers, *parties).join(starts, "service_id"))
     timed = with_dimension_keys(started, warehouse, "date", "hour")
     return _resolved(timed, "date", "hour").withColumn("service_count", F.lit(1))
 
