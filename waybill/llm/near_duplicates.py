@@ -65,10 +65,12 @@ class JaccardJoin:
     def without_duplicates(self) -> DataFrame:
         """The documents with all their columns, but of each group only one with the smallest id."""
         stays = (F.col("n_shingles") == 0) | (_identity() == F.col("first"))
-        kept = self._grouped().where(stays).select(_identity().alias("identity"))
-        rows = self._documents.select(packed_row(), "doc_id", _text_id())
-        once = rows.select("row", _identity().alias("identity")).dropDuplicates(["identity"])
-        return once.join(kept.distinct(), "identity", "semi").select("row.*")
+        # With plain, never-null keys the join reuses the shuffle that drops repeated rows.
+        keys = {"unnamed": F.isnull("doc_id"), "doc_id": F.coalesce("doc_id", F.lit(0))}
+        on = [*keys, "text_id"]
+        kept = self._grouped().where(stays).withColumns(keys).select(*on).distinct()
+        rows = self._documents.select(packed_row(), "doc_id", _text_id()).withColumns(keys)
+        return rows.dropDuplicates(on).join(kept, on, "semi").select("row.*")
 
     def representatives(self) -> DataFrame:
         """Per document, ``doc_id`` and ``representative_id``: the smallest id with its text."""
