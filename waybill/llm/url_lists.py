@@ -103,9 +103,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
     visit, moment = ["address", "time"], ["pattern", "time"]
     covering = _with_covering_patterns(keyed.select(*visit).distinct(), intervals)
-    probes = materialize(
-        lookup(covering, intervals.select("pattern").distinct(), "pattern", "semi")
-    )
+    listed = materialize(intervals.select("pattern").distinct())
+    probes = materialize(lookup(covering, listed, "pattern", "semi"))
 
     in_force = join_as_of(
         materialize(probes.select(*moment).distinct()),
