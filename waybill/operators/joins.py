@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from waybill.runtime import shuffle_partitions
+from waybill.runtime import jvm_class, shuffle_partitions
 
 CENSUS_FRACTION = 0.01
 # A task is not worth starting for fewer rows, so smaller keys are never split.
@@ -24,7 +24,7 @@ def is_broadcastable(table: DataFrame) -> bool:
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = table._jdf.queryExecution().optimizedPlan()
-    patterns = table.sparkSession._jvm.org.apache.spark.sql.catalyst.trees.TreePattern
+    patterns = jvm_class(table.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
     if int(plan.stats().sizeInBytes()) <= limit and not plan.containsPattern(patterns.GENERATE()):
         return True
     inputs = plan.collectLeaves()

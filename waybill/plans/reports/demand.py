@@ -19,15 +19,11 @@ def _daily_demand(spark: SparkSession, source: Source) -> DataFrame:
     return with_calendar(warehouse[DAILY], warehouse)
 
 
-def _names(warehouse: Warehouse, party: str) -> DataFrame:
-    return warehouse[f"dim_{party}"].select(f"{party}_key", f"{party}_id", f"{party}_name")
-
-
 def _with_names(
     rows: DataFrame, warehouse: Warehouse, census: DataFrame | None = None
 ) -> DataFrame:
     """Add the id and the name of the customer and of the site."""
-    names = {f"{party}_key": _names(warehouse, party) for party in ("customer", "site")}
+    names = {f"{party}_key": warehouse.names_of(party) for party in ("customer", "site")}
     return resolve_keys(rows, names, census)
 
 
@@ -86,7 +82,7 @@ def customer_monthly_demand(spark: SparkSession, source: Source) -> DataFrame:
     dated = with_calendar(warehouse[HOURLY], warehouse)
     counts = _count_services(dated, "customer_key", "year", "month")
     return (
-        counts.join(_names(warehouse, "customer"), "customer_key")
+        counts.join(warehouse.names_of("customer"), "customer_key")
         .orderBy("customer_id", "year", "month")
         .withColumn("month_name", month_name(F.col("month")))
         .select("customer_id", "customer_name", "year", "month_name", "services")

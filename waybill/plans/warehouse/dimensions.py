@@ -51,3 +51,9 @@ def site_rows(sites: DataFrame, cities: DataFrame, departments: DataFrame) -> Da
     return lookup(sites, places, "city_id", "inner").withColumnsRenamed(
         {"address": "site_address", "city_name": "site_city", "department_name": "site_department"}
     )
+
+
+def located_site_ids(sites: DataFrame, cities: DataFrame, departments: DataFrame) -> DataFrame:
+    """Just the ids of :func:`site_rows`, by semi-joins whose size Spark knows beforehand."""
+    places = lookup(cities, departments.select("department_id"), "department_id", "semi")
+    return lookup(sites, places.select("city_id"), "city_id", "semi").select("site_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from waybill.plans.lifecycle import service_lifecycles
 from waybill.plans.warehouse import facts
 from waybill.plans.warehouse.build import PlanBuilder, source_columns
+from waybill.plans.warehouse.dimensions import located_site_ids
 from waybill.plans.warehouse.model import (
     DAILY,
     DEFAULT_OPTIONS,
@@ -84,6 +85,10 @@ class Warehouse(Tables):
         """A cheap table whose customer and site keys are about as frequent as in the demand."""
         return self[DAILY]
 
+    def names_of(self, party: str) -> DataFrame:
+        """Key, id and name of each ``customer`` or ``site``, to be joined to keys from a fact."""
+        return self[f"dim_{party}"].select(f"{party}_key", f"{party}_id", f"{party}_name")
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
         for name, table in self.items():
@@ -190,6 +195,10 @@ class LiveWarehouse(Warehouse):
         headers = facts.with_linked_site(self.source["services"], self.options.link)
         return headers.selectExpr("customer_id AS customer_key", "site_id AS site_key")
 
+    def names_of(self, party: str) -> DataFrame:
+        key = f"{party}_id AS {party}_key"
+        return self.source[f"{party}s"].selectExpr(key, f"{party}_id", f"{party}_name")
+
     def _inputs_of(self, name: str) -> Tables:
         """The earlier tables, without the work that ``name`` has no use for.
 
@@ -197,11 +206,15 @@ class LiveWarehouse(Warehouse):
         """
         if name in DIMENSIONS:
             return {}
-        inputs = ChainMap({}, self)
-        for party in ("customer", "courier"):
-            ids = self.source[f"{party}s"].select(f"{party}_id")
-            inputs[f"dim_{party}"] = ids.withColumn(f"{party}_key", ids[f"{party}_id"])
-        return inputs
+        source, parents = self.source, TABLES[name].parents
+        ids = {party: source[f"{party}s"] for party in ("customer", "courier")}
+        if "site_key" in parents:
+            ids["site"] = located_site_ids(source["sites"], source["cities"], source["departments"])
+        key_maps = {
+            f"dim_{party}": rows.selectExpr(f"{party}_id", f"{party}_id AS {party}_key")
+            for party, rows in ids.items()
+        }
+        return ChainMap(key_maps, self)
 
 
 def open_warehouse(
