@@ -73,6 +73,7 @@ def parquet_columns(scan: DataFrame) -> list[str]:
     path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
     settings = scan.sparkSession.sparkContext._jsc.hadoopConfiguration()
     file = java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
-    with closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+    options = java("org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    with closing(java("org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
         schema = reader.getFileMetaData().getSchema()
     return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
