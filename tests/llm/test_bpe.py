@@ -14,14 +14,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, stored, table
-from waybill.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from waybill.llm.bpe import BytePairCodec, decode_documents, encode_documents, split_pieces
 from waybill.llm.corpus import tokenizer_file
 from waybill.llm.queries import RANKS_FILE, token_round_trip
 from waybill.llm.transducers import MergeTransducer, Utf8Stream
 from waybill.llm.word_cache import SPLIT_PATTERN, WordCache
 
 EXAMPLES = settings(max_examples=300, deadline=None, database=None, derandomize=True)
-CHARACTERS = "aabelnrst'' \n\t\x1f\u0085  　.,-=01é²ß日本語ий🙂"
+CHARACTERS = "aabelnrst'' \n\t\x1f\u0085  　.,-=01é²ß日本語ий🙂\u088f\U00011de0"
 
 
 @cache
@@ -48,6 +48,15 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(name, texts):
     assert ours.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("kind, example", [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_is_of_the_kind_that_tiktoken_takes_it_for(kind, example):
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single, special_tokens={})
+    alike = {each for each in characters if len(split_pieces(example + each)) == 1}
+    assert alike == set(bytes(matcher.encode_ordinary(characters)).decode())
+
+
 def test_every_short_string_with_hardly_any_transitions_kept():
     transducer, theirs = MergeTransducer(ranks_of(RANKS_FILE), 50), both_codecs(RANKS_FILE)[1]
     words = ["".join(letters) for n in range(1, 7) for letters in product("aesl", repeat=n)]

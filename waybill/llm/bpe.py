@@ -21,6 +21,23 @@ from waybill.llm.word_cache import SPLIT_PATTERN, WordCache
 TOKENS_PER_STEP = 8192
 
 _PIECE = regex.compile(SPLIT_PATTERN)
+# The letters and digits that Unicode added after version 16. To tiktoken they are still symbols.
+_RECENT = regex.compile(
+    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔"
+    "꟝-꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee"
+    "\U00011b0a\U00011db0-\U00011df1\U0001246f-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    "\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
+    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
+
+def split_pieces(text: str) -> list[str]:
+    """The matches of ``SPLIT_PATTERN``, with the letters and digits of Unicode 16."""
+    if text.isascii() or not _RECENT.search(text):
+        return _PIECE.findall(text)
+    return [text[match.start() : match.end()] for match in _PIECE.finditer(_RECENT.sub("?", text))]
 
 
 class BytePairCodec:
@@ -42,7 +59,7 @@ class BytePairCodec:
     @cached_property
     def _cache(self) -> WordCache:
         def encode_words(words: list[str]) -> list[int]:
-            pieces = (piece.encode() for word in words for piece in _PIECE.findall(word))
+            pieces = (piece.encode() for word in words for piece in split_pieces(word))
             return self._transducer.encode(pieces)
 
         return WordCache(encode_words, pc.binary_length(self._tokens).to_numpy())
