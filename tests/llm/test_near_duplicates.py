@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, stored, table, words_of
@@ -99,7 +100,21 @@ def test_long_texts_are_screened_without_losing_a_link(spark, monkeypatch):
     assert len(set(compared)) == len(expected) == 3
 
 
-def test_the_sample_corpus(spark, sample):
+def test_a_task_signs_a_flood_of_copies_once_and_skips_no_other_text(monkeypatch):
+    batches = [pa.record_batch({"text_id": [0, n // 2, 0]}) for n in range(40)]
+
+    def signed() -> list[int]:
+        kept = pa.Table.from_batches(near_duplicates._without_recent_copies(batches))
+        return sorted(kept["text_id"].to_pylist())
+
+    assert signed() == list(range(20))
+    monkeypatch.setattr(near_duplicates, "REMEMBERED_TEXTS", 5)
+    assert len(signed()) > 20 and set(signed()) == set(range(20))
+
+
+@pytest.mark.parametrize("shingles_per_range", [near_duplicates.SHINGLES_PER_RANGE, 100])
+def test_the_sample_corpus(spark, sample, monkeypatch, shingles_per_range):
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_RANGE", shingles_per_range)
     sets = {row["doc_id"]: shingles(row["text"], 4) for row in stored(sample, "documents")}
     assert in_any_order(similar_document_groups(spark, sample)) == groups(sets, 85)
 

@@ -25,6 +25,8 @@ from waybill.operators.shaping import as_rows
 from waybill.runtime import materialize, shuffle_partitions
 
 SHINGLES_PER_RANGE = 2_000_000
+SIEVE_TASKS_PER_PARTITION = 8
+REMEMBERED_TEXTS = 100_000
 TEXTS_PER_TILE = 512
 BITMAP_WORDS = 16
 FILTER_BITS = 1 << 26
@@ -147,21 +149,23 @@ class JaccardJoin:
 
         Nearly all signatures are unique. They travel packed, by range of their hash, and are
         sieved out by sorting. Only common signatures can be hot; they pass unsieved, so any range
-        will do for them and they are spread over all.
+        will do for them and they are spread over all. Ranges grow in number with the corpus, so
+        that each fits in memory; a task sieves as many as it must, one after the other.
         """
         width, min_percent, levels = self._width, self._min_percent, self._levels
         shingles = self._profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        ranges = max(shuffle_partitions(self._texts.sparkSession), shingles // SHINGLES_PER_RANGE)
+        partitions = shuffle_partitions(self._texts.sparkSession)
+        ranges = max(partitions, shingles // SHINGLES_PER_RANGE)
+        tasks = min(ranges, SIEVE_TASKS_PER_PARTITION * partitions)
 
         def sign(batches: Batches) -> Batches:
-            for batch in batches:
-                ids, first = np.unique(batch["text_id"].to_numpy(), return_index=True)
-                sets = shingle_sets(batch["text"].take(first), width)
+            for batch in _without_recent_copies(batches):
+                ids, sets = batch["text_id"].to_numpy(), shingle_sets(batch["text"], width)
                 yield _pack(partenum.signatures(sets, min_percent, levels.value), ids, ranges)
 
         schema = "range int, signatures array<bigint>, texts array<bigint>"
         packed = map_partitions(self._texts.drop("doc_id"), sign, schema)
-        by_range = packed.repartitionById(ranges, "range").groupBy("range")
+        by_range = packed.repartitionById(tasks, "range").groupBy("range")
         shared = by_range.applyInArrow(_sieve, "bucket bigint, text_id bigint")
         return materialize(shared.distinct())
 
@@ -346,6 +350,18 @@ def _long_distance(a: Column, b: Column) -> Column:
     return F.when(comparable, distance).otherwise(0)
 
 
+def _without_recent_copies(batches: Batches) -> Batches:
+    """Skip the texts that this task has just seen, so that a flood of copies fills no range."""
+    seen: set[int] = set()
+    for batch in batches:
+        if len(seen) > REMEMBERED_TEXTS:
+            seen.clear()
+        ids = batch["text_id"].to_numpy().tolist()
+        if new := {text_id: row for row, text_id in enumerate(ids) if text_id not in seen}:
+            seen.update(new)
+            yield batch.take(list(new.values()))
+
+
 def _pack(signatures: partenum.Signatures, ids: np.ndarray, ranges: int) -> pa.RecordBatch:
     """One row per range of signatures. The lowest bit of a signature says that it is common."""
     texts, values = ids[signatures.owners], signatures.values.view(np.int64) >> 1
