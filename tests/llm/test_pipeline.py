@@ -1,11 +1,13 @@
 """The corpus pipeline, stage by stage, on documents with planted faults."""
 
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import prose, table
+from tests.support import in_any_order, tuples
 from waybill.llm.corpus import SCHEMAS
 from waybill.runtime import materialize
 
@@ -58,6 +60,55 @@ def test_each_stage_does_its_part_and_keeps_the_rest(spark, planted):
     assert encoded == mixed and results[-1].where("NOT round_trips OR n_tokens < 120").isEmpty()
 
 
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Awkward rows by name, and as a table in which the row ``repeated`` occurs twice."""
+    rng = random.Random(1)
+    shared = prose(rng, 90)
+    heads = {
+        "no id": (None, prose(rng, 90), "en", "web", 1),
+        "no text": (1001, None, "en", "web", 0),
+        "empty": (1002, "", "en", "books", 0),
+        "long": (1003, prose(rng, 60_000), None, None, None),
+        "repeated": (1004, shared, "en", "web", 1),
+        "tied": (1005, shared, "en", "web", 1),
+        "tied without id": (None, shared, "en", "web", 1),
+    }
+    rows = {name: (*head, "x", 1, 2, 3, 4) for name, head in heads.items()}
+    rows["all null"] = (None,) * 10
+    schema = f"{SCHEMAS['documents']}, {CLASHING}"
+    return rows, table(spark, schema, [*rows.values(), rows["repeated"]])
+
+
+@pytest.mark.parametrize(
+    "stage, dropped",
+    [
+        (corpus_pipeline.drop_toxic, []),
+        (corpus_pipeline.drop_low_quality, ["no text", "empty", "all null"]),
+        (corpus_pipeline.drop_near_duplicates, ["repeated", "tied", "tied without id"]),
+    ],
+)
+def test_each_filter_on_odd_rows(spark, planted, odd, stage, dropped):
+    rows, docs = odd
+    expected = Counter(tuples(docs)) - Counter(rows[name] for name in dropped)
+    assert Counter(tuples(stage(spark, docs, planted[0]))) == expected
+
+
+def test_mixing_returns_odd_rows_unchanged_and_repeated_ones_alike(spark, planted, odd):
+    rows, docs = odd
+    once = Counter(tuples(corpus_pipeline.mix(spark, docs, planted[0])))
+    assert once and set(once) <= set(rows.values())
+    assert Counter(tuples(corpus_pipeline.mix(spark, docs.union(docs), planted[0]))) == once + once
+
+
+def test_encoding_returns_every_odd_row(spark, planted, odd):
+    _, docs = odd
+    encoded = corpus_pipeline.encode(spark, docs, planted[0])
+    found = encoded.selectExpr("doc_id", "n_tokens > 0", "round_trips")
+    expected = [(row.doc_id, bool(row.text), True) for row in docs.collect()]
+    assert in_any_order(found) == in_any_order(expected)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     for name in ("documents", "labels"):
         table(spark, SCHEMAS[name], []).write.parquet(f"{tmp_path}/{name}.parquet")
