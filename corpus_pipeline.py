@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels.
 It works on all that the stage before it kept, and all but the last return the columns of ``docs``.
+Further columns pass through those unchanged, whatever their names. Every stage reads texts whole,
+however long, and gives no rows for no rows.
 
     spark-submit corpus_pipeline.py <corpus folder> <new output folder>
 """
@@ -23,31 +25,50 @@ from waybill.runtime import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are not predicted to be toxic. Null and empty texts stay."""
+    """The documents that are not predicted to be toxic.
+
+    Only the text decides, so repeated rows stay or go together and other nulls change nothing. Null
+    and empty texts score like any text without a sign of abuse.
+    """
     model = fit_toxicity(docs, toxicity_training_labels(spark, sf_dir))
     scored = score_toxicity(_set_aside(docs, "text"), model)
     return _restored(scored.where(F.col("predicted") == 0), docs)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules. Null and empty texts go."""
+    """The documents that pass the quality rules.
+
+    Only the text decides, so repeated rows stay or go together and other nulls change nothing. Null
+    and empty texts go.
+    """
     log_ratios = fit_log_ratios(docs, trusted_ids(spark, sf_dir))
     return _restored(judge_quality(_set_aside(docs, "text"), log_ratios).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that shares 80% of its five-word shingles, once."""
+    """One document of each group that shares 80% of its five-word shingles.
+
+    The smallest id stays, and a null id only if the group has no other. Null and wordless texts
+    are in no group and stay. Rows that repeat both id and text become one.
+    """
     return JaccardJoin(docs, width=5, min_percent=80).without_duplicates()
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One shuffled epoch in which sources, null included, weigh as the roots of their sizes."""
+    """One shuffled epoch in which sources, null included, weigh as the roots of their sizes.
+
+    A row is returned as often as its id draws, which may be never; without an id its text draws.
+    Repeated rows draw alike, and null and empty texts take part like any other.
+    """
     rows = _set_aside(docs, "doc_id", "text", "source")
     return _restored(mix_sources(rows, smoothed_weights(docs)), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id`` and ``token_ids``, and whether they decode to its text again."""
+    """Each row's ``doc_id`` and ``token_ids``, and whether they decode to its text again.
+
+    Null and repeated ids are returned as they come. A null or empty text has no tokens.
+    """
     codec = BytePairCodec.from_file(tokenizer_file(RANKS_FILE))
     rows = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("expected"))
     return encode_documents(rows, codec, keep=["doc_id", "expected"], round_trip=True).select(
