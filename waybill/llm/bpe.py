@@ -20,17 +20,17 @@ from waybill.llm.word_cache import SPLIT_PATTERN, WordCache
 
 TOKENS_PER_STEP = 8192
 
-_PIECE = regex.compile(SPLIT_PATTERN)
 # The letters and digits that Unicode added after version 16. To tiktoken they are still symbols.
-_RECENT = regex.compile(
-    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔"
-    "꟝-꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee"
-    "\U00011b0a\U00011db0-\U00011df1\U0001246f-\U0001247f\U00012550-\U00012686"
-    "\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
-    "\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
-    "\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e"
-    "\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
-)
+RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 1246F-1247F 12550-12686 16EA0-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
+_PIECE = regex.compile(SPLIT_PATTERN)
+_RECENT_RANGES = regex.sub("[0-9A-F]+", lambda code: chr(int(code[0], 16)), RECENT_CODE_POINTS)
+_RECENT = regex.compile(f"[{''.join(_RECENT_RANGES.split())}]")
 
 
 def split_pieces(text: str) -> list[str]:
