@@ -39,6 +39,42 @@ def test_interleaved_trees_and_a_long_chain_are_rebuilt(spark, monkeypatch):
     assert order == sorted(order)
 
 
+def test_sentences_repeated_in_between_still_count_for_their_first_holder(spark):
+    footer = "This message is confidential and meant only for its addressee."
+    steps = ["Load the van.", "Lock the gate.", "Call the depot.", "Sign the form."]
+    texts = [f"Is the depot open? {footer}", f"Lunch at noon? {footer}", " ".join(steps), *steps]
+    texts += [f"It is.\n{quoted(texts[0])}", "Good.\n> It is.", f"Done.\n{quoted(texts[2])}"]
+    messages = table(spark, MESSAGES, [(n, n, "user", text) for n, text in enumerate(texts)])
+    rows = records(build_conversations(messages), "message_id")
+    links = [(row["parent_id"], row["conversation_id"]) for row in rows[7:]]
+    assert links == [(0, 0), (7, 0), (2, 2)]
+
+
+def test_parents_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "MESSAGES_PER_BLOCK", 16)
+    rng = random.Random(0)
+    stock = [f"s{n:02}" + "x" * rng.choice([0, 3, 20]) for n in range(60)]
+
+    def some() -> set[str]:
+        return set(rng.choices(stock, [1 / (n + 1) for n in range(60)], k=rng.randint(1, 9)))
+
+    levels = [(some(), some() | {"lost" * rng.choice([1, 30])}, some()) for _ in range(300)]
+    messages, expected = [], {}
+    for n, message in enumerate(levels):
+        lines = (f"{'>' * depth}{'. '.join(sorted(said))}." for depth, said in enumerate(message))
+        messages.append((n, n, "user", "\n".join(lines)))
+        expected[n] = (None, None)
+        for depth in (2, 1):
+            held = [(len("".join(message[depth] & levels[m][0])), m) for m in range(n)]
+            size, parent = max(held, default=(0, None))
+            if size >= 0.3 * len("".join(message[depth])):
+                expected[n] = (parent, depth)
+
+    with without_broadcasts(spark):
+        rows = build_conversations(table(spark, MESSAGES, messages)).collect()
+    assert {row.message_id: (row.parent_id, row.quote_depth) for row in rows} == expected
+
+
 def test_inline_replies_missing_parents_and_weak_evidence(spark):
     texts = [
         "Thanks. Is the depot open on Sunday? And who has the key?",

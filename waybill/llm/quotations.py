@@ -2,7 +2,7 @@
 
 Messages need no thread id or reply header. Each is parsed into its own words and its nested levels
 of ``>`` quotes, and every sentence is hashed without regard to case, punctuation and wrapping. A
-quoted sentence points to the latest earlier message that has it among its own words.
+quote points to the earlier message that has the most of it among its own words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from waybill.llm.corpus import whole_text
 from waybill.llm.expressions import let
 from waybill.operators.joins import lookup
 from waybill.operators.numbering import number_rows
-from waybill.operators.windows import join_as_of
+from waybill.operators.windows import Running, max_before, sum_before, with_running
 from waybill.runtime import materialize
 
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -49,11 +49,12 @@ def build_conversations(
     """One row per message, without its quotes, sorted into conversations in the order of replies.
 
     ``messages`` has ``message_id``, ``sent_at``, ``role`` and ``text``; other columns are ignored.
-    A message's ``parent_id`` is the source of most of its outermost quote, and of ``min_share`` of
-    it at least. If that source is missing, the next level links it to the nearest known ancestor;
-    ``quote_depth`` says which did. ``conversation_id`` is the id of the first message, ``turn``
-    counts the replies since then, and ``chat`` is role and text in ``turn_template``. No row holds
-    a whole conversation, so one may be of any size.
+    A message's ``parent_id`` is the earlier message that holds the most of its outermost quote, and
+    ``min_share`` of it at least; of several that hold as much, the latest. If that source is
+    missing, the next level links it to the nearest known ancestor; ``quote_depth`` says which did.
+    ``conversation_id`` is the id of the first message, ``turn`` counts the replies since then, and
+    ``chat`` is role and text in ``turn_template``. No row holds a whole conversation, so one may be
+    of any size.
 
     Messages without a time come last, and ties go by id, then by hash. Every row is a message of
     its own, even if repeated or without an id; of identical originals the latest is the parent.
@@ -118,37 +119,115 @@ def _passages(lines: Column) -> Column:
 def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
     """For each ``message`` that has one, its ``parent`` with ``parent_id`` and ``quote_depth``.
 
-    Quotes and originals are merged into one timeline per passage and never paired, so a greeting
-    that a third of all messages share costs no more than any other sentence.
+    The result is that of comparing each quote with every earlier message. The latest holders of its
+    rarest sentences are scored first, which settles most quotes. Other holders of a sentence are
+    scored wherever they could still win, so a common greeting seldom needs that search.
     """
-    passages = parsed.select("message", "message_id", F.inline("passages"))
-    originals = passages.where(F.col("depth") == 0).select(
-        "passage",
-        (F.col("message") + 1).alias("message"),
-        F.col("message").alias("parent"),
-        F.col("message_id").alias("parent_id"),
+    passages = parsed.select("message", F.inline("passages"))
+    own = F.filter("passages", lambda passage: passage["depth"] == 0)["passage"]
+    originals = parsed.select(
+        F.col("message").alias("parent"), F.col("message_id").alias("parent_id"), own.alias("held")
     )
-    sourced = join_as_of(
-        passages.where(F.col("depth") > 0).drop("message_id"),
-        originals,
-        by=["passage"],
-        time="message",
-        block=F.floor(F.col("message") / MESSAGES_PER_BLOCK),
+    quotes = materialize(_quotes(passages, min_share))
+
+    sentences = F.col("sentences")
+    rarest = F.filter(sentences, lambda sentence: sentence["holders"] == sentences[0]["holders"])
+    proposed = quotes.withColumn("parent", F.explode(F.array_distinct(rarest["latest"])))
+    scored = materialize(
+        lookup(proposed, originals, "parent", "inner")
+        .groupBy("message", "depth", "needed")
+        .agg(F.max(_source(sentences)).alias("best"), F.first(sentences).alias("sentences"))
+        .withColumn("sentences", F.when(F.col("best.size") < _size(sentences), sentences))
     )
-    source = F.when(F.isnotnull("parent"), F.struct("size", "parent", "parent_id"))
     return (
-        sourced.repartition("message")
-        .groupBy("message", "depth", "parent", "parent_id")
-        .agg(F.sum("size").alias("size"))
-        .groupBy("message", "depth")
-        .agg(F.max(source).alias("best"), F.sum("size").alias("quoted"))
-        .where(F.col("best.size") >= min_share * F.col("quoted"))
+        scored.drop("sentences")
+        .unionByName(_rivals(scored, originals))
+        .where(F.col("best.size") >= F.col("needed"))
         .groupBy("message")
-        .agg(F.min_by("best", "depth").alias("best"), F.min("depth").alias("quote_depth"))
+        .agg(
+            F.max_by("best", F.struct(-F.col("depth"), "best")).alias("best"),
+            F.min("depth").alias("quote_depth"),
+        )
         .select("message", "best.parent", "best.parent_id", "quote_depth")
     )
 
 
+def _quotes(passages: DataFrame, min_share: float) -> DataFrame:
+    """Each quote with the size ``needed`` of a source, and its ``sentences`` that were said before.
+
+    They come rarest first, each with the number of its earlier ``holders`` and the ``latest`` one.
+    """
+    holder = F.when(F.col("depth") == 0, F.col("message"))
+    traced = _look_back(
+        passages, "passage", holders=sum_before(F.isnotnull(holder)), latest=max_before(holder)
+    )
+    sentence = F.when(F.isnotnull("latest"), F.struct("holders", "passage", "size", "latest"))
+    return (
+        traced.where(F.col("depth") > 0)
+        .repartition("message")
+        .groupBy("message", "depth")
+        .agg(
+            (min_share * F.sum("size")).alias("needed"),
+            F.sort_array(F.collect_list(sentence)).alias("sentences"),
+        )
+    )
+
+
+def _rivals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``best`` earlier holder of each sentence whose holders could beat their quote's ``best``.
+
+    A rival is found through the rarest quoted sentence that it holds, so only that sentence and the
+    commoner ones can count for it. Quotes that agree in those share one search: the holders of a
+    footer are scored once for all of them, and each quote reads off the best up to its own time.
+    """
+    onward = F.transform(
+        F.slice("sentences", F.col("at") + 1, F.size("sentences")),
+        lambda sentence: sentence.dropFields("holders", "latest"),
+    )
+    reach, lead = _size(F.col("wanted")), F.col("best.size")
+    could_win = (reach > lead) | ((reach == lead) & (F.col("latest") > F.col("best.parent")))
+    quote = ("message", "depth", "needed")
+    asked = materialize(
+        quotes.select("*", F.posexplode("sentences").alias("at", "sentence"))
+        .where(F.col("sentence.holders") > 1)
+        .select(*quote, "best", "sentence.*", F.sort_array(onward).alias("wanted"))
+        .where(could_win & (reach >= F.col("needed")))
+        .select(*quote, "passage", "wanted", F.xxhash64("passage", "wanted").alias("search"))
+    )
+    searches = asked.select("search", "passage", "wanted").distinct()
+    holders = originals.select("parent", F.explode("held").alias("passage"))
+    found = materialize(
+        holders.join(searches, "passage")
+        .join(originals, "parent")
+        .select(
+            "search",
+            F.col("parent").alias("message"),
+            F.lit(0).alias("depth"),
+            _source(F.col("wanted")).alias("source"),
+        )
+    )
+    timeline = asked.select("search", *quote).unionByName(found, allowMissingColumns=True)
+    answered = _look_back(timeline, "search", best=max_before(F.col("source")))
+    return answered.where(F.col("depth") > 0).select(*quote, "best")
+
+
+def _look_back(rows: DataFrame, by: str, **columns: Running) -> DataFrame:
+    """Running aggregates in the order of messages, in which quotes come before own words."""
+    placed = rows.withColumn("place", F.struct("message", -F.col("depth")))
+    block = F.floor(F.col("message") / MESSAGES_PER_BLOCK)
+    return with_running(placed, by=[by], order="place", block=block, **columns).drop("place")
+
+
+def _source(sentences: Column) -> Column:
+    """An original with the ``size`` of those sentences that it holds. Better ones sort higher."""
+    shared = F.filter(sentences, lambda sentence: F.array_contains("held", sentence["passage"]))
+    return F.struct(_size(shared).alias("size"), "parent", "parent_id")
+
+
+def _size(sentences: Column) -> Column:
+    return F.aggregate(sentences["size"], F.lit(0), lambda total, size: total + size)
+
+
 def _climb_to_roots(parents: DataFrame) -> DataFrame:
     """The ``root`` and ``turn`` of every reply. Each pass doubles the distance climbed."""
     paths = parents.selectExpr("message", "parent AS root", "1L AS turn", "false AS done")
