@@ -4,10 +4,11 @@ Couriers name a cause, with typos, and add detail of their own. The causes are n
 so they are found in what the descriptions share:
 
 1. Descriptions are reduced to their words and counted.
-2. Each wording is cut down to its *core*. One that recurs is its own core. Of any other, it is the
-   first stretch that other reports have too, up to where most of them go on differently.
-3. A core that resembles no commoner one is a theme, and the others join the theme that they
-   resemble best. Two texts resemble each other if they share most trigrams of the shorter one.
+2. Each wording gives its *cores*. One that recurs is its own core. Of any other, they are all the
+   stretches that other reports have too, divided where those reports part ways or come together.
+3. Cores that only accompany causes, such as a stock opener or added detail, are set aside.
+4. A core that resembles no commoner one is a theme, and each whole wording joins the theme that it
+   resembles best. Two texts resemble each other if they share most trigrams of the shorter one.
 
 Every wording takes part, however rare. Cores meet in buckets, one for each word and pair of words,
 and are compared only with the commonest core of each bucket.
@@ -27,8 +28,10 @@ from waybill.sources.operational import Source, open_source
 MIN_OCCURRENCES = 2
 MIN_OVERLAP = 0.65
 SHINGLE_WORDS = 3
-# A core ends where fewer than this share of the reports that began it carry on alike.
+# A stretch is divided where at least this share of its reports carry on in another way.
 MIN_CONTINUATION = 0.25
+# Shorter stretches, such as "en la", only link others. They still count in the whole wording.
+MIN_CORE_LENGTH = 6
 
 # The rows that account for incidents without words, and for those that fit no theme.
 NO_TEXT = "(sin descripción)"
@@ -52,14 +55,15 @@ def incident_themes(spark: SparkSession, source: Source) -> DataFrame:
     )
     (total,) = wordings.agg(sum_or_zero("incidents")).first()
 
-    cores = materialize(find_cores(wordings))
+    wordings = wordings.withColumn("id", _fingerprint("wording"))
+    stretches = materialize(_mark_main(materialize(_stretches(wordings))))
+    cores = materialize(find_cores(stretches))
     sums = [F.sum(count).alias(count) for count in ("incidents", "variants")]
     named = cores.select(
         F.col("id").alias("theme_id"), "core", F.coalesce("spelling", "core").alias("theme")
     )
-    causes = materialize(
-        assign_themes(cores).groupBy("theme_id").agg(*sums).join(named, "theme_id")
-    )
+    assigned = assign_themes(wordings, stretches, cores)
+    causes = materialize(assigned.groupBy("theme_id").agg(*sums).join(named, "theme_id"))
 
     recurs = (F.col("incidents") >= MIN_OCCURRENCES) & (F.col("core") != "")
     themes = causes.where(recurs).withColumn("rarity", -F.col("incidents"))
@@ -80,75 +84,165 @@ def incident_themes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def find_cores(wordings: DataFrame) -> DataFrame:
-    """Each different ``core`` with an ``id``, its wordings' counts and its own usual spelling."""
-    wordings = wordings.withColumn("id", _fingerprint("wording"))
-    shingles = _word_runs(F.col("wording"), SHINGLE_WORDS)
-    support = materialize(
-        wordings.select(F.explode(F.array_distinct(shingles)).alias("shingle"), "incidents")
-        .groupBy("shingle")
-        .agg(F.sum("incidents").alias("support"))
-        .where(F.col("support") >= MIN_OCCURRENCES)
+def find_cores(stretches: DataFrame) -> DataFrame:
+    """Each different ``core`` with an ``id``, its own usual spelling and its ``standing``.
+
+    A core names a ``cause`` if it is the main stretch of half of its reports. Those stand highest,
+    and then the commonest.
+    """
+    incidents = F.sum("incidents")
+    cause = 2 * F.sum(F.col("incidents") * F.col("main").cast("int")) >= incidents
+    return (
+        stretches.groupBy("core")
+        .agg(cause.alias("cause"), incidents.alias("reports"), F.max("spelling").alias("spelling"))
+        .withColumn("id", _fingerprint("core"))
+        .select("id", "core", "spelling", F.struct("cause", "reports", "id").alias("standing"))
+    )
+
+
+def assign_themes(wordings: DataFrame, stretches: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add to each wording the ``theme_id`` that it counts under, its main core's if none fits.
+
+    The whole wording is matched, and so is its main core, which finds a cause that was cut off.
+    """
+    outranked = _resemblances(cores, cores).where(F.col("leader") > F.col("standing"))
+    themes = materialize(cores.join(outranked, "id", "anti"))
+    main = lookup(stretches.where("main"), cores.select("core", "standing"), "core", "inner")
+    texts = F.explode(F.array_distinct(F.array("wording", "core"))).alias("core")
+    matched = materialize(main.join(wordings, "id").select("id", "standing", texts))
+    # A very long text shares many trigrams with any theme, but nearly all only with its own.
+    fit = F.col("shared") * F.col("overlap")
+    best = F.max(F.struct("leader.cause", fit, "leader"))["leader"]["id"]
+    matches = _resemblances(matched, themes).groupBy("id").agg(best.alias("theme_id"))
+    own = matched.select("id", F.col("standing.id").alias("own_id")).distinct()
+    return (
+        wordings.join(own, "id")
+        .join(matches, "id", "left")
+        .select(*wordings.columns, F.coalesce("theme_id", "own_id").alias("theme_id"))
     )
+
+
+def _stretches(wordings: DataFrame) -> DataFrame:
+    """Each wording's ``id`` with every ``core`` of it. Only a whole wording has a ``spelling``."""
     one_off = wordings.where(F.col("incidents") < MIN_OCCURRENCES)
-    steps = lookup(
-        one_off.select("id", F.posexplode(shingles).alias("at", "shingle")), support, "shingle"
+    words = F.arrays_zip(
+        F.split("wording", " ").alias("word"),
+        _word_runs(F.col("wording"), SHINGLE_WORDS).alias("shingle"),
     )
+    steps = one_off.select("id", F.posexplode(words).alias("at", "step"))
+    steps = lookup(steps.select("id", "at", "step.*"), _shared_shingles(wordings), "shingle")
 
     # The window holds the words of a single wording.
-    opening = F.min(F.when(F.isnotnull("support"), F.struct("at", "support")))
-    fades = F.coalesce("support", F.lit(0)) < MIN_CONTINUATION * F.col("opening.support")
-    end = F.coalesce(F.min(F.when(fades, F.col("at"))), F.max("at") + 1)
-    stretches = (
-        steps.withColumn("opening", opening.over(Window.partitionBy("id")))
-        .where(F.col("at") >= F.col("opening.at"))
-        .groupBy("id")
-        .agg(F.min("at").alias("first"), (end - F.min("at") + SHINGLE_WORDS - 1).alias("words"))
+    in_order = Window.partitionBy("id").orderBy("at")
+
+    def back(flag: str, distances: range) -> Column:
+        return F.greatest(F.lit(False), *(F.lag(flag, n).over(in_order) for n in distances))
+
+    # Of forks close together the first counts, and of merges the last, so a cause keeps its "el".
+    width = SHINGLE_WORDS
+    forks = back("forks", range(width, width + 1)) & ~back("forks", range(width + 1, 2 * width))
+    merges = back("merges", range(1)) & ~back("merges", range(1 - width, 0))
+    begins = ~back("shared", range(1, width)) | forks | merges
+    core = F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ")
+    shared = (
+        steps.withColumns({"begins": begins, "covered": back("shared", range(width))})
+        .withColumn("stretch", F.count_if("begins").over(in_order))
+        .where("covered")
+        .groupBy("id", "stretch")
+        .agg(core.alias("core"))
+        .where(F.length("core") >= MIN_CORE_LENGTH)
+        .select("id", "core")
+        .distinct()
     )
-    cut = F.array_join(F.slice(F.split("wording", " "), F.col("first") + 1, F.col("words")), " ")
+    spelling = F.when(F.col("core") == F.col("wording"), F.col("spelling"))
     return (
-        wordings.join(stretches, "id", "left")
-        .withColumn("core", F.coalesce(cut, "wording"))
-        .groupBy("core")
-        .agg(
-            F.sum("incidents").alias("incidents"),
-            F.sum("variants").alias("variants"),
-            F.max(F.when(F.col("wording") == F.col("core"), F.col("spelling"))).alias("spelling"),
-        )
-        .withColumn("id", _fingerprint("core"))
+        wordings.join(shared, "id", "left")
+        .withColumn("core", F.coalesce("core", "wording"))
+        .withColumns({"spelling": spelling, "length": F.length("wording")})
+        .select("id", "core", "incidents", "spelling", "length")
     )
 
 
-def assign_themes(cores: DataFrame) -> DataFrame:
-    """Add to each core the ``theme_id`` that it counts under, which is its own if none fits."""
-    themes = materialize(cores.join(_resemblances(cores, cores), "id", "anti"))
-    # A very long text shares many trigrams with any theme, but nearly all only with its own.
-    best = F.max(F.struct(F.col("shared") * F.col("overlap"), "leader"))["leader"]["id"]
-    matches = _resemblances(cores, themes).groupBy("id").agg(best.alias("theme_id"))
-    return cores.join(matches, "id", "left").withColumn("theme_id", F.coalesce("theme_id", "id"))
+def _shared_shingles(wordings: DataFrame) -> DataFrame:
+    """Each recurring ``shingle``, and whether the text ``forks`` after or ``merges`` before it."""
+
+    def counted(words: int) -> DataFrame:
+        runs = F.explode(F.array_distinct(_word_runs(F.col("wording"), words))).alias("shingle")
+        counts = wordings.select(runs, "incidents").groupBy("shingle")
+        return counts.agg(F.sum("incidents").alias("own")).where(F.col("own") >= MIN_OCCURRENCES)
+
+    def varies(side: str) -> Column:
+        return F.coalesce(F.max(side), F.lit(1)) <= (1 - MIN_CONTINUATION) * F.max("own")
+
+    counts, longer = counted(SHINGLE_WORDS), counted(SHINGLE_WORDS + 1)
+    for side, words in (("after", SHINGLE_WORDS), ("before", -SHINGLE_WORDS)):
+        extended = longer.select(F.substring_index("shingle", " ", words), "own")
+        counts = counts.unionByName(extended.toDF("shingle", side), allowMissingColumns=True)
+    return materialize(
+        counts.groupBy("shingle")
+        .agg(varies("after").alias("forks"), varies("before").alias("merges"))
+        .withColumn("shared", F.lit(True))
+    )
+
 
+def _mark_main(stretches: DataFrame) -> DataFrame:
+    """Mark the ``main`` stretch of each wording: its commonest that is not a stock phrase.
 
-def _resemblances(cores: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each core's ``id`` with every commoner ``leader`` of one of its buckets that it resembles."""
-    core, standing = F.col("core"), F.struct("incidents", "id")
+    A stock phrase seldom stands alone, and often comes with a rarer phrase that could be a cause.
+    That one is most of the remaining text, or too common beside it to be shared by chance.
+    """
+    alone = F.sum(F.nvl2("spelling", "incidents", F.lit(0))).alias("alone")
+    counts = materialize(stretches.groupBy("core").agg(F.sum("incidents").alias("reports"), alone))
+    wording = Window.partitionBy("id")
+    phrase = F.when(F.col("core").contains(" "), F.struct("reports", "core"))
+
+    def could_be_cause(other: Column) -> Column:
+        fills = 2 * F.length(other["core"]) >= F.col("length") - F.length("core")
+        common = other["reports"] >= F.sqrt("reports")
+        return (other["reports"] < F.col("reports")) & (fills | common)
+
+    counted = lookup(stretches, counts, "core", "inner")
+    counted = materialize(
+        counted.withColumn("phrases", F.collect_list(phrase).over(wording))
+        .withColumn("frames", F.exists("phrases", could_be_cause))
+        .drop("phrases")
+    )
+    framed = F.sum(F.col("incidents") * F.col("frames").cast("int"))
+    often = framed >= MIN_CONTINUATION * F.max("reports")
+    stock = (often & (F.max("alone") < MIN_CONTINUATION * framed)).alias("stock")
+    main = F.max(F.struct(~F.col("stock"), "reports", F.length("core"), "core")).over(wording)
+    return lookup(counted, materialize(counted.groupBy("core").agg(stock)), "core", "inner").select(
+        *stretches.columns, (main["core"] == F.col("core")).alias("main")
+    )
+
+
+def _resemblances(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each text's ``id`` with every ``leader`` that it resembles: of its buckets, or its own core.
+
+    A rarer leader counts only as a part of the text, so a rambling report draws no others.
+    """
+    core, leader = F.col("core"), F.col("leader")
     buckets = F.explode(F.array_union(_word_runs(core, 1), _word_runs(core, 2))).alias("bucket")
     leaders = materialize(
-        candidates.select(buckets, standing.alias("leader")).groupBy("bucket").agg(
-            F.max("leader").alias("leader")
+        candidates.select(buckets, "standing").groupBy("bucket").agg(
+            F.max("standing").alias("leader")
         )
     )
     pairs = materialize(
-        lookup(cores.select("incidents", "id", buckets), leaders, "bucket", "inner")
-        .where(F.col("leader") > standing)
+        lookup(texts.select("id", buckets), leaders, "bucket", "inner")
         .select("id", "leader")
+        .union(texts.select("id", "standing"))
         .distinct()
     )
-    theirs = candidates.select(standing.alias("leader"), trigrams(core).alias("theirs"))
+    theirs = candidates.select(F.col("standing").alias("leader"), trigrams(core).alias("theirs"))
+    own = texts.select("id", "standing", trigrams(core).alias("own"))
+    recurs = leader["reports"] >= MIN_OCCURRENCES
     return (
         lookup(pairs, theirs, "leader", "inner")
-        .join(cores.select("id", trigrams(core).alias("own")), "id")
+        .join(own, "id")
+        .where((leader >= F.col("standing")) | (recurs & (F.size("theirs") <= F.size("own"))))
         .withColumn("shared", F.size(F.array_intersect("own", "theirs")))
-        .withColumn("overlap", F.col("shared") / F.least(F.size("own"), F.size("theirs")))
+        .withColumn("overlap", F.try_divide("shared", F.least(F.size("own"), F.size("theirs"))))
         .where(F.col("overlap") >= MIN_OVERLAP)
     )
 
