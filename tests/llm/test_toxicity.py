@@ -40,6 +40,26 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
     assert restored.to_pylist() == list(expected.values())
 
 
+def test_a_disguise_is_undone_at_any_place_of_a_long_span(model):
+    # The disguised texts are made up for the test.
+    for typed, meant in (("$tup1d", "stupid"), ("l.o.s.e.r", "loser"), ("stup1d", "stupid")):
+        restored = restore(pa.array(["," * n + typed for n in range(300)]), model.character_model)
+        assert restored.to_pylist() == ["," * n + meant for n in range(300)]
+
+
+def test_divided_spans_are_restored_like_undivided_ones(model, monkeypatch):
+    rng = random.Random(0)
+    # Made-up prose, deliberately disguised and run together or spaced out.
+    leet = str.maketrans("oie ", "013-")
+    texts = [prose(rng, 80).translate(leet) for _ in range(20)]
+    texts = pa.array(texts + [" ".join(text) for text in texts])
+    divided = restore(texts, model.character_model)
+    monkeypatch.setattr(
+        deobfuscation, "_known_contexts", lambda *lattice: (np.flatnonzero(lattice[-1] == 0), 0)
+    )
+    assert divided == restore(texts, model.character_model)
+
+
 def test_viterbi_finds_the_cheapest_path(model):
     rng = np.random.default_rng(0)
     bounds = np.cumsum([0, 1, 6, 3, 6, 2, 5])

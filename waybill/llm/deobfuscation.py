@@ -36,8 +36,6 @@ BOUNDARY, DIGIT, FOREIGN, SYMBOLS = 0, 27, 28, 29
 NOTHING = SYMBOLS
 ORDER = 4
 CONTEXTS = SYMBOLS ** (ORDER - 1)
-# A longer run without white space is decoded in windows of this many characters.
-WINDOW = 128
 
 _NON_ASCII = 128
 _SYMBOL = np.full(256, FOREIGN, np.int32)
@@ -138,15 +136,33 @@ def _decode(typed: np.ndarray, character_model: np.ndarray) -> np.ndarray:
     doubtful = anywhere(is_letter[codes]) & anywhere(has_choice)
     at = np.flatnonzero(np.repeat(doubtful, np.diff(bounds)))
     places = arrays.places_of(arrays.bounds_of(np.diff(bounds)[doubtful]))
-    windows = np.append(np.flatnonzero(places % WINDOW == 0), len(at))
 
     readings, symbols, costs = lattice(typed[at], drop_costs[at])
-    chosen = viterbi(symbols, costs, windows, character_model)
+    starts, contexts = _known_contexts(symbols, costs, places)
+    chosen = viterbi(symbols, costs, np.append(starts, len(at)), character_model, contexts)
     meant = typed.copy()
     meant[at] = readings[np.arange(len(at)), chosen]
     return np.delete(meant, at[chosen == _DROP])
 
 
+def _known_contexts(
+    symbols: np.ndarray, costs: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where all paths have the same context, and which. Dividing a lattice there loses nothing.
+
+    That is at the start of a span, and after a context's length of characters with one reading.
+    """
+    certain = np.isinf(costs[:, 1:]).all(axis=1)
+    settled, in_word, contexts = True, True, np.zeros(len(places), np.int64)
+    for back in range(1, ORDER):
+        earlier = np.roll(symbols[:, 0], back)
+        settled = settled & (places >= back) & np.roll(certain, back)
+        in_word = in_word & (places >= back) & (earlier != BOUNDARY)
+        contexts += earlier * in_word * SYMBOLS ** (back - 1)
+    starts = np.flatnonzero(settled | (places == 0))
+    return starts, contexts[starts]
+
+
 def _drop_costs(typed: np.ndarray) -> np.ndarray:
     """The cost of reading each character as noise: a repeat, or a spacer inside a word.
 
@@ -181,15 +197,19 @@ def lattice(typed: np.ndarray, drop_costs: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def viterbi(
-    symbols: np.ndarray, costs: np.ndarray, bounds: np.ndarray, character_model: np.ndarray
+    symbols: np.ndarray,
+    costs: np.ndarray,
+    bounds: np.ndarray,
+    character_model: np.ndarray,
+    contexts: np.ndarray | int = 0,
 ) -> np.ndarray:
     """Which reading each character has on the cheapest path through its lattice.
 
-    All lattices advance together, one character a step. Of the paths of one lattice that end in
-    the same context only the cheapest goes on, which loses nothing.
+    All lattices advance together from their ``contexts``, one character a step. Of the paths of one
+    lattice that end in the same context only the cheapest goes on, which loses nothing.
     """
     lattices = origin = np.arange(len(bounds) - 1)
-    context, cost = np.zeros(len(lattices), np.int64), np.zeros(len(lattices))
+    context, cost = np.full(len(lattices), contexts, np.int64), np.zeros(len(lattices))
     trail = []
     while len(lattices):
         at = bounds[lattices] + len(trail)
