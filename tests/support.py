@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.datasets import arrow_table
 from waybill.runtime import session_settings
@@ -75,10 +76,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
-    """After the block, the list has the input rows of every stage that the block ran."""
+def stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """After the block, the list has one of Spark's metrics for every stage that the block ran."""
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
-    context.setJobGroup(group, "counting scanned rows")
+    context.setJobGroup(group, f"counting {metric}")
     try:
         yield counts
     finally:
@@ -87,7 +88,17 @@ def rows_scanned(spark: SparkSession) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        counts.append(store.lastStageAttempt(stage).inputRecords())
+        counts.append(getattr(store.lastStageAttempt(stage), metric)())
+
+
+def rows_scanned(spark: SparkSession):
+    return stage_metric(spark, "inputRecords")
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest partition has."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 def run_selected_jobs(request, spark: SparkSession) -> Iterator[dict[tuple[Callable, str], Future]]:

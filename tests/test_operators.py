@@ -9,35 +9,22 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import frame, in_any_order, physical_plan, tuples, without_broadcasts
+from tests.support import (
+    frame,
+    in_any_order,
+    largest_share,
+    physical_plan,
+    rows_scanned,
+    tuples,
+    without_broadcasts,
+)
 from waybill.operators import groups, joins, percentiles, profiling, shaping, windows
 from waybill.operators.components import connected_components
-from waybill.operators.constraints import Field, TableDefinition, count_violations
+from waybill.operators.constraints import Field, TableDefinition, WriteTally, count_violations
 from waybill.operators.numbering import number_rows
 from waybill.runtime import session_settings
 
 
-def largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
-def test_rows_are_numbered_without_gaps_across_ranges(spark):
-    rng = random.Random(0)
-    values = [(rng.choice([None, 7, rng.getrandbits(63)]), b) for b in [None, 1, 2] * 300]
-    rows = frame(spark, "a bigint, b bigint", values).repartition(5)
-    with without_broadcasts(spark):
-        numbered = tuples(number_rows(rows, ["a", "b"], "n", start=0))
-    expected = [(n, *value) for n, value in enumerate(in_any_order(values))]
-    assert numbered == expected
-
-
-def test_identical_rows_are_numbered_by_many_tasks(spark):
-    copies = spark.range(0, 8000, numPartitions=16).select((F.col("id") * 0).alias("a"))
-    with without_broadcasts(spark):
-        assert largest_share(number_rows(copies, ["a"], "n")) < 0.3
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "semi"])
 def test_a_salted_lookup_equals_the_plain_join_and_spreads_the_hot_key(spark, how):
     rows = spark.range(0, 90_000, numPartitions=32).selectExpr(
@@ -164,7 +151,7 @@ def test_each_column_takes_its_own_first_value(spark):
 
 
 def test_lists_keep_repeats_and_top_ranks_keep_ties(spark):
-    rows = frame(spark, "g int, v int", [(1, 9), (1, 2), (1, 9), (1, None), (None, 4)])
+    rows = frame(spark, "g int, v int", [(1, 9), (1, 2), (1, 9), (1, None), (None, 4), (2, None)])
     lists = groups.ordered_list(rows, ["g"], "v", "all")
     assert in_any_order(lists) == [(1, [2, 9, 9]), (None, [4])]
     assert in_any_order(groups.top_rank_per_group(rows, ["g"], "v")) == [(1, 9), (1, 9), (None, 4)]
@@ -219,3 +206,44 @@ def test_every_kind_of_broken_constraint_is_counted(spark):
         ("name", "not_null", 2),
         ("owner", "foreign_key", 2),
     ]
+
+
+@pytest.mark.parametrize(
+    "keys, owner, last_keys, proven",
+    [
+        ([3, 1, 2], 2, {"owners": 2}, True),
+        ([], 1, {"owners": 2}, True),
+        ([1], None, {}, True),
+        ([1, 2, 4], 1, {"owners": 2}, False),
+        ([1, 1, 4, 4], 1, {"owners": 2}, False),
+        ([1, 2, 2, 2], 1, {"owners": 2}, False),
+        ([1, None, -(2**63)], 1, {"owners": 2}, False),
+        ([1, 2], 3, {"owners": 2}, False),
+        ([1, 2], 0, {"owners": 2}, False),
+        ([1, 2], 1, {}, False),
+    ],
+)
+def test_a_write_is_read_back_only_if_its_keys_cannot_be_proven(
+    spark, keys, owner, last_keys, proven
+):
+    fields = (
+        Field("id", "bigint"),
+        Field("owner", "bigint", parent="owners"),
+        Field("name", "string", required=True, max_length=2),
+    )
+    definition = TableDefinition("t", fields)
+    data = [(key, owner, name) for key, name in zip(keys, ["abc", None, "🛵🛵", None])]
+    rows = frame(spark, "id bigint, owner bigint, name string", data).repartition(3)
+    tables = {"owners": spark.range(1, 3).toDF("owner")}
+    tally = WriteTally(definition, last_keys)
+    tally.watch(rows).write.format("noop").mode("overwrite").save()
+    with rows_scanned(spark) as stages:
+        found = tally.violations(rows, tables)
+
+    assert (not stages) == proven
+    expected = count_violations(rows, definition, tables).where("violations > 0")
+    assert in_any_order(found) == in_any_order(expected)
+    summary = tally.summary()
+    assert summary["row_count"] == len(keys)
+    assert summary["unresolved_rows"] == sum(None in row[:2] for row in data)
+    assert summary["dense"] == (set(keys) == set(range(1, len(keys) + 1)))

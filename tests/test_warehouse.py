@@ -8,17 +8,21 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.datasets import log_rows
 from tests.support import (
     assert_same_table,
     file_times,
     in_any_order,
+    rows_scanned,
     run_sql,
     sql_rows,
+    stage_metric,
     tuples,
     without_broadcasts,
 )
 from waybill.cli import main
 from waybill.functions.labels import MONTH_NAMES, WEEKDAY_NAMES
+from waybill.operators import constraints
 from waybill.operators.numbering import number_rows
 from waybill.plans.maintenance.customers import upsert_customers
 from waybill.plans.quality.audits import constraint_violations
@@ -78,7 +82,7 @@ def target(warehouse, tmp_path):
 def fail_at(monkeypatch, doomed: str) -> None:
     """Make a load stop once the files of one table are written, before it counts as finished."""
 
-    def audit(rows, name, tables):
+    def audit(rows, name, tables, tally):
         if name == doomed:
             raise InterruptedError
 
@@ -223,9 +227,9 @@ def test_a_refresh_writes_each_table_once_and_numbers_demand_once(
 ):
     keys = []
 
-    def recording(rows, order, name):
+    def recording(rows, order, name, **hints):
         keys.append(name)
-        return number_rows(rows, order, name)
+        return number_rows(rows, order, name, **hints)
 
     monkeypatch.setattr(build, "number_rows", recording)
     scratch = Folder(spark, shared_folder(spark))
@@ -284,3 +288,49 @@ def test_the_sorted_export_is_in_order_file_by_file(spark, sample, tmp_path):
     files = sorted(tmp_path.glob("*.parquet"))
     positions = [n for file in files for n in pq.read_table(file)["row_position"].to_pylist()]
     assert len(files) > 1 and positions == list(range(1, rows.count() + 1))
+
+
+def test_the_sorted_export_shuffles_the_log_once_and_splits_a_flood(spark, make_source, tmp_path):
+    log = [row for key in range(200) for row in log_rows(key, "1@08:00:00, 2@bad") * 50]
+    log += log_rows(77, "3@09:00:00") * 30_000
+    source = make_source(status_log=log, services=[(key,) for key in range(1, 200)])
+    with without_broadcasts(spark), stage_metric(spark, "shuffleReadRecords") as stages:
+        rows = sorted_log_export(spark, source, str(tmp_path))
+    assert len(log) <= sum(stages) < 1.1 * len(log)
+
+    files = [pq.read_table(file) for file in sorted(tmp_path.glob("*.parquet"))]
+    positions = [n for file in files for n in file["row_position"].to_pylist()]
+    assert positions == list(range(1, 49_901)) and max(map(len, files)) < len(log) / 4
+    assert_same_table(rows, run_sql(source, definition_of(sorted_log_export)))
+
+
+@pytest.mark.parametrize("options", [DEFAULT_OPTIONS, BY_SERVICE], ids=lambda o: o.link.value)
+def test_tables_numbered_in_many_ranges_equal_those_numbered_in_one(spark, awkward, options):
+    in_one = load_tables(spark, awkward, TABLES, options=options)
+    with without_broadcasts(spark):
+        in_many = load_tables(spark, awkward, TABLES, options=options)
+    assert len(in_one[SNAPSHOT].inputFiles()) == 1 < len(in_many[SNAPSHOT].inputFiles())
+    for name in TABLES:
+        assert_same_table(in_many[name], in_one[name].toArrow())
+
+
+def test_a_load_audits_and_counts_a_table_without_reading_it_back(spark, make_source):
+    source = make_source(statuses=[(code, "x" * 101) for code in range(5000)])
+    with rows_scanned(spark) as stages:
+        summary = tuples(refresh.refresh_warehouse(spark, source, names=["dim_status"]))
+    assert summary == [("dim_status", 5000, 0, DEFAULT_OPTIONS.load_date)]
+    assert sum(stages) // 5000 == 1
+
+
+def test_a_whole_refresh_proves_its_keys_in_passing(spark, awkward, monkeypatch):
+    monkeypatch.delattr(constraints, "count_violations")
+    assert set(load_tables(spark, awkward, TABLES).last_keys(TABLES)) == set(TABLES)
+
+
+def test_an_edited_table_is_counted_again_and_facts_are_checked_against_it(spark, target, awkward):
+    edited = StoredWarehouse(spark, target)
+    before = edited["dim_customer"].count()
+    customers = upsert_customers(edited, awkward, NEXT_DAY.load_date).count()
+    assert "dim_customer" not in edited.last_keys(TABLES)
+    summary = refresh.refresh_warehouse(spark, awkward, target, names=[INCIDENTS]).collect()
+    assert {row.table_name: row.row_count for row in summary}["dim_customer"] == customers > before

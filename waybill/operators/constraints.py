@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,23 @@ class TableDefinition:
         """The table that each foreign key points to."""
         return {field.name: field.parent for field in self.fields if field.parent}
 
+    @property
+    def row_rules(self) -> dict[tuple[str, str], str]:
+        """By column and rule, the SQL condition under which a single row breaks it."""
+        rules = {}
+        for field in self.fields:
+            if field.required:
+                rules[field.name, NOT_NULL] = f"{quoted(field.name)} IS NULL"
+            if field.max_length:
+                rules[field.name, MAX_LENGTH] = f"length({quoted(field.name)}) > {field.max_length}"
+        return rules
+
+    @property
+    def row_counts(self) -> dict[str, str]:
+        """SQL aggregates for the number of rows, and of those with a null in any key."""
+        keys = ", ".join(map(quoted, [self.primary_key, *self.parents]))
+        return {"row_count": "count(*)", "unresolved_rows": f"count(*) - count({keys})"}
+
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(", ".join(f"{f.name} {f.data_type}" for f in self.fields))
@@ -89,13 +106,7 @@ def count_violations(
     bad_keys = rows.groupBy(key).count().where(f"{quoted(key)} IS NULL OR count > 1")
     results = [bad_keys.select(as_rows([rule(key, PRIMARY_KEY, "ifnull(sum(count), 0)")]))]
 
-    row_rules = []
-    for field in definition.fields:
-        value = quoted(field.name)
-        if field.required:
-            row_rules.append(rule(field.name, NOT_NULL, f"count_if({value} IS NULL)"))
-        if limit := field.max_length:
-            row_rules.append(rule(field.name, MAX_LENGTH, f"count_if(length({value}) > {limit})"))
+    row_rules = [rule(*name, f"count_if({test})") for name, test in definition.row_rules.items()]
     if row_rules:
         results.append(rows.select(as_rows(row_rules)))
 
@@ -109,3 +120,57 @@ def count_violations(
             )
         )
     return union_all(results)
+
+
+class WriteTally:
+    """Counts a table's rows and broken rules while it is written, so that none is read back.
+
+    Keys can be checked in passing too, as long as they are *dense*: 1 up to the number of rows.
+    ``last_keys`` has that number for each parent table whose keys are.
+    """
+
+    def __init__(self, definition: TableDefinition, last_keys: Mapping[str, int]):
+        self._definition = definition
+        self._last_keys = last_keys
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. They have to be written before anything else is asked of this tally."""
+        definition, key = self._definition, quoted(self._definition.primary_key)
+        # Each key stands for the step from the key before it. Only if all steps from 0 to the
+        # number of rows are there, once each, do the hashes of all but the two ends cancel out.
+        steps = f"ifnull(bit_xor(xxhash64(bigint({key})) ^ xxhash64(try_subtract({key}, 1L))), 0)"
+        strays = (
+            f"count_if({quoted(column)} NOT BETWEEN 1 AND {self._last_keys.get(parent, 0)})"
+            for column, parent in definition.parents.items()
+        )
+        metrics = {
+            **definition.row_counts,
+            "dense": f"count({key}) = count(*) AND {steps} = xxhash64(count(*)) ^ xxhash64(0L)",
+            "strays": " + ".join(["count_if(false)", *strays]),
+            **{" ".join(name): f"count_if({test})" for name, test in definition.row_rules.items()},
+        }
+        named = (F.expr(metric).alias(name) for name, metric in metrics.items())
+        return rows.observe(self._observation, *named)
+
+    @cached_property
+    def _observed(self) -> dict[str, int]:
+        return self._observation.get
+
+    def summary(self) -> dict[str, int]:
+        """The ``row_count``, the ``unresolved_rows``, and whether the primary key is ``dense``."""
+        return {name: self._observed[name] for name in (*self._definition.row_counts, "dense")}
+
+    def violations(
+        self, written: DataFrame, tables: Mapping[str, DataFrame]
+    ) -> list[tuple[str, str, int]]:
+        """The broken rules, as :func:`count_violations` gives them.
+
+        The ``written`` rows are read only if the tally could not prove their keys right.
+        """
+        if self._observed["dense"] and not self._observed["strays"]:
+            rules = self._definition.row_rules
+            counts = [(*name, self._observed[" ".join(name)]) for name in rules]
+        else:
+            counts = count_violations(written, self._definition, tables).collect()
+        return [(column, rule, count) for column, rule, count in counts if count]

@@ -16,18 +16,24 @@ MIN_ROWS_PER_SALT = 10_000
 FIELD_BYTES = 8
 
 
+def is_known_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate puts a table within the broadcast threshold. No row is read."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    patterns = jvm_class(table.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    fits = int(plan.stats().sizeInBytes()) <= _broadcast_limit(table)
+    return fits and not plan.containsPattern(patterns.GENERATE())
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether what would be sent of a table is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark sizes a join as the product of its sides, and an exploded table as its input. So where
     such a table is made of small inputs, its rows are measured, up to the first that is too many.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = table._jdf.queryExecution().optimizedPlan()
-    patterns = jvm_class(table.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    if int(plan.stats().sizeInBytes()) <= limit and not plan.containsPattern(patterns.GENERATE()):
+    if is_known_small(table):
         return True
-    inputs = plan.collectLeaves()
+    limit = _broadcast_limit(table)
+    inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
     if any(int(inputs.apply(i).stats().sizeInBytes()) > limit for i in range(inputs.size())):
         return False
     row_bytes = sum(map(_field_bytes, table.schema), F.lit(0))
@@ -36,6 +42,10 @@ def is_broadcastable(table: DataFrame) -> bool:
     return (sizes.agg(F.sum("size")).first()[0] or 0) <= limit
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _field_bytes(field: StructField) -> Column:
     kind = field.dataType
     if isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType)):

@@ -1,4 +1,10 @@
-"""Gap-free row numbers for tables of any size."""
+"""Gap-free row numbers for tables of any size.
+
+A global ``row_number`` would sort everything in one task. Here the rows are dealt into fixed
+ranges, which are sorted in parallel, and each range is shifted by the size of those before it.
+Bounds and sizes come from the keys alone. The rows themselves are shuffled once, and that shuffle
+is read once.
+"""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -7,28 +13,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.functions.literals import array_literal
-from waybill.runtime import pin_partitions
+from waybill.operators.joins import is_broadcastable
+from waybill.operators.ranges import RANGE, KeyRanges
+from waybill.runtime import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
 _PLACE_BITS = 33
+_MISCOUNTED = "A range has more rows than were counted: the input has changed, or an id is repeated"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    start: int = 1,
+    keys: DataFrame | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Sort by ``order``, nulls last, under a first column that counts from ``start``.
 
-    A global ``row_number`` would sort everything in one task. Here the rows are dealt into ranges,
-    which are sorted in parallel, and each range is shifted by the size of those before it; only
-    one count per range is collected. Rows that tie are spread over ranges by the partition they
-    came from, so even a flood of identical rows is shared out.
+    Rows that tie take consecutive numbers, and even a flood of them is shared among tasks.
+
+    The key columns are computed before the rows are. Spark prunes the other columns for that, but
+    not the joins that lead to them. So if ``rows`` is costly, pass as ``keys`` a cheaper table with
+    exactly its keys, or as ``census`` one that has at least those. No number is ever given twice:
+    rows that were not counted raise an error.
+    """
+    keys = rows if keys is None else keys
+    ranges = KeyRanges(keys if census is None else census, order)
+    placed, placed_keys = ranges.place(rows, keys)
+    sizes = placed_keys.groupBy(RANGE).count()
+    return _numbered(ranges.shuffle(placed), ranges, sizes, name, start)
+
 
-    Spark draws range bounds anew on every execution, so the ranges are pinned before they are
-    counted. The rows are shuffled once and are not stored in between.
+def number_matching_rows(
+    rows: DataFrame, known: DataFrame, order: Sequence[str], name: str, start: int = 1
+) -> DataFrame:
+    """:func:`number_rows` of just those rows whose first ``order`` column occurs in ``known``.
+
+    Filtering by a large table would shuffle the rows a second time. Instead the ids are checked
+    while the ranges are counted, and those that pass follow their rows into the ranges. An id with
+    many rows has many ranges, so it needs no salt.
     """
-    ascending = [F.asc_nulls_last(column) for column in order]
-    with_origin = rows.withColumn("_origin", F.spark_partition_id())
-    ranged = pin_partitions(with_origin.repartitionByRange(*ascending, "_origin").drop("_origin"))
-    sizes = dict(ranged.groupBy(F.spark_partition_id()).count().collect())
-    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first = array_literal(list(accumulate(earlier, initial=start)), "long")[F.spark_partition_id()]
+    leading = order[0]
+    known = known.select(leading)
+    if is_broadcastable(known):
+        matching = rows.join(F.broadcast(known), leading, "semi").select(*rows.columns)
+        return number_rows(matching, order, name, start, census=rows)
+
+    ranges = KeyRanges(rows, order)
+    placed, placed_keys = ranges.place(rows, rows)
+    passed = materialize(placed_keys.groupBy(leading, RANGE).count().join(known, leading, "semi"))
+    # Spark would move a semi-join ahead of the shuffle. With one row per key, this one equals it.
+    ids = ranges.shuffle(passed.drop("count")).hint("merge")
+    matching = ranges.shuffle(placed).join(ids, [leading, RANGE]).select(*placed.columns)
+    return _numbered(matching, ranges, passed.groupBy(RANGE).sum("count"), name, start)
+
+
+def _numbered(
+    shuffled: DataFrame, ranges: KeyRanges, sizes: DataFrame, name: str, start: int
+) -> DataFrame:
+    """Sort and number the rows of each partition. ``sizes`` has the rows of each range."""
     place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
-    return ranged.sortWithinPartitions(*ascending).select((first + place).alias(name), "*")
+    in_order = shuffled.sortWithinPartitions(*map(F.asc_nulls_last, ranges.order))
+    number = F.col(name) + start
+    if len(ranges) > 1:
+        counted = dict(sizes.collect())
+        each = (counted.get(index, 0) for index in range(len(ranges)))
+        firsts, own = array_literal(list(accumulate(each, initial=start)), "long"), F.col(RANGE)
+        number = firsts[own] + F.col(name)
+        fits = (own == F.spark_partition_id()) & (number < firsts[own + 1])
+        number = F.when(fits, number).otherwise(F.raise_error(_MISCOUNTED))
+    return in_order.select(place.alias(name), "*").withColumn(name, number).drop(RANGE)

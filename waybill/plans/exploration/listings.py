@@ -13,6 +13,7 @@ from waybill.plans.warehouse.facts import with_calendar, with_dimension_keys
 from waybill.plans.warehouse.model import BY_SERVICE, DAILY, DEFAULT_OPTIONS
 from waybill.plans.warehouse.refresh import load_tables
 from waybill.plans.warehouse.store import open_warehouse
+from waybill.runtime import materialize
 from waybill.sources.operational import Source, open_source
 
 
@@ -96,7 +97,7 @@ def named_services(spark: SparkSession, source: Source) -> DataFrame:
 def billing_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Closed services numbered without gaps in the order of closing, as invoices have to be."""
     closed = services_reaching(open_source(spark, source), "closed_at")
-    lines = closed.select("service_id", "customer_id", "closed_at")
+    lines = materialize(closed.select("service_id", "customer_id", "closed_at"))
     return number_rows(lines, ["closed_at", "service_id"], "sequence_number")
 
 

@@ -108,6 +108,11 @@ def milestone_aggregates(names: Collection[str] = MILESTONES) -> list[Column]:
     ]
 
 
+def lifecycle_rows(log: DataFrame) -> DataFrame:
+    """The log rows that name a service and have a lifecycle code, timed or not."""
+    return log.where(F.isnotnull("service_id") & has_status(*Status))
+
+
 def fold_log(log: DataFrame, *more: Column) -> DataFrame:
     """One row per logged ``service_id``: its milestones, ``incident_count`` and ``more``.
 
@@ -115,7 +120,7 @@ def fold_log(log: DataFrame, *more: Column) -> DataFrame:
     however much a service logs, it sends one row per input partition.
     """
     return (
-        log.where(F.isnotnull("service_id") & has_status(*Status))
+        lifecycle_rows(log)
         .withColumn("event_at", event_time())
         .groupBy("service_id")
         .agg(

@@ -10,7 +10,7 @@ from waybill.operators.numbering import number_rows
 from waybill.operators.shaping import conform
 from waybill.plans.warehouse.build import NATURAL_KEYS
 from waybill.plans.warehouse.model import TABLES
-from waybill.plans.warehouse.store import StoredWarehouse
+from waybill.plans.warehouse.store import TALLY, StoredWarehouse
 from waybill.runtime import materialize
 
 
@@ -26,8 +26,9 @@ class TableEditor:
         self._warehouse = warehouse
         self._table = warehouse.table(name)
         self._notes = self._table.notes()
-        if self._notes != self._table.notes(warehouse.stamp(name)):
+        if self._notes != warehouse.notes(name):
             raise RuntimeError(f"Finish the refresh of {warehouse.folder} before editing {name}")
+        self._notes.pop(TALLY, None)
         self.stored = warehouse[name]
         self.key = TABLES[name].primary_key
         self.id = NATURAL_KEYS[name][0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.numbering import number_rows
 from waybill.operators.shaping import conform
-from waybill.plans.lifecycle import fold_log, reached_milestones
+from waybill.plans.lifecycle import fold_log, lifecycle_rows, reached_milestones
 from waybill.plans.warehouse import dimensions, facts
 from waybill.plans.warehouse.model import (
     DAILY,
@@ -107,7 +107,23 @@ class TableBuilder:
         rows, natural_key = self._rows(name), NATURAL_KEYS[name]
         needed = {*TABLES[name].schema.names, *natural_key}
         narrow = rows.select(*(column for column in rows.columns if column in needed))
-        return number_rows(narrow, natural_key, TABLES[name].primary_key)
+        key = TABLES[name].primary_key
+        return number_rows(
+            narrow, natural_key, key, keys=self._exact_keys(name), census=self._possible_keys(name)
+        )
+
+    def _possible_keys(self, name: str) -> DataFrame:
+        """A plain table that has all natural keys of a warehouse table, and perhaps more."""
+        if name == INCIDENTS and self._options.link is Link.REFERENCE:
+            return self._source["services"].withColumnRenamed("customer_id", "incident_id")
+        return self._source[SOURCE_TABLES[name][0]]
+
+    def _exact_keys(self, name: str) -> DataFrame | None:
+        """A table's natural keys without its lookups; none where those decide which rows it has."""
+        if name == SNAPSHOT:
+            logged = lifecycle_rows(self._source["status_log"]).select("service_id").distinct()
+            return self._source["services"].join(logged, "service_id", "semi")
+        return None if name in ("dim_site", HOURLY, INCIDENTS) else self._possible_keys(name)
 
     def _demand_rows(self) -> DataFrame:
         return facts.demand_rows(self._source, self._warehouse, self._options.link)

@@ -1,7 +1,8 @@
 """Loading the warehouse: in full, a few tables at a time, or from where a run stopped.
 
-Each table is written aside, audited, and only then marked as finished. Readers move to the new
-tables when the last one is. Every run is recorded in the target before it writes anything.
+Each table is written aside, audited as it is written, and only then marked as finished. Readers
+move to the new tables when the last one is. Every run is recorded in the target before it writes
+anything.
 """
 
 import logging
@@ -11,7 +12,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.operators.constraints import MAX_LENGTH, count_violations
+from waybill.operators.constraints import MAX_LENGTH, WriteTally
 from waybill.operators.shaping import union_labeled
 from waybill.plans.warehouse.build import (
     LOAD_STAGES,
@@ -21,10 +22,10 @@ from waybill.plans.warehouse.build import (
     with_prerequisites,
 )
 from waybill.plans.warehouse.model import TABLES, Link, LoadOptions
-from waybill.plans.warehouse.store import LiveWarehouse, Run, StoredWarehouse, open_warehouse
+from waybill.plans.warehouse.store import TALLY, LiveWarehouse, Run, StoredWarehouse, open_warehouse
 from waybill.runtime import run_concurrently, work_folder
 from waybill.sources.operational import Source, Tables, open_source, require_columns
-from waybill.sources.tables import MissingTableError
+from waybill.sources.tables import MissingTableError, Notes
 
 logger = logging.getLogger(__name__)
 
@@ -129,14 +130,16 @@ def stored_warehouse(
 
 
 def describe_tables(warehouse: StoredWarehouse) -> DataFrame:
-    """Per table: its rows, those with a null key, its load date and the run that wrote it."""
+    """Per table: its rows, those with a null key, its load date and the run that wrote it.
+
+    The counts are those taken during the load. Only a table that was edited since is read.
+    """
 
     def describe(name: str) -> DataFrame:
-        notes = warehouse.table(name).notes(warehouse.stamp(name))
-        keys = [TABLES[name].primary_key, *TABLES[name].parents]
-        return warehouse[name].selectExpr(
-            "count(*) AS row_count",
-            f"count(*) - count({', '.join(keys)}) AS unresolved_rows",
+        notes, counts = warehouse.notes(name), TABLES[name].row_counts
+        rows = warehouse.spark.range(0, 1, numPartitions=1) if TALLY in notes else warehouse[name]
+        return rows.selectExpr(
+            *(f"bigint({notes.get(TALLY, counts)[count]}) AS {count}" for count in counts),
             f"DATE '{notes['load_date']}' AS load_date",
             f"{notes['run']} AS written_by_run",
         )
@@ -144,13 +147,13 @@ def describe_tables(warehouse: StoredWarehouse) -> DataFrame:
     return union_labeled({name: describe(name) for name in warehouse.run.tables}, "table_name")
 
 
-def audit_table(rows: DataFrame, name: str, warehouse: Tables) -> None:
+def audit_table(rows: DataFrame, name: str, warehouse: Tables, tally: WriteTally) -> None:
     """Raise on broken keys and missing required values. Overlong text is only logged."""
     broken = []
-    for column, rule, violations in count_violations(rows, TABLES[name], warehouse).collect():
-        if violations and rule == MAX_LENGTH:
+    for column, rule, violations in tally.violations(rows, warehouse):
+        if rule == MAX_LENGTH:
             logger.warning("%s.%s has %d overlong values, stored whole", name, column, violations)
-        elif violations:
+        else:
             broken.append(f"{violations} rows break {rule} on {column}")
     if broken:
         raise ConstraintError(f"{name} was not published: {'; '.join(broken)}")
@@ -175,8 +178,14 @@ def _carry_out(warehouse: StoredWarehouse, source: Source, run: Run) -> None:
     builder = TableBuilder(spark, tables, warehouse, run.options)
 
     def load(name: str) -> None:
-        rows = builder.build(name)
-        audit = (lambda written: audit_table(written, name, warehouse)) if run.audited else None
+        tally = WriteTally(TABLES[name], warehouse.last_keys(TABLES[name].parents.values()))
+
+        def audit(written: DataFrame) -> Notes:
+            if run.audited:
+                audit_table(written, name, warehouse, tally)
+            return {TALLY: tally.summary()}
+
+        rows = tally.watch(builder.build(name))
         warehouse.table(name).replace(rows, notes, audit=audit, sparing=in_use[name])
         logger.info("Finished %s", name)
 

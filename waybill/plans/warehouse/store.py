@@ -32,6 +32,9 @@ from waybill.sources.operational import (
 )
 from waybill.sources.tables import MissingTableError, StoredTable
 
+# The note with what was counted while a table was written. An edit of the table drops it.
+TALLY = "tally"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -143,6 +146,15 @@ class StoredWarehouse(Warehouse):
         """The notes that mark this warehouse's version of a table."""
         return {"refresh": self.run.tables.get(name, "") if self.run else ""}
 
+    def notes(self, name: str) -> dict[str, Any]:
+        """What was recorded with this warehouse's version of a table."""
+        return self.table(name).notes(self.stamp(name))
+
+    def last_keys(self, names: Iterable[str]) -> dict[str, int]:
+        """The highest key of each of these tables that is known to have all keys from 1 to it."""
+        tallies = {name: self.notes(name).get(TALLY, {}) for name in names}
+        return {name: tally["row_count"] for name, tally in tallies.items() if tally.get("dense")}
+
     def unfinished(self, names: Iterable[str]) -> list[str]:
         """Those of ``names`` that are not there, or not there completely."""
         unopened = (name for name in names if name not in self._opened)

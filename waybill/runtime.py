@@ -66,16 +66,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_partitions(rows: DataFrame) -> DataFrame:
-    """Run the shuffles of ``rows`` once, so that all later actions read the very same partitions.
-
-    Nothing is stored and the lineage stays, so a lost executor's output is computed again. The rows
-    never leave the JVM.
-    """
-    spark, plan = rows.sparkSession, rows._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
-
-
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

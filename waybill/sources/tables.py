@@ -102,12 +102,14 @@ class StoredTable:
         self,
         rows: DataFrame,
         notes: Notes | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
+        audit: Callable[[DataFrame], Notes | None] | None = None,
         sparing: Notes | None = None,
     ) -> None:
         """Replace the rows and the definition, or create the table.
 
-        ``audit`` sees the written rows before anyone else does, and rejects them by raising.
+        ``audit`` sees the written rows before anyone else does, and rejects them by raising. What
+        it returns is added to the notes.
+
         The current version stays readable, or instead the one whose notes include ``sparing``.
         """
         previous = self._latest()
@@ -119,7 +121,7 @@ class StoredTable:
         size = Folder(self.spark, folder).size()
         version = _Version(number, number, slot, rows.schema.jsonValue(), dict(notes or {}), size)
         if audit:
-            audit(self._rows(version))
+            version.notes.update(audit(self._rows(version)) or {})
         self._commit(version)
 
     def reload(self, rows: DataFrame, notes: Notes | None = None) -> None:
