@@ -58,9 +58,11 @@ def with_group_stats(rows: DataFrame, by: Sequence[str], **stats: Column) -> Dat
     return lookup(keyed, per_group, "_group", "inner").drop("_group")
 
 
-def top_rank_per_group(
-    rows: DataFrame, by: Sequence[str], measure: str, **stats: Column
-) -> DataFrame:
-    """The rows with their group's highest ``measure``, all ties kept, plus any group ``stats``."""
-    compared = with_group_stats(rows, by, _best=F.max(measure), **stats)
-    return compared.where(F.col(measure) >= F.col("_best")).drop("_best")
+def top_rank_per_group(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
+    """The rows with their group's highest non-null ``measure``, all ties kept.
+
+    Spark ranks within every input partition first, so only each one's leaders are shuffled.
+    """
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(measure)))
+    ranked = rows.where(F.isnotnull(measure)).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") == 1).drop("_rank")

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from waybill.functions.clock import elapsed_signed, from_wall_second, to_wall_second
 from waybill.operators.groups import first_per_group, ordered_list, top_k
-from waybill.operators.joins import HotKeys, join_null_safe, lookup
+from waybill.operators.joins import HotKeys, lookup
 from waybill.operators.shaping import as_rows
 from waybill.operators.windows import max_before, with_running
 from waybill.plans.lifecycle import (
     STAGES,
     Status,
+    milestone_aggregates,
     service_milestones,
     services_reaching,
     timed_events,
+    with_parties,
 )
 from waybill.plans.warehouse.dimensions import calendar
 from waybill.plans.warehouse.model import DEFAULT_OPTIONS
@@ -153,20 +155,20 @@ def open_backlog_daily(
 def started_versus_closed(spark: SparkSession, source: Source) -> DataFrame:
     """Services started and closed per day, customer and courier; null where a side has none.
 
-    A missing customer or courier is a value like any other, and gives one row, not two.
+    A missing customer or courier is a value like any other, and gives one row, not two. This is a
+    full outer join of the two counts, done as one aggregate over one fold of the log.
     """
-    tables = open_source(spark, source)
-    keys = ["activity_date", "customer_id", "courier_id"]
-
-    def per_day(stage: str) -> DataFrame:
-        return (
-            services_reaching(tables, STAGES[stage])
-            .withColumn("activity_date", F.to_date(STAGES[stage]))
-            .groupBy(*keys)
-            .agg(F.count("*").alias(f"{stage}_services"))
-        )
-
-    return join_null_safe(per_day("started"), per_day("closed"), keys, "full")
+    tables, stages = open_source(spark, source), ("started", "closed")
+    events = timed_events(tables["status_log"], [Status.STARTED, Status.CLOSED])
+    fold = events.groupBy("service_id").agg(*milestone_aggregates([STAGES[s] for s in stages]))
+    sides = as_rows({"stage": stage, "activity_date": F.to_date(STAGES[stage])} for stage in stages)
+    return (
+        with_parties(fold, tables["services"])
+        .select("customer_id", "courier_id", sides)
+        .where(F.isnotnull("activity_date"))
+        .groupBy("activity_date", "customer_id", "courier_id")
+        .agg(*(F.sum(F.when(F.col("stage") == s, 1)).alias(f"{s}_services") for s in stages))
+    )
 
 
 def slowest_services(spark: SparkSession, source: Source, k: int = 100) -> DataFrame:

@@ -93,9 +93,8 @@ def top_site_per_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's busiest sites, ties kept, with their share of its services; largest first."""
     warehouse = open_warehouse(spark, source)
     counts = materialize(_count_services(warehouse[HOURLY], "customer_key", "site_key"))
-    busiest = top_rank_per_group(
-        counts, ["customer_key"], "services", customer_services=F.sum("services")
-    )
+    totals = counts.groupBy("customer_key").agg(F.sum("services").alias("customer_services"))
+    busiest = top_rank_per_group(counts, ["customer_key"], "services").join(totals, "customer_key")
     return (
         _with_names(busiest, warehouse, census=counts)
         .select(
