@@ -15,7 +15,7 @@ from tests.support import (
 )
 from waybill.operators import joins
 from waybill.plans import lifecycle
-from waybill.plans.exploration import listings
+from waybill.plans.exploration import breakdowns, listings
 from waybill.plans.maintenance.backfill import REQUIRED_DIMENSIONS, backfill_daily_fact
 from waybill.plans.operations import couriers, customers, flow
 from waybill.plans.quality import audits, profiles
@@ -27,23 +27,29 @@ from waybill.sql_definitions import definition_of
 JOINING_JOBS = [
     audits.join_row_audit,
     audits.service_dropout_reconciliation,
+    couriers.courier_occupancy,
     couriers.courier_shifts,
     couriers.usual_deliveries,
     customers.location_rollup,
     demand.top_site_per_customer_by_service,
     flow.incident_status_as_of,
     incidents.incident_frequency,
+    listings.billing_sequence,
     listings.status_extract,
+    profiles.longest_history,
     performance.phase_bottlenecks,
 ]
 SINGLE_SCAN_JOBS = [
+    couriers.courier_occupancy,
     demand.customer_monthly_demand,
     demand.customer_site_demand,
     demand.demand_by_hour,
     demand.demand_by_month,
     demand.demand_by_weekday,
     demand.top_site_per_customer,
+    flow.started_versus_closed,
     flow.status_transitions,
+    listings.billing_sequence,
     listings.flat_demand,
     profiles.value_distribution,
 ]
@@ -61,7 +67,7 @@ def salting(monkeypatch):
 @pytest.fixture(scope="module")
 def long_log(tmp_path_factory):
     """A source whose log has far more rows than all other tables and steps together."""
-    log = log_rows(1, "1@08:00:00, 2@08:05:00") * (LOG_ROWS // 2)
+    log = log_rows(1, "1@08:00:00, 2@08:05:00") * (LOG_ROWS // 2) + log_rows(1, "6@09:00:00")
     folder = tmp_path_factory.mktemp("long-log")
     return write_tables(folder, status_log=log, services=[(1, 1, 1, 1)], **ONE_OF_EACH)
 
@@ -118,3 +124,10 @@ def test_limits_are_applied_before_the_shuffle(spark, sample):
     per_group = physical_plan(profiles.spot_check_services(spark, sample))
     assert re.search("WindowGroupLimit.*Partial", per_group)
     assert "TakeOrderedAndProject" in physical_plan(flow.slowest_services(spark, sample))
+
+
+def test_top_ranks_need_no_job_in_advance_and_shuffle_only_leaders(spark, sample):
+    with without_broadcasts(spark), rows_scanned(spark) as stages:
+        plan = physical_plan(breakdowns.main_courier_per_site(spark, sample))
+    assert not stages and plan.count("FileScan") == 1
+    assert re.search("WindowGroupLimit.* rank.*Partial", plan)

@@ -1,60 +1,110 @@
 """Couriers' workload, working hours and pace."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.functions.clock import HOUR, from_wall_second, to_wall_second
-from waybill.operators.joins import HotKeys, lookup
+from waybill.functions.clock import DAY, HOUR, from_wall_second, midnight_second, to_wall_second
+from waybill.operators.intervals import WEEK_HOURS, covered_by_week_hour, overlap_changes
+from waybill.operators.joins import HotKeys, join_null_safe, lookup
 from waybill.operators.percentiles import trim_outliers
 from waybill.operators.shaping import as_rows
-from waybill.operators.windows import sum_before, with_running
-from waybill.plans.lifecycle import Status, measured_deliveries, services_reaching, timed_events
+from waybill.plans.lifecycle import Status, measured_deliveries, reached_milestones, timed_events
+from waybill.plans.warehouse.model import DEFAULT_OPTIONS
 from waybill.runtime import materialize
-from waybill.sources.operational import Source, open_source
+from waybill.sources.operational import Source, Tables, open_source
 
 # The statuses that couriers report themselves; the office starts and closes a service.
 COURIER_STATUSES = (Status.ASSIGNED, Status.INCIDENT, Status.PICKED_UP, Status.DELIVERED)
 SWEEPS_PER_WRITE = 3
 
 
-def courier_peak_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Per known courier: the most services held at once, when, and the seconds spent busy.
+def held_services(tables: Tables) -> DataFrame:
+    """The seconds from ``start`` to ``end`` in which a known courier, of ``city_id``, held each.
 
-    A service is held from assignment until delivery. Each adds 1 and later -1 to its courier's
-    load, which is their running sum, so overlapping services are never compared in pairs.
+    A service is held from assignment until delivery.
     """
-    tables = open_source(spark, source)
-    steps = as_rows(
-        {"second": to_wall_second(F.col(milestone)), "step": step}
-        for milestone, step in (("assigned_at", 1), ("delivered_at", -1))
-    )
-    changes = materialize(
-        services_reaching(tables, "assigned_at", "delivered_at")
-        .where(F.isnotnull("courier_id") & (F.col("assigned_at") < F.col("delivered_at")))
-        .select("courier_id", steps)
-        .groupBy("courier_id", "second")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("taken"))
+    couriers = tables["couriers"].select("courier_id", "city_id")
+    carried = lookup(tables["services"], couriers, "courier_id", "inner")
+    reached = reached_milestones(tables["status_log"], "assigned_at", "delivered_at")
+    return (
+        carried.join(reached.where("assigned_at < delivered_at"), "service_id")
+        .withColumn("start", to_wall_second(F.col("assigned_at")))
+        .withColumn("end", to_wall_second(F.col("delivered_at")))
+        .select(*couriers.columns, "start", "end")
     )
-    loads = with_running(
-        changes,
-        by=["courier_id"],
-        order="second",
-        block=F.shiftright("second", 18),
-        before=sum_before(F.col("change")),
-    ).fillna(0, ["before"])
-
-    second, load = F.col("second"), F.col("before") + F.col("change")
+
+
+def courier_peak_load(spark: SparkSession, source: Source) -> DataFrame:
+    """Per known courier: the most services held at once, when, and the seconds spent busy."""
+    second, load = F.col("second"), F.col("after")
     becomes_idle = F.when(load == 0, second).otherwise(0)
     becomes_busy = F.when(F.col("before") == 0, second).otherwise(0)
     return (
-        loads.groupBy("courier_id")
+        overlap_changes(held_services(open_source(spark, source)), ["courier_id"])
+        .groupBy("courier_id")
         .agg(
-            F.sum("taken").alias("services"),
+            F.sum("started").alias("services"),
             F.max(load).alias("peak_services"),
             from_wall_second(F.max_by(second, F.struct(load, -second))).alias("peak_at"),
             F.sum(becomes_idle - becomes_busy).alias("busy_s"),
         )
-        .join(tables["couriers"].select("courier_id"), "courier_id")
+    )
+
+
+def courier_occupancy(
+    spark: SparkSession,
+    source: Source,
+    first_day: date = DEFAULT_OPTIONS.first_day,
+    last_day: date = DEFAULT_OPTIONS.last_day,
+) -> DataFrame:
+    """Per city, weekday and hour: the share of its couriers' time spent holding services.
+
+    ``courier_hours`` counts each courier's clock hours between the two days in which that courier
+    was employed or at all busy, and ``busy_s`` the seconds with at least one service in hand. Every
+    city that has a courier, null included, gets all 168 rows.
+    """
+    tables = open_source(spark, source)
+    start, end = F.col("start"), F.col("end")
+    held = as_rows([
+        {"busy": True, "start": start, "end": end},
+        {"busy": False, "start": start - F.pmod(start, HOUR), "end": end + F.pmod(-end, HOUR)},
+    ])
+    employed = tables["couriers"].select(
+        "courier_id",
+        "city_id",
+        F.lit(False),
+        midnight_second(F.col("joined_on")),
+        midnight_second(F.col("left_on")) + DAY,
+    )
+    # These two functions skip nulls, which gives an open end that of the calendar.
+    in_calendar = {
+        "start": F.greatest(start, midnight_second(F.lit(first_day))),
+        "end": F.least(end, midnight_second(F.lit(last_day)) + DAY),
+    }
+    periods = held_services(tables).select("courier_id", "city_id", held).union(employed)
+    covered = (
+        covered_by_week_hour(periods.withColumns(in_calendar), ["courier_id"], ["city_id", "busy"])
+        .groupBy("city_id", "week_hour")
+        .agg(
+            F.expr(f"sum(if(busy, 0, seconds)) DIV {HOUR} AS courier_hours"),
+            F.expr("sum(if(busy, seconds, 0)) AS busy_s"),
+        )
+    )
+    every_hour = F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1)))
+    grid = tables["couriers"].select("city_id").distinct().withColumn("week_hour", every_hour)
+    return (
+        join_null_safe(grid, covered, grid.columns, "left")
+        .fillna(0, ["courier_hours", "busy_s"])
+        .selectExpr(
+            "city_id",
+            "int(week_hour DIV 24) AS weekday",
+            "week_hour % 24 AS hour",
+            "courier_hours",
+            "busy_s",
+            f"try_divide(busy_s, {HOUR} * courier_hours) AS occupancy",
+        )
     )
 
 
