@@ -12,7 +12,7 @@ from tests.support import file_times, in_any_order, tuples
 from waybill.cli import main
 from waybill.plans.maintenance.customers import last_edits
 from waybill.plans.maintenance.editing import TableEditor
-from waybill.plans.maintenance.increments import applied_loads, apply_increment
+from waybill.plans.maintenance.increments import LoadConflictError, applied_loads, apply_increment
 from waybill.plans.warehouse.comparison import compare_warehouses
 from waybill.plans.warehouse.model import (
     DAILY,
@@ -42,6 +42,10 @@ def test_an_interrupted_and_repeated_load_equals_a_refresh(
         "status_log": F.hash("logged_at") % 3 == 0, "incidents": F.col("incident_id") % 3 == 0
     }
     old = ChainMap({name: tables[name].where(~new) for name, new in is_new.items()}, tables)
+    # Couriers and sites come and go between the refresh and the load.
+    for table, column in (("couriers", "courier_id"), ("sites", "site_id")):
+        renumbered = F.expr(f"if({column} = 2, 4, {column})")
+        old[table] = tables[table].where(f"{column} != 3").withColumn(column, renumbered)
     increment = ChainMap({name: tables[name].where(new) for name, new in is_new.items()}, tables)
     without_log = {name: tables[name] for name in tables if name != "status_log"}
     warehouse = load_tables(spark, old, TABLES, options=LoadOptions(THEN, link), audited=False)
@@ -56,6 +60,8 @@ def test_an_interrupted_and_repeated_load_equals_a_refresh(
         patch.setattr(TableEditor, "commit", stopping)
         apply_increment(warehouse, without_log, increment, NOW)
     assert applied_loads(warehouse) == []
+    with pytest.raises(LoadConflictError, match=f"unfinished load {NOW}"):
+        apply_increment(warehouse, without_log, tables, NOW)
     assert apply_increment(warehouse, without_log, increment, NOW)
     finished = file_times(warehouse.folder)
     assert not apply_increment(warehouse, without_log, increment, NOW)
@@ -124,6 +130,22 @@ def test_keys_stay_and_the_difference_is_listed(spark, make_source, tmp_path):
     ]
 
 
+def test_loads_are_told_apart_by_their_rows(spark, make_source):
+    source = make_source(services=[(10, 1, 1), (20, 1, 1)], **ONE_OF_EACH)
+    first, second = (make_source(status_log=log_rows(key, "1@08:00:00, 3@bad")) for key in (10, 20))
+    warehouse = load_tables(spark, source, TABLES, options=LoadOptions(THEN))
+    assert apply_increment(warehouse, source, first, NOW)
+    with pytest.raises(LoadConflictError, match="had other rows"):
+        apply_increment(warehouse, source, second, NOW, name=str(NOW))
+    assert apply_increment(warehouse, source, second, NOW)
+    assert not apply_increment(warehouse, source, first, date(2025, 2, 2), name="sent again")
+
+    assert applied_loads(warehouse) == [str(NOW), f"{NOW}.2"]
+    stored = warehouse[SNAPSHOT].select("service_id", "incident_count")
+    assert in_any_order(stored) == [(10, 1), (20, 1)]
+    assert in_any_order(warehouse[DAILY].select("daily_key", "service_id")) == [(1, 10), (2, 20)]
+
+
 def test_a_comparison_needs_every_table(spark, make_source):
     partial = load_tables(spark, make_source(), ["dim_date"])
     with pytest.raises(MissingTableError, match="lacks dim_hour"):

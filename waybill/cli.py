@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.jobs import Job, all_jobs
 from waybill.plans.maintenance.backfill import backfill_daily_fact
 from waybill.plans.maintenance.customers import upsert_customers
+from waybill.plans.maintenance.dimensions import sync_dimensions, widen_calendar
 from waybill.plans.maintenance.increments import INCREMENT_TABLES, apply_increment
 from waybill.plans.maintenance.snapshot import merge_log_batch
 from waybill.plans.reports.pack import publish_reports
@@ -108,6 +109,19 @@ def _load_increment(spark: SparkSession, args: Namespace) -> None:
     print(f"The load {'is now' if applied else 'was already'} applied")
 
 
+def _sync_dimensions(spark: SparkSession, args: Namespace) -> None:
+    """Take up the source's couriers and sites, and recover the facts that lacked them."""
+    changed = sync_dimensions(StoredWarehouse(spark, args.warehouse), args.source, args.load_date)
+    print(f"Couriers and sites {'are now' if changed else 'were already'} up to date")
+
+
+def _widen_calendar(spark: SparkSession, args: Namespace) -> None:
+    """Add days to the calendar, and place the facts that fell outside it."""
+    warehouse = StoredWarehouse(spark, args.warehouse)
+    widen_calendar(warehouse, args.source, args.load_date, args.first_day, args.last_day)
+    print(f"The calendar runs from {warehouse.options.first_day} to {warehouse.options.last_day}")
+
+
 def _diff(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the records that differ between two stored warehouses."""
     old, new = StoredWarehouse(spark, args.old), StoredWarehouse(spark, args.warehouse)
@@ -203,7 +217,15 @@ def build_parser() -> ArgumentParser:
 
     increment = add("load-increment", _load_increment, "source", "increment", "warehouse")
     add_day(increment, "--load-date", date.today(), "date stamped on changed rows (default: today)")
-    increment.add_argument("--name", required=True, help="name by which a repeated load is known")
+    increment.add_argument("--name", help="name to list the load under (default: its date)")
+
+    sync = add("sync-dimensions", _sync_dimensions, "source", "warehouse")
+    add_day(sync, "--load-date", date.today(), "date stamped on changed rows (default: today)")
+
+    widen = add("widen-calendar", _widen_calendar, "source", "warehouse")
+    add_day(widen, "--load-date", date.today(), "date stamped on changed rows (default: today)")
+    add_day(widen, "--first-day", None, "first day of the calendar (default: as stored)")
+    add_day(widen, "--last-day", None, "last day of the calendar (default: as stored)")
 
     add("diff", _diff, "old", "warehouse").add_argument("--output", help=_LOCATIONS["output"])
 

@@ -1,5 +1,6 @@
 """Changing rows of a stored warehouse table in place, under keys that stay."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from waybill.operators.numbering import number_rows
 from waybill.operators.shaping import conform
-from waybill.plans.warehouse.build import NATURAL_KEYS
+from waybill.plans.warehouse.build import NATURAL_IDS
 from waybill.plans.warehouse.model import TABLES
 from waybill.plans.warehouse.store import TALLY, StoredWarehouse
 from waybill.runtime import materialize
@@ -29,17 +30,19 @@ class TableEditor:
         if self._notes != warehouse.notes(name):
             raise RuntimeError(f"Finish the refresh of {warehouse.folder} before editing {name}")
         self._notes.pop(TALLY, None)
+        self.name = name
         self.stored = warehouse[name]
         self.key = TABLES[name].primary_key
-        self.id = NATURAL_KEYS[name][0]
+        self.id = NATURAL_IDS[name]
         self.values = StructType(
             [f for f in TABLES[name].schema if f.name not in (self.key, "load_date")]
         )
 
     @property
-    def loads(self) -> list[str]:
-        """The named loads that the table has had since its last refresh."""
-        return self._notes.get("loads", [])
+    def loads(self) -> dict[str, str | None]:
+        """The named loads that the table has had since its last refresh, with their checksums."""
+        checksums = self._notes.get("checksums", {})
+        return {name: checksums.get(name) for name in self._notes.get("loads", [])}
 
     def changes(self, wanted: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """What it takes to store ``wanted``, which has one row per id. Null equals null.
@@ -56,22 +59,33 @@ class TableEditor:
         )
         return after.join(before, self.id, "left").where(differs).drop("before")
 
-    def commit(self, changes: DataFrame, load_date: date, load: str | None = None) -> None:
-        """Write the changes, and the name of their ``load``, in one atomic step.
+    def commit(
+        self, changes: DataFrame, load_date: date, load: Mapping[str, str] | None = None
+    ) -> bool:
+        """Write the changes, and the name and checksum of their ``load``, in one atomic step.
 
-        New rows get the next keys in the order of their ids.
+        New rows get the next keys in the order of their ids. Returns false, writing nothing, if
+        there is neither a change nor a load to record.
         """
         changes = materialize(changes)
-        (last_key,) = self.stored.agg(F.coalesce(F.max(self.key), F.lit(0))).first()
+        if load is None and changes.isEmpty():
+            return False
         is_new = F.isnull(self.key)
         inserted = number_rows(
-            changes.where(is_new).drop(self.key), [self.id], self.key, last_key + 1
+            changes.where(is_new).drop(self.key), [self.id], self.key, self._last_key() + 1
         )
         rows = (
             changes.where(~is_new)
             .unionByName(inserted)
             .withColumn("load_date", F.lit(load_date))
         )
-        notes = self._notes if load is None else {**self._notes, "loads": [*self.loads, load]}
+        loads = {**self.loads, **(load or {})}
+        notes = {**self._notes, "loads": list(loads), "checksums": loads}
         self._table.upsert(rows, [self.key], notes, delete_if=F.col("removed"))
-        self._warehouse.follow(self._warehouse.run)
+        self._warehouse.reopen(self.name)
+        return True
+
+    def _last_key(self) -> int:
+        if counted := self._warehouse.last_keys([self.name]):
+            return counted[self.name]
+        return self.stored.agg(F.max(self.key)).first()[0] or 0

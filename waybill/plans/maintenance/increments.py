@@ -1,15 +1,16 @@
 """Bringing the whole warehouse up to date from new rows, without a rebuild.
 
-Dimensions are updated before the facts that point to them, so no key dangles at any moment. Each
-table takes a load in one atomic step that also records the load's name. A rerun after a stop skips
-the tables that have it, and works the rest out from them.
+Dimensions are updated before the facts that point to them, so no key dangles at any moment. A table
+that takes new rows does so in one atomic step that also records the load. A rerun after a stop
+skips the tables that have it, and works the rest out from them.
 """
 
 from collections import ChainMap
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from waybill.operators.joins import lookup
 from waybill.operators.shaping import repeat_rows, union_all
 from waybill.plans.lifecycle import combine_folds, fold_log
 from waybill.plans.maintenance.customers import edited_customers
+from waybill.plans.maintenance.dimensions import FOLD_COLUMNS, DimensionSync, couriers_and_sites
 from waybill.plans.maintenance.editing import TableEditor
 from waybill.plans.warehouse import facts
-from waybill.plans.warehouse.model import DAILY, HOURLY, INCIDENTS, SNAPSHOT, Link
+from waybill.plans.warehouse.model import DAILY, HOURLY, INCIDENTS, SNAPSHOT, TABLES, Link
 from waybill.plans.warehouse.store import StoredWarehouse
 from waybill.runtime import materialize
 from waybill.sources.operational import Source, Tables, open_source
@@ -28,6 +30,10 @@ from waybill.sources.operational import Source, Tables, open_source
 INCREMENT_TABLES = ("status_log", "incidents", "customer_edits")
 
 
+class LoadConflictError(ValueError):
+    """A load cannot be applied without losing rows or counting some twice."""
+
+
 def apply_increment(
     warehouse: StoredWarehouse,
     source: Source,
@@ -38,41 +44,72 @@ def apply_increment(
     """Apply the new rows in ``increment``; returns false, changing nothing, if they were before.
 
     ``increment`` has the tables ``INCREMENT_TABLES``. ``source`` is the operational system as it
-    now stands; its log is never read. A load is known by ``name``, by default its date.
+    now stands. Its couriers and sites are taken up as well, and its log is never read.
+
+    A load is known by a checksum of its rows, so one that is delivered again counts once, whatever
+    its date. It is listed under ``name``, by default its date, numbered if the day has several. It
+    is an error to give a used name to other rows, or to start a load while another is unfinished.
 
     Afterwards the tables equal those of a refresh, but for key numbering and load dates. Rows keep
     their keys, new ones get the next, and only new and changed ones take ``load_date``.
     """
-    name, spark = name or str(load_date), warehouse.spark
-    load = _Load(warehouse, open_source(spark, source), open_source(spark, increment), load_date)
-    steps: dict[str, Callable[[TableEditor], DataFrame]] = {
-        "dim_customer": load.customers,
-        "dim_incident": load.incidents,
-        SNAPSHOT: load.snapshot,
-        HOURLY: load.demand,
-        DAILY: load.demand,
-        INCIDENTS: load.incident_pairs,
-    }
-    editors = {table: TableEditor(warehouse, table) for table in steps}
-    pending = [table for table, editor in editors.items() if name not in editor.loads]
-    for table in pending:
-        editors[table].commit(steps[table](editors[table]), load_date, name)
-    return bool(pending)
+    warehouse.require_settled(TABLES)
+    tables, new = (open_source(warehouse.spark, each) for each in (source, increment))
+    record = _identify(warehouse, _checksum(new), name, load_date)
+    load = _Load(warehouse, tables, couriers_and_sites(tables), load_date, new)
+    return any([
+        load.take({"dim_customer": load.customers, "dim_incident": load.incidents}, record),
+        load.take(dict.fromkeys(load.wanted, load.arrivals)),
+        load.take({SNAPSHOT: load.snapshot}, record),
+        load.take(dict.fromkeys((HOURLY, DAILY), load.demand)),
+        load.take(dict.fromkeys(load.wanted, load.departures)),
+        load.take({INCIDENTS: load.incident_pairs}, record),
+    ])
 
 
 def applied_loads(warehouse: StoredWarehouse) -> list[str]:
     """The names of the loads that were applied in full since the last refresh, in order."""
-    return warehouse.table(INCIDENTS).notes(warehouse.stamp(INCIDENTS)).get("loads", [])
+    return warehouse.notes(INCIDENTS).get("loads", [])
+
+
+def _checksum(increment: Tables) -> str:
+    """A digest of all rows, which depends neither on their order nor on their files."""
+    hashes = union_all(
+        increment[name].select(F.xxhash64(F.to_json(F.struct(*sorted(increment[name].columns)))))
+        .toDF("hash")
+        for name in INCREMENT_TABLES
+    )
+    rows, total = hashes.selectExpr("count(*)", "sum(CAST(hash AS decimal(38)))").first()
+    return f"{rows}:{int(total or 0) % 2**64:016x}"
+
+
+def _identify(
+    warehouse: StoredWarehouse, checksum: str, name: str | None, load_date: date
+) -> Mapping[str, str]:
+    """The name under which a load is or will be recorded, with its checksum."""
+    begun = {}
+    for table in ("dim_customer", "dim_incident", SNAPSHOT):
+        begun |= TableEditor(warehouse, table).loads
+    # A load that was recorded without a checksum is known by its name alone.
+    if begun.get(asked := name or str(load_date), checksum) is None:
+        begun[asked] = checksum
+    if begun.get(name, checksum) != checksum:
+        raise LoadConflictError(f"A load named {name} had other rows; give this one its own name")
+    if earlier := [each for each, own in begun.items() if own == checksum]:
+        return {earlier[0]: checksum}
+
+    same_refresh = len(set(warehouse.run.tables.values())) == 1
+    if same_refresh and (unfinished := begun.keys() - applied_loads(warehouse)):
+        raise LoadConflictError(f"Run the unfinished load {min(unfinished)} again, or refresh")
+    names = (asked if number == 1 else f"{asked}.{number}" for number in count(1))
+    return {next(each for each in names if each not in begun): checksum}
 
 
 @dataclass
-class _Load:
-    """The changes that one load makes to each table, given that the earlier tables have it."""
+class _Load(DimensionSync):
+    """The changes that ``new`` rows make to each table, given that the earlier tables have them."""
 
-    warehouse: StoredWarehouse
-    source: Tables
     new: Tables
-    load_date: date
 
     def customers(self, table: TableEditor) -> DataFrame:
         return table.changes(edited_customers(self.new["customer_edits"], self.source))
@@ -81,15 +118,12 @@ class _Load:
         return table.changes(self.new["incidents"])
 
     def snapshot(self, table: TableEditor) -> DataFrame:
-        """Combine the new rows' fold with the stored one, and look up unknown customers again."""
-        fresh, unresolved = self._fold, F.isnull("customer_key")
-        logged_again = table.stored.where(~unresolved).join(fresh, "service_id", "semi")
-        parts = (fresh, logged_again, table.stored.where(unresolved))
-        fold = materialize(combine_folds(union_all(part.select(*fresh.columns) for part in parts)))
-        return table.changes(facts.snapshot_rows(self._headers(fold), fold, self.warehouse))
-
-    def demand(self, table: TableEditor) -> DataFrame:
-        return table.changes(self._demand_rows, scope=self._changed_services)
+        """Combine the new rows' fold with the stored one, and look up unsettled keys again."""
+        fresh = self._fold
+        logged_again = table.stored.join(fresh, "service_id", "semi").select(*FOLD_COLUMNS)
+        others = self.unsettled(table).join(fresh, "service_id", "anti")
+        fold = materialize(combine_folds(union_all([fresh, logged_again, others])))
+        return self.snapshot_of(table, fold)
 
     def incident_pairs(self, table: TableEditor) -> DataFrame:
         """Correct and add rows incident by incident. All the rows of one incident are alike."""
@@ -115,18 +149,6 @@ class _Load:
     def _fold(self) -> DataFrame:
         return materialize(fold_log(self.new["status_log"]))
 
-    @cached_property
-    def _changed_services(self) -> DataFrame:
-        return materialize(self.warehouse[SNAPSHOT].where(F.col("load_date") == self.load_date))
-
-    @cached_property
-    def _demand_rows(self) -> DataFrame:
-        changed = ChainMap({SNAPSHOT: self._changed_services}, self.warehouse)
-        return materialize(facts.demand_rows(self.source, changed, self.warehouse.options.link))
-
-    def _headers(self, services: DataFrame) -> DataFrame:
-        return materialize(self.source["services"].join(services, "service_id", "semi"))
-
     def _concerned_incidents(self, table: TableEditor) -> DataFrame:
         """New incidents, those without a customer so far, and those of newly logged services."""
         incidents, new = self.source["incidents"], self.new["incidents"]
@@ -135,7 +157,7 @@ class _Load:
         if self.warehouse.options.link is Link.SERVICE:
             ids.append(lookup(incidents, self._fold.select("service_id"), "service_id", "semi"))
         else:
-            ids.append(self._headers(self._fold).withColumnRenamed("customer_id", "incident_id"))
+            ids.append(self.headers(self._fold).withColumnRenamed("customer_id", "incident_id"))
         listed = union_all(each.select("incident_id") for each in ids)
         earlier = incidents.join(listed.distinct(), "incident_id", "semi")
         others = earlier.join(new, "incident_id", "anti")

@@ -58,6 +58,13 @@ NATURAL_KEYS = {
     INCIDENTS: ["incident_id", "service_id"],
 }
 
+# The column by which the source knows a table's rows.
+NATURAL_IDS = {
+    "dim_date": "date",
+    "dim_hour": "hour",
+    **{name: natural_key[0] for name, natural_key in NATURAL_KEYS.items()},
+}
+
 
 def with_prerequisites(names: Iterable[str]) -> set[str]:
     """These tables and all that they take rows or keys from."""

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from waybill.operators.joins import resolve_keys
 from waybill.operators.shaping import union_labeled
-from waybill.plans.warehouse.build import NATURAL_KEYS
+from waybill.plans.warehouse.build import NATURAL_IDS
 from waybill.plans.warehouse.model import INCIDENTS, TABLES
 from waybill.plans.warehouse.store import StoredWarehouse
 
 # The column that identifies each table's records, once foreign keys hold natural ids.
-RECORD_IDS = {
-    "dim_date": "date",
-    "dim_hour": "hour",
-    **{name: natural_key[0] for name, natural_key in NATURAL_KEYS.items()},
-    INCIDENTS: "incident_key",
-}
+RECORD_IDS = {**NATURAL_IDS, INCIDENTS: "incident_key"}
 
 
 def compare_warehouses(old: StoredWarehouse, new: StoredWarehouse) -> DataFrame:

@@ -130,12 +130,23 @@ class StoredWarehouse(Warehouse):
         given = {name: value for name, value in changes.items() if value is not None}
         return replace(stored, **{"load_date": DEFAULT_OPTIONS.load_date, **given})
 
+    def record_options(self, options: LoadOptions) -> None:
+        """Make these the options of the completed refresh, and so the default for later ones."""
+        if options != self.options:
+            self.follow(replace(self.run, options=options))
+            for journal in (self.started, self.completed):
+                journal.append(self.run.to_record())
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self.require([name])
-            self._opened[name] = self.table(name).read(self.stamp(name))
+            self.reopen(name)
         return self._opened[name]
 
+    def reopen(self, name: str) -> None:
+        """Show a table with all edits that it has had until now."""
+        self._opened[name] = self.table(name).read(self.stamp(name))
+
     def table(self, name: str) -> StoredTable:
         """The storage of one table, with all its versions."""
         if name not in self._storage:
@@ -165,6 +176,12 @@ class StoredWarehouse(Warehouse):
         if missing := self.unfinished(names):
             raise self._lacking(missing)
 
+    def require_settled(self, names: Iterable[str]) -> None:
+        """Fail unless these tables are present and no later refresh has begun to replace them."""
+        self.require(names)
+        if Run.latest_in(self.started).refresh != self.run.refresh:
+            raise RuntimeError(f"Finish the refresh of {self.folder} before loading anything else")
+
     def _lacking(self, names: Iterable[str]) -> MissingTableError:
         return MissingTableError(
             f"The warehouse in {self.folder} lacks {', '.join(names)}; run or resume a refresh"
