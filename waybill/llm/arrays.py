@@ -5,6 +5,8 @@ Lists of unequal length are kept as one array of values and an array of *bounds*
 """
 
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +28,28 @@ def places_of(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
+def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start up to its end: of which range each is, and the numbers."""
+    bounds = bounds_of(ends - starts)
+    owners = owners_of(bounds)
+    return owners, (starts - bounds[:-1])[owners] + np.arange(bounds[-1])
+
+
+def matches(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``values`` and in a sorted array of every pair that is equal."""
+    first = np.searchsorted(ordered, values)
+    present = np.flatnonzero(first < len(ordered))
+    present = present[ordered[first[present]] == values[present]]
+    which, places = expand(first[present], np.searchsorted(ordered, values[present], "right"))
+    return present[which], places
+
+
+def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices of lists that have about ``limit`` values together, or more in their last list."""
+    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // limit))
+    return (slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)]))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it."""
     starts = np.ones(len(columns[0]), bool)

@@ -1,5 +1,6 @@
 """The operators with production settings, each over a whole table of a corpus folder."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -7,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.batches import with_computed
+from waybill.llm.batches import Batches, map_partitions, with_computed
 from waybill.llm.bpe import BytePairCodec, encode_documents
+from waybill.llm.conversation_repair import repair_conversations, repair_report
 from waybill.llm.corpus import read_table, tokenizer_file
+from waybill.llm.decontamination import Decontaminator
 from waybill.llm.licenses import scan_licenses
 from waybill.llm.mixing import mix_sources, smoothed_weights
 from waybill.llm.near_duplicates import JaccardJoin
@@ -104,3 +107,47 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of every document's words lie in ten-word windows of the benchmark, and of whom."""
+    checker = Decontaminator(read_table(spark, folder, "benchmark"), width=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return checker.scan(read_table(spark, folder, "documents"), keep=["doc_id"]).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def audit_conversations(messages: DataFrame) -> DataFrame:
+    """Every conversation's repair report, with a digest of its repaired ``role:text`` lines.
+
+    SHA-256 cannot be computed in parts, so a long conversation's segments stream through one hash.
+    """
+    lines = F.transform("repaired", lambda each: F.concat_ws(":", each["role"], each["text"]))
+    segments = repair_conversations(messages).withColumn("repaired", F.array_join(lines, "\n"))
+
+    cut = segments.where(~F.col("whole")).repartition("conv_id")
+    in_order = cut.sortWithinPartitions("conv_id", "segment")
+    whole = segments.where("whole").withColumn("repaired", F.sha2("repaired", 256))
+    digested = whole.union(map_partitions(in_order, _running_digests, cut.schema))
+    return repair_report(digested, F.max_by("repaired", "segment").alias("repaired_sha256"))
+
+
+def _running_digests(segments: Batches) -> Batches:
+    """Replace each segment's ``repaired`` lines by the digest of its conversation's so far."""
+    current, digest, separator = object(), hashlib.sha256(), b""
+    for batch in segments:
+        digests = []
+        for conv_id, lines in zip(batch["conv_id"].to_pylist(), batch["repaired"].to_pylist()):
+            if conv_id != current:
+                current, digest, separator = conv_id, hashlib.sha256(), b""
+            if lines:
+                digest.update(separator + lines.encode())
+                separator = b"\n"
+            digests.append(digest.hexdigest())
+        yield batch.set_column(batch.column_names.index("repaired"), "repaired", pa.array(digests))
