@@ -1,6 +1,8 @@
 """The shared folder and the other services that jobs take from the session."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -25,6 +27,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert runtime.work_folder(spark, "job") != runtime.work_folder(spark, "job")
 
 
+def test_only_intermediate_tables_are_released(spark):
+    stored = runtime.materialize(spark.range(3))
+    files = [Path(urlparse(file).path) for file in stored.inputFiles()]
+    runtime.release(spark.read.parquet(str(files[0].parent)))
+    assert stored.count() == 3
+    runtime.release(stored)
+    assert not any(file.exists() for file in files)
+
+
 def test_concurrent_actions_all_finish_before_an_error_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

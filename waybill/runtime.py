@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaClass
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS_LOCK = threading.RLock()
+_MATERIALIZED: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -62,8 +64,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = work_folder(spark, "stage")
     rows.write.parquet(folder, mode="errorifexists")
     written = jvm_class(spark, "org.apache.hadoop.fs.Path")(folder)
-    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(folder)
+    files = written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.deleteOnExit(written)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _MATERIALIZED[stored] = lambda: files.delete(written, True)
+    return stored
+
+
+def release(rows: DataFrame) -> None:
+    """Remove a result of :func:`materialize` that is spent. Any other table is left as it is."""
+    if remove := _MATERIALIZED.pop(rows, None):
+        remove()
 
 
 def run_concurrently(
