@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import stored, table
+from waybill.llm import vector_search
 from waybill.llm.queries import nearest_vectors
 from waybill.llm.vector_search import VerticalBlock, top_inner_products
 
@@ -43,12 +44,25 @@ def test_results_are_exact_with_ties_and_a_flood_of_copies(spark, blocks):
     assert sorted(found.collect()) == brute_force(rows, lambda vec_id: vec_id % 50 == 0, 7)
 
 
-def test_bounds_rule_out_nearly_all_candidates():
-    vectors = np.floor(np.random.default_rng(0).normal(size=(5000, 64)) * 128)
+def searched(vectors: np.ndarray) -> tuple[list, float]:
+    """The results of every hundredth vector, and the share of all products that they took."""
     ids = np.arange(len(vectors))
-    query, candidate, score = VerticalBlock(ids, vectors).survivors(ids[:20], vectors[:20], 10)
-    assert 20 * 10 <= len(query) <= 20 * 20
-    assert np.array_equal(score, (vectors[query] * vectors[candidate]).sum(axis=1))
+    block = VerticalBlock(ids, vectors)
+    results = np.hstack([*block.search(ids[::100], vectors[::100], 10)])
+    return results.tolist(), block.products / (len(ids[::100]) * vectors.size)
+
+
+def test_bounds_save_products_and_change_no_result(larger_sample, monkeypatch):
+    given = np.array([row["embedding"] for row in stored(larger_sample, "embeddings")])
+    many = np.random.default_rng(0).normal(size=(10_000, 64)) / 8
+    uneven = many * np.random.default_rng(1).lognormal(size=(10_000, 1))
+    tables = [np.floor(1024 * vectors) for vectors in (given, many, uneven)]
+    results, shares = zip(*map(searched, tables))
+    assert np.less(shares, [0.7, 0.5, 0.05]).all()
+
+    monkeypatch.setattr(vector_search, "upper_bounds", lambda scores, *_: scores + np.inf)
+    unpruned, shares = zip(*map(searched, tables))
+    assert unpruned == results and min(shares) > 0.99
 
 
 def test_odd_vectors_clashing_names_and_no_rows(spark):

@@ -1,11 +1,12 @@
 """Exact top-k inner-product search by columnar branch and bound.
 
 Queries and candidates are cut into blocks, and each pair of blocks is searched on its own. There
-the candidates lie in a vertical layout, one row per dimension, and scores are accumulated a few
-dimensions at a time (as in de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data",
-2002). What the remaining dimensions can add is at most the product of the two remaining norms.
-Candidates that cannot reach a query's k-th best known score even so are dropped, and the survivors
-are compacted. Components are integers, so scores and ties are exact.
+the candidates lie in a vertical layout, one row per dimension. A query accumulates its scores a few
+dimensions at a time, its own heaviest first (as in de Vries et al., "Efficient k-NN Search on
+Vertically Decomposed Data", 2002). What the remaining dimensions can add is at most the product of
+the two remaining norms. After every step, the candidates that cannot reach the k-th best known
+score even so are dropped, and the survivors are compacted. Components are integers, so scores and
+ties are exact.
 """
 
 from collections.abc import Iterator
@@ -20,11 +21,14 @@ from waybill.llm.batches import prepare_workers
 from waybill.runtime import materialize, shuffle_partitions
 
 DIMENSION_BLOCKS = 8
-QUERIES_PER_STEP = 64
-# Below this share of surviving pairs, a list of them is cheaper than a matrix product.
-COMPACT_BELOW = 0.03
-SEEDS_PER_RESULT = 16
-
+# Candidates are taken in chunks, longest first. Each sets the score that the next has to reach.
+CHUNK_GROWTH = 3
+MAX_CHUNK = 16_384
+# This share of a vector's mass is never spent, which covers all rounding errors.
+RESERVE = 1e-10
+
+# The types in which components can travel, with their bytes and the sizes that they hold.
+_CARRIERS = (("smallint", 2, 2**15), ("int", 4, 2**31), ("double", 8, float("inf")))
 _LONG = np.iinfo(np.int64)
 
 
@@ -43,16 +47,18 @@ def top_inner_products(
     take no part. A shorter vector is padded with zeros, and a score beyond BIGINT saturates.
     Repeated candidates each count, and queries that share an id share one ranking.
 
-    Neither side is broadcast. A task holds one block of each, of about ``block_values`` components.
+    Neither side is broadcast. A task holds about ``block_values`` components of candidates, and up
+    to four times as many of queries. Components travel in the narrowest type that holds them.
     """
-    asked, offered = _quantized(queries, scale, distinct=True), _quantized(candidates, scale)
+    if k < 1:
+        raise ValueError("k must be at least 1")
     spark = queries.sparkSession
-
-    def blocks_in(rows: DataFrame) -> int:
-        return (rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // block_values + 1
-
-    down = blocks_in(asked)
-    across = max(blocks_in(offered), spark.sparkContext.defaultParallelism // down)
+    asked, asked_values, value_bytes = _narrowed(_quantized(queries, scale, distinct=True))
+    offered, offered_values, _ = _narrowed(_quantized(candidates, scale))
+    across = offered_values // block_values + 1
+    # Bounds work best on many candidates, so idle cores are given work by dividing the queries.
+    idle = spark.sparkContext.defaultParallelism // across
+    down = max(asked_values * value_bytes // (8 * block_values) + 1, idle)
 
     def dealt(blocks: int) -> Column:
         return F.pmod(F.xxhash64("row"), blocks).cast("int")
@@ -89,6 +95,14 @@ def _quantized(rows: DataFrame, scale: int, distinct: bool = False) -> DataFrame
     return materialize(usable.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _narrowed(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The rows with the narrowest vectors possible, their components, and the bytes of each."""
+    largest = F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")))
+    values, size = (each or 0 for each in rows.agg(F.sum(F.size("vector") + 1), largest).first())
+    kind, value_bytes, _ = next(carrier for carrier in _CARRIERS if size < carrier[2])
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{kind}>")), values, value_bytes
+
+
 def _floor(value: Column) -> Column:
     """The floor as a double. Spark's own is a BIGINT; doubles too large for one are whole."""
     return F.when(F.abs(value) < 2.0**53, F.floor(value).cast("double")).otherwise(value)
@@ -105,84 +119,78 @@ def _search_cell(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
+    values = vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), width), values.dtype)
+    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = values
     return matrix
 
 
 class VerticalBlock:
-    """Candidates stored dimension by dimension, the dimensions with the most mass first."""
+    """Candidates stored dimension by dimension, the longest first.
+
+    ``products`` counts how often a query's component has been multiplied with a candidate's.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        by_id = np.argsort(ids, kind="stable")
-        self._ids, self._vectors = ids[by_id], vectors[by_id]
-        heaviest = np.argsort(-np.square(vectors).sum(axis=0))
-        self._dimensions = np.array_split(heaviest, DIMENSION_BLOCKS)
-        self._columns = [
-            np.ascontiguousarray(self._vectors[:, dims].T) for dims in self._dimensions
-        ]
-        self._remaining = self._remaining_norms(self._vectors)
-
-    def _remaining_norms(self, vectors: np.ndarray) -> np.ndarray:
-        """Row ``i`` has each vector's norm over the dimension blocks from ``i`` on."""
-        masses = [np.square(vectors[:, dims]).sum(axis=1) for dims in self._dimensions]
-        return np.sqrt(np.cumsum([np.zeros(len(vectors)), *masses[::-1]], axis=0))[::-1]
-
-    def search(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[np.ndarray]:
-        """Arrays whose three rows hold query ids, their ``k`` best candidates and the scores."""
-        for start in range(0, len(ids), QUERIES_PER_STEP):
-            own, queries = (side[start : start + QUERIES_PER_STEP] for side in (ids, vectors))
-            query, candidate, score = self.survivors(own, queries, k)
-            score = self._as_integers(queries, query, candidate, score)
-            order = np.lexsort((~score, query))
-            ranks = arrays.places_of(arrays.bounds_of(np.bincount(query)))
-            best = order[ranks < k]
-            yield np.stack([own[query[best]], self._ids[candidate[best]], score[best]])
-
-    def survivors(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The (query, candidate, score) that no bound rules out, by query and candidate id."""
-        left = self._remaining_norms(queries)
-        rounding = 1e-9 * left[0] * self._remaining[0].max()
-        to_beat = np.full(len(ids), -np.finfo(float).max)
-        partial = np.where(ids[:, None] == self._ids, -np.inf, 0.0)
-        blocks = enumerate(zip(self._dimensions, self._columns), start=1)
-
-        for done, (dims, columns) in blocks:
-            partial += queries[:, dims] @ columns
-            if done % 2 == 0:
-                reached = self._kth_of_leaders(queries, partial, k)
-                to_beat = np.maximum(to_beat, reached - rounding)
-                alive = partial + np.outer(left[done], self._remaining[done]) >= to_beat[:, None]
-                if alive.mean() < COMPACT_BELOW:
-                    break
-
-        query, candidate = np.nonzero(alive)
-        score = partial[alive]
-        for done, (dims, columns) in blocks:
-            score += np.einsum("pd,dp->p", queries[:, dims][query], columns[:, candidate])
-            alive = score + left[done][query] * self._remaining[done][candidate] >= to_beat[query]
-            query, candidate, score = query[alive], candidate[alive], score[alive]
-        return query, candidate, score
-
-    def _kth_of_leaders(self, queries: np.ndarray, partial: np.ndarray, k: int) -> np.ndarray:
-        """A score that ``k`` candidates reach, from scoring in full those that lead so far."""
-        seeds = min(SEEDS_PER_RESULT * k, len(self._ids))
-        if seeds < k:
-            return np.full(len(queries), -np.inf)
-        leaders = np.argpartition(partial, -seeds, axis=1)[:, -seeds:]
-        scores = np.stack([self._vectors[own] @ query for own, query in zip(leaders, queries)])
-        scores[np.isneginf(np.take_along_axis(partial, leaders, axis=1))] = -np.inf
-        kth = np.partition(scores, -k, axis=1)[:, -k]
-        # Scores that saturate tie, whatever they would have been.
-        return np.where(kth <= _LONG.min, -np.inf, np.minimum(kth, _LONG.max))
-
-    def _as_integers(
-        self, queries: np.ndarray, query: np.ndarray, candidate: np.ndarray, score: np.ndarray
-    ) -> np.ndarray:
+        masses = np.square(vectors, dtype=float).sum(axis=1)
+        order = np.lexsort((ids, -masses))
+        self._ids, self._masses = ids[order], masses[order]
+        self._columns = np.ascontiguousarray(vectors[order].T, float)
+        self.products = 0
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """Arrays whose three rows hold a query's id, its ``k`` best candidates and their scores."""
+        for own, query in zip(ids, queries):
+            best = self._best(own, query.astype(float), k)
+            yield np.vstack([np.full(best.shape[1], own), best])
+
+    def _best(self, own: int, query: np.ndarray, k: int) -> np.ndarray:
+        blocks = np.array_split(np.argsort(-np.abs(query)), DIMENSION_BLOCKS)
+        spent = np.cumsum([0, *(query[dims] @ query[dims] for dims in blocks)])
+        norms_left = np.sqrt(spent[-1] * (1 + RESERVE) - spent)
+        best, to_reach, start = np.empty((2, 0), np.int64), -np.inf, 0
+        while start < len(self._ids):
+            end = start + min(CHUNK_GROWTH * max(start, k), MAX_CHUNK)
+            chunk = start + np.flatnonzero(self._ids[start:end] != own)
+            alive, scores = self._survivors(query, blocks, norms_left, chunk, to_reach)
+            best = np.hstack([best, [self._ids[alive], self._as_integers(query, alive, scores)]])
+            best, start = best[:, np.lexsort((best[0], ~best[1]))[:k]], end
+            # Scores that saturate tie, however low they would have been.
+            if best.shape[1] == k and best[1, -1] > _LONG.min:
+                to_reach = float(best[1, -1])
+        return best
+
+    def _survivors(
+        self,
+        query: np.ndarray,
+        blocks: list[np.ndarray],
+        norms_left: np.ndarray,
+        alive: np.ndarray,
+        to_reach: float,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the candidates ``alive`` that no bound rules out, and their whole scores."""
+        scores, masses_left = np.zeros(len(alive)), self._masses[alive] * (1 + RESERVE)
+        for dims, norm_left in zip([*blocks, None], norms_left):
+            hopeful = np.flatnonzero(~(upper_bounds(scores, masses_left, norm_left) < to_reach))
+            alive, scores, masses_left = alive[hopeful], scores[hopeful], masses_left[hopeful]
+            if dims is None or not len(alive):
+                break
+            values = self._columns.take(dims[:, None] * len(self._ids) + alive)
+            scores += query[dims] @ values
+            masses_left -= np.einsum("dc,dc->c", values, values)
+            self.products += values.size
+        return alive, scores
+
+    def _as_integers(self, query: np.ndarray, alive: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Doubles hold sums below 2**53 exactly. Larger ones are redone in Python's integers."""
-        large = np.linalg.norm(queries, axis=1)[query] * self._remaining[0][candidate] >= 2.0**52
-        exact = np.where(large, 0, score).astype(np.int64)
-        for pair in np.flatnonzero(large):
-            products = zip(queries[query[pair]], self._vectors[candidate[pair]])
-            exact[pair] = min(max(sum(int(a) * int(b) for a, b in products), _LONG.min), _LONG.max)
+        small = query @ query * self._masses[alive] < 2.0**104
+        exact = np.where(small, scores, 0).astype(np.int64)
+        for large in np.flatnonzero(~small):
+            products = zip(query, self._columns[:, alive[large]])
+            exact[large] = min(max(sum(int(a) * int(b) for a, b in products), _LONG.min), _LONG.max)
         return exact
+
+
+def upper_bounds(scores: np.ndarray, masses_left: np.ndarray, norm_left: float) -> np.ndarray:
+    """The most that partial scores can come to, given what is left of candidates and query."""
+    return scores + norm_left * np.sqrt(masses_left)
