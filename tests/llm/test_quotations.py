@@ -2,9 +2,12 @@
 
 import random
 import textwrap
+from itertools import pairwise
+
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, prose, records, table
-from tests.support import tuples, without_broadcasts
+from tests.support import stage_metric, tuples, without_broadcasts
 from waybill.llm import quotations
 from waybill.llm.quotations import build_conversations
 
@@ -35,8 +38,11 @@ def test_interleaved_trees_and_a_long_chain_are_rebuilt(spark, monkeypatch):
     assert {
         r.message_id: (r.conversation_id, r.turn, r.parent_id, r.text) for r in rows
     } == expected
-    order = [(-row.conversation_id, row.turn, -row.message_id) for row in rows]
-    assert order == sorted(order)
+    order = [(-row.conversation_id, row.branch, row.turn) for row in rows]
+    assert order == sorted(set(order))
+    for before, row in pairwise(rows):
+        assert (row.parent_id == before.message_id) == (row.branch == before.branch)
+    assert len({row.branch for row in rows}) > len({row.conversation_id for row in rows})
 
 
 def test_sentences_repeated_in_between_still_count_for_their_first_holder(spark):
@@ -50,7 +56,9 @@ def test_sentences_repeated_in_between_still_count_for_their_first_holder(spark)
     assert links == [(0, 0), (7, 0), (2, 2)]
 
 
-def test_parents_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("searches", [quotations.SEARCHES_PER_QUOTE, 2])
+def test_parents_equal_those_of_comparing_all_pairs(spark, monkeypatch, searches):
+    monkeypatch.setattr(quotations, "SEARCHES_PER_QUOTE", searches)
     monkeypatch.setattr(quotations, "MESSAGES_PER_BLOCK", 16)
     rng = random.Random(0)
     stock = [f"s{n:02}" + "x" * rng.choice([0, 3, 20]) for n in range(60)]
@@ -65,8 +73,9 @@ def test_parents_equal_those_of_comparing_all_pairs(spark, monkeypatch):
         messages.append((n, n, "user", "\n".join(lines)))
         expected[n] = (None, None)
         for depth in (2, 1):
-            held = [(len("".join(message[depth] & levels[m][0])), m) for m in range(n)]
-            size, parent = max(held, default=(0, None))
+            quote, originals = message[depth], enumerate(own for own, *_ in levels[:n])
+            held = [(len("".join(quote & own)), quote == own, m) for m, own in originals]
+            size, _, parent = max(held, default=(0, False, None))
             if size >= 0.3 * len("".join(message[depth])):
                 expected[n] = (parent, depth)
 
@@ -91,12 +100,54 @@ def test_inline_replies_missing_parents_and_weak_evidence(spark):
     assert [(row["parent_id"], row["quote_depth"], row["text"]) for row in rows[1:5]] == [
         (0, 1, "No.\n\nBo has it."),
         (0, 2, "Noted."),
-        (None, None, "Bo wrote:\nnothing yet\n\nUnrelated."),
-        (None, None, "Too early."),
+        (None, None, texts[3]),
+        (None, None, texts[4]),
     ]
     assert rows[0]["chat"] == f"<|im_start|>user\n{texts[0]}<|im_end|>\n"
 
 
+def test_only_quotes_and_their_attributions_are_removed(spark):
+    quote, code = "> Is the depot open?", "Run this:\n>>> import os\n>>> os.getcwd()"
+    answer = "Yes, from nine to five, and Bo has the key."
+    expected = {
+        "Is the depot open?": "Is the depot open?",
+        f"{answer} On Monday Ada wrote:\n{quote}": answer,
+        f"On Sunday it is shut. Ada Byron wrote:\r\n\r\n{quote}": "On Sunday it is shut.",
+        f"On Jan. 5 at 9:30 a.m. Ada <ada@mail.test> wrote:\n{quote}\nYes.": "Yes.",
+        f"I doubt all that Ada wrote:\n{quote}": "I doubt all that Ada wrote:",
+        "Agreed.\nAda wrote:\n> Something that the archive lost.": "Agreed.",
+        code: code,
+        f"{quote}\n{code}": code,
+        f"It works.\n{textwrap.indent(code, '> ')}": "It works.",
+    }
+    messages = table(spark, MESSAGES, [(n, n, "user", text) for n, text in enumerate(expected)])
+    rows = records(build_conversations(messages), "message_id")
+    assert [row["text"] for row in rows] == list(expected.values())
+    assert [row["parent_id"] for row in rows] == [None, 0, 0, 0, 0, None, None, 0, 7]
+
+
+def test_a_quote_of_ten_thousand_common_sentences_finds_its_best_source(spark):
+    said = [f"Item {n}." for n in range(10_000)]
+    texts = [said[1:], said[:-100], said[200:], ["Noted.\n>", *said]]
+    messages = table(spark, MESSAGES, [(n, n, "user", " ".join(t)) for n, t in enumerate(texts)])
+    reply = records(build_conversations(messages), "message_id")[-1]
+    assert (reply["parent_id"], reply["text"]) == (0, "Noted.")
+
+
+def test_replies_of_stock_sentences_take_work_in_proportion_to_their_number(spark):
+    def rows_stored(count: int) -> int:
+        rng = random.Random(0)
+        own = [" ".join(f"Phrase {n}." for n in rng.sample(range(60), 4)) for _ in range(count)]
+        texts = [text + f"\n{quoted(own[n - 1])}" * (n % 2) for n, text in enumerate(own)]
+        messages = table(spark, MESSAGES, [(n, n, "user", text) for n, text in enumerate(texts)])
+        with stage_metric(spark, "outputRecords") as stages:
+            turns = build_conversations(messages.withColumn("sent_at", messages.sent_at % 2))
+            assert turns.where("turn > 0").count() == count // 2
+        return sum(stages)
+
+    assert rows_stored(4000) < 4.5 * rows_stored(1000)
+
+
 def test_odd_rows_clashing_names_and_no_rows(spark):
     rows = [(None, None, None, text, 9) for text in [*ODD_TEXTS, ">" * 5000 + " deep"]]
     rows += [

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.llm.corpus import whole_text
-from waybill.llm.expressions import let
-from waybill.operators.joins import lookup
+from waybill.llm.expressions import let, total
+from waybill.operators.groups import with_group_stats
+from waybill.operators.joins import lookup, resolve_keys
 from waybill.operators.numbering import number_rows
 from waybill.operators.windows import Running, max_before, sum_before, with_running
 from waybill.runtime import materialize
@@ -18,11 +19,22 @@ from waybill.runtime import materialize
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 DEFAULT_ROLE = "user"
 MESSAGES_PER_BLOCK = 4096
+# A quote with more sentences than this seeks rival sources for several of them at a time.
+SEARCHES_PER_QUOTE = 32
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)++ ?"
-_ATTRIBUTION = r"(?:wrote|writes|schrieb|a écrit|escribió)[^.!?:]{0,80}:\s*$"
+_STRETCHES = r"(?dm)(?:^[ \t]*+>.*+\n?)++|(?:^(?![ \t]*+>).*+\n?)++"
 _SENTENCE_BREAK = r"(?<=[.!?])\s|\n[ \t]*\n"
 
+# An attribution is a last sentence of a time or a sender, a verb of writing and a colon.
+_WROTE = r"(?:wrote|writes|schrieb|a écrit|escribió)[^.!?:\n]{0,80}:\s*\z"
+_TIME = (
+    r"(?:On|At|Earlier|Yesterday|Today|Am|Le|El)\b"
+    r"(?:(?![!?]|(?<=[\p{L}\d]{2})\. +\p{Lu}).){0,200}"
+)
+_SENDER = r"""(?:(?:["<\p{Lu}][^\s,!?]*+|[^\s@]++@\S++)(?<![\p{L}\d]{2}\.) ){1,5}|[^\s.,!?]++ """
+_ATTRIBUTION = rf"(?m)(?:^[ \t]*+|(?<=[.!?]) ++)(?:{_TIME}|{_SENDER}){_WROTE}"
+
 
 def parse_quotes(text: Column) -> Column:
     """A text's lines as ``depth`` and ``content``, less attributions such as "Ada wrote:"."""
@@ -34,11 +46,12 @@ def parse_quotes(text: Column) -> Column:
         )
 
     def without_attributions(lines: Column) -> Column:
-        def introduces_quote(line: Column, at: Column) -> Column:
-            following = (F.get(lines, at + step)["depth"] for step in (0, 1, 2))
-            return (F.greatest(*following) > line["depth"]) & line["content"].rlike(_ATTRIBUTION)
+        def shortened(line: Column, at: Column) -> Column:
+            following = (F.get(lines, at + step)["depth"] for step in (1, 2))
+            rest = line.withField("content", F.regexp_replace(line["content"], _ATTRIBUTION, ""))
+            return F.when(F.greatest(*following) > line["depth"], rest).otherwise(line)
 
-        return F.filter(lines, lambda line, at: ~introduces_quote(line, at))
+        return F.transform(lines, shortened)
 
     return let(F.transform(F.split(text, r"\r?\n"), parsed), without_attributions)
 
@@ -49,43 +62,95 @@ def build_conversations(
     """One row per message, without its quotes, sorted into conversations in the order of replies.
 
     ``messages`` has ``message_id``, ``sent_at``, ``role`` and ``text``; other columns are ignored.
-    A message's ``parent_id`` is the earlier message that holds the most of its outermost quote, and
-    ``min_share`` of it at least; of several that hold as much, the latest. If that source is
-    missing, the next level links it to the nearest known ancestor; ``quote_depth`` says which did.
-    ``conversation_id`` is the id of the first message, ``turn`` counts the replies since then, and
-    ``chat`` is role and text in ``turn_template``. No row holds a whole conversation, so one may be
-    of any size.
+    A message's ``parent_id`` is the earlier message whose own words are exactly its outermost quote,
+    or else the one that holds the most of it, and ``min_share`` at least; of several, the latest. If
+    that source is missing, the next level links it to the nearest known ancestor; ``quote_depth``
+    says which did. ``conversation_id`` is the id of the first message and ``turn`` counts the
+    replies since then. A first reply continues its parent's ``branch`` and every other opens one;
+    rows come branch by branch. ``chat`` is role and text in ``turn_template``. No row holds a whole
+    conversation, so one may be of any size.
+
+    Lines that start with ``>`` are removed only if they are introduced as someone's writing, or if
+    ``min_share`` of one of their levels was said before. Others, such as code after a prompt, stay.
+    Of an introducing line only the attribution goes.
 
     Messages without a time come last, and ties go by id, then by hash. Every row is a message of
     its own, even if repeated or without an id; of identical originals the latest is the parent.
-    A null or empty text starts a conversation, and a null role is rendered as ``user``.
+    A null or empty text starts a conversation, and a null role is rendered as ``user``. Texts may
+    have any length: a quote costs its length for each source that it is held against.
     """
     given = messages.select("sent_at", "message_id", "role", whole_text().alias("text"))
     given = given.withColumn("content", F.xxhash64("role", "text"))
-    lines = F.col("lines")
     parsed = materialize(
-        number_rows(given, ["sent_at", "message_id", "content"], "message")
-        .withColumn("lines", parse_quotes(F.col("text")))
-        .select(
+        number_rows(materialize(given), ["sent_at", "message_id", "content"], "message").select(
             "message",
             "message_id",
             "role",
-            _own_text(lines).alias("text"),
-            _passages(lines).alias("passages"),
+            _parts(F.col("text")).alias("parts"),
+            let(parse_quotes(F.col("text")), _passages).alias("passages"),
         )
     )
-    parents = materialize(_parents(parsed, min_share))
+    quotes = materialize(_quotes(parsed.select("message", F.inline("passages")), min_share))
+    parents = materialize(_parents(parsed, quotes))
     starts = parsed.select(F.col("message").alias("root"), F.col("message_id").alias("first_id"))
     replies = lookup(_climb_to_roots(parents), starts, "root").join(parents, "message")
-    turns = parsed.join(replies, "message", "left").select(
-        "message",
-        F.coalesce("root", "message").alias("root"),
-        F.nvl2("root", "first_id", "message_id").alias("conversation_id"),
-        F.coalesce("turn", F.lit(0)).alias("turn"),
-        *("message_id", "parent_id", "quote_depth", "role", "text"),
+
+    doubtful = parsed.where(F.size(F.array_compact("parts.doubt")) > 0).select("message")
+    said = F.flatten(F.collect_list("sentences.passage")).alias("said")
+    echoes = quotes.join(doubtful, "message", "semi").groupBy("message").agg(said)
+    turns = (
+        parsed.join(replies, "message", "left")
+        .join(echoes, "message", "left")
+        .select(
+            F.coalesce("root", "message").alias("root"),
+            F.nvl2("root", "first_id", "message_id").alias("conversation_id"),
+            F.coalesce("branch", "root", "message").alias("branch"),
+            F.coalesce("turn", F.lit(0)).alias("turn"),
+            *("message_id", "parent_id", "quote_depth", "role"),
+            _own_text(F.col("parts"), F.col("said"), min_share).alias("text"),
+        )
     )
     chat = F.format_string(turn_template, F.coalesce("role", F.lit(DEFAULT_ROLE)), "text")
-    return turns.orderBy("root", "turn", "message").drop("root", "message").withColumn("chat", chat)
+    return turns.orderBy("root", "branch", "turn").drop("root").withColumn("chat", chat)
+
+
+def _parts(text: Column) -> Column:
+    """A text's stretches with and without quote marks, as ``text``, less the introduced quotes.
+
+    A stretch with marks that nothing introduces has its passages as ``doubt``.
+    """
+
+    def judged(stretches: Column) -> Column:
+        def part(stretch: Column, at: Column) -> Column:
+            marked, introduced = stretch.rlike(_QUOTE_MARKS), F.get(stretches, at - 1).rlike(_WROTE)
+            shown = (
+                F.when(marked & introduced, "\n")
+                .when(marked | (at + 1 == F.size(stretches)), stretch)
+                .otherwise(F.regexp_replace(stretch, _ATTRIBUTION, "\n"))
+            )
+            passages = let(parse_quotes(stretch), _passages)
+            doubt = F.when(marked & ~introduced.eqNullSafe(True), passages)
+            return F.struct(shown.alias("text"), doubt.alias("doubt"))
+
+        return F.transform(stretches, part)
+
+    plain = F.replace(text, F.lit("\r\n"), F.lit("\n"))
+    return let(F.regexp_extract_all(plain, F.lit(_STRETCHES), 0), judged)
+
+
+def _own_text(parts: Column, said: Column, min_share: float) -> Column:
+    """The parts joined, but for the doubtful ones that turn out to have been ``said`` before."""
+
+    def shown(part: Column) -> Column:
+        def echoes(depth: Column) -> Column:
+            level = F.filter(part["doubt"], lambda passage: passage["depth"] == depth)
+            return _size_among(level, said) >= F.greatest(min_share * _size(level), F.lit(1))
+
+        is_quote = F.exists(F.array_distinct(part["doubt"]["depth"]), echoes)
+        return F.when(is_quote, "\n").otherwise(part["text"])
+
+    joined = F.array_join(F.transform(parts, shown), "")
+    return F.btrim(F.regexp_replace(joined, r"\n{3,}", "\n\n"), F.lit("\n"))
 
 
 def _level(lines: Column, depth: Column | int) -> Column:
@@ -94,42 +159,76 @@ def _level(lines: Column, depth: Column | int) -> Column:
     return F.array_join(kept, "\n", null_replacement="")
 
 
-def _own_text(lines: Column) -> Column:
-    return F.btrim(F.regexp_replace(_level(lines, 0), r"\n{3,}", "\n\n"), F.lit("\n"))
-
-
 def _passages(lines: Column) -> Column:
-    """The different sentences of each level, as ``depth``, ``passage`` (a hash) and ``size``."""
+    """The different sentences of each level, as ``depth``, ``passage`` (a hash) and ``size``.
+
+    One more, of size 0, stands for all of a level's sentences together.
+    """
 
     def of_level(depth: Column) -> Column:
+        def passage(content: Column, size: Column) -> Column:
+            named = depth.alias("depth"), F.xxhash64(content).alias("passage"), size.alias("size")
+            return F.struct(*named)
+
+        def with_whole(each: Column) -> Column:
+            whole = passage(F.sort_array(each["passage"]), F.lit(0))
+            return F.when(F.size(each) > 0, F.array_append(each, whole)).otherwise(each)
+
         sentences = F.split(F.lower(_level(lines, depth)), _SENTENCE_BREAK)
         plain = F.transform(sentences, lambda text: F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))
-        return F.transform(
-            F.array_distinct(F.array_remove(plain, "")),
-            lambda text: F.struct(
-                depth.alias("depth"),
-                F.xxhash64(text).alias("passage"),
-                F.length(text).alias("size"),
-            ),
-        )
+        different = F.array_distinct(F.array_remove(plain, ""))
+        return let(F.transform(different, lambda text: passage(text, F.length(text))), with_whole)
 
     return F.flatten(F.transform(F.array_distinct(lines["depth"]), of_level))
 
 
-def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
-    """For each ``message`` that has one, its ``parent`` with ``parent_id`` and ``quote_depth``.
+def _quotes(passages: DataFrame, min_share: float) -> DataFrame:
+    """Each quote with the size ``needed`` of a source, and its ``sentences`` that were said before.
+
+    They come rarest first, each with the number of its earlier ``holders`` and the ``latest`` one.
+    ``verbatim`` is the latest earlier message whose own words are exactly the quote.
+    """
+    holder = F.when(F.col("depth") == 0, F.col("message"))
+    traced = _look_back(
+        passages, "passage", holders=sum_before(F.isnotnull(holder)), latest=max_before(holder)
+    )
+    is_whole = F.col("size") == 0
+    sentence = F.struct("holders", "passage", "size", "latest")
+    known = F.when(F.isnotnull("latest") & ~is_whole, sentence)
+    return (
+        traced.where(F.col("depth") > 0)
+        .repartition("message")
+        .groupBy("message", "depth")
+        .agg(
+            (min_share * F.sum("size")).alias("needed"),
+            F.sort_array(F.collect_list(known)).alias("sentences"),
+            F.max(F.when(is_whole, F.col("latest"))).alias("verbatim"),
+        )
+    )
+
+
+def _parents(parsed: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each ``message`` that has one, its ``parent`` with ``parent_id`` and ``quote_depth``."""
+    sources = quotes.select("message", "depth", F.col("verbatim").alias("parent")).dropna()
+    partial = quotes.where(F.isnull("verbatim") & (_size(F.col("sentences")) >= F.col("needed")))
+    if not partial.isEmpty():
+        own = F.filter("passages", lambda passage: passage["depth"] == 0)["passage"]
+        originals = parsed.select(F.col("message").alias("parent"), own.alias("held"))
+        sources = sources.union(_best_holders(partial, originals))
+    outermost = sources.groupBy("message").agg(
+        F.min_by("parent", "depth").alias("parent"), F.min("depth").alias("quote_depth")
+    )
+    ids = parsed.select(F.col("message").alias("parent"), F.col("message_id").alias("parent_id"))
+    return lookup(materialize(outermost), ids, "parent")
+
+
+def _best_holders(quotes: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``message``, ``depth`` and ``parent`` of the quotes that some original holds enough of.
 
     The result is that of comparing each quote with every earlier message. The latest holders of its
     rarest sentences are scored first, which settles most quotes. Other holders of a sentence are
     scored wherever they could still win, so a common greeting seldom needs that search.
     """
-    passages = parsed.select("message", F.inline("passages"))
-    own = F.filter("passages", lambda passage: passage["depth"] == 0)["passage"]
-    originals = parsed.select(
-        F.col("message").alias("parent"), F.col("message_id").alias("parent_id"), own.alias("held")
-    )
-    quotes = materialize(_quotes(passages, min_share))
-
     sentences = F.col("sentences")
     rarest = F.filter(sentences, lambda sentence: sentence["holders"] == sentences[0]["holders"])
     proposed = quotes.withColumn("parent", F.explode(F.array_distinct(rarest["latest"])))
@@ -143,63 +242,43 @@ def _parents(parsed: DataFrame, min_share: float) -> DataFrame:
         scored.drop("sentences")
         .unionByName(_rivals(scored, originals))
         .where(F.col("best.size") >= F.col("needed"))
-        .groupBy("message")
-        .agg(
-            F.max_by("best", F.struct(-F.col("depth"), "best")).alias("best"),
-            F.min("depth").alias("quote_depth"),
-        )
-        .select("message", "best.parent", "best.parent_id", "quote_depth")
-    )
-
-
-def _quotes(passages: DataFrame, min_share: float) -> DataFrame:
-    """Each quote with the size ``needed`` of a source, and its ``sentences`` that were said before.
-
-    They come rarest first, each with the number of its earlier ``holders`` and the ``latest`` one.
-    """
-    holder = F.when(F.col("depth") == 0, F.col("message"))
-    traced = _look_back(
-        passages, "passage", holders=sum_before(F.isnotnull(holder)), latest=max_before(holder)
-    )
-    sentence = F.when(F.isnotnull("latest"), F.struct("holders", "passage", "size", "latest"))
-    return (
-        traced.where(F.col("depth") > 0)
-        .repartition("message")
         .groupBy("message", "depth")
-        .agg(
-            (min_share * F.sum("size")).alias("needed"),
-            F.sort_array(F.collect_list(sentence)).alias("sentences"),
-        )
+        .agg(F.max("best")["parent"].alias("parent"))
     )
 
 
 def _rivals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
-    """The ``best`` earlier holder of each sentence whose holders could beat their quote's ``best``.
+    """The ``best`` earlier holder of the sentences whose holders could beat their quote's ``best``.
 
     A rival is found through the rarest quoted sentence that it holds, so only that sentence and the
     commoner ones can count for it. Quotes that agree in those share one search: the holders of a
     footer are scored once for all of them, and each quote reads off the best up to its own time.
     """
+    length = F.size("sentences")
+    stride = F.ceil(length / SEARCHES_PER_QUOTE).cast("int")
+    probes = F.filter(F.slice("sentences", "at", stride), lambda sentence: sentence["holders"] > 1)
     onward = F.transform(
-        F.slice("sentences", F.col("at") + 1, F.size("sentences")),
-        lambda sentence: sentence.dropFields("holders", "latest"),
+        F.slice("sentences", "at", length), lambda sentence: sentence.dropFields("holders", "latest")
     )
     reach, lead = _size(F.col("wanted")), F.col("best.size")
-    could_win = (reach > lead) | ((reach == lead) & (F.col("latest") > F.col("best.parent")))
+    is_later = F.array_max("probes.latest") > F.col("best.parent")
+    could_win = (reach >= F.col("needed")) & ((reach > lead) | ((reach == lead) & is_later))
     quote = ("message", "depth", "needed")
     asked = materialize(
-        quotes.select("*", F.posexplode("sentences").alias("at", "sentence"))
-        .where(F.col("sentence.holders") > 1)
-        .select(*quote, "best", "sentence.*", F.sort_array(onward).alias("wanted"))
-        .where(could_win & (reach >= F.col("needed")))
-        .select(*quote, "passage", "wanted", F.xxhash64("passage", "wanted").alias("search"))
+        quotes.where(length > 0)
+        .withColumn("at", F.explode(F.sequence(F.lit(1), length, stride)))
+        .select(*quote, "best", probes.alias("probes"), F.sort_array(onward).alias("wanted"))
+        .where((F.size("probes") > 0) & could_win)
+        .select(*quote, F.col("probes.passage").alias("probes"), "wanted")
+        .withColumn("search", F.xxhash64("probes", "wanted"))
     )
-    searches = asked.select("search", "passage", "wanted").distinct()
+    searches = materialize(asked.select("search", "probes", "wanted").dropDuplicates(["search"]))
+    sought = searches.select("search", F.explode("probes").alias("passage"))
     holders = originals.select("parent", F.explode("held").alias("passage"))
+    met = materialize(lookup(holders, sought, "passage", "inner").drop("passage").distinct())
+    sides = {"search": searches.drop("probes"), "parent": originals}
     found = materialize(
-        holders.join(searches, "passage")
-        .join(originals, "parent")
-        .select(
+        resolve_keys(met, sides).select(
             "search",
             F.col("parent").alias("message"),
             F.lit(0).alias("depth"),
@@ -220,23 +299,42 @@ def _look_back(rows: DataFrame, by: str, **columns: Running) -> DataFrame:
 
 def _source(sentences: Column) -> Column:
     """An original with the ``size`` of those sentences that it holds. Better ones sort higher."""
-    shared = F.filter(sentences, lambda sentence: F.array_contains("held", sentence["passage"]))
-    return F.struct(_size(shared).alias("size"), "parent", "parent_id")
+    return F.struct(_size_among(sentences, F.col("held")).alias("size"), "parent")
 
 
 def _size(sentences: Column) -> Column:
-    return F.aggregate(sentences["size"], F.lit(0), lambda total, size: total + size)
+    return total(sentences["size"])
+
+
+def _size_among(sentences: Column, passages: Column) -> Column:
+    """The size of those sentences that are among ``passages``, in time linear in both."""
+
+    def summed(shared: Column) -> Column:
+        sizes = F.map_from_arrays(sentences["passage"], sentences["size"])
+        marks = F.map_from_arrays(shared, shared)
+        both = F.map_zip_with(sizes, marks, lambda _, size, mark: F.nvl2(mark, size, F.lit(0)))
+        return total(F.map_values(both))
+
+    return let(F.array_intersect(sentences["passage"], passages), summed)
 
 
 def _climb_to_roots(parents: DataFrame) -> DataFrame:
-    """The ``root`` and ``turn`` of every reply. Each pass doubles the distance climbed."""
-    paths = parents.selectExpr("message", "parent AS root", "1L AS turn", "false AS done")
+    """Every reply's ``root`` and ``turn``, and the reply, if any, that opened its ``branch``.
+
+    Each pass doubles the distance climbed.
+    """
+    siblings = with_group_stats(parents, ["parent"], eldest=F.min("message"))
+    opened = "nullif(message, eldest) AS branch"
+    paths = materialize(
+        siblings.selectExpr("message", "parent AS root", "1L AS turn", opened, "false AS done")
+    )
     while not paths.where(~F.col("done")).isEmpty():
-        onward = paths.toDF("root", "further", "distance", "arrived")
+        onward = paths.toDF("root", "further", "distance", "fork", "arrived")
         climbed = lookup(paths.where(~F.col("done")), onward, "root").select(
             "message",
             F.coalesce("further", "root").alias("root"),
             (F.col("turn") + F.coalesce("distance", F.lit(0))).alias("turn"),
+            F.coalesce("branch", "fork").alias("branch"),
             F.coalesce("arrived", F.lit(True)).alias("done"),
         )
         paths = materialize(paths.where("done").unionByName(climbed).hint("rebalance", "message"))
