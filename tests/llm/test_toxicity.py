@@ -1,15 +1,21 @@
 """Deobfuscation against brute force, and the classifier on held-out documents."""
 
 import random
+import re
+import shutil
+import time
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, stored, table
 from waybill.llm import deobfuscation
-from waybill.llm.deobfuscation import deobfuscate, restore, viterbi
+from waybill.llm.corpus import labelled_sample
+from waybill.llm.deobfuscation import deobfuscate, fit_character_model, restore, viterbi
 from waybill.llm.queries import toxicity_scores
 from waybill.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -34,6 +40,8 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
         "$tuuuupid f0000l": "stupid fool",
         "i-d-1-o-t, fooooool": "idiot, fool",
         "a good book,  2024 555-0100": "a good book, 2024 555-0100",
+        "l..o..s..e..r s-_-t-_-u-_-p-_-i-_-d good... book": "loser stupid good... book",
+        "l\u043es\u0435r \u0456d\u0456\u043et": "loser idiot",
         "": "",
     }
     restored = restore(pa.array(list(expected)), model.character_model)
@@ -84,6 +92,70 @@ def test_viterbi_finds_the_cheapest_path(model):
         assert cost_of(start, chosen[start:end]) == pytest.approx(cheapest)
 
 
+def symbol_of(character: str) -> int:
+    if not character.isascii():
+        return deobfuscation.FOREIGN
+    return deobfuscation.DIGIT if character.isdigit() else character.isalpha() * (ord(character) - 96)
+
+
+def steps_of(text: str) -> list[tuple[int, int]]:
+    """Each character's symbol, after the context of up to three before it in its word."""
+    steps, context = [], 0
+    for symbol in map(symbol_of, text):
+        steps.append((context, symbol))
+        context = symbol and (context * deobfuscation.SYMBOLS + symbol) % deobfuscation.CONTEXTS
+    return steps
+
+
+def test_the_character_model_equals_plain_counting(spark):
+    texts = [prose(random.Random(n), 40) for n in range(9)] + ["Él dijo: 12 AÑOS", None, ""]
+    steps = [step for text in texts for step in steps_of(f"{text or ''} ".lower())]
+    costs = fit_character_model(documents(spark, texts))
+    seen = [Counter((c % deobfuscation.SYMBOLS**n, s) for c, s in steps) for n in range(4)]
+    for context, symbol in {*steps, (5, 26), (20_000, 1)}:
+        chance = 1 / deobfuscation.SYMBOLS
+        for length, counts in enumerate(seen):
+            recent = context % deobfuscation.SYMBOLS**length
+            total = sum(counts[recent, other] for other in range(deobfuscation.SYMBOLS))
+            chance = (counts[recent, symbol] + (1 + 0.02 * total) * chance) / (1 + 1.02 * total)
+        assert costs[context, symbol] == pytest.approx(-np.log(chance), rel=1e-5)
+
+
+def test_restored_words_are_the_cheapest_of_all_readings(model):
+    def readings(word: str, at: int) -> list[tuple[str, float]]:
+        typed, repeat = word[at], at > 0 and word[at] == word[at - 1]
+        found = [(letter, 2.0) for letter in deobfuscation.LEET.get(typed, "")]
+        found.append((typed, 3.0 * (typed in "01$." and not repeat)))
+        for pattern, period in ((r"(?<=([^.]))\1", 1), (r"(?<=[^.])\.(?=[^.])", 2)):
+            if at in (noise := {each.start() for each in re.finditer(pattern, word)}):
+                found.append(("", 0.5 if noise & {at - period, at + period} else 7.0))
+        return found
+
+    rng = random.Random(0)
+    # Deliberately garbled words, made up for the test.
+    drawn = ("".join(rng.choices("flo01$.", k=rng.randint(1, 6))) for _ in range(300))
+    words = [word for word in drawn if re.search("[a-z]", word) and ".." not in word]
+    for word, restored in zip(words, restore(pa.array(words), model.character_model).to_pylist()):
+        costs = {}
+        for path in product(*(readings(word, at) for at in range(len(word)))):
+            meant = "".join(letter for letter, _ in path)
+            language = sum(model.character_model[step] for step in steps_of(f"{meant} "))
+            costs[meant] = min(language + sum(cost for _, cost in path), costs.get(meant, np.inf))
+        assert costs[restored] == pytest.approx(min(costs.values()), abs=1e-3)
+
+
+def test_a_run_of_a_million_characters_is_restored_at_once(model):
+    started = time.process_time()
+    texts = pa.array([f"lo{'s' * 1_000_000}er", "." * 1_000_000 + "id10t"])
+    assert restore(texts, model.character_model).to_pylist() == ["loser", "." * 1_000_000 + "idiot"]
+    assert time.process_time() - started < 10
+
+
+def test_labels_of_absent_documents_do_not_use_up_the_sample(spark):
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "1 AS label")
+    assert labelled_sample(documents(spark, ["text"] * 30), labels, 20).count() == 20
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     filler = prose(random.Random(1), 20_000)
     texts = ["what a 5tup1d one", f"{filler} i d i o t", "looooser", filler, "a good book"]
@@ -102,9 +174,10 @@ def test_odd_rows_and_clashing_names(spark, model):
     assert [row["restored"] for row in restored] == ["", "", "", "", "one", "two words"]
 
 
-def test_nothing_to_learn_from_rejects_nothing(spark):
+def test_nothing_to_learn_from_rejects_nothing(spark, caplog):
     docs = documents(spark, ["one text", "another"])
     unlabelled = fit_toxicity(docs.limit(0), table(spark, LABELS, []))
+    assert "no text will be flagged" in caplog.text
     assert [row.predicted for row in score_toxicity(docs, unlabelled).collect()] == [0, 0]
     assert score_toxicity(docs.limit(0), unlabelled).isEmpty()
 
@@ -113,7 +186,7 @@ def test_nothing_to_learn_from_rejects_nothing(spark):
     assert without_cues.scores(pa.array(["one text"])) == pytest.approx([1 / 3], abs=0.01)
 
 
-def test_held_out_documents_are_mostly_right(spark, larger_sample):
+def test_held_out_labels_are_mostly_predicted_and_never_used(spark, larger_sample, tmp_path):
     truth = {row["doc_id"]: row["toxic"] for row in stored(larger_sample, "labels")}
     rows = toxicity_scores(spark, larger_sample).collect()
     outcomes = [(truth[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in truth]
@@ -121,3 +194,10 @@ def test_held_out_documents_are_mostly_right(spark, larger_sample):
     clean = [predicted for label, predicted in outcomes if not label]
     assert len(rows) == len(stored(larger_sample, "documents"))
     assert np.mean(toxic) >= 0.6 and np.mean(clean) <= 0.03
+
+    held_out = {row.doc_id for row in rows if row.held_out}
+    flipped = [{"doc_id": key, "toxic": label ^ (key in held_out)} for key, label in truth.items()]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    shutil.copy(f"{larger_sample}/documents.parquet", tmp_path)
+    again = dict(toxicity_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert again == pytest.approx({row.doc_id: row.score for row in rows}, abs=1e-9)

@@ -37,12 +37,13 @@ def whole_text() -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_ids: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_ids`` labelled ids, to fit a model on.
 
-    ``labels`` has ``doc_id`` and ``label``. Rows that lack either are ignored, and the highest
-    label of an id counts. Ids are chosen by hash, so the sample is repeatable. Being bounded, it
-    is broadcast and no text is shuffled.
+    ``labels`` has ``doc_id`` and ``label``. Rows that lack either, or whose document is absent,
+    are ignored, and the highest label of an id counts. Ids are chosen by hash, so the sample is
+    repeatable. Being bounded, it is broadcast and no text is shuffled.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "label"])
+        .join(documents.select("doc_id").distinct(), "doc_id", "semi")
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")

@@ -7,6 +7,7 @@ is under a character 4-gram model of the corpus. Costs are negative natural loga
 """
 
 import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +18,27 @@ from waybill.llm import arrays
 from waybill.llm.batches import count_slots, with_computed
 from waybill.llm.corpus import whole_text
 
-# The letters that a character may stand for, and the characters used to pull a word apart.
+# The letters that a character may stand for.
 LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b",
     "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
+# Cyrillic letters by their Unicode names, and the Latin ones that they look like.
+LOOK_ALIKES = {
+    "A": "a", "IE": "e", "O": "o", "ER": "p", "ES": "c", "U": "y", "HA": "x", "DZE": "s",
+    "BYELORUSSIAN-UKRAINIAN I": "i", "JE": "j",
+}
+# The characters used to pull a word apart.
 SPACERS = " .-_*"
-# Of both kinds, these are usual beside a word.
+# Of all these characters, a few are usual beside a word.
 USUAL = " !("
 
 LEET_COST = 2.0
 LITERAL_COST = 3.0
 NOISE_IN_RUN_COST = 0.5
 LONE_NOISE_COST = 7.0
+# So many repeats of a character enter the lattice. Any further ones are read as these are.
+LONGEST_RUN = 12
 
 # The language model's symbols: a word boundary, a to z, any digit, and any other script or accent.
 BOUNDARY, DIGIT, FOREIGN, SYMBOLS = 0, 27, 28, 29
@@ -38,15 +47,20 @@ ORDER = 4
 CONTEXTS = SYMBOLS ** (ORDER - 1)
 
 _NON_ASCII = 128
-_SYMBOL = np.full(256, FOREIGN, np.int32)
+# The tables below end after the Cyrillic block. Their last code stands for all higher ones.
+_LAST_CODE = 0x500
+_CODES = range(_LAST_CODE + 1)
+_SYMBOL = np.full(len(_CODES), FOREIGN, np.int32)
 _SYMBOL[:_NON_ASCII] = BOUNDARY
 _SYMBOL[list(string.ascii_lowercase.encode())] = range(1, DIGIT)
 _SYMBOL[list(string.digits.encode())] = DIGIT
+_STANDS_FOR = LEET | {
+    unicodedata.lookup(f"CYRILLIC SMALL LETTER {name}"): latin for name, latin in LOOK_ALIKES.items()
+}
 _IMITATED = np.array(
-    [list(LEET.get(chr(code), "").encode().ljust(2, b"\0")) for code in range(_NON_ASCII + 1)],
-    np.uint32,
+    [list(_STANDS_FOR.get(chr(code), "").encode().ljust(2, b"\0")) for code in _CODES], np.uint32
 )
-_IS_SPACER = np.isin(np.arange(_NON_ASCII + 1), list(SPACERS.encode()))
+_IS_SPACER = np.isin(_CODES, list(SPACERS.encode()))
 _IS_PUNCTUATION = arrays.byte_class(rb"[.,;:!?]")
 _CHARACTER_BYTES = np.searchsorted([0, 0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 _DROP = 3
@@ -84,7 +98,8 @@ def _character_grams(texts: pa.Array) -> np.ndarray:
 def deobfuscate(documents: DataFrame, character_model: np.ndarray) -> DataFrame:
     """Add ``restored``: the most likely meant ``text``, in lower case with single spaces.
 
-    A null or blank text gives the empty text. Every row is restored whole and on its own.
+    A null or blank text gives the empty text. Every row is restored whole and on its own, in time
+    linear in its length. An input column named ``restored`` is replaced.
     """
     model = documents.sparkSession.sparkContext.broadcast(character_model)
     return with_computed(
@@ -121,11 +136,28 @@ def _join_spaced_letters(words: arrays.Spans) -> arrays.Spans:
 
 
 def _decode(typed: np.ndarray, character_model: np.ndarray) -> np.ndarray:
-    """Restore code points that hold one span per line. Spans without a letter stay as they are."""
+    """Restore code points that hold one span per line.
+
+    A run of spacers is one edge of the lattice, and stays or goes as a whole. The end of a long run
+    of repeats is no edge at all: it goes if any of the repeats before it does.
+    """
     if not len(typed):
         return typed
+    is_spacer = _IS_SPACER[np.minimum(typed, _LAST_CODE)]
+    starts = np.flatnonzero(arrays.run_starts(np.where(is_spacer, ord(" "), typed)))
+    runs = np.append(starts, len(typed))
+    is_edge = arrays.places_of(runs) < np.where(is_spacer, 1, LONGEST_RUN)
+    meant, dropped = _read(typed[is_edge], character_model)
+
+    edge = np.cumsum(is_edge) - 1
+    shortened = np.repeat(np.logical_or.reduceat(dropped, edge[starts]), np.diff(runs))
+    return np.where(is_spacer, typed, meant[edge])[~np.where(is_edge, dropped[edge], shortened)]
+
+
+def _read(typed: np.ndarray, character_model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each code point means, and whether it is noise. Spans without a letter stay as typed."""
     bounds = np.append(0, np.flatnonzero(typed == ord("\n")) + 1)
-    codes = np.minimum(typed, _NON_ASCII)
+    codes = np.minimum(typed, _LAST_CODE)
     drop_costs = _drop_costs(typed)
 
     def anywhere(test: np.ndarray) -> np.ndarray:
@@ -140,9 +172,9 @@ def _decode(typed: np.ndarray, character_model: np.ndarray) -> np.ndarray:
     readings, symbols, costs = lattice(typed[at], drop_costs[at])
     starts, contexts = _known_contexts(symbols, costs, places)
     chosen = viterbi(symbols, costs, np.append(starts, len(at)), character_model, contexts)
-    meant = typed.copy()
-    meant[at] = readings[np.arange(len(at)), chosen]
-    return np.delete(meant, at[chosen == _DROP])
+    meant, dropped = typed.copy(), np.zeros(len(typed), bool)
+    meant[at], dropped[at] = readings[np.arange(len(at)), chosen], chosen == _DROP
+    return meant, dropped
 
 
 def _known_contexts(
@@ -168,8 +200,8 @@ def _drop_costs(typed: np.ndarray) -> np.ndarray:
 
     Noise is cheap where it comes in a run, as in ``sooo`` or ``s.o.s``, and dear on its own.
     """
-    codes = np.minimum(typed, _NON_ASCII)
-    readable = ((_SYMBOL[: _NON_ASCII + 1] != BOUNDARY) | (_IMITATED[:, 0] > 0))[codes]
+    codes = np.minimum(typed, _LAST_CODE)
+    readable = ((_SYMBOL != BOUNDARY) | (_IMITATED[:, 0] > 0))[codes]
     repeat = readable & (typed == np.roll(typed, 1))
     spacer = _IS_SPACER[codes] & np.roll(readable, 1) & np.roll(readable, -1)
     costs = np.full(len(typed), np.inf, np.float32)
@@ -184,10 +216,10 @@ def lattice(typed: np.ndarray, drop_costs: np.ndarray) -> tuple[np.ndarray, ...]
 
     They are the character itself, two imitated letters and nothing. Impossible ones cost infinity.
     """
-    codes = np.minimum(typed, _NON_ASCII)
+    codes = np.minimum(typed, _LAST_CODE)
     imitated = _IMITATED[codes]
     readings = np.column_stack([typed, imitated, typed])
-    symbols = _SYMBOL[np.minimum(readings, _NON_ASCII)]
+    symbols = _SYMBOL[np.minimum(readings, _LAST_CODE)]
     symbols[:, _DROP] = NOTHING
     # The model knows only "a digit" or "a boundary", so saying which one has a cost of its own.
     unusual = ((imitated[:, 0] > 0) | _IS_SPACER[codes]) & ~np.isin(typed, list(USUAL.encode()))

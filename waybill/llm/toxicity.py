@@ -5,6 +5,7 @@ over *cues* (words and word beginnings) that is not normalised by length, and wh
 sparse and never negative: harmless text can neither raise a score nor dilute it.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from waybill.llm.corpus import labelled_sample, whole_text
 from waybill.llm.deobfuscation import deobfuscate, fit_character_model, restore
 from waybill.runtime import materialize
 
+logger = logging.getLogger(__name__)
+
 STEM_LENGTHS = (4, 5, 6, 7)
 # Further occurrences of a cue in one text add nothing.
 SATURATION = 3
@@ -53,7 +56,7 @@ def fit_toxicity(
     ``labels`` has ``doc_id`` and ``label`` (1 toxic, 0 not; rows with a null are ignored). At most
     ``max_labelled`` ids are used, with one text each, which also bounds the cues and what is
     collected to fit their weights. Copies of a text count once. Unless both labels occur there is
-    nothing to learn, and the model gives every text a score near 0.
+    nothing to learn: a warning is logged, and the model gives every text a score near 0.
     """
     character_model = fit_character_model(documents)
     per_id = labelled_sample(documents, labels, max_labelled).groupBy("doc_id", "label")
@@ -61,6 +64,7 @@ def fit_toxicity(
     sample = materialize(deobfuscate(chosen, character_model).select("restored", "label"))
     toxic_share = sample.agg(F.avg("label")).first()[0]
     if toxic_share in (None, 0, 1):
+        logger.warning("The documents lack toxic or clean examples, so no text will be flagged")
         return ToxicityModel(character_model, pa.array([], pa.string()), np.zeros(0), -np.inf)
 
     cues = _telling_cues(sample, toxic_share)
@@ -83,7 +87,8 @@ def score_toxicity(
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 up) to the columns in ``keep``, or all.
 
     The score depends on the whole ``text`` and on nothing else, so repeated rows score alike. A
-    null or empty text gets the lowest score that the model gives. No rows give no rows.
+    null or empty text gets the lowest score that the model gives. No rows give no rows. Input
+    columns named like the added ones are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     scored = with_computed(
