@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, records, stored, table
-from waybill.llm.license_notices import PHRASES, TEMPLATES
+from waybill.llm.license_notices import OVERRULED, PHRASES, TEMPLATES
 from waybill.llm.licenses import scan_licenses
 from waybill.llm.queries import license_findings
 
@@ -26,11 +26,15 @@ def scanned(doc_id: int, text: str | None, templates=TEMPLATES, percent: int = 9
     notices, first = [], 0
     for block in map(words_of, re.split(r"(?<=[.!?\n])\r?\n", text or "")):
         for label, template in templates:
-            wanted = set(words_of(template))
-            if 100 * len(wanted & set(block)) >= percent * len(wanted):
-                notices.append((first, len(block), label, len(wanted & set(block)) / len(wanted)))
+            wanted, stretch = set(words_of(template)), len(words_of(template)) * 3 // 2
+            starts = (at for at, word in enumerate(block) if word in wanted)
+            most = max((len(wanted & set(block[at : at + stretch])) for at in starts), default=0)
+            if 100 * most >= percent * len(wanted):
+                notices.append((first, len(block), label, most / len(wanted)))
         first += len(block)
     named = {label for _, label in places}
+    lost = {(at, loser) for at, _, label, _ in notices for loser in OVERRULED.get(label, ())}
+    granted = {label for at, _, label, _ in notices if (at, label) not in lost}
     return {
         "doc_id": doc_id,
         "n_words": len(words),
@@ -38,7 +42,7 @@ def scanned(doc_id: int, text: str | None, templates=TEMPLATES, percent: int = 9
         "first_word": min(places)[0] if places else None,
         "last_word": max(places)[0] if places else None,
         "base_labels": ",".join(sorted(named)),
-        "labels": ",".join(sorted(named | {notice[2] for notice in notices})),
+        "labels": ",".join(sorted(named | granted)),
         "score": max([0.5 * bool(places), *(notice[3] for notice in notices)]),
         "notices": [
             dict(zip(("first_word", "n_words", "label", "containment"), n)) for n in sorted(notices)
@@ -54,7 +58,7 @@ def test_the_filters_lose_no_match(spark, percent):
         (f"t{n % 7}", " ".join(rng.sample(vocabulary, rng.randint(3, 12)))) for n in range(12)
     ]
     pieces = [*vocabulary, "other", ".\n", "\n", "\r\n\r\n"]
-    texts = [" ".join(rng.choices(pieces, range(len(pieces) + 2, 2, -1), k=n)) for n in range(150)]
+    texts = [" ".join(rng.choices(pieces, range(len(pieces) + 2, 2, -1), k=n)) for n in range(200)]
     rows = records(scan_licenses(documents(spark, texts), templates, min_percent=percent))
     assert rows == [scanned(n, text, templates, percent) for n, text in enumerate(texts)]
     assert sum(len(row["notices"]) for row in rows) > 50
@@ -74,6 +78,27 @@ def test_wrapped_notices_names_and_odd_texts(spark):
     ]
 
 
+def test_scattered_words_grant_nothing_and_the_specific_licence_wins(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of "
+        "the GNU {}General Public License as published by the Free Software Foundation; either "
+        "version {} of the License, or (at your option) any later version."
+    )
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    expected = {
+        "We reserved a table for all of us. Later we talked about human rights.": "",
+        "The MIT student lost a driving license and was released under caution.": "",
+        gnu.format("Lesser ", "2.1"): "lgpl",
+        gnu.format("", "3"): "gpl,gpl-3.0",
+        commons.format("Attribution-NonCommercial-NoDerivatives"): "cc-by-nc,cc-by-nd",
+        commons.format("Attribution"): "cc-by",
+        "\n".join(map(commons.format, ("Attribution", "Attribution-ShareAlike"))): "cc-by,cc-by-sa",
+    }
+    rows = records(scan_licenses(documents(spark, expected)))
+    assert [row["labels"] for row in rows] == list(expected.values())
+    assert [row["score"] for row in rows[:2]] == [0, 0]
+
+
 def test_the_sample_corpus(spark, sample):
     expected = [scanned(row["doc_id"], row["text"]) for row in stored(sample, "documents")]
     assert records(license_findings(spark, sample)) == sorted(

@@ -43,7 +43,9 @@ TEMPLATES = (
         "of the GNU General Public License as published by the Free Software Foundation",
     ),
     ("gpl-2.0", "under the GNU General Public License, version 2"),
+    ("gpl-2.0", "Software Foundation; either version 2 of the License"),
     ("gpl-3.0", "under the GNU General Public License, version 3"),
+    ("gpl-3.0", "Software Foundation, either version 3 of the License"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -64,3 +66,12 @@ TEMPLATES = (
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 )
+
+# Licences whose notices contain the words of more general ones, with the labels that they rule out.
+OVERRULED = {
+    "agpl": ("gpl", "gpl-2.0", "gpl-3.0"),
+    "cc-by-nc": ("cc-by",),
+    "cc-by-nd": ("cc-by",),
+    "cc-by-sa": ("cc-by",),
+    "lgpl": ("gpl", "gpl-2.0", "gpl-3.0"),
+}

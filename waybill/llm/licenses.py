@@ -1,8 +1,9 @@
 """Finding licence notices by an exact set-similarity join of text blocks with templates.
 
-A block matches a template if it contains enough of the template's different words, in any order.
-Words are ordered by how many blocks of the corpus have them, rarest first, and the length, prefix
-and positional filters of PPJoin (Xiao et al., 2008) discard pairs without losing a match.
+A block matches a template if it contains enough of the template's different words, in any order,
+within a stretch at most half as long again as the template. Words are ordered by how many blocks of
+the corpus have them, rarest first, and the length, prefix and positional filters of PPJoin (Xiao et
+al., 2008) discard pairs without losing a match. Every stretch of the remaining pairs is verified.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A block
 ends at a line break that follows ``.``, ``!``, ``?`` or another line break, so a sentence stays in
@@ -21,7 +22,7 @@ from waybill.functions.literals import array_literal
 from waybill.llm import arrays
 from waybill.llm.batches import with_computed
 from waybill.llm.corpus import whole_text
-from waybill.llm.license_notices import PHRASES, TEMPLATES
+from waybill.llm.license_notices import OVERRULED, PHRASES, TEMPLATES
 from waybill.runtime import materialize
 
 NAME_ONLY_SCORE = 0.5
@@ -29,7 +30,7 @@ NAME_ONLY_SCORE = 0.5
 _ENDS_BLOCK = arrays.byte_class(rb"[.!?\n]")
 _SCANNED = (
     "n_words bigint, places array<struct<word: bigint, label: string>>, "
-    "blocks array<struct<first_word: bigint, n_words: bigint, tokens: array<int>>>"
+    "blocks array<struct<first_word: bigint, n_words: bigint, tokens: array<int>, at: array<int>>>"
 )
 
 
@@ -38,16 +39,19 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     min_percent: int = 90,
+    overruled: Mapping[str, Sequence[str]] = OVERRULED,
 ) -> DataFrame:
     """One row per row of ``documents``, with the licences that its whole ``text`` names or grants.
 
     ``n_base`` counts the places of ``phrases``; ``first_word`` and ``last_word`` are the first and
     last of them, counted from 0 among ``n_words``, and ``base_labels`` joins their labels.
-    ``notices`` lists every block that has ``min_percent`` of a template's words, and ``labels``
-    adds theirs. ``score`` is the best containment, 0.5 if a licence is only named, and else 0.
+    ``notices`` lists every block that has ``min_percent`` of a template's words close together.
+    ``labels`` adds theirs, but for those ``overruled`` by a more specific notice of the same block.
+    ``score`` is the best containment, 0.5 if a licence is only named, and else 0.
 
     A null or empty text has no words, empty labels and null places. Null and repeated ids are
-    returned as they come. The templates are a short list and are broadcast; texts are read once.
+    returned as they come, and all other input columns are dropped. The templates are a short list
+    and are broadcast; texts are read once.
     """
     scanner = _Scanner(templates, phrases)
     scanned = with_computed(documents, whole_text(), scanner.scan, _SCANNED, ["doc_id"])
@@ -65,6 +69,18 @@ def scan_licenses(
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
     notices = F.coalesce("notices", F.array())
+    conflicts = [f"{label},{loser}" for label, losers in overruled.items() for loser in losers]
+
+    def stands(own: Column, at: Column) -> Column:
+        def overrules(other: Column) -> Column:
+            pair = F.concat_ws(",", other["label"], own["label"])
+            return (other["first_word"] == own["first_word"]) & pair.isin(conflicts)
+
+        # Notices are sorted by block, and a block has at most one for each template.
+        reach = len(templates)
+        nearby = F.slice(notices, F.greatest(at + 1 - reach, F.lit(1)), 2 * reach)
+        return ~F.exists(nearby, overrules)
+
     named_only = F.when(F.size("places") > 0, NAME_ONLY_SCORE).otherwise(0.0)
     return scanned.join(found, "row", "left").select(
         "doc_id",
@@ -73,7 +89,7 @@ def scan_licenses(
         F.array_min("places.word").alias("first_word"),
         F.array_max("places.word").alias("last_word"),
         listed(F.col("places.label")).alias("base_labels"),
-        listed(F.concat("places.label", notices["label"])).alias("labels"),
+        listed(F.concat("places.label", F.filter(notices, stands)["label"])).alias("labels"),
         F.greatest(F.array_max(notices["containment"]), named_only).alias("score"),
         notices.alias("notices"),
     )
@@ -81,8 +97,9 @@ def scan_licenses(
 
 def _contained_templates(blocks: DataFrame, scanner: "_Scanner", min_percent: int) -> DataFrame:
     """Each block once per template that it contains, with ``label`` and ``containment``."""
+    blocks = blocks.withColumn("different", F.array_distinct("tokens"))
     frequency = dict(
-        blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()
+        blocks.select(F.explode("different").alias("token")).groupBy("token").count().collect()
     )
     counts = [frequency.get(token, 0) for token in range(len(scanner.vocabulary))]
     rank = np.argsort(np.argsort(counts, kind="stable")).tolist()
@@ -92,9 +109,10 @@ def _contained_templates(blocks: DataFrame, scanner: "_Scanner", min_percent: in
     for label, tokens in scanner.templates:
         ranks = sorted({rank[token] for token in tokens})
         needed = max(-(-len(ranks) * min_percent // 100), 1)
-        prefixes += [(word, label, ranks, needed) for word in ranks[: len(ranks) - needed + 1]]
+        entry = (label, ranks, len(tokens) * 3 // 2, needed)
+        prefixes += [(word, *entry) for word in ranks[: len(ranks) - needed + 1]]
     index = blocks.sparkSession.createDataFrame(
-        prefixes, "word int, label string, template array<int>, needed int"
+        prefixes, "word int, label string, template array<int>, stretch int, needed int"
     )
     fewest = min((needed for *_, needed in prefixes), default=1)
 
@@ -104,8 +122,8 @@ def _contained_templates(blocks: DataFrame, scanner: "_Scanner", min_percent: in
     # Enough of the block must be left from the first shared word on.
     positional_filter = size - F.col("position") >= F.col("needed")
     candidates = (
-        blocks.where(F.size("tokens") >= fewest)
-        .withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: rank_of[token])))
+        blocks.where(F.size("different") >= fewest)
+        .withColumn("ranks", F.sort_array(F.transform("different", lambda token: rank_of[token])))
         .select("*", F.posexplode(block_prefix).alias("position", "word"))
         .join(F.broadcast(index), "word")
         .where(length_filter & positional_filter)
@@ -114,7 +132,17 @@ def _contained_templates(blocks: DataFrame, scanner: "_Scanner", min_percent: in
     # A pair counts only at its first shared word, so no shuffle is needed to drop repeats.
     shared = F.array_intersect("template", "ranks")
     matches = (F.size(shared) >= F.col("needed")) & (F.array_min(shared) == F.col("word"))
-    return candidates.where(matches).withColumn("containment", F.size(shared) / F.size("template"))
+
+    def shared_from(start: Column, index: Column) -> Column:
+        tokens = F.slice("tokens", index + 1, F.col("stretch"))
+        end = start + F.col("stretch")
+        close = F.filter(tokens, lambda _, step: F.col("at")[index + step] < end)
+        return F.size(F.array_intersect("template", F.transform(close, lambda each: rank_of[each])))
+
+    # A generator, unlike a filter, is not moved into the join, where it would run for every pair.
+    most = F.explode(F.array(F.array_max(F.transform("at", shared_from))))
+    verified = candidates.where(matches).withColumn("most", most).where("most >= needed")
+    return verified.withColumn("containment", F.col("most") / F.size("template"))
 
 
 def _find_words(texts: pa.Array) -> arrays.Spans:
@@ -159,15 +187,14 @@ class _Scanner:
         breaks = feeds[_ENDS_BLOCK[np.where(last == ord("\r"), second, last)]]
         edges = np.union1d(words.bounds, np.searchsorted(words.starts, breaks))
 
-        known, width = np.flatnonzero(tokens >= 0), max(len(self.vocabulary), 1)
-        pairs = np.unique((np.searchsorted(edges, known, side="right") - 1) * width + tokens[known])
-        block, first = np.unique(pairs // width, return_index=True)
-        own = np.searchsorted(edges[block], words.bounds)
-        blocks = [
-            edges[block] - words.bounds[arrays.owners_of(own)],
-            np.diff(edges)[block],
-            arrays.as_lists(np.append(first, len(pairs)), (pairs % width).astype(np.int32)),
-        ]
-        return arrays.as_lists(
-            own, pa.StructArray.from_arrays(blocks, ["first_word", "n_words", "tokens"])
-        )
+        known = np.flatnonzero(tokens >= 0)
+        blocks_of_known = np.searchsorted(edges, known, side="right") - 1
+        block, first = np.unique(blocks_of_known, return_index=True)
+        own, lists = np.searchsorted(edges[block], words.bounds), np.append(first, len(known))
+        blocks = {
+            "first_word": edges[block] - words.bounds[arrays.owners_of(own)],
+            "n_words": np.diff(edges)[block],
+            "tokens": arrays.as_lists(lists, tokens[known].astype(np.int32)),
+            "at": arrays.as_lists(lists, (known - edges[blocks_of_known]).astype(np.int32)),
+        }
+        return arrays.as_lists(own, pa.StructArray.from_arrays(blocks.values(), list(blocks)))
