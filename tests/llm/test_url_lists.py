@@ -25,6 +25,10 @@ def test_urls_are_compared_in_canonical_form(spark):
         "http://example.org/../../100%": "example.org/100%",
         "//[::1]:80/x": "[::1]/x",
         "http://example.org?next=a@evil.example": "example.org",
+        "http://ev%69l%2Eexample/": "evil.example",
+        "http://evil.example\\@good.example/x": "evil.example/@good.example/x",
+        "http:\\\\ev\til。example\\a": "evil.example/a",
+        "http://good.example%2F.evil.example/": "good.example%2f.evil.example",
         "http:///nothing": None,
         "": None,
         None: None,

@@ -6,7 +6,9 @@ DataFrame functions.
 
 A *pattern* is a host, which covers its subdomains too, and optionally a path, which covers all
 below it: ``example.org`` or ``example.org/forum``. Patterns and URLs are compared without scheme,
-user, port, query, fragment, letter case, percent-encoding and dot segments.
+user, port, query, fragment, letter case, percent-encoding and dot segments. As in a browser, a
+backslash is a slash, and tabs and line breaks are skipped. The Unicode and the ``xn--`` spelling of
+an international host stay different, so a list has to name both.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +23,23 @@ from waybill.runtime import materialize
 ACTIONS = ("remove", "allow", "block")
 END_OF_TIME = "9999-01-01"
 
+# The ideographic, full-width and half-width full stops, which separate labels like a dot.
+_WIDE_DOTS = "。．｡"
 _URL = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 
 def canonical_address(url: Column) -> Column:
     """A URL or pattern as ``host/segment/...``; null if it has no host."""
-    lowered = F.lower(url)
-    host = F.btrim(F.regexp_extract(lowered, _URL, 1), F.lit("."))
-    path = F.regexp_extract(lowered, _URL, 2)
-    decoded = F.lower(F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b"))), path))
+
+    def decoded(part: Column) -> Column:
+        escaped = F.replace(part, F.lit("+"), F.lit("%2b"))
+        return F.lower(F.coalesce(F.try_url_decode(escaped), part))
+
+    lowered = F.translate(F.lower(url), "\\\t\n\r", "/")
+    # An encoded slash stays encoded, so that it cannot end the host early.
+    spelled = F.replace(F.regexp_extract(lowered, _URL, 1), F.lit("%2f"), F.lit("%252f"))
+    host = F.btrim(F.translate(decoded(spelled), _WIDE_DOTS, "..."), F.lit("."))
+    path = decoded(F.regexp_extract(lowered, _URL, 2))
 
     def follow(address: Column, segment: Column) -> Column:
         return (
@@ -38,7 +48,7 @@ def canonical_address(url: Column) -> Column:
             .otherwise(F.concat(address, F.lit("/"), segment))
         )
 
-    return F.aggregate(F.split(decoded, "/"), F.when(host != "", host), follow)
+    return F.aggregate(F.split(path, "/"), F.when(host != "", host), follow)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     :func:`validity_intervals`). Of the entries in force at that time, the one with the longest
     host and then the longest path decides. Every row is returned, repeated ones too. One without a
     time is judged by the entries that never end. One that nothing covers, or whose URL is null or
-    has no host, is not blocked and gets nulls.
+    has no host, is not blocked and gets nulls. Input columns named like the added are replaced.
 
     A third of all captures may share a host: they are reduced to distinct moments, and the join
     works through each pattern's timeline in parallel, hour by hour.
