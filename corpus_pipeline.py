@@ -21,7 +21,7 @@ from waybill.llm.near_duplicates import JaccardJoin
 from waybill.llm.quality import fit_log_ratios, judge_quality
 from waybill.llm.queries import RANKS_FILE, toxicity_training_labels, trusted_ids
 from waybill.llm.toxicity import fit_toxicity, score_toxicity
-from waybill.runtime import materialize
+from waybill.runtime import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+        spent, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(spent)
     return last(spark, docs, sf_dir)
 
 
