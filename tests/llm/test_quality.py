@@ -1,6 +1,8 @@
 """The quality measures against plain Python, and the verdicts against labels."""
 
+import math
 import random
+import struct
 from collections import Counter
 
 import pytest
@@ -59,6 +61,43 @@ def test_texts_are_scored_by_the_buckets_in_which_they_are_counted(spark):
     assert row.log_ratio == pytest.approx(sum(b * n for b, n in enumerate(counts)) / sum(counts))
 
 
+def murmur(text: str) -> int:
+    """Spark's ``hash`` of a string: MurmurHash3 with seed 42, and a block for each odd byte."""
+
+    def rotated(value: int, bits: int) -> int:
+        value %= 2**32
+        return (value << bits | value >> 32 - bits) % 2**32
+
+    data, state = text.encode(), 42
+    for block in struct.unpack(f"<{len(data) // 4}i{len(data) % 4}b", data):
+        state = rotated(state ^ rotated(block * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = state % 2**32 ^ len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state - (state >> 31 << 32)
+
+
+def test_ratios_and_verdicts_equal_plain_python(spark):
+    def grams(text: str | None) -> list[int]:
+        words = words_of(text)
+        hashes = list(map(murmur, words))
+        pairs = [before >> 1 ^ own for before, own in zip([-1, *hashes], hashes)]
+        return [gram % 512 for gram in [*hashes, *pairs, *(murmur(w[-2:]) >> 2 for w in words)]]
+
+    rng = random.Random(0)
+    texts = [prose(rng, 70) for _ in range(60)] + ODD_TEXTS[:12]
+    texts += [" ".join(f"${rng.randrange(30)}é" for _ in range(70)) for _ in range(30)]
+    raw, trusted = (Counter(g for text in own for g in grams(text)) for own in (texts, texts[:40]))
+    scale = trusted.total() / raw.total()
+    ratios = [math.log((trusted[gram] + 10) / (scale * raw[gram] + 10)) for gram in range(512)]
+    expected = [sum(ratios[g] for g in own) / max(len(own), 1) for own in map(grams, texts)]
+
+    docs = documents(spark, texts)
+    rows = records(judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 40"), buckets=512)))
+    assert [row["log_ratio"] for row in rows] == pytest.approx(expected, abs=1e-5)
+    assert [row["kept"] for row in rows] == [True] * 60 + [False] * 42
+
+
 def test_verdicts_agree_with_labels_that_were_not_trained_on(spark, larger_sample):
     docs = read_table(spark, larger_sample, "documents")
     ratios = fit_log_ratios(docs, trusted_ids(spark, larger_sample).where("doc_id % 2 = 0"))

@@ -104,7 +104,7 @@ def encode_documents(
 
     With ``round_trip`` the same pass decodes the ids again into ``decoded``. A null or empty text
     has no ids, and the names of special tokens are ordinary text. Rows are encoded where they lie,
-    each on its own, in time proportional to their length.
+    each on its own, in time proportional to their length. Input columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(codec)
 
@@ -122,7 +122,7 @@ def decode_documents(
     """Add ``decoded``, the text of ``token_ids``, to the columns in ``keep``, by default all.
 
     A null or empty list gives the empty text. Null and unknown ids, and bytes that are no UTF-8,
-    give U+FFFD.
+    give U+FFFD. An input column named ``decoded`` is replaced.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(codec)
     return with_computed(

@@ -46,6 +46,8 @@ def mix_sources(
     Null is a source like any other. A source without a positive, finite weight is left out, as are
     weights without documents; repeated weights add up. Rows without a ``doc_id`` draw by their
     ``text``. Rows that repeat an id each get that id's number of copies. No rows give no rows.
+    Null and empty texts take part like any other, and input columns named ``copy`` or
+    ``shuffle_key`` are replaced.
     """
     if isinstance(weights, Mapping):
         listed = [pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())]

@@ -63,7 +63,7 @@ def judge_quality(
     ``n_repeat_words`` (words in a three-word window that occurs more than once) and ``log_ratio``.
     A text has ``base_failed`` if it is too short or too repetitive. Any other is kept if its ratio
     is at least ``min_log_ratio``. A null or empty text measures 0 throughout and fails. Repeated
-    rows are judged alike, and no rows give no rows.
+    rows are judged alike, and no rows give no rows. Input columns of these names are replaced.
     """
     ratios = array_literal(list(log_ratios), "double")
 

@@ -95,6 +95,7 @@ def write_token_files(
     share an id are all written, in the order of their texts' hashes. A null or empty text gives
     the end id alone, the names of special tokens are ordinary text, and no rows give a folder that
     reads as empty. Texts are sorted before they are encoded, as they are smaller than their ids.
+    Columns other than these two are not stored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(definition))
