@@ -3,9 +3,10 @@
 Couriers name a cause, with typos, and add detail of their own. The causes are not known in advance,
 so they are found in what the descriptions share:
 
-1. Descriptions are reduced to their words and counted.
-2. Each wording gives its *cores*. One that recurs is its own core. Of any other, they are all the
-   stretches that other reports have too, divided where those reports part ways or come together.
+1. Descriptions are reduced to their words and counted. Endings that are added to several causes
+   alike are stock details, and are taken off.
+2. Each wording gives its *cores*: the stretches that other wordings have too, divided where their
+   reports part ways or come together. Only shares of reports decide that, never their number.
 3. Cores that only accompany causes, such as a stock opener or added detail, are set aside.
 4. A core that resembles no commoner one is a theme, and each whole wording joins the theme that it
    resembles best. Two texts resemble each other if they share most trigrams of the shorter one.
@@ -26,10 +27,17 @@ from waybill.runtime import materialize
 from waybill.sources.operational import Source, open_source
 
 MIN_OCCURRENCES = 2
+MIN_WORDINGS = 2
 MIN_OVERLAP = 0.65
 SHINGLE_WORDS = 3
 # A stretch is divided where at least this share of its reports carry on in another way.
 MIN_CONTINUATION = 0.25
+# A wording with this share of the reports of its commonest phrase is no accident: all of it counts.
+MIN_SHARE = 0.05
+# Longer endings are found as stretches.
+DETAIL_WORDS = 8
+# An ending belongs to a cause if more than this share of its reports have the same word before it.
+MAX_ATTACHMENT = 0.9
 # Shorter stretches, such as "en la", only link others. They still count in the whole wording.
 MIN_CORE_LENGTH = 6
 
@@ -42,30 +50,38 @@ def incident_themes(spark: SparkSession, source: Source) -> DataFrame:
     """Recurring causes of incidents, commonest first.
 
     A cause is named by its usual spelling, or by its plain words if it never stands alone. Two
-    unranked rows hold the incidents without words and those that fit no theme, so ``incidents``
-    sums to the size of the table.
+    unranked rows hold the incidents without words and those that fit no theme, bare details among
+    them, so ``incidents`` sums to the size of the table.
     """
     descriptions = open_source(spark, source)["incidents"].groupBy("description").count()
-    wordings = materialize(
+    written = materialize(
         descriptions.groupBy(plain_words(F.col("description")).alias("wording")).agg(
             F.sum("count").alias("incidents"),
             F.count("description").alias("variants"),
             F.max_by("description", F.struct("count", "description")).alias("spelling"),
         )
     )
-    (total,) = wordings.agg(sum_or_zero("incidents")).first()
+    (total,) = written.agg(sum_or_zero("incidents")).first()
 
-    wordings = wordings.withColumn("id", _fingerprint("wording"))
-    stretches = materialize(_mark_main(materialize(_stretches(wordings))))
-    cores = materialize(find_cores(stretches))
+    detailed = materialize(find_details(written))
+    details = materialize(detailed.select(F.col("detail").alias("core")).distinct())
     sums = [F.sum(count).alias(count) for count in ("incidents", "variants")]
-    named = cores.select(
-        F.col("id").alias("theme_id"), "core", F.coalesce("spelling", "core").alias("theme")
+    bare = F.max(F.when(F.isnull("opening"), F.col("spelling")))
+    wordings = materialize(
+        written.join(detailed, "wording", "left")
+        .groupBy(F.coalesce("opening", "wording").alias("wording"))
+        .agg(*sums, F.coalesce(bare, F.max("opening")).alias("spelling"))
+        .withColumn("id", _fingerprint("wording"))
+    )
+    stretches = materialize(_mark_main(materialize(_stretches(wordings, details))))
+    cores = materialize(find_cores(stretches))
+    named = cores.join(details.withColumn("is_detail", F.lit(True)), "core", "left").selectExpr(
+        "id AS theme_id", "core", "ifnull(spelling, core) AS theme", "is_detail"
     )
     assigned = assign_themes(wordings, stretches, cores)
     causes = materialize(assigned.groupBy("theme_id").agg(*sums).join(named, "theme_id"))
 
-    recurs = (F.col("incidents") >= MIN_OCCURRENCES) & (F.col("core") != "")
+    recurs = (F.col("incidents") >= MIN_OCCURRENCES) & (F.col("core") != "") & F.isnull("is_detail")
     themes = causes.where(recurs).withColumn("rarity", -F.col("incidents"))
     leftover = F.when(F.col("core") == "", NO_TEXT).otherwise(UNMATCHED)
     others = causes.where(~recurs).groupBy(leftover.alias("theme")).agg(*sums)
@@ -84,6 +100,43 @@ def incident_themes(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def find_details(wordings: DataFrame) -> DataFrame:
+    """Each ``wording`` that ends in a stock ``detail``, with its ``opening`` before that.
+
+    A detail follows several openings that could have ended or gone on otherwise, and seldom stands
+    alone. Of two that fit, the longer counts.
+    """
+    wording, incidents = F.col("wording"), F.col("incidents")
+    words, cut = F.regexp_count(wording, F.lit(" ")) + 1, F.col("cut")
+    opening, detail = (
+        F.call_function("substring_index", wording, F.lit(" "), part) for part in (words - cut, -cut)
+    )
+    cuts = materialize(
+        wordings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(DETAIL_WORDS))))
+        .where(cut < words)
+        .select(wording, incidents, opening.alias("opening"), detail.alias("detail"))
+    )
+
+    def varied(rows: DataFrame, part: str, neighbour: Column, most: float) -> DataFrame:
+        """The values of ``part`` of whose reports no ``neighbour`` has more than the ``most``."""
+        each = rows.groupBy(part, neighbour.alias("word")).agg(F.sum(incidents).alias("incidents"))
+        commonest = F.max(F.when(F.col("word") != "", incidents)).alias("commonest")
+        counted = each.groupBy(part).agg(F.sum(incidents).alias("reports"), commonest)
+        return counted.where(F.col("commonest") <= most * F.col("reports"))
+
+    complete = varied(cuts, "opening", F.substring_index("detail", " ", 1), 1 - MIN_CONTINUATION)
+    endings = cuts.where(F.col("detail") != "")
+    added = materialize(lookup(endings, materialize(complete), "opening", "semi"))
+    stock = (
+        varied(added, "detail", F.substring_index("opening", " ", -1), MAX_ATTACHMENT)
+        .join(wordings.select(wording.alias("detail"), incidents), "detail", "left")
+        .where(F.coalesce(incidents, F.lit(0)) < MIN_CONTINUATION * F.col("reports"))
+    )
+    longest = F.min(F.struct("opening", "detail")).alias("parts")
+    fitting = lookup(added, materialize(stock.select("detail")), "detail", "semi")
+    return fitting.groupBy(wording).agg(longest).select(wording, "parts.*")
+
+
 def find_cores(stretches: DataFrame) -> DataFrame:
     """Each different ``core`` with an ``id``, its own usual spelling and its ``standing``.
 
@@ -122,18 +175,23 @@ def assign_themes(wordings: DataFrame, stretches: DataFrame, cores: DataFrame) -
     )
 
 
-def _stretches(wordings: DataFrame) -> DataFrame:
-    """Each wording's ``id`` with every ``core`` of it. Only a whole wording has a ``spelling``."""
-    one_off = wordings.where(F.col("incidents") < MIN_OCCURRENCES)
+def _stretches(wordings: DataFrame, details: DataFrame) -> DataFrame:
+    """Each wording's ``id`` with every ``core`` of it. Only a whole wording has a ``spelling``.
+
+    A wording that has most reports of each of its phrases is their usual form, and is not divided.
+    """
     words = F.arrays_zip(
         F.split("wording", " ").alias("word"),
         _word_runs(F.col("wording"), SHINGLE_WORDS).alias("shingle"),
     )
-    steps = one_off.select("id", F.posexplode(words).alias("at", "step"))
-    steps = lookup(steps.select("id", "at", "step.*"), _shared_shingles(wordings), "shingle")
+    steps = wordings.select("id", "incidents", F.posexplode(words).alias("at", "step"))
+    steps = lookup(steps.select("*", "step.*").drop("step"), _shared_shingles(wordings), "shingle")
 
-    # The window holds the words of a single wording.
+    # The windows hold the words of a single wording.
     in_order = Window.partitionBy("id").orderBy("at")
+    share = F.col("incidents") / F.max("own").over(Window.partitionBy("id"))
+    steps = steps.withColumn("share", share).where(F.col("share") <= 0.5)
+    steps = steps.withColumn("shared", F.isnotnull("own") | (F.col("share") >= MIN_SHARE))
 
     def back(flag: str, distances: range) -> Column:
         return F.greatest(F.lit(False), *(F.lag(flag, n).over(in_order) for n in distances))
@@ -153,6 +211,7 @@ def _stretches(wordings: DataFrame) -> DataFrame:
         .where(F.length("core") >= MIN_CORE_LENGTH)
         .select("id", "core")
         .distinct()
+        .join(details, "core", "anti")
     )
     spelling = F.when(F.col("core") == F.col("wording"), F.col("spelling"))
     return (
@@ -164,24 +223,25 @@ def _stretches(wordings: DataFrame) -> DataFrame:
 
 
 def _shared_shingles(wordings: DataFrame) -> DataFrame:
-    """Each recurring ``shingle``, and whether the text ``forks`` after or ``merges`` before it."""
+    """Each ``shingle`` of several wordings: its ``own`` reports, and if they fork or merge at it."""
 
     def counted(words: int) -> DataFrame:
         runs = F.explode(F.array_distinct(_word_runs(F.col("wording"), words))).alias("shingle")
         counts = wordings.select(runs, "incidents").groupBy("shingle")
-        return counts.agg(F.sum("incidents").alias("own")).where(F.col("own") >= MIN_OCCURRENCES)
+        return counts.agg(F.sum("incidents").alias("own"), F.count("*").alias("wordings"))
 
     def varies(side: str) -> Column:
-        return F.coalesce(F.max(side), F.lit(1)) <= (1 - MIN_CONTINUATION) * F.max("own")
+        return F.coalesce(F.max(side), F.lit(0)) <= (1 - MIN_CONTINUATION) * F.max("own")
 
     counts, longer = counted(SHINGLE_WORDS), counted(SHINGLE_WORDS + 1)
     for side, words in (("after", SHINGLE_WORDS), ("before", -SHINGLE_WORDS)):
         extended = longer.select(F.substring_index("shingle", " ", words), "own")
         counts = counts.unionByName(extended.toDF("shingle", side), allowMissingColumns=True)
+    totals = (F.max(name).alias(name) for name in ("own", "wordings"))
     return materialize(
         counts.groupBy("shingle")
-        .agg(varies("after").alias("forks"), varies("before").alias("merges"))
-        .withColumn("shared", F.lit(True))
+        .agg(varies("after").alias("forks"), varies("before").alias("merges"), *totals)
+        .where(F.col("wordings") >= MIN_WORDINGS)
     )
 
 
@@ -192,13 +252,14 @@ def _mark_main(stretches: DataFrame) -> DataFrame:
     That one is most of the remaining text, or too common beside it to be shared by chance.
     """
     alone = F.sum(F.nvl2("spelling", "incidents", F.lit(0))).alias("alone")
-    counts = materialize(stretches.groupBy("core").agg(F.sum("incidents").alias("reports"), alone))
+    uses = F.sum("incidents").alias("reports"), F.count("*").alias("wordings")
+    counts = materialize(stretches.groupBy("core").agg(*uses, alone))
     wording = Window.partitionBy("id")
-    phrase = F.when(F.col("core").contains(" "), F.struct("reports", "core"))
+    phrase = F.when(F.col("core").contains(" "), F.struct("reports", "wordings", "core"))
 
     def could_be_cause(other: Column) -> Column:
         fills = 2 * F.length(other["core"]) >= F.col("length") - F.length("core")
-        common = other["reports"] >= F.sqrt("reports")
+        common = other["wordings"] >= F.sqrt("wordings")
         return (other["reports"] < F.col("reports")) & (fills | common)
 
     counted = lookup(stretches, counts, "core", "inner")
@@ -236,11 +297,10 @@ def _resemblances(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     theirs = candidates.select(F.col("standing").alias("leader"), trigrams(core).alias("theirs"))
     own = texts.select("id", "standing", trigrams(core).alias("own"))
-    recurs = leader["reports"] >= MIN_OCCURRENCES
     return (
         lookup(pairs, theirs, "leader", "inner")
         .join(own, "id")
-        .where((leader >= F.col("standing")) | (recurs & (F.size("theirs") <= F.size("own"))))
+        .where((leader >= F.col("standing")) | (F.size("theirs") <= F.size("own")))
         .withColumn("shared", F.size(F.array_intersect("own", "theirs")))
         .withColumn("overlap", F.try_divide("shared", F.least(F.size("own"), F.size("theirs"))))
         .where(F.col("overlap") >= MIN_OVERLAP)
