@@ -43,7 +43,7 @@ def moves(messages):
 
 
 def best_script(messages):
-    """The least of ``scripts``, found from the front so that long conversations are within reach."""
+    """The least of ``scripts``, found from the front to put long conversations within reach."""
     best = {"": (0, "", [])}
 
     def extend(rows, letters, into):
@@ -65,9 +65,9 @@ def best_script(messages):
 
 def diagnosed(rows):
     """(turn, role, text) rows as (role, text, fault), in order."""
-    filled = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    filled = [(turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows]
     messages, seen = [], set()
-    for *_, role, text in filled:
+    for *_, role, text in sorted(filled):
         ending = text.rstrip(" \t\n\x0b\x0c\r")[-1:]
         tests = {"blank": not ending, "duplicate": (role, text) in seen}
         tests["truncated"] = ending not in ".!?"
@@ -116,7 +116,8 @@ def as_table(spark, conversations):
 
 def test_the_lightest_path_is_the_cheapest_and_first_of_all_scripts():
     roles = {"s": "system", "u": "user", "a": "assistant", "o": "tool", "-": "user"}
-    for kinds in ("".join(each) for size in (1, 2, 3, 4) for each in product("suaUo-", repeat=size)):
+    shapes = (each for size in range(1, 5) for each in product("suaUo-", repeat=size))
+    for kinds in map("".join, shapes):
         faults = [{"U": "truncated", "-": "blank"}.get(kind) for kind in kinds]
         messages = [(roles[kind.lower()], "text", fault) for kind, fault in zip(kinds, faults)]
         cost, edits = edit_paths.cheapest_edits(kinds)
@@ -151,7 +152,8 @@ def test_a_worked_example(spark):
 
 def test_reports_and_digests_equal_plain_python(spark, conversations):
     expected = [(key, *expected_audit(own)) for key, own in conversations.items()]
-    assert in_any_order(audit_conversations(as_table(spark, conversations))) == in_any_order(expected)
+    found = audit_conversations(as_table(spark, conversations))
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_cutting_conversations_into_small_segments_changes_nothing(spark, conversations):

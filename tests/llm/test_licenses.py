@@ -80,8 +80,8 @@ def test_wrapped_notices_names_and_odd_texts(spark):
 
 def test_scattered_words_grant_nothing_and_the_specific_licence_wins(spark):
     gnu = (
-        "This program is free software; you can redistribute it and/or modify it under the terms of "
-        "the GNU {}General Public License as published by the Free Software Foundation; either "
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU {}General Public License as published by the Free Software Foundation; either "
         "version {} of the License, or (at your option) any later version."
     )
     commons = "This work is licensed under a Creative Commons {} 4.0 International License."

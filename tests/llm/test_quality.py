@@ -93,7 +93,8 @@ def test_ratios_and_verdicts_equal_plain_python(spark):
     expected = [sum(ratios[g] for g in own) / max(len(own), 1) for own in map(grams, texts)]
 
     docs = documents(spark, texts)
-    rows = records(judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 40"), buckets=512)))
+    fitted = fit_log_ratios(docs, docs.where("doc_id < 40"), buckets=512)
+    rows = records(judge_quality(docs, fitted))
     assert [row["log_ratio"] for row in rows] == pytest.approx(expected, abs=1e-5)
     assert [row["kept"] for row in rows] == [True] * 60 + [False] * 42
 

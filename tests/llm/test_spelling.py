@@ -7,7 +7,7 @@ from itertools import combinations, permutations
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, table
+from tests.llm.corpora import ODD_TEXTS, documents, table
 from tests.support import in_any_order, tuples
 from waybill.llm import arrays
 from waybill.llm.kd_tree import KdTree
@@ -87,7 +87,8 @@ def test_letter_order_is_verified_even_if_all_hashes_collide(monkeypatch):
 
 def test_every_pair_is_found_once_across_cells_and_floods_of_anagrams(spark):
     words = random_words(random.Random(1), 1500, "abcé🙂")
-    words += ["".join(each) for stem in ("uvwxyz", "tvwxyz", "vwxyz") for each in permutations(stem)]
+    for letters in ("uvwxyz", "tvwxyz", "vwxyz"):
+        words += map("".join, permutations(letters))
     vocabulary = table(spark, "word string, n bigint", [(word, len(word)) for word in words])
     found = tuples(near_words(vocabulary, task_values=2500, max_sample_values=9000))
     assert all((len(word), len(other)) == (n, other_n) for word, n, other, other_n in found)

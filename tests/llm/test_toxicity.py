@@ -95,7 +95,9 @@ def test_viterbi_finds_the_cheapest_path(model):
 def symbol_of(character: str) -> int:
     if not character.isascii():
         return deobfuscation.FOREIGN
-    return deobfuscation.DIGIT if character.isdigit() else character.isalpha() * (ord(character) - 96)
+    if character.isdigit():
+        return deobfuscation.DIGIT
+    return ord(character) - ord("a") + 1 if character.isalpha() else deobfuscation.BOUNDARY
 
 
 def steps_of(text: str) -> list[tuple[int, int]]:

@@ -104,7 +104,7 @@ def encode_documents(
 
     With ``round_trip`` the same pass decodes the ids again into ``decoded``. A null or empty text
     has no ids, and the names of special tokens are ordinary text. Rows are encoded where they lie,
-    each on its own, in time proportional to their length. Input columns of these names are replaced.
+    each on its own, in time proportional to their length. Like-named input columns are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(codec)
 

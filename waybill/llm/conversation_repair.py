@@ -69,7 +69,8 @@ def repair_conversations(
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"),
         text.alias("text"),
     )
-    long = materialize(rows.groupBy("conversation").count().where(F.col("count") > segment_messages))
+    sizes = rows.groupBy("conversation").count()
+    long = materialize(sizes.where(F.col("count") > segment_messages))
     (longest,) = long.agg(F.max("count")).first()
     if longest is None:
         return _repaired(_whole_segments(rows))
@@ -199,7 +200,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
 
 
 def _diagnosed(segments: DataFrame) -> DataFrame:
-    """Add faults and kinds, given the contents ``seen`` and the message ``previous`` to a segment."""
+    """Add faults and kinds, given the contents ``seen`` and the message ``previous`` to each."""
 
     def fault(message: Column, place: Column) -> Column:
         repeated = F.array_position("messages.content", message["content"]) <= place

@@ -93,9 +93,12 @@ class Decontaminator:
 
         text = F.col("row.text")
         cut = let(F.make_valid_utf8(text).cast("binary"), between_spans)
-        pieces = F.posexplode(F.when(F.col("contaminated"), cut).otherwise(F.array(text)))
-        rows = self._tolerated(documents, max_hit_share).select("row", pieces.alias("piece", "rest"))
-        return unpacked(rows.select(F.col("row").withField("text", rows.rest).alias("row"), "piece"))
+        pieces = F.when(F.col("contaminated"), cut).otherwise(F.array(text))
+        return unpacked(
+            self._tolerated(documents, max_hit_share)
+            .select("row", F.posexplode(pieces).alias("piece", "rest"))
+            .select(F.col("row").withField("text", F.col("rest")).alias("row"), "piece")
+        )
 
     def _tolerated(self, documents: DataFrame, max_hit_share: float) -> DataFrame:
         findings = self._findings(documents, packed_row())

@@ -55,7 +55,8 @@ _SYMBOL[:_NON_ASCII] = BOUNDARY
 _SYMBOL[list(string.ascii_lowercase.encode())] = range(1, DIGIT)
 _SYMBOL[list(string.digits.encode())] = DIGIT
 _STANDS_FOR = LEET | {
-    unicodedata.lookup(f"CYRILLIC SMALL LETTER {name}"): latin for name, latin in LOOK_ALIKES.items()
+    unicodedata.lookup(f"CYRILLIC SMALL LETTER {name}"): latin
+    for name, latin in LOOK_ALIKES.items()
 }
 _IMITATED = np.array(
     [list(_STANDS_FOR.get(chr(code), "").encode().ljust(2, b"\0")) for code in _CODES], np.uint32

@@ -3,7 +3,7 @@
 A node is a state of the pattern ``(s?(ua)+)?`` between two messages. The weight of a path is one
 big integer. Its high digits are the cost. Its low digits, of fixed number, spell the path's edits
 from the left, one octal digit each in the order of their initials, and are padded with zeros. So
-the smaller of two integers is the cheaper path, and of equally cheap ones the first in the alphabet.
+the smaller of two integers is the cheaper path, and at equal cost the first in the alphabet.
 
 The paths through a stretch of messages are again edges, between its first and last states. They
 all deal with the same messages, so none spells the beginning of another, and one digit for their

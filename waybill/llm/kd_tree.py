@@ -58,7 +58,8 @@ class KdTree:
             high[child[splits], axis[splits]] = cut[splits]
             low[child[splits] + 1, axis[splits]] = cut[splits] + 1
             below = (child[own] + above)[splits[own]]
-            points, sizes = points[splits[own]][np.argsort(below, kind="stable")], np.bincount(below)
+            points = points[splits[own]][np.argsort(below, kind="stable")]
+            sizes = np.bincount(below)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose box holds each point."""

@@ -100,7 +100,7 @@ class WordIndex:
         return shifted.sum(axis=1, keepdims=True) + np.pad(restored, ((0, 0), (1, 0)))
 
     def _verified(self, asked: np.ndarray, *edits: np.ndarray) -> np.ndarray:
-        """Of (word, place, new letter, indexed word), the pairs that this edit really makes equal."""
+        """Of (word, place, new letter, indexed word), the pairs that this edit makes equal."""
         word, at, letter, other = edits
         places = np.arange(self._spelled.shape[1])
         if asked.shape[1] == len(places):

@@ -62,13 +62,13 @@ def build_conversations(
     """One row per message, without its quotes, sorted into conversations in the order of replies.
 
     ``messages`` has ``message_id``, ``sent_at``, ``role`` and ``text``; other columns are ignored.
-    A message's ``parent_id`` is the earlier message whose own words are exactly its outermost quote,
-    or else the one that holds the most of it, and ``min_share`` at least; of several, the latest. If
-    that source is missing, the next level links it to the nearest known ancestor; ``quote_depth``
-    says which did. ``conversation_id`` is the id of the first message and ``turn`` counts the
-    replies since then. A first reply continues its parent's ``branch`` and every other opens one;
-    rows come branch by branch. ``chat`` is role and text in ``turn_template``. No row holds a whole
-    conversation, so one may be of any size.
+    A message's ``parent_id`` is the earlier message whose own words are exactly its outermost
+    quote, or else the one that holds the most of it, and ``min_share`` at least; of several, the
+    latest. If that source is missing, the next level links it to the nearest known ancestor;
+    ``quote_depth`` says which did. ``conversation_id`` is the id of the first message and ``turn``
+    counts the replies since then. A first reply continues its parent's ``branch`` and every other
+    opens one; rows come branch by branch. ``chat`` is role and text in ``turn_template``. No row
+    holds a whole conversation, so one may be of any size.
 
     Lines that start with ``>`` are removed only if they are introduced as someone's writing, or if
     ``min_share`` of one of their levels was said before. Others, such as code after a prompt, stay.
@@ -257,9 +257,8 @@ def _rivals(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     length = F.size("sentences")
     stride = F.ceil(length / SEARCHES_PER_QUOTE).cast("int")
     probes = F.filter(F.slice("sentences", "at", stride), lambda sentence: sentence["holders"] > 1)
-    onward = F.transform(
-        F.slice("sentences", "at", length), lambda sentence: sentence.dropFields("holders", "latest")
-    )
+    rest = F.slice("sentences", "at", length)
+    onward = F.transform(rest, lambda sentence: sentence.dropFields("holders", "latest"))
     reach, lead = _size(F.col("wanted")), F.col("best.size")
     is_later = F.array_max("probes.latest") > F.col("best.parent")
     could_win = (reach >= F.col("needed")) & ((reach > lead) | ((reach == lead) & is_later))

@@ -61,7 +61,7 @@ def group_spellings(
 
     ``n`` counts a word's uses and ``n_near`` its near words. Its ``form`` is the commonest of
     those, the first in code-point order if they tie, provided that ``form_n`` is ``dominance``
-    times its own ``n``; otherwise both are null. Following forms to their end leads to the ``root``.
+    times its own ``n``; otherwise both are null. Following forms to the last gives the ``root``.
     """
     if dominance < 2:
         raise ValueError("A form has to be at least twice as common as its variants")

@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from waybill.llm import arrays
 from waybill.llm.batches import prepare_workers
 from waybill.runtime import materialize, shuffle_partitions
 
