@@ -140,6 +140,15 @@ def test_loads_are_told_apart_by_their_rows(spark, make_source):
     assert apply_increment(warehouse, source, second, NOW)
     assert not apply_increment(warehouse, source, first, date(2025, 2, 2), name="sent again")
 
+    # A partial refresh rebuilds the snapshot, which then has the rows without a record of the load.
+    logged = make_source(
+        status_log=[row for key in (10, 20) for row in log_rows(key, "1@08:00:00, 3@bad")],
+        services=[(10, 1, 1), (20, 1, 1)],
+        **ONE_OF_EACH,
+    )
+    warehouse = load_tables(spark, logged, [SNAPSHOT], warehouse.folder)
+    assert not apply_increment(warehouse, source, second, NOW)
+
     assert applied_loads(warehouse) == [str(NOW), f"{NOW}.2"]
     stored = warehouse[SNAPSHOT].select("service_id", "incident_count")
     assert in_any_order(stored) == [(10, 1), (20, 1)]

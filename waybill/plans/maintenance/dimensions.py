@@ -58,9 +58,8 @@ def widen_calendar(
     tables, stored = _open_for(warehouse, source), warehouse.options
     first_day, last_day = first_day or stored.first_day, last_day or stored.last_day
     if first_day > stored.first_day or last_day < stored.last_day:
-        raise ValueError(
-            f"The calendar has {stored.first_day} to {stored.last_day}; only a refresh can narrow it"
-        )
+        period = f"{stored.first_day} to {stored.last_day}"
+        raise ValueError(f"The calendar runs from {period}; only a refresh can narrow it")
     warehouse.record_options(replace(stored, first_day=first_day, last_day=last_day))
     days = dimensions.calendar(warehouse.spark, first_day, last_day)
     return DimensionSync(warehouse, tables, {"dim_date": days}, load_date).run()
@@ -102,7 +101,7 @@ class DimensionSync:
         return any([self.take(stage) for stage in stages])
 
     def take(self, steps: Mapping[str, Step], load: Mapping[str, str] | None = None) -> bool:
-        """Edit independent tables side by side. Those that have had a named ``load`` are skipped."""
+        """Edit independent tables side by side, skipping those that have had a named ``load``."""
 
         def edit(name: str) -> bool:
             table = TableEditor(self.warehouse, name)

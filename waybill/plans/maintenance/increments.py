@@ -41,7 +41,7 @@ def apply_increment(
     load_date: date,
     name: str | None = None,
 ) -> bool:
-    """Apply the new rows in ``increment``; returns false, changing nothing, if they were before.
+    """Apply the new rows in ``increment``; returns whether the warehouse has changed.
 
     ``increment`` has the tables ``INCREMENT_TABLES``. ``source`` is the operational system as it
     now stands. Its couriers and sites are taken up as well, and its log is never read.
@@ -57,10 +57,12 @@ def apply_increment(
     tables, new = (open_source(warehouse.spark, each) for each in (source, increment))
     record = _identify(warehouse, _checksum(new), name, load_date)
     load = _Load(warehouse, tables, couriers_and_sites(tables), load_date, new)
+    if record.keys() <= set(applied_loads(warehouse)):
+        return load.run()
     return any([
         load.take({"dim_customer": load.customers, "dim_incident": load.incidents}, record),
         load.take(dict.fromkeys(load.wanted, load.arrivals)),
-        load.take({SNAPSHOT: load.snapshot}, record),
+        load.take({SNAPSHOT: load.log_rows}, record) or load.take({SNAPSHOT: load.snapshot}),
         load.take(dict.fromkeys((HOURLY, DAILY), load.demand)),
         load.take(dict.fromkeys(load.wanted, load.departures)),
         load.take({INCIDENTS: load.incident_pairs}, record),
@@ -117,7 +119,7 @@ class _Load(DimensionSync):
     def incidents(self, table: TableEditor) -> DataFrame:
         return table.changes(self.new["incidents"])
 
-    def snapshot(self, table: TableEditor) -> DataFrame:
+    def log_rows(self, table: TableEditor) -> DataFrame:
         """Combine the new rows' fold with the stored one, and look up unsettled keys again."""
         fresh = self._fold
         logged_again = table.stored.join(fresh, "service_id", "semi").select(*FOLD_COLUMNS)
