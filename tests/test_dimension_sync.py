@@ -33,10 +33,10 @@ WIDE = {"first_day": date(2022, 12, 1), "last_day": date(2025, 1, 3)}
 def test_interrupted_and_repeated_loads_equal_a_refresh(spark, awkward, monkeypatch):
     tables = open_source(spark, awkward)
     # Back then id 3 did not exist yet, and id 4, which is gone now, did in place of id 2.
-    outdated = {
-        table: tables[table].where(f"{key} != 3").withColumn(key, F.expr(f"if({key} = 2, 4, {key})"))
-        for table, key in (("couriers", "courier_id"), ("sites", "site_id"))
-    }
+    outdated = {}
+    for table, key in (("couriers", "courier_id"), ("sites", "site_id")):
+        renumbered = F.expr(f"if({key} = 2, 4, {key})")
+        outdated[table] = tables[table].where(f"{key} != 3").withColumn(key, renumbered)
     without_log = {name: tables[name] for name in tables if name != "status_log"}
     options = LoadOptions(THEN, Link.SERVICE)
     warehouse = load_tables(spark, ChainMap(outdated, tables), TABLES, options=options)

@@ -83,8 +83,9 @@ def test_fewer_rows_than_ranges(spark, size):
 
 
 def test_a_census_with_other_keys_changes_no_number(spark):
+    rows, census = spark.range(0, 900, 3), spark.range(500, 2000)
     with without_broadcasts(spark):
-        numbered = number_rows(spark.range(0, 900, 3), ["id"], "n", 0, census=spark.range(500, 2000))
+        numbered = number_rows(rows, ["id"], "n", start=0, census=census)
         assert tuples(numbered) == list(enumerate(range(0, 900, 3)))
 
 

@@ -109,7 +109,7 @@ def find_details(wordings: DataFrame) -> DataFrame:
     wording, incidents = F.col("wording"), F.col("incidents")
     words, cut = F.regexp_count(wording, F.lit(" ")) + 1, F.col("cut")
     opening, detail = (
-        F.call_function("substring_index", wording, F.lit(" "), part) for part in (words - cut, -cut)
+        F.call_function("substring_index", wording, F.lit(" "), n) for n in (words - cut, -cut)
     )
     cuts = materialize(
         wordings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.lit(DETAIL_WORDS))))
@@ -223,7 +223,7 @@ def _stretches(wordings: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _shared_shingles(wordings: DataFrame) -> DataFrame:
-    """Each ``shingle`` of several wordings: its ``own`` reports, and if they fork or merge at it."""
+    """Each ``shingle`` of several wordings: its ``own`` reports, and if they fork or merge."""
 
     def counted(words: int) -> DataFrame:
         runs = F.explode(F.array_distinct(_word_runs(F.col("wording"), words))).alias("shingle")

@@ -25,7 +25,7 @@ def overlap_changes(periods: DataFrame, by: Sequence[str]) -> DataFrame:
     It comes with how many have ``started``, and how many run ``before`` and ``after`` it. A period
     adds 1 and later -1 to a running sum, so a group of any size is spread over tasks.
     """
-    ends = as_rows({"second": F.col(end), "step": step} for end, step in (("start", 1), ("end", -1)))
+    ends = as_rows([{"second": F.col("start"), "step": 1}, {"second": F.col("end"), "step": -1}])
     changes = materialize(
         periods.where(F.col("start") < F.col("end"))
         .select(*by, ends)
