@@ -41,8 +41,9 @@ def test_interleaved_trees_and_a_long_chain_are_rebuilt(spark, monkeypatch):
     order = [(-row.conversation_id, row.branch, row.turn) for row in rows]
     assert order == sorted(set(order))
     for before, row in pairwise(rows):
-        assert (row.parent_id == before.message_id) == (row.branch == before.branch)
-    assert len({row.branch for row in rows}) > len({row.conversation_id for row in rows})
+        same_branch = (row.conversation_id, row.branch) == (before.conversation_id, before.branch)
+        assert same_branch == (row.parent_id == before.message_id)
+    assert any(row.branch for row in rows)
 
 
 def test_sentences_repeated_in_between_still_count_for_their_first_holder(spark):

@@ -66,9 +66,9 @@ def build_conversations(
     quote, or else the one that holds the most of it, and ``min_share`` at least; of several, the
     latest. If that source is missing, the next level links it to the nearest known ancestor;
     ``quote_depth`` says which did. ``conversation_id`` is the id of the first message and ``turn``
-    counts the replies since then. A first reply continues its parent's ``branch`` and every other
-    opens one; rows come branch by branch. ``chat`` is role and text in ``turn_template``. No row
-    holds a whole conversation, so one may be of any size.
+    counts the replies since then. A first reply continues its parent's ``branch``, at first 0, and
+    every other opens one with a higher number; rows come branch by branch. ``chat`` is role and
+    text in ``turn_template``. No row holds a whole conversation, so one may be of any size.
 
     Lines that start with ``>`` are removed only if they are introduced as someone's writing, or if
     ``min_share`` of one of their levels was said before. Others, such as code after a prompt, stay.
@@ -104,7 +104,7 @@ def build_conversations(
         .select(
             F.coalesce("root", "message").alias("root"),
             F.nvl2("root", "first_id", "message_id").alias("conversation_id"),
-            F.coalesce("branch", "root", "message").alias("branch"),
+            F.coalesce("branch", F.lit(0)).alias("branch"),
             F.coalesce("turn", F.lit(0)).alias("turn"),
             *("message_id", "parent_id", "quote_depth", "role"),
             _own_text(F.col("parts"), F.col("said"), min_share).alias("text"),
