@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +89,11 @@ def stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        counts.append(getattr(store.lastStageAttempt(stage), metric)())
+        try:
+            counts.append(getattr(store.lastStageAttempt(stage), metric)())
+        except Py4JJavaError:
+            # In a long session Spark soon forgets the stages that it skipped.
+            assert tracker.getStageInfo(stage) is None
 
 
 def rows_scanned(spark: SparkSession):
