@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, prose, stored, table, words_of
 from tests.support import in_any_order, without_broadcasts
-from waybill.llm import arrays, near_duplicates, partenum
+from waybill.llm import arrays, crowds, near_duplicates, partenum
 from waybill.llm.near_duplicates import JaccardJoin
 from waybill.llm.queries import similar_document_groups
 from waybill.llm.shingles import ShingleSets
@@ -35,6 +36,34 @@ def groups(sets: dict[int, set], percent: int) -> list[tuple]:
     return [(key, len(sets[key]), min(members[key]), len(members[key])) for key in sorted(sets)]
 
 
+def forms(count: int, values: int = 12, typos: float = 0.0) -> list[str]:
+    """A made-up form of 200 words with twelve fields, of which ``typos`` have a mistyped word."""
+    rng, texts = random.Random(count), []
+    for n in range(count):
+        words = [f"w{at}-{rng.randrange(values) if at % 16 == 15 else ''}" for at in range(200)]
+        if rng.random() < typos:
+            words[rng.randrange(200)] = f"typo{n}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def screened_pairs(spark, monkeypatch, texts: list[str]) -> int:
+    """How many pairs the pools hold against each other's bitmaps, repeats included."""
+    counts, pairs_across = [], JaccardJoin._pairs_across
+
+    def counting(join, members):
+        with monkeypatch.context() as unscreened:
+            unscreened.setattr(JaccardJoin, "_plausible", lambda _: F.lit(True))
+            pairs = pairs_across(join, members)
+        counts.append(pairs.count())
+        return pairs.where(join._plausible())
+
+    with monkeypatch.context() as counted:
+        counted.setattr(JaccardJoin, "_pairs_across", counting)
+        JaccardJoin(documents(spark, texts), width=4, min_percent=85).groups()
+    return sum(counts)
+
+
 @pytest.mark.parametrize("percent", [30, 80, 85, 100])
 def test_sets_at_the_very_threshold_share_a_signature(percent):
     rng = np.random.default_rng(percent)
@@ -84,6 +113,39 @@ def test_clouds_chains_and_shared_passages(spark, monkeypatch):
     assert all(found[n] == first[n] for n in sets if texts[n])
 
 
+def test_filled_in_forms_screen_a_small_and_falling_share_of_their_pairs(spark, monkeypatch):
+    few, many = (screened_pairs(spark, monkeypatch, forms(n, typos=0.1)) for n in (1000, 4000))
+    assert few < 0.1 * 1000 * 999 / 2
+    assert many < 0.03 * 4000 * 3999 / 2
+    assert many < 6 * few
+
+
+def test_forms_that_link_now_and_then_are_grouped_exactly(spark):
+    texts = forms(400, values=4, typos=0.3)
+    texts += [text.rsplit(" ", n)[0] for n, text in enumerate(texts[:40], 1)]
+    expected = groups({n: shingles(text, 4) for n, text in enumerate(texts)}, 85)
+    assert 40 < sum(size > 1 for *_, size in expected) < 400
+    join = JaccardJoin(documents(spark, texts), width=4, min_percent=85)
+    assert in_any_order(join.groups()) == expected
+
+
+@pytest.mark.parametrize("percent", [60, 85, 100])
+def test_finer_buckets_keep_every_link_however_often_they_split(spark, monkeypatch, percent):
+    monkeypatch.setattr(crowds, "PAIRS_PER_ROW", 0)
+    rng, sets = random.Random(percent), {}
+    for n in range(500):
+        fields = [(field, rng.randrange(4)) for field in range(5) if rng.random() < 0.9]
+        held = [100 * field + 10 * value + k for field, value in fields for k in range(field + 1)]
+        sets[n] = {each for each in held if rng.random() < 0.99} | {-n - 1 if n % 9 == 0 else 999}
+    rows = [(n, n // 2, sorted(held)) for n, held in sets.items()]
+    texts = table(spark, "text_id bigint, group bigint, shingles array<bigint>", rows)
+    buckets = {n: set() for n in sets}
+    for bucket, text_id, _ in crowds.finer_buckets(texts, percent).collect():
+        buckets[text_id].add(bucket)
+    across = [(a, b) for a, b in links(sets, percent) if a // 2 != b // 2]
+    assert across and all(buckets[a] & buckets[b] for a, b in across)
+
+
 def test_long_texts_are_screened_without_losing_a_link(spark, monkeypatch):
     words = [f"w{n}" for n in range(5200)]
     spans = [(0, 900), (0, 1100), (0, 3500), (0, 4200), (400, 4600), (1000, 5200)]

@@ -1,9 +1,10 @@
 """An exact Jaccard join of documents on their word shingles, and the groups that it forms.
 
 Copies of a text are one *text* from the start. Texts that share a PartEnum signature form a
-*bucket*, and every similar pair lies in some bucket. Pairs are screened by size and by bitmaps
-that never overstate their distance, and those that pass are compared shingle by shingle. Texts
-and shingles are told apart by 64-bit hashes; nothing else is approximate.
+*bucket*, and every similar pair lies in some bucket. Texts that crowd a bucket are signed again,
+more finely; see :mod:`waybill.llm.crowds`. Pairs are screened by size and by bitmaps that never
+overstate their distance, and those that pass are compared shingle by shingle. Texts and shingles
+are told apart by 64-bit hashes; nothing else is approximate.
 """
 
 from functools import cached_property, reduce
@@ -17,17 +18,20 @@ from pyspark.sql import functions as F
 from waybill.llm import arrays, partenum
 from waybill.llm.batches import Batches, count_slots, map_partitions, with_computed
 from waybill.llm.corpus import whole_text
+from waybill.llm.crowds import finer_buckets
 from waybill.llm.expressions import packed_row, total
 from waybill.llm.shingles import shingle_sets
 from waybill.operators.components import connected_components
 from waybill.operators.joins import lookup, resolve_keys
 from waybill.operators.shaping import as_rows
-from waybill.runtime import materialize, shuffle_partitions
+from waybill.runtime import materialize, release, shuffle_partitions
 
 SHINGLES_PER_RANGE = 2_000_000
 SIEVE_TASKS_PER_PARTITION = 8
 REMEMBERED_TEXTS = 100_000
 TEXTS_PER_TILE = 512
+# More texts than this are a crowd, which is not paired off bucket by bucket.
+FEW_TEXTS = 16
 BITMAP_WORDS = 16
 FILTER_BITS = 1 << 26
 
@@ -180,7 +184,7 @@ class JaccardJoin:
     @cached_property
     def _all_links(self) -> DataFrame:
         each_alone = self._buckets.withColumn("group", F.col("text_id"))
-        return self._verified(self._pairs_across(each_alone))
+        return self._verified(self._pairs_across(self._without_crowds(each_alone)))
 
     @cached_property
     def _components(self) -> DataFrame:
@@ -199,7 +203,8 @@ class JaccardJoin:
 
         known = connected_components(links).toDF("text_id", "component")
         grouped = lookup(spokes, known, "text_id").select("bucket", "text_id", _group())
-        further = self._verified(self._pairs_across(materialize(grouped))).select("a", "b")
+        unsettled = self._without_crowds(materialize(grouped))
+        further = self._verified(self._pairs_across(unsettled)).select("a", "b")
         if further.isEmpty():
             return known
         return connected_components(further.union(known)).toDF("text_id", "component")
@@ -215,28 +220,47 @@ class JaccardJoin:
         )
         return lookup(rows, materialize(groups), "group")
 
+    def _without_crowds(self, members: DataFrame) -> DataFrame:
+        """The ``members`` of buckets, with finer buckets for those that many groups share.
+
+        The finer ones hold every link among the texts of all such buckets, so that any other bucket
+        of those texts alone is spared too.
+        """
+        width = self._width
+        crowded = materialize(_mixed_buckets(members).where(F.col("outsiders") > FEW_TEXTS))
+        if crowded.isEmpty():
+            return members
+        crowd = lookup(members, crowded.select("bucket"), "bucket", "inner")
+        crowd = materialize(crowd.select("text_id", "group").distinct())
+
+        def listed(texts: pa.Array) -> list[pa.Array]:
+            sets = shingle_sets(texts, width)
+            return [arrays.as_lists(sets.bounds, sets.values.view(np.int64))]
+
+        texts = self._texts_among(crowd).join(crowd, "text_id")
+        sets = materialize(
+            with_computed(texts, F.col("text"), listed, "shingles array<bigint>", crowd.columns)
+        )
+        others = materialize(members.join(crowd, "text_id", "anti").select("bucket").distinct())
+        finer = finer_buckets(sets, self._min_percent)
+        rebucketed = materialize(lookup(members, others, "bucket", "inner").unionByName(finer))
+        release(sets)
+        return rebucketed
+
     def _pairs_across(self, members: DataFrame) -> DataFrame:
         """Plausible pairs, among them all of texts that share a ``bucket`` but not a ``group``.
 
         Only the texts outside a bucket's largest group seek partners, in two *pools*: among each
-        other, and in that group, which they thus meet once however many buckets they share. Pools
-        are cut into tiles, so that a large one is shared among many tasks.
+        other, and in that group. Where it is a crowd, they meet it once however many buckets they
+        share. Pools are cut into tiles, so that a large one is shared among many tasks.
         """
-        mixed = (
-            members.groupBy("bucket", "group")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-            .where(F.col("groups") > 1)
-            .select("bucket", F.col("largest.group").alias("main"))
-        )
-        outside = F.col("group") != F.col("main")
+        outside, few = F.col("group") != F.col("main"), F.col("insiders") <= FEW_TEXTS
         roles = as_rows([
-            {"pool": F.col("bucket"), "seeks": outside, "offers": outside},
-            {"pool": F.col("main"), "seeks": outside, "offers": ~outside},
+            {"pool": F.col("bucket"), "seeks": outside, "offers": outside | few},
+            {"pool": F.col("main"), "seeks": outside & ~few, "offers": ~outside & ~few},
         ])
         entries = materialize(
-            lookup(members, materialize(mixed), "bucket", "inner")
+            lookup(members, materialize(_mixed_buckets(members)), "bucket", "inner")
             .select("text_id", "group", roles)
             .where("seeks OR offers")
             .distinct()
@@ -331,6 +355,21 @@ def _group() -> Column:
     return F.coalesce("component", "text_id").alias("group")
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` of several groups: the ``main`` one, its ``insiders`` and ``outsiders``."""
+    return (
+        members.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("count", "group"))["group"].alias("main"),
+            F.max("count").alias("insiders"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+        .where(F.col("outsiders") > 0)
+    )
+
+
 def _short_distance(a: Column, b: Column) -> Column:
     return sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(BITMAP_WORDS))
 
