@@ -251,16 +251,22 @@ class JaccardJoin:
         """Plausible pairs, among them all of texts that share a ``bucket`` but not a ``group``.
 
         Only the texts outside a bucket's largest group seek partners, in two *pools*: among each
-        other, and in that group. Where it is a crowd, they meet it once however many buckets they
-        share. Pools are cut into tiles, so that a large one is shared among many tasks.
+        other, and in that group, which they thus meet once however many buckets they share. But of
+        a large group that is spread thinly, they meet just the few in their own bucket. Pools are
+        cut into tiles, so that a large one is shared among many tasks.
         """
-        outside, few = F.col("group") != F.col("main"), F.col("insiders") <= FEW_TEXTS
+        sizes = members.groupBy(F.col("group").alias("main")).agg(
+            F.count_distinct("text_id").alias("texts")
+        )
+        mixed = lookup(materialize(_mixed_buckets(members)), materialize(sizes), "main")
+        outside = F.col("group") != F.col("main")
+        thin = (F.col("insiders") <= FEW_TEXTS) & (F.col("texts") > FEW_TEXTS * F.col("insiders"))
         roles = as_rows([
-            {"pool": F.col("bucket"), "seeks": outside, "offers": outside | few},
-            {"pool": F.col("main"), "seeks": outside & ~few, "offers": ~outside & ~few},
+            {"pool": F.col("bucket"), "seeks": outside, "offers": outside | thin},
+            {"pool": F.col("main"), "seeks": outside & ~thin, "offers": ~outside & ~thin},
         ])
         entries = materialize(
-            lookup(members, materialize(_mixed_buckets(members)), "bucket", "inner")
+            lookup(members, materialize(mixed), "bucket", "inner")
             .select("text_id", "group", roles)
             .where("seeks OR offers")
             .distinct()
