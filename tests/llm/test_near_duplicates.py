@@ -162,6 +162,19 @@ def test_long_texts_are_screened_without_losing_a_link(spark, monkeypatch):
     assert len(set(compared)) == len(expected) == 3
 
 
+def test_unrelated_texts_are_shingled_only_to_count_and_to_sign(spark, monkeypatch):
+    shingled, original = spark.sparkContext.accumulator(0), near_duplicates.shingle_sets
+
+    def counting(texts, width):
+        shingled.add(len(texts))
+        return original(texts, width)
+
+    monkeypatch.setattr(near_duplicates, "shingle_sets", counting)
+    texts = [prose(random.Random(n), 100) for n in range(50)]
+    assert JaccardJoin(documents(spark, texts)).pairs().isEmpty()
+    assert shingled.value == 2 * len(texts)
+
+
 def test_a_task_signs_a_flood_of_copies_once_and_skips_no_other_text(monkeypatch):
     batches = [pa.record_batch({"text_id": [0, n // 2, 0]}) for n in range(40)]
 

@@ -123,8 +123,8 @@ class JaccardJoin:
 
     @cached_property
     def _profiles(self) -> DataFrame:
-        """Per document, its set's size and bitmaps, and how ``typical`` its shingles are."""
-        width, levels = self._width, self._levels
+        """Per document, its set's size, bitmaps and signatures, and how ``typical`` it is."""
+        width, min_percent, levels = self._width, self._min_percent, self._levels
 
         def profile(texts: pa.Array) -> list:
             sets = shingle_sets(texts, width)
@@ -134,9 +134,13 @@ class JaccardJoin:
             saturates = sets.sizes > 64 * BITMAP_WORDS
             long = np.where(saturates, 2 ** np.frexp(sets.sizes)[1] // 32, 0)
             short = np.full(len(long), BITMAP_WORDS)
-            return [sets.sizes, typical, sets.parity_bitmaps(short), sets.parity_bitmaps(long)]
+            signed = _as_bytes(partenum.signatures(sets, min_percent, levels.value), len(texts))
+            return [sets.sizes, typical, *map(sets.parity_bitmaps, (short, long)), signed]
 
-        added = "n_shingles bigint, typical double, short array<bigint>, long array<bigint>"
+        added = (
+            "n_shingles bigint, typical double, short array<bigint>, long array<bigint>, "
+            "signatures binary"
+        )
         return materialize(
             with_computed(self._texts, F.col("text"), profile, added, ["doc_id", "text_id"])
         )
@@ -156,19 +160,17 @@ class JaccardJoin:
         will do for them and they are spread over all. Ranges grow in number with the corpus, so
         that each fits in memory; a task sieves as many as it must, one after the other.
         """
-        width, min_percent, levels = self._width, self._min_percent, self._levels
         shingles = self._profiles.agg(F.sum("n_shingles")).first()[0] or 0
         partitions = shuffle_partitions(self._texts.sparkSession)
         ranges = max(partitions, shingles // SHINGLES_PER_RANGE)
         tasks = min(ranges, SIEVE_TASKS_PER_PARTITION * partitions)
 
-        def sign(batches: Batches) -> Batches:
-            for batch in _without_recent_copies(batches):
-                ids, sets = batch["text_id"].to_numpy(), shingle_sets(batch["text"], width)
-                yield _pack(partenum.signatures(sets, min_percent, levels.value), ids, ranges)
+        def pack(batches: Batches) -> Batches:
+            return (_pack(batch, ranges) for batch in _without_recent_copies(batches))
 
+        signed = self._profiles.where(F.col("n_shingles") > 0).select("text_id", "signatures")
         schema = "range int, signatures array<bigint>, texts array<bigint>"
-        packed = map_partitions(self._texts.drop("doc_id"), sign, schema)
+        packed = map_partitions(signed, pack, schema)
         by_range = packed.repartitionById(tasks, "range").groupBy("range")
         shared = by_range.applyInArrow(_sieve, "bucket bigint, text_id bigint")
         return materialize(shared.distinct())
@@ -176,7 +178,7 @@ class JaccardJoin:
     @cached_property
     def _candidates(self) -> DataFrame:
         """One profile for each text that is in a bucket."""
-        profiles = self._profiles.drop("doc_id").dropDuplicates(["text_id"])
+        profiles = self._profiles.drop("doc_id", "signatures").dropDuplicates(["text_id"])
         return materialize(
             profiles.join(self._buckets.select("text_id").distinct(), "text_id", "semi")
         )
@@ -407,16 +409,26 @@ def _without_recent_copies(batches: Batches) -> Batches:
             yield batch.take(list(new.values()))
 
 
-def _pack(signatures: partenum.Signatures, ids: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row per range of signatures. The lowest bit of a signature says that it is common."""
-    texts, values = ids[signatures.owners], signatures.values.view(np.int64) >> 1
-    target = np.where(signatures.common, values ^ texts, values) % ranges
+def _as_bytes(signatures: partenum.Signatures, texts: int) -> pa.BinaryArray:
+    """Each text's signatures in eight bytes apiece, whose lowest bit says that one is common."""
+    values = signatures.values.view(np.int64) & ~1 | signatures.common
+    offsets = values.itemsize * np.searchsorted(signatures.owners, np.arange(texts + 1))
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), texts, buffers)
+
+
+def _pack(signed: pa.RecordBatch, ranges: int) -> pa.RecordBatch:
+    """The ``signatures`` of a batch of texts in one row per range."""
+    data, offsets = arrays.text_bytes(signed["signatures"])
+    values = data.view(np.int64)
+    texts = np.repeat(signed["text_id"].to_numpy(), np.diff(offsets) // values.itemsize)
+    target = np.where(values & 1, (values >> 1) ^ texts, values >> 1) % ranges
     order = np.argsort(target.astype(np.min_scalar_type(ranges)), kind="stable")
     starts = np.flatnonzero(arrays.run_starts(target[order]))
     bounds = np.append(starts, len(order))
     return pa.record_batch({
         "range": target[order[starts]].astype(np.int32),
-        "signatures": arrays.as_lists(bounds, (values << 1 | signatures.common)[order]),
+        "signatures": arrays.as_lists(bounds, values[order]),
         "texts": arrays.as_lists(bounds, texts[order]),
     })
 
