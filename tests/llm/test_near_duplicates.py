@@ -132,6 +132,7 @@ def test_forms_that_link_now_and_then_are_grouped_exactly(spark):
 @pytest.mark.parametrize("percent", [60, 85, 100])
 def test_finer_buckets_keep_every_link_however_often_they_split(spark, monkeypatch, percent):
     monkeypatch.setattr(crowds, "PAIRS_PER_ROW", 0)
+    monkeypatch.setattr(crowds, "HOLDERS_PER_ROW", 64)
     rng, sets = random.Random(percent), {}
     for n in range(500):
         fields = [(field, rng.randrange(4)) for field in range(5) if rng.random() < 0.9]

@@ -21,6 +21,8 @@ from waybill.runtime import materialize
 
 # Shingles are of one part if their holders agree in so many min-hashes, which a typo seldom alters.
 HOLDER_HASHES = 3
+# A shingle's holders travel in lists of about this many at most, which split a hot shingle.
+HOLDERS_PER_ROW = 1024
 # Splitting a bucket is tried if it has so many pairs for each row that the split would make,
 PAIRS_PER_ROW = 8
 # and is kept if no more than this share of the pairs remains.
@@ -66,13 +68,19 @@ def _ordered_parts(texts: DataFrame) -> DataFrame:
     Each has the text's shingles in it as ``weight``, those from it on as ``onward``, and the place
     of the ``next`` part. A last one without shingles follows itself and means "nothing more".
     """
-    held = texts.select("text_id", F.explode("shingles").alias("shingle"))
-    min_hashes = (F.min(F.xxhash64("text_id", F.lit(seed))) for seed in range(HOLDER_HASHES))
+    block = F.pmod(F.xxhash64("text_id"), texts.count() // HOLDERS_PER_ROW + 1).alias("block")
+    hashes = {f"hash{seed}": F.xxhash64("text_id", F.lit(seed)) for seed in range(HOLDER_HASHES)}
+    lowest = (F.min(value).alias(name) for name, value in hashes.items())
+    held = materialize(
+        texts.select("text_id", block, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle", "block")
+        .agg(F.collect_list("text_id").alias("holders"), F.count("*").alias("texts"), *lowest)
+    )
+    level = F.floor(F.log2(F.sum("texts")))
     shared = materialize(
         held.groupBy("shingle")
-        .agg(F.floor(F.log2(F.count("*"))).alias("level"), F.xxhash64(*min_hashes).alias("holders"))
+        .agg(level.alias("level"), F.xxhash64(level, *map(F.min, hashes)).alias("part"))
         .where(F.col("level") > 0)
-        .select("shingle", "level", F.xxhash64("level", "holders").alias("part"))
     )
     in_order = Window.partitionBy("text_id").orderBy("level", "part")
     from_the_end = Window.partitionBy("text_id").orderBy(F.desc("level"), F.desc("part"))
@@ -86,6 +94,7 @@ def _ordered_parts(texts: DataFrame) -> DataFrame:
     last = F.struct((F.count("*") + 1).cast("int").alias("next"), *nothing)
     return (
         lookup(held, shared, "shingle", "inner")
+        .select(F.explode("holders").alias("text_id"), "level", "part")
         .groupBy("text_id", "level", "part")
         .count()
         .select("text_id", entry.alias("entry"))
