@@ -132,7 +132,7 @@ def test_forms_that_link_now_and_then_are_grouped_exactly(spark):
 @pytest.mark.parametrize("percent", [60, 85, 100])
 def test_finer_buckets_keep_every_link_however_often_they_split(spark, monkeypatch, percent):
     monkeypatch.setattr(crowds, "PAIRS_PER_ROW", 0)
-    monkeypatch.setattr(crowds, "HOLDERS_PER_ROW", 64)
+    monkeypatch.setattr(crowds, "SHINGLES_PER_BLOCK", 900)
     rng, sets = random.Random(percent), {}
     for n in range(500):
         fields = [(field, rng.randrange(4)) for field in range(5) if rng.random() < 0.9]
@@ -147,6 +147,18 @@ def test_finer_buckets_keep_every_link_however_often_they_split(spark, monkeypat
     assert across and all(buckets[a] & buckets[b] for a, b in across)
 
 
+@pytest.mark.parametrize("shingles_per_block", [crowds.SHINGLES_PER_BLOCK, 1])
+def test_parts_come_rarest_first_in_blocks_of_any_size(spark, monkeypatch, shingles_per_block):
+    monkeypatch.setattr(crowds, "SHINGLES_PER_BLOCK", shingles_per_block)
+    rows = [(1, [1, 2, 3, 7, 8]), (2, [1, 2, 3, 7, 8, 9]), (3, [1, 2, 3]), (4, [1, 2, 3]), (5, [6])]
+    texts = table(spark, "text_id bigint, shingles array<bigint>", rows)
+    found = dict(crowds._ordered_parts(texts).collect())
+    shapes = {n: [(p.next, p.weight, p.onward) for p in parts] for n, parts in found.items()}
+    both, common = [(2, 2, 5), (3, 3, 3), (3, 0, 0)], [(2, 3, 3), (2, 0, 0)]
+    assert shapes == {1: both, 2: both, 3: common, 4: common}
+    assert found[1] == found[2] and found[1][1].part == found[3][0].part != found[1][0].part
+
+
 def test_long_texts_are_screened_without_losing_a_link(spark, monkeypatch):
     words = [f"w{n}" for n in range(5200)]
     spans = [(0, 900), (0, 1100), (0, 3500), (0, 4200), (400, 4600), (1000, 5200)]

@@ -13,21 +13,30 @@ the growth ends, so both decide how many pairs are screened and never which link
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm import arrays
+from waybill.llm.batches import prepare_workers
 from waybill.operators.joins import lookup
 from waybill.runtime import materialize
 
 # Shingles are of one part if their holders agree in so many min-hashes, which a typo seldom alters.
 HOLDER_HASHES = 3
-# A shingle's holders travel in lists of about this many at most, which split a hot shingle.
-HOLDERS_PER_ROW = 1024
+# Texts are dealt into blocks of about this many shingles, which bounds a task's memory.
+SHINGLES_PER_BLOCK = 250_000
 # Splitting a bucket is tried if it has so many pairs for each row that the split would make,
 PAIRS_PER_ROW = 8
 # and is kept if no more than this share of the pairs remains.
 REMAINING_SHARE = 0.75
 
+_PARTS_SCHEMA = (
+    "text_id bigint, parts array<struct<next: int, part: bigint, weight: bigint, onward: bigint>>"
+)
+
 
 def finer_buckets(texts: DataFrame, min_percent: int) -> DataFrame:
     """``bucket``, ``text_id`` and ``group``, so that similar texts of different groups meet.
@@ -67,14 +76,17 @@ def _ordered_parts(texts: DataFrame) -> DataFrame:
 
     Each has the text's shingles in it as ``weight``, those from it on as ``onward``, and the place
     of the ``next`` part. A last one without shingles follows itself and means "nothing more".
+
+    A block of texts looks up each of its different shingles once, however many of them hold it.
     """
-    block = F.pmod(F.xxhash64("text_id"), texts.count() // HOLDERS_PER_ROW + 1).alias("block")
+    blocks = (texts.agg(F.sum(F.size("shingles"))).first()[0] or 0) // SHINGLES_PER_BLOCK + 1
+    dealt = texts.select("text_id", "shingles", F.pmod(F.hash("text_id"), blocks).alias("block"))
     hashes = {f"hash{seed}": F.xxhash64("text_id", F.lit(seed)) for seed in range(HOLDER_HASHES)}
     lowest = (F.min(value).alias(name) for name, value in hashes.items())
     held = materialize(
-        texts.select("text_id", block, F.explode("shingles").alias("shingle"))
+        dealt.select("text_id", "block", F.explode("shingles").alias("shingle"))
         .groupBy("shingle", "block")
-        .agg(F.collect_list("text_id").alias("holders"), F.count("*").alias("texts"), *lowest)
+        .agg(F.count("*").alias("texts"), *lowest)
     )
     level = F.floor(F.log2(F.sum("texts")))
     shared = materialize(
@@ -82,25 +94,36 @@ def _ordered_parts(texts: DataFrame) -> DataFrame:
         .agg(level.alias("level"), F.xxhash64(level, *map(F.min, hashes)).alias("part"))
         .where(F.col("level") > 0)
     )
-    in_order = Window.partitionBy("text_id").orderBy("level", "part")
-    from_the_end = Window.partitionBy("text_id").orderBy(F.desc("level"), F.desc("part"))
-    entry = F.struct(
-        (F.row_number().over(in_order) + 1).alias("next"),
-        "part",
-        F.col("count").alias("weight"),
-        F.sum("count").over(from_the_end).alias("onward"),
-    )
-    nothing = (F.lit(0).cast("long").alias(name) for name in ("part", "weight", "onward"))
-    last = F.struct((F.count("*") + 1).cast("int").alias("next"), *nothing)
-    return (
-        lookup(held, shared, "shingle", "inner")
-        .select(F.explode("holders").alias("text_id"), "level", "part")
-        .groupBy("text_id", "level", "part")
-        .count()
-        .select("text_id", entry.alias("entry"))
-        .groupBy("text_id")
-        .agg(F.array_append(F.sort_array(F.collect_list("entry")), last).alias("parts"))
+    vocabulary = lookup(held.select("shingle", "block"), shared, "shingle", "inner")
+    prepare_workers(texts.sparkSession)
+    by_block = dealt.groupBy("block").cogroup(vocabulary.groupBy("block"))
+    return by_block.applyInArrow(_weigh_parts, _PARTS_SCHEMA)
+
+
+def _weigh_parts(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """The ordered parts of a block's texts, given the part of each of its shared shingles."""
+    vocabulary = vocabulary.sort_by([("level", "ascending"), ("part", "ascending")])
+    shingles = texts["shingles"].combine_chunks()
+    entries = pc.index_in(shingles.flatten(), vocabulary["shingle"]).fill_null(-1).to_numpy()
+    owners = np.repeat(texts["text_id"].to_numpy(), shingles.value_lengths().to_numpy())
+    order = np.lexsort((entries, owners))
+    order = order[entries[order] >= 0]
+    owners, parts = owners[order], vocabulary["part"].to_numpy()[entries[order]]
+
+    starts = np.flatnonzero(arrays.run_starts(owners, parts))
+    ids, counts = np.unique(owners[starts], return_counts=True)
+    parts, weights = (
+        np.insert(values, np.cumsum(counts), 0)
+        for values in (parts[starts], np.diff(starts, append=len(owners)))
     )
+    bounds, summed = arrays.bounds_of(counts + 1), arrays.bounds_of(weights)
+    listed = pa.record_batch({
+        "next": (arrays.places_of(bounds) + 1 + (weights > 0)).astype(np.int32),
+        "part": parts,
+        "weight": weights,
+        "onward": np.repeat(summed[bounds[1:]], counts + 1) - summed[:-1],
+    })
+    return pa.table({"text_id": ids, "parts": arrays.as_lists(bounds, listed.to_struct_array())})
 
 
 def _extended(subsets: DataFrame, parts: DataFrame, min_percent: int) -> DataFrame:
