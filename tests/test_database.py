@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql.types import StructType
 
 from tests.datasets import log_rows
-from tests.support import assert_same_table, frame, in_any_order, run_sql, tuples
+from tests.support import assert_same_table, frame, in_any_order, largest_share, run_sql, tuples
 from waybill.cli import main
 from waybill.plans.exploration.listings import status_extract
 from waybill.plans.lifecycle import service_milestones
@@ -59,6 +59,16 @@ def test_a_split_read_loses_and_doubles_nothing(spark, database, keys):
     assert in_any_order(database.read_table("numbers", split_by="k")) == in_any_order(zip(keys))
 
 
+def test_a_stray_date_and_a_flood_of_undated_rows_leave_the_read_even(spark, database):
+    rows = [(n, None if n % 3 == 0 else date(2024, 1 + n % 12, 1 + n % 28)) for n in range(900)]
+    rows.append((900, date(1900, 1, 1)))
+    database.append(frame(spark, "k bigint, day date", rows), "taps")
+    taps = database.read_table("taps", split_by=["day", "k"])
+    assert in_any_order(taps) == rows
+    assert taps.rdd.getNumPartitions() == 8 and largest_share(taps) < 1.5 / 8
+    assert taps.where("k < 10").count() == 10
+
+
 def test_time_columns_are_read_as_clock_text(spark, database):
     execute(spark, "CREATE TABLE taps (tapped TIME)")
     execute(spark, "INSERT INTO taps VALUES ('00:00:00'), ('23:59:59'), (NULL)")

@@ -14,6 +14,7 @@ from waybill.functions.clock import clock_text
 from waybill.operators.constraints import TableDefinition
 from waybill.operators.shaping import conform
 from waybill.runtime import jvm_class, materialize
+from waybill.sources.splits import balanced_conditions
 
 SETTINGS_PREFIX = "spark.waybill.database"
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "numPartitions": "8"}
@@ -54,17 +55,20 @@ class Database:
         self,
         table: str,
         schema: StructType | None = None,
-        split_by: str | None = None,
+        split_by: str | Sequence[str] | None = None,
         bounds_from: str | None = None,
     ) -> DataFrame:
         """Read a table or view, in parallel ranges of the number or date column ``split_by``.
 
-        The outer ranges are open-ended and nulls go to the first, so every row is read exactly
-        once. Their bounds can come from a cheaper table with that column, ``bounds_from``. With a
+        Every row is read exactly once, and the ranges have about equal numbers of rows. If
+        ``split_by`` names several columns, each divides the very common values of the one before.
+        Rows can be counted in a cheaper table with those columns, ``bounds_from``. With a
         ``schema``, the result has just its columns and types, and a column that the database lacks
         is an error. TIME columns arrive as ``HH:mm:ss`` text.
         """
-        rows = self._load(table, **self._ranges(bounds_from or table, split_by))
+        columns = [split_by] if isinstance(split_by, str) else split_by
+        counted = bounds_from or table
+        rows = self._load_split(table, columns, counted) if columns else self._load(table)
         rows = rows.withColumns({name: clock_text(rows[name]) for name in _times(rows.schema)})
         if schema is None:
             return rows
@@ -74,7 +78,7 @@ class Database:
         self,
         query: str,
         schema: StructType | None = None,
-        split_by: str | None = None,
+        split_by: str | Sequence[str] | None = None,
         bounds_from: str | None = None,
     ) -> DataFrame:
         """Read the result of a query that the database evaluates; see :meth:`read_table`."""
@@ -203,23 +207,23 @@ class Database:
         """A connection of this process, made the way that Spark's tasks make theirs."""
         return closing(self._dialect.createConnectionFactory(self._jvm_options("unused")).apply(-1))
 
-    def _load(self, table: str, **options: str) -> DataFrame:
-        settings = {**self._options, **options, "dbtable": table}
+    def _load(self, table: str) -> DataFrame:
+        settings = {**self._options, "dbtable": table}
         return self.spark.read.format("jdbc").options(**settings).load()
 
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options, dbtable=table)
 
-    def _ranges(self, table: str, column: str | None) -> dict[str, str]:
-        """The options that split a read evenly between the extremes of ``column``."""
-        if column is None:
-            return {}
-        low, high = self.read_query(
-            f'SELECT MIN("{column}") AS "low", MAX("{column}") AS "high" FROM {table}'
-        ).first()
-        if low is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
+    def _load_split(self, table: str, columns: Sequence[str], counted: str) -> DataFrame:
+        conditions = balanced_conditions(
+            lambda query: self.read_query(query).collect(),
+            counted,
+            columns,
+            int(self._options["numPartitions"]),
+        )
+        return self.spark.read.jdbc(
+            self._options["url"], table, predicates=conditions, properties=self._options
+        )
 
 
 def _times(schema: StructType) -> list[str]:

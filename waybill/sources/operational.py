@@ -40,6 +40,9 @@ SCHEMAS = {
 # Not every operational system records these. Only the jobs that use one fail without it.
 OPTIONAL_COLUMNS = ("status_log.logged_at", "services.site_id", "incidents.service_id")
 
+# One service can hold much of the log, so it is read by date, and only a crowded date by service.
+LOG_SPLIT = ("status_date", "service_id")
+
 STATUS_EXTRACT_SCHEMA = (
     "service_id bigint, customer_id bigint, courier_id bigint, status_id bigint, "
     "status_date date, status_time string"
@@ -152,8 +155,7 @@ class DatabaseSource(SourceTables):
         return self._database.read_table(name).columns
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
-        # One service can hold much of the log, so the log is split by date and not by id.
-        split_by = "status_date" if name == "status_log" else schema.names[0]
+        split_by = LOG_SPLIT if name == "status_log" else schema.names[0]
         return materialize(self._database.read_table(name, schema, split_by))
 
 
@@ -169,6 +171,4 @@ def open_source(spark: SparkSession, source: Source) -> Tables:
 def extract_status_log(database: Database) -> DataFrame:
     """Every log row of a known service with its customer and courier, joined by the database."""
     schema = StructType.fromDDL(STATUS_EXTRACT_SCHEMA)
-    return database.read_query(
-        STATUS_EXTRACT_QUERY, schema, "status_date", bounds_from="status_log"
-    )
+    return database.read_query(STATUS_EXTRACT_QUERY, schema, LOG_SPLIT, bounds_from="status_log")
