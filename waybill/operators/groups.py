@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import lookup
+from waybill.operators.windows import sum_before, with_running
+from waybill.runtime import materialize
 
 
 def first_per_group(
@@ -40,7 +42,34 @@ def ordered_list(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
 
     Repeats travel as one value with a count and are only expanded in the finished row.
     """
-    runs = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    return _listed(_runs(rows, by, value), by, value, name)
+
+
+def ordered_pages(
+    rows: DataFrame, by: Sequence[str], value: str, name: str, *, size: int, block: Column
+) -> DataFrame:
+    """:func:`ordered_list` in arrays of ``size`` values, numbered from 1 as ``page``.
+
+    Only a group's last page is shorter, and its pages in order are its whole list. No task holds a
+    whole group: values are placed by ``block``, which must never fall as ``value`` rises, and even
+    the repeats of one value are shared among pages.
+    """
+    if size < 1:
+        raise ValueError("A page must hold at least one value")
+    runs, copies = materialize(_runs(rows, by, value)), F.col("_copies")
+    placed = with_running(runs, by=by, order=value, block=block, _before=sum_before(copies))
+    start, page = F.coalesce("_before", F.lit(0)), F.col("page")
+    ends = (F.call_function("div", at, F.lit(size)) + 1 for at in (start, start + copies - 1))
+    on_page = F.least(start + copies, page * size) - F.greatest(start, (page - 1) * size)
+    paged = placed.withColumn("page", F.explode(F.sequence(*ends))).withColumn("_copies", on_page)
+    return _listed(paged, [*by, "page"], value, name)
+
+
+def _runs(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    return rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+
+
+def _listed(runs: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(value, "_copies")))
     expanded = F.transform(
         in_order, lambda run: F.array_repeat(run[value], run["_copies"].cast("int"))

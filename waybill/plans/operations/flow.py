@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.clock import elapsed_signed, from_wall_second, to_wall_second
-from waybill.operators.groups import first_per_group, ordered_list, top_k
+from waybill.operators.groups import first_per_group, ordered_list, ordered_pages, top_k
 from waybill.operators.joins import HotKeys, lookup
 from waybill.operators.shaping import as_rows
 from waybill.operators.windows import max_before, with_running
@@ -184,17 +184,31 @@ def incident_timelines(spark: SparkSession, source: Source) -> DataFrame:
     """Each known service's logged incident times in order, with their number, first and last."""
     tables = open_source(spark, source)
     incidents = timed_events(tables["status_log"], [Status.INCIDENT])
+    lists = ordered_list(incidents, ["service_id"], "event_at", "incident_times")
+    return _with_ends(lists.join(tables["services"].select("service_id"), "service_id"))
+
+
+def incident_timeline_pages(
+    spark: SparkSession, source: Source, page_size: int = 1000
+) -> DataFrame:
+    """Each known service's incident times in order, in pages, so that no row grows with the log."""
+    tables = open_source(spark, source)
+    incidents = timed_events(tables["status_log"], [Status.INCIDENT])
+    known = lookup(incidents, tables["services"].select("service_id"), "service_id", "semi")
+    day = F.to_date("event_at")
+    pages = ordered_pages(
+        known, ["service_id"], "event_at", "incident_times", size=page_size, block=day
+    )
+    return _with_ends(pages)
+
+
+def _with_ends(lists: DataFrame) -> DataFrame:
     times = F.col("incident_times")
-    return (
-        ordered_list(incidents, ["service_id"], "event_at", "incident_times")
-        .join(tables["services"].select("service_id"), "service_id")
-        .select(
-            "service_id",
-            times,
-            F.size(times).cast("long").alias("timed_incidents"),
-            F.element_at(times, 1).alias("first_incident_at"),
-            F.element_at(times, -1).alias("last_incident_at"),
-        )
+    return lists.select(
+        "*",
+        F.size(times).cast("long").alias("timed_incidents"),
+        F.element_at(times, 1).alias("first_incident_at"),
+        F.element_at(times, -1).alias("last_incident_at"),
     )
 
 
