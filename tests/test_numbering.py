@@ -16,8 +16,8 @@ from tests.support import (
     tuples,
     without_broadcasts,
 )
-from waybill.operators import ranges
-from waybill.operators.numbering import number_matching_rows, number_rows
+from waybill.operators import numbering, ranges
+from waybill.operators.numbering import number_copies, number_matching_rows, number_rows
 from waybill.runtime import session_settings
 
 # Includes an hour that the session's time zone skips.
@@ -119,3 +119,16 @@ def test_matching_rows_are_filtered_within_their_ranges(spark):
         numbered = number_matching_rows(rows, known, ["a", "b"], "n")
         assert tuples(numbered) == expected
         assert "hashpartitioning" not in physical_plan(numbered)
+
+
+def test_copies_are_numbered_like_rows_and_written_out_in_equal_shares(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_RANGE", 100)
+    counts = [(None, 3), (7, 700), (7, 100), *((key, key % 4 + 1) for key in range(60))]
+    expanded = in_any_order((key,) for key, copies in counts for _ in range(copies))
+    with without_broadcasts(spark):
+        rows = frame(spark, "a bigint, copies bigint", counts)
+        numbered = number_copies(rows, ["a"], "n", "copies")
+        assert tuples(numbered) == [(n, *key) for n, key in enumerate(expanded, 1)]
+        assert largest_share(numbered) == 100 / len(expanded)
+        with pytest.raises(SparkRuntimeException, match="were counted"):
+            number_copies(rows, ["a"], "n", "copies", keys=rows.where("a != 7")).collect()

@@ -8,11 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.datasets import log_rows
+from tests.datasets import ONE_OF_EACH, log_rows
 from tests.support import (
     assert_same_table,
     file_times,
     in_any_order,
+    physical_plan,
     rows_scanned,
     run_sql,
     sql_rows,
@@ -334,3 +335,17 @@ def test_an_edited_table_is_counted_again_and_facts_are_checked_against_it(spark
     assert "dim_customer" not in edited.last_keys(TABLES)
     summary = refresh.refresh_warehouse(spark, awkward, target, names=[INCIDENTS]).collect()
     assert {row.table_name: row.row_count for row in summary}["dim_customer"] == customers > before
+
+
+def test_the_rows_of_one_incident_are_never_shuffled(spark, make_source):
+    services = [(key, 1) for key in range(5000)]
+    source = make_source(services=services, incidents=[(1,)], **ONE_OF_EACH)
+    with without_broadcasts(spark), stage_metric(spark, "shuffleWriteRecords") as shuffled:
+        loaded = load_tables(spark, source, [INCIDENTS])
+    assert loaded[INCIDENTS].count() == 5000 and 0 < sum(shuffled) < 5000
+
+
+def test_the_daily_fact_takes_over_the_rows_of_the_hourly_one(spark, warehouse):
+    daily = build.TableBuilder(spark, {}, warehouse, warehouse.options).build(DAILY, {HOURLY})
+    assert "Exchange" not in physical_plan(daily)
+    assert_same_table(daily, warehouse[DAILY].toArrow())

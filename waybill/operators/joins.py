@@ -14,14 +14,14 @@ CENSUS_FRACTION = 0.01
 # A task is not worth starting for fewer rows, so smaller keys are never split.
 MIN_ROWS_PER_SALT = 10_000
 FIELD_BYTES = 8
+# A hash table cannot spill, so one is built from at most so many stored bytes.
+MAX_HASHED_BYTES = 8 * 2**20
 
 
 def is_known_small(table: DataFrame) -> bool:
     """Whether Spark's estimate puts a table within the broadcast threshold. No row is read."""
     plan = table._jdf.queryExecution().optimizedPlan()
-    patterns = jvm_class(table.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
-    fits = int(plan.stats().sizeInBytes()) <= _broadcast_limit(table)
-    return fits and not plan.containsPattern(patterns.GENERATE())
+    return int(plan.stats().sizeInBytes()) <= _broadcast_limit(table) and not _is_exploded(table)
 
 
 def is_broadcastable(table: DataFrame) -> bool:
@@ -33,8 +33,7 @@ def is_broadcastable(table: DataFrame) -> bool:
     if is_known_small(table):
         return True
     limit = _broadcast_limit(table)
-    inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    if any(int(inputs.apply(i).stats().sizeInBytes()) > limit for i in range(inputs.size())):
+    if any(size > limit for size in _input_bytes(table)):
         return False
     row_bytes = sum(map(_field_bytes, table.schema), F.lit(0))
     too_many = limit // (FIELD_BYTES * len(table.columns)) + 1
@@ -42,6 +41,30 @@ def is_broadcastable(table: DataFrame) -> bool:
     return (sizes.agg(F.sum("size")).first()[0] or 0) <= limit
 
 
+def hashed(table: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Ask for a hash join on a table with one row per key, which saves sorting both sides.
+
+    Spark's own choice stands if the table may be broadcast, or is too large for its partitions.
+    That is judged by its inputs, or by those of a plainer table ``like`` it in size.
+    """
+    like = table if like is None else like
+    sizes, room = _input_bytes(like), MAX_HASHED_BYTES * shuffle_partitions(table.sparkSession)
+    may_be_small = max(sizes) <= _broadcast_limit(like) or is_known_small(like)
+    if may_be_small or sum(sizes) > room or _is_exploded(like):
+        return table
+    return table.hint("shuffle_hash")
+
+
+def _input_bytes(table: DataFrame) -> list[int]:
+    inputs = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())]
+
+
+def _is_exploded(table: DataFrame) -> bool:
+    patterns = jvm_class(table.sparkSession, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return table._jdf.queryExecution().optimizedPlan().containsPattern(patterns.GENERATE())
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -99,6 +122,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     hot: HotKeys | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key (``left``, ``inner`` or ``semi``).
 
@@ -106,10 +130,12 @@ def lookup(
     they need, and only those keys' table rows are repeated: fewer than two for each partition.
     Counting the keys runs ``rows`` once more, so pass ``hot`` to count them on something cheaper.
     Filter ``rows`` before the lookup, since Spark moves no filter past a salt.
+    ``by_hash`` suits a narrow table; see :func:`hashed`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(table):
         return rows.join(F.broadcast(table), keys, how)
+    table = hashed(table) if by_hash else table
     hot = hot or HotKeys(rows, *keys)
     if not hot.salts:
         return rows.join(table, keys, how)
@@ -122,7 +148,10 @@ def lookup(
 
 
 def resolve_keys(
-    rows: DataFrame, dimensions: Mapping[str, DataFrame], census: DataFrame | None = None
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    census: DataFrame | None = None,
+    by_hash: bool = False,
 ) -> DataFrame:
     """Add the columns of several dimensions, each found by the natural key it is listed under.
 
@@ -131,7 +160,8 @@ def resolve_keys(
     """
     census = rows if census is None else census
     for natural_key, dimension in dimensions.items():
-        rows = lookup(rows, dimension, natural_key, hot=HotKeys(census, natural_key))
+        hot = HotKeys(census, natural_key)
+        rows = lookup(rows, dimension, natural_key, hot=hot, by_hash=by_hash)
     return rows
 
 

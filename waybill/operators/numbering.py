@@ -9,12 +9,13 @@ is read once.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.literals import array_literal
 from waybill.operators.joins import is_broadcastable
-from waybill.operators.ranges import RANGE, KeyRanges
+from waybill.operators.ranges import RANGE, ROWS_PER_RANGE, KeyRanges
+from waybill.operators.shaping import quoted
 from waybill.runtime import materialize
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
@@ -70,6 +71,46 @@ def number_matching_rows(
     return _numbered(matching, ranges, passed.groupBy(RANGE).sum("count"), name, start)
 
 
+def number_copies(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    copies: str,
+    keys: DataFrame | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`number_rows` of a table in which each row stands for one or more ``copies`` of itself.
+
+    Copies are never shuffled or sorted. A row is given its run of numbers, the runs are cut into
+    equal shares, and each task writes out one share. ``keys`` needs the ``copies`` too.
+    """
+    keys = rows if keys is None else keys
+    ranges = KeyRanges(keys if census is None else census, order)
+    counted = dict(ranges.locate(keys).groupBy(RANGE).sum(copies).collect())
+    ends = list(accumulate((counted.get(index, 0) for index in range(len(ranges))), initial=0))
+    before, own = array_literal(ends, "long"), F.col(RANGE)
+
+    # All columns break ties, so that a retried task gives every row the same run again.
+    in_order = Window.partitionBy(RANGE).orderBy(*map(F.asc_nulls_last, [*order, *rows.columns]))
+    last = before[own] + F.sum(copies).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    checked = F.when(F.col("_last") <= before[own + 1], F.col("_last"))
+    size = ROWS_PER_RANGE
+    shares = f"sequence((_last - {quoted(copies)}) DIV {size}, (_last - 1) DIV {size})"
+    numbers = F.sequence(
+        F.greatest(F.col("_last") - F.col(copies), F.col("_share") * size) + 1,
+        F.least("_last", (F.col("_share") + 1) * size),
+    )
+    return (
+        ranges.locate(rows)
+        .withColumn("_last", last)
+        .withColumn("_last", checked.otherwise(F.raise_error(_MISCOUNTED)))
+        .withColumn("_share", F.explode(F.expr(shares)))
+        .repartitionById(ends[-1] // size + 1, F.col("_share").cast("int"))
+        .sortWithinPartitions("_last")
+        .select(F.explode(numbers).alias(name), *rows.drop(copies).columns)
+    )
+
+
 def _numbered(
     shuffled: DataFrame, ranges: KeyRanges, sizes: DataFrame, name: str, start: int
 ) -> DataFrame:

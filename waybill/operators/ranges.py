@@ -65,6 +65,10 @@ class KeyRanges:
             for side in (rows, keys)
         )
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the ``RANGE`` to ``rows``, keeping those of one key together."""
+        return self._search(rows, RANGE)
+
     def shuffle(self, placed: DataFrame) -> DataFrame:
         """Send every row to the partition that has the number of its range."""
         return placed.repartitionById(len(self), RANGE)

@@ -1,12 +1,12 @@
 """How each warehouse table is made from the source and from the tables before it."""
 
-from collections.abc import Iterable
-from threading import Lock
+from collections.abc import Container, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.numbering import number_rows
+from waybill.operators.joins import hashed
+from waybill.operators.numbering import number_copies, number_rows
 from waybill.operators.shaping import conform
 from waybill.plans.lifecycle import fold_log, lifecycle_rows, reached_milestones
 from waybill.plans.warehouse import dimensions, facts
@@ -92,25 +92,21 @@ class TableBuilder:
         self._source = source
         self._warehouse = warehouse
         self._options = options
-        self._demand: DataFrame | None = None
-        self._demand_lock = Lock()
 
-    def build(self, name: str) -> DataFrame:
-        """A table with exactly its declared columns."""
-        if name in (HOURLY, DAILY):
+    def build(self, name: str, loaded: Container[str] = ()) -> DataFrame:
+        """A table with exactly its declared columns. ``loaded`` are those this load has stored."""
+        if name == DAILY:
             # Both facts have the same rows and keys, so they share one join and one numbering.
-            with self._demand_lock:
-                if self._demand is None:
-                    self._demand = self._keyed(HOURLY)
-            rows = self._demand.withColumnRenamed(
-                TABLES[HOURLY].primary_key, TABLES[name].primary_key
-            )
+            demand = self._warehouse[HOURLY] if HOURLY in loaded else self._keyed(HOURLY)
+            rows = demand.withColumnRenamed(TABLES[HOURLY].primary_key, TABLES[DAILY].primary_key)
         else:
             rows = self._keyed(name) if name in NATURAL_KEYS else self._rows(name)
         stamped = rows.withColumn("load_date", F.lit(self._options.load_date))
         return conform(stamped, TABLES[name].schema)
 
     def _keyed(self, name: str) -> DataFrame:
+        if name == INCIDENTS and self._options.link is Link.REFERENCE:
+            return self._keyed_incident_copies()
         rows, natural_key = self._rows(name), NATURAL_KEYS[name]
         needed = {*TABLES[name].schema.names, *natural_key}
         narrow = rows.select(*(column for column in rows.columns if column in needed))
@@ -119,17 +115,27 @@ class TableBuilder:
             narrow, natural_key, key, keys=self._exact_keys(name), census=self._possible_keys(name)
         )
 
+    def _keyed_incident_copies(self) -> DataFrame:
+        rows = facts.counted_incident_rows(self._source, self._warehouse)
+        values = (column for column in rows.columns if column in TABLES[INCIDENTS].schema.names)
+        return number_copies(
+            rows.select("incident_id", "pairs", *values),
+            ["incident_id"],
+            TABLES[INCIDENTS].primary_key,
+            "pairs",
+            keys=facts.counted_incidents(self._source),
+            census=self._possible_keys(INCIDENTS),
+        )
+
     def _possible_keys(self, name: str) -> DataFrame:
         """A plain table that has all natural keys of a warehouse table, and perhaps more."""
-        if name == INCIDENTS and self._options.link is Link.REFERENCE:
-            return self._source["services"].withColumnRenamed("customer_id", "incident_id")
         return self._source[SOURCE_TABLES[name][0]]
 
     def _exact_keys(self, name: str) -> DataFrame | None:
         """A table's natural keys without its lookups; none where those decide which rows it has."""
         if name == SNAPSHOT:
             logged = lifecycle_rows(self._source["status_log"]).select("service_id").distinct()
-            return self._source["services"].join(logged, "service_id", "semi")
+            return logged.join(hashed(self._source["services"].select("service_id")), "service_id")
         return None if name in ("dim_site", HOURLY, INCIDENTS) else self._possible_keys(name)
 
     def _demand_rows(self) -> DataFrame:

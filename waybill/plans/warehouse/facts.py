@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import HotKeys, lookup, resolve_keys
+from waybill.operators.joins import HotKeys, hashed, lookup, resolve_keys
 from waybill.plans.lifecycle import with_durations
 from waybill.plans.warehouse.model import SNAPSHOT, Link
 from waybill.sources.operational import Tables
@@ -30,7 +30,7 @@ def key_map(warehouse: Tables, natural_key: str) -> DataFrame:
 def with_dimension_keys(rows: DataFrame, warehouse: Tables, *natural_keys: str) -> DataFrame:
     """Add the surrogate key of each natural key; null where the dimension lacks it."""
     growing = [key for key in natural_keys if key not in _GENERATED]
-    rows = resolve_keys(rows, {key: key_map(warehouse, key) for key in growing})
+    rows = resolve_keys(rows, {key: key_map(warehouse, key) for key in growing}, by_hash=True)
     for key in (key for key in natural_keys if key in _GENERATED):
         rows = rows.join(F.broadcast(key_map(warehouse, key)), key, "left")
     return rows
@@ -52,7 +52,7 @@ def snapshot_rows(services: DataFrame, fold: DataFrame, warehouse: Tables) -> Da
     Customer and courier are looked up on the headers, while rows are still narrow.
     """
     headers = with_dimension_keys(services, warehouse, "customer_id", "courier_id")
-    lifecycles = with_durations(headers.join(fold, "service_id"))
+    lifecycles = with_durations(hashed(headers, like=services).join(fold, "service_id"))
     return with_dimension_keys(with_start_slot(lifecycles), warehouse, "date", "hour")
 
 
@@ -97,7 +97,8 @@ def demand_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
         placed = resolved.join(lookup(headers, sites, "site_id", "inner"), "service_id")
     else:
         customers = key_map(warehouse, "customer_id").withColumnRenamed("customer_id", "site_id")
-        placed = lookup(resolved, customers.join(sites, "site_id"), "customer_key", "inner")
+        linked = customers.join(sites, "site_id")
+        placed = lookup(resolved, linked, "customer_key", "inner", by_hash=True)
     return placed.withColumn("service_count", F.lit(1))
 
 
@@ -129,3 +130,22 @@ def incident_rows(source: Tables, warehouse: Tables, link: Link) -> DataFrame:
         with_dimension_keys(services, warehouse, "customer_id"),
         link,
     ).withColumnRenamed("date", "incident_date")
+
+
+def counted_incidents(source: Tables) -> DataFrame:
+    """The incidents that have services under the reference link, with their number as ``pairs``."""
+    services = source["services"].groupBy("customer_id").agg(F.count("*").alias("pairs"))
+    by_number = source["incidents"].withColumn("customer_id", F.col("incident_id"))
+    return by_number.join(services, "customer_id")
+
+
+def counted_incident_rows(source: Tables, warehouse: Tables) -> DataFrame:
+    """:func:`incident_rows` under the reference link, each incident once with its ``pairs``.
+
+    The services of one incident all have the same customer, so its rows in the fact are alike.
+    """
+    paired = counted_incidents(source).withColumn("date", F.to_date("occurred_at"))
+    # Each id occurs once here, so there is no hot key to look for.
+    for natural_key in ("customer_id", "incident_id"):
+        paired = paired.join(hashed(key_map(warehouse, natural_key)), natural_key, "left")
+    return with_dimension_keys(paired, warehouse, "date").withColumnRenamed("date", "incident_date")

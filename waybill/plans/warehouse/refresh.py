@@ -21,7 +21,7 @@ from waybill.plans.warehouse.build import (
     source_columns,
     with_prerequisites,
 )
-from waybill.plans.warehouse.model import TABLES, Link, LoadOptions
+from waybill.plans.warehouse.model import DAILY, TABLES, Link, LoadOptions
 from waybill.plans.warehouse.store import TALLY, LiveWarehouse, Run, StoredWarehouse, open_warehouse
 from waybill.runtime import run_concurrently, work_folder
 from waybill.sources.operational import Source, Tables, open_source, require_columns
@@ -176,6 +176,7 @@ def _carry_out(warehouse: StoredWarehouse, source: Source, run: Run) -> None:
 
     notes = {"refresh": run.refresh, "run": run.number, "load_date": str(run.options.load_date)}
     builder = TableBuilder(spark, tables, warehouse, run.options)
+    loaded: set[str] = set()
 
     def load(name: str) -> None:
         tally = WriteTally(TABLES[name], warehouse.last_keys(TABLES[name].parents.values()))
@@ -185,11 +186,14 @@ def _carry_out(warehouse: StoredWarehouse, source: Source, run: Run) -> None:
                 audit_table(written, name, warehouse, tally)
             return {TALLY: tally.summary()}
 
-        rows = tally.watch(builder.build(name))
+        rows = tally.watch(builder.build(name, loaded))
         warehouse.table(name).replace(rows, notes, audit=audit, sparing=in_use[name])
+        loaded.add(name)
         logger.info("Finished %s", name)
 
     for stage in LOAD_STAGES:
-        run_concurrently(spark, load, (name for name in stage if name in pending))
+        # The daily fact waits to take over the hourly one's rows, and joins anew only without them.
+        at_once = 1 if DAILY in stage else len(stage)
+        run_concurrently(spark, load, (name for name in stage if name in pending), at_once)
         warehouse.require(name for name in stage if name in run.tables)
     warehouse.completed.append(run.to_record())

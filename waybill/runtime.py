@@ -78,13 +78,16 @@ def release(rows: DataFrame) -> None:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones leave no executors idle.
 
     All of them run to their end before the first error is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
 
