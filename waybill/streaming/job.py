@@ -3,8 +3,12 @@
 Log rows can arrive months late and still have to count, so no job sets a watermark. State is
 therefore never evicted, and is kept on disk in RocksDB. A batch updates and writes only the keys
 that it touches; the fixed tables that it is joined to are scanned each time.
+
+A task holds in memory the keys that one batch brings to its state partition. So the partitions are
+fitted to the data, and a backlog that would overfill them is taken in several batches.
 """
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -12,42 +16,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from waybill.runtime import session_settings
+from waybill.runtime import session_settings, shuffle_partitions
+from waybill.sources.files import Folder, Journal
 from waybill.sources.operational import SCHEMAS, Source, Tables, open_source
 from waybill.sources.tables import Notes, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A batch takes so many bytes of Parquet files for each state partition.
+BATCH_BYTES_PER_PARTITION = 16 * 2**20
+# The partitions cannot be changed later, so they leave room for this multiple of the first backlog.
+HEADROOM = 4
+
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a stream runs.
 
     Without an ``interval`` such as ``"5 minutes"``, it handles what has arrived and stops.
-    ``state_partitions`` is fixed by the first run, and defaults to the shuffle partitions.
+    The first run fixes the state's partitions: ``state_partitions``, which defaults to the shuffle
+    partitions, or more if the waiting files need them. A batch is as large as these partitions can
+    hold, unless ``max_files_per_batch`` is given instead.
     """
 
     interval: str | None = None
-    max_files_per_batch: int = 10_000
+    max_files_per_batch: int | None = None
     state_partitions: int | None = None
 
     @property
     def trigger(self) -> dict[str, str | bool]:
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
-    @property
-    def settings(self) -> dict[str, str]:
+    def batch_size(self, partitions: int) -> dict[str, int]:
+        if self.max_files_per_batch is not None:
+            return {"maxFilesPerTrigger": self.max_files_per_batch}
+        return {"maxBytesPerTrigger": partitions * BATCH_BYTES_PER_PARTITION}
+
+    def settings(self, partitions: int) -> dict[str, str]:
         # Saving only the state's changes makes a batch quicker and a restart slower, so it pays
         # for a stream that keeps running.
-        settings = {
+        return {
             f"{_STATE_STORE}.providerClass": _ROCKSDB,
             f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(bool(self.interval)),
             f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+            "spark.sql.shuffle.partitions": str(partitions),
         }
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        return settings
 
 
 class StreamJob(ABC):
@@ -79,12 +93,13 @@ class StreamJob(ABC):
 
     def start(self, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Start the stream, or resume it from the progress saved under ``target``."""
+        partitions = self._state_partitions(options)
         stream = (
             self.spark.readStream.schema(SCHEMAS[self.arriving_table])
-            .option("maxFilesPerTrigger", options.max_files_per_batch)
+            .options(**options.batch_size(partitions))
             .parquet(self.inbox)
         )
-        with session_settings(self.spark, options.settings):
+        with session_settings(self.spark, options.settings(partitions)):
             return (
                 self.changes(stream)
                 .writeStream.outputMode("update")
@@ -108,6 +123,20 @@ class StreamJob(ABC):
         changes.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(changes.schema).parquet(folder)
 
+    def _state_partitions(self, options: StreamOptions) -> int:
+        """The partitions of the saved state, or enough for the waiting files if there is none."""
+        layout = Journal(self.spark, f"{self.target}/layout")
+        if recorded := layout.latest():
+            return recorded["partitions"]
+        partitions = options.state_partitions or shuffle_partitions(self.spark)
+        if Folder(self.spark, f"{self.target}/progress").exists():
+            return partitions
+        inbox = Folder(self.spark, self.inbox)
+        waiting = inbox.size() if inbox.exists() else 0
+        partitions = max(partitions, math.ceil(HEADROOM * waiting / BATCH_BYTES_PER_PARTITION))
+        layout.append({"partitions": partitions})
+        return partitions
+
     def _handle(self, changes: DataFrame, batch: int) -> None:
         stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         notes = {"stream": stream, "batch": batch}
