@@ -1,13 +1,17 @@
 """Comparing two stored warehouses whatever their key numbering, to sign off a migration."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+from itertools import compress
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.operators.joins import resolve_keys
-from waybill.operators.shaping import union_labeled
+from waybill.operators.shaping import union_all, union_labeled
 from waybill.plans.warehouse.build import NATURAL_IDS
-from waybill.plans.warehouse.model import INCIDENTS, TABLES
+from waybill.plans.warehouse.model import HOURLY, INCIDENTS, TABLES
 from waybill.plans.warehouse.store import StoredWarehouse
+from waybill.runtime import run_concurrently
 
 # The column that identifies each table's records, once foreign keys hold natural ids.
 RECORD_IDS = {**NATURAL_IDS, INCIDENTS: "incident_key"}
@@ -22,41 +26,85 @@ def compare_warehouses(old: StoredWarehouse, new: StoredWarehouse) -> DataFrame:
     """
     for warehouse in (old, new):
         warehouse.require(TABLES)
-    return union_labeled({name: _differences(old, new, name) for name in TABLES}, "table_name")
+    alike = _numbered_alike(old, new)
+    tables = run_concurrently(old.spark, lambda name: _differences(old, new, name, alike), TABLES)
+    return union_labeled(dict(zip(TABLES, tables)), "table_name")
+
+
+def _numbered_alike(old: StoredWarehouse, new: StoredWarehouse) -> dict[str, int]:
+    """The last key of each gap-free dimension in which both warehouses give every id one key.
+
+    Keys into such a dimension are equal just if their ids are, so they need no lookup.
+    """
+    before, after = (each.last_keys(TABLES[HOURLY].parents.values()) for each in (old, new))
+
+    def agrees(name: str) -> bool:
+        columns = TABLES[name].primary_key, RECORD_IDS[name]
+        both = union_all(each[name].select(*columns) for each in (old, new)).toDF("key", "id")
+        paired = F.expr("count(id) = 2 AND min(key) = max(key) AS paired")
+        return both.groupBy("id").agg(paired).where("NOT paired").isEmpty()
 
+    names = [name for name in before if before[name] == after.get(name)]
+    agreeing = compress(names, run_concurrently(old.spark, agrees, names))
+    return {name: before[name] for name in agreeing}
 
-def _differences(old: StoredWarehouse, new: StoredWarehouse, name: str) -> DataFrame:
+
+def _differences(
+    old: StoredWarehouse, new: StoredWarehouse, name: str, alike: Mapping[str, int]
+) -> DataFrame:
+    """Both sides meet in one shuffle, and only the records that differ are gathered into arrays."""
     columns = sorted(set(TABLES[name].schema.names) - {TABLES[name].primary_key, "load_date"})
-    before = _records(old, name, columns).toDF("id", "old_rows", "old")
-    after = _records(new, name, columns).toDF("id", "new_rows", "new")
+    before, after = (_rows(each, name, columns, alike) for each in (old, new))
+    both = before.selectExpr(*columns, "count AS old_rows", "0L AS new_rows").union(
+        after.selectExpr(*columns, "0L AS old_rows", "count AS new_rows")
+    )
+    # Rows without an id are a record of their own on each side.
+    own_id = F.col(RECORD_IDS[name])
+    record = {"id": own_id, "unmatched": own_id.isNull() & (F.col("new_rows") > 0)}
+    counts = [F.sum(count).alias(count) for count in ("old_rows", "new_rows")]
+    variants = both.withColumns(record).repartition("id").groupBy(*record, *columns).agg(*counts)
+
+    whole = Window.partitionBy(*record)
+    resized = F.expr("sum(old_rows - new_rows)").over(whole) != 0
+    one_sided = F.expr("min(least(old_rows, new_rows))").over(whole) == 0
+    sides = (
+        F.collect_list(F.when(F.col(f"{side}_rows") > 0, F.struct(*columns))).alias(side)
+        for side in ("old", "new")
+    )
 
     def if_different(column: str) -> Column:
         was, now = (F.sort_array(F.array_distinct(F.col(side)[column])) for side in ("old", "new"))
-        return F.when(was != now, column)
+        return F.when((F.least("old_rows", "new_rows") > 0) & (was != now), column)
 
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")
     return (
-        before.join(after, "id", "full")
-        .where("NOT (old_rows <=> new_rows AND old <=> new)")
+        variants.withColumn("differs", resized | one_sided)
+        .where("differs")
+        .groupBy(*record)
+        .agg(*counts, *sides)
         .select(
             F.col("id").cast("string").alias("record_id"),
-            change.alias("change_type"),
-            *(F.coalesce(count, F.lit(0)).alias(count) for count in ("old_rows", "new_rows")),
+            change.otherwise("changed").alias("change_type"),
+            "old_rows",
+            "new_rows",
             F.array_compact(F.array(*map(if_different, columns))).alias("changed_columns"),
         )
     )
 
 
-def _records(warehouse: StoredWarehouse, name: str, columns: list[str]) -> DataFrame:
-    """Per natural id, its row count and its different rows, of which a load writes just one."""
-    parents = TABLES[name].parents
-    ids = {
-        key: warehouse[parent].select(key, F.col(RECORD_IDS[parent]).alias(f"{key}_id"))
-        for key, parent in parents.items()
-    }
-    return (
-        resolve_keys(warehouse[name], ids)
-        .withColumns({key: F.col(f"{key}_id") for key in parents})
-        .groupBy(RECORD_IDS[name])
-        .agg(F.count("*"), F.sort_array(F.collect_set(F.struct(*columns))))
-    )
+def _rows(
+    warehouse: StoredWarehouse, name: str, columns: list[str], alike: Mapping[str, int]
+) -> DataFrame:
+    """A table's rows with comparable foreign keys, each standing for ``count`` equal ones."""
+    rows = warehouse[name].select(*columns)
+    # A load repeats rows only in the incident fact, and there it does so many times over.
+    is_repeated = name == INCIDENTS
+    rows = rows.groupBy(*columns).count() if is_repeated else rows.withColumn("count", F.lit(1))
+    ids, values = {}, {}
+    for key, parent in TABLES[name].parents.items():
+        if parent in alike:
+            values[key] = F.when(F.col(key).between(1, alike[parent]), F.col(key))
+        else:
+            ids[key] = warehouse[parent].select(key, F.col(RECORD_IDS[parent]).alias(f"{key}_id"))
+            values[key] = F.col(f"{key}_id")
+    return resolve_keys(rows, ids, by_hash=True).withColumns(values)
