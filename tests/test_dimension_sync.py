@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.datasets import ONE_OF_EACH, log_rows
-from tests.support import file_times, in_any_order, tuples
+from tests.support import file_times, in_any_order, stage_metric, tuples, without_broadcasts
 from waybill.cli import main
-from waybill.plans.maintenance.dimensions import sync_dimensions, widen_calendar
+from waybill.plans.maintenance.dimensions import DimensionSync, sync_dimensions, widen_calendar
 from waybill.plans.maintenance.editing import TableEditor
 from waybill.plans.warehouse.comparison import compare_warehouses
 from waybill.plans.warehouse.model import (
@@ -100,3 +100,18 @@ def test_keys_stay_and_only_changed_rows_are_stamped(spark, make_source, tmp_pat
     assert warehouse.next_options().first_day == date(2022, 12, 30)
     with pytest.raises(ValueError, match="only a refresh can narrow it"):
         widen_calendar(warehouse, now, NOW, first_day=date(2023, 1, 1))
+
+
+def test_settled_rows_are_compared_at_most_once(spark, make_source):
+    services = 5000
+    source = make_source(
+        services=[(key, 1, 1 if key else None) for key in range(services + 1)],
+        status_log=[row for key in range(services + 1) for row in log_rows(key, "1@08:00:00")],
+        **ONE_OF_EACH,
+    )
+    warehouse = load_tables(spark, source, [DAILY])
+    sync = DimensionSync(warehouse, open_source(spark, source), {}, NOW)
+    for name, step, whole_tables in ((SNAPSHOT, sync.snapshot, 0), (DAILY, sync.demand, 2)):
+        with without_broadcasts(spark), stage_metric(spark, "shuffleWriteRecords") as shuffled:
+            assert tuples(step(TableEditor(warehouse, name))) == []
+        assert sum(shuffled) // services == whole_tables

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.joins import lookup
+from waybill.operators.joins import flag_membership, hashed, lookup
 from waybill.operators.shaping import union_all
 from waybill.plans.lifecycle import MILESTONES
 from waybill.plans.maintenance.editing import TableEditor
@@ -122,22 +122,27 @@ class DimensionSync:
 
     def snapshot(self, table: TableEditor) -> DataFrame:
         """New keys for the rows that need them."""
-        return self.snapshot_of(table, materialize(self.unsettled(table)))
+        stored = materialize(self.unsettled(table))
+        return self.snapshot_of(table, stored.select(*FOLD_COLUMNS), stored)
 
     def unsettled(self, snapshot: TableEditor) -> DataFrame:
-        """The stored fold of the services with a null key, or with one that is about to go."""
+        """The stored rows of the services with a null key, or with one that is about to go."""
         undated = F.isnull("date_key") & F.isnotnull("started_at")
         unresolved = undated | F.isnull("customer_key") | F.isnull("courier_key")
         rows = snapshot.stored
         parts = [rows.where(unresolved), *self._losing_keys(rows.where(~unresolved))]
-        return union_all(part.select(*FOLD_COLUMNS) for part in parts)
+        return union_all(part.select(*rows.columns) for part in parts)
 
-    def snapshot_of(self, table: TableEditor, fold: DataFrame) -> DataFrame:
+    def snapshot_of(
+        self, table: TableEditor, fold: DataFrame, among: DataFrame | None = None
+    ) -> DataFrame:
         """The changes that give the services of ``fold`` its milestones and their current keys."""
-        return table.changes(facts.snapshot_rows(self.headers(fold), fold, self._staying))
+        wanted = facts.snapshot_rows(self.headers(fold), fold, self._staying)
+        return table.changes(wanted, among=among)
 
     def headers(self, services: DataFrame) -> DataFrame:
-        return materialize(self.source["services"].join(services, "service_id", "semi"))
+        ids = hashed(services.select("service_id"))
+        return materialize(self.source["services"].join(ids, "service_id", "semi"))
 
     def incident_days(self, table: TableEditor) -> DataFrame:
         """A ``date_key`` for the incidents whose day has entered the calendar."""
@@ -150,12 +155,18 @@ class DimensionSync:
         """Place again the services that are absent, differ from the snapshot or lose their site."""
         snapshot = self.warehouse[SNAPSHOT].select("service_id", *TABLES[SNAPSHOT].parents)
         shared = [column for column in snapshot.columns if column in table.stored.columns]
-        settled = table.stored
-        for losing in self._losing_keys(table.stored):
-            settled = settled.join(losing, "service_id", "anti")
-        scope = materialize(snapshot.join(settled, shared, "anti"))
+        stored = table.stored.select("service_id", F.struct("*").alias("stored"))
+        paired = snapshot.join(hashed(stored), "service_id", "left")
+        settled = F.expr(" AND ".join(f"{column} = stored.{column}" for column in shared))
+        if losing := self._losing_keys(table.stored):
+            ids = union_all(rows.select("service_id") for rows in losing)
+            paired = flag_membership(paired, ids, "service_id", losing=F.lit(True))
+            settled &= ~F.col("losing")
+        unsettled = materialize(paired.where(~settled.eqNullSafe(True)))
+        scope = unsettled.select(*snapshot.columns)
+        among = unsettled.where(F.isnotnull("stored")).select("stored.*")
         tables, link = ChainMap({SNAPSHOT: scope}, self._staying), self.warehouse.options.link
-        return table.changes(facts.demand_rows(self.source, tables, link), scope)
+        return table.changes(facts.demand_rows(self.source, tables, link), scope, among)
 
     @cached_property
     def _departing(self) -> dict[str, DataFrame]:

@@ -44,16 +44,20 @@ class TableEditor:
         checksums = self._notes.get("checksums", {})
         return {name: checksums.get(name) for name in self._notes.get("loads", [])}
 
-    def changes(self, wanted: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+    def changes(
+        self, wanted: DataFrame, scope: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """What it takes to store ``wanted``, which has one row per id. Null equals null.
 
-        Stored rows whose id is in ``scope`` but not in ``wanted`` are removed.
+        Stored rows whose id is in ``scope`` but not in ``wanted`` are removed. If the stored rows
+        of all these ids are at hand, pass them as ``among``, and the table is not read again.
         """
         values = F.struct(*self.values.names)
         after = conform(wanted, self.values).withColumn("removed", F.lit(False))
         if scope is not None:
             after = scope.select(self.id).join(after, self.id, "left").fillna(True, "removed")
-        before = self.stored.select(self.id, self.key, values.alias("before"))
+        stored = self.stored if among is None else among
+        before = stored.select(self.id, self.key, values.alias("before"))
         differs = F.when(F.col("removed"), F.isnotnull(self.key)).otherwise(
             ~values.eqNullSafe(F.col("before"))
         )
@@ -71,14 +75,11 @@ class TableEditor:
         if load is None and changes.isEmpty():
             return False
         is_new = F.isnull(self.key)
-        inserted = number_rows(
-            changes.where(is_new).drop(self.key), [self.id], self.key, self._last_key() + 1
-        )
-        rows = (
-            changes.where(~is_new)
-            .unionByName(inserted)
-            .withColumn("load_date", F.lit(load_date))
-        )
+        rows, inserted = changes.where(~is_new), changes.where(is_new).drop(self.key)
+        if not inserted.isEmpty():
+            first_key = self._last_key() + 1
+            rows = rows.unionByName(number_rows(inserted, [self.id], self.key, first_key))
+        rows = rows.withColumn("load_date", F.lit(load_date))
         loads = {**self.loads, **(load or {})}
         notes = {**self._notes, "loads": list(loads), "checksums": loads}
         self._table.upsert(rows, [self.key], notes, delete_if=F.col("removed"))

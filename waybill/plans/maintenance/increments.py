@@ -123,7 +123,7 @@ class _Load(DimensionSync):
         """Combine the new rows' fold with the stored one, and look up unsettled keys again."""
         fresh = self._fold
         logged_again = table.stored.join(fresh, "service_id", "semi").select(*FOLD_COLUMNS)
-        others = self.unsettled(table).join(fresh, "service_id", "anti")
+        others = self.unsettled(table).select(*FOLD_COLUMNS).join(fresh, "service_id", "anti")
         fold = materialize(combine_folds(union_all([fresh, logged_again, others])))
         return self.snapshot_of(table, fold)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waybill.operators.joins import hashed
 from waybill.operators.shaping import conform
 from waybill.sources.files import Folder, Journal
 
@@ -226,7 +227,8 @@ class StoredTable:
             .where((F.col("_age") == 1) & ~F.col("_deleted"))
             .select(*base.columns)
         )
-        return changed.unionByName(base.join(changes, version.key, "anti"))
+        overlaid = hashed(changes.select(*version.key))
+        return changed.unionByName(base.join(overlaid, version.key, "anti"))
 
 
 def _change_schema(version: _Version) -> StructType:
