@@ -111,7 +111,8 @@ def test_settled_rows_are_compared_at_most_once(spark, make_source):
     )
     warehouse = load_tables(spark, source, [DAILY])
     sync = DimensionSync(warehouse, open_source(spark, source), {}, NOW)
-    for name, step, whole_tables in ((SNAPSHOT, sync.snapshot, 0), (DAILY, sync.demand, 2)):
+    # The snapshot's step shuffles only the source's headers, and the demand's its two facts.
+    for name, step, whole_tables in ((SNAPSHOT, sync.snapshot, 1), (DAILY, sync.demand, 2)):
         with without_broadcasts(spark), stage_metric(spark, "shuffleWriteRecords") as shuffled:
             assert tuples(step(TableEditor(warehouse, name))) == []
         assert sum(shuffled) // services == whole_tables
