@@ -21,7 +21,7 @@ class CleanEvents(StreamJob):
         return StoredTable(self.spark, f"{self.target}/quarantine")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        events = first_sightings(timed_events(stream).drop("second"))
+        events = first_sightings(timed_events(stream).drop("second"), self.has_timed_sightings())
         unusable = stream.where(~is_usable().eqNullSafe(True)).select(F.struct("*").alias("raw"))
         return events.unionByName(unusable, allowMissingColumns=True)
 
@@ -45,8 +45,8 @@ class HourlyActivity(StreamJob):
             hour_start(F.col("event_at")).alias("hour_start"), "status_id", "service_id"
         )
         rows = visits.selectExpr("*", "1 AS log_rows", "0 AS services")
-        newcomers = first_sightings(visits).selectExpr("*", "0 AS log_rows", "1 AS services")
-        return rows.unionByName(newcomers)
+        newcomers = first_sightings(visits, self.has_timed_sightings())
+        return rows.unionByName(newcomers.selectExpr("*", "0 AS log_rows", "1 AS services"))
 
     def store(self, changes: DataFrame, notes: Notes) -> None:
         sums = [F.sum(count).alias(count) for count in ("log_rows", "services")]

@@ -4,14 +4,16 @@ Log rows can arrive months late and still have to count, so no job sets a waterm
 therefore never evicted, and is kept on disk in RocksDB. A batch updates and writes only the keys
 that it touches; the fixed tables that it is joined to are scanned each time.
 
-A task holds in memory the keys that one batch brings to its state partition. So the partitions are
-fitted to the data, and a backlog that would overfill them is taken in several batches.
+An aggregate holds in memory the keys that one batch brings to a state partition. So the partitions
+are fitted to the data, and a backlog that would overfill them is taken in several batches.
 """
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,6 +80,7 @@ class StreamJob(ABC):
         self.source = source
         self.target = target.rstrip("/")
         self.table = StoredTable(spark, f"{self.target}/table")
+        self._layout = Journal(spark, f"{self.target}/layout")
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -123,10 +126,13 @@ class StreamJob(ABC):
         changes.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(changes.schema).parquet(folder)
 
+    def has_timed_sightings(self) -> bool:
+        """Whether the stream was begun with the ``timed`` state of :func:`first_sightings`."""
+        return (self._layout.latest() or {}).get("timed_sightings", True)
+
     def _state_partitions(self, options: StreamOptions) -> int:
         """The partitions of the saved state, or enough for the waiting files if there is none."""
-        layout = Journal(self.spark, f"{self.target}/layout")
-        if recorded := layout.latest():
+        if recorded := self._layout.latest():
             return recorded["partitions"]
         partitions = options.state_partitions or shuffle_partitions(self.spark)
         if Folder(self.spark, f"{self.target}/progress").exists():
@@ -134,7 +140,7 @@ class StreamJob(ABC):
         inbox = Folder(self.spark, self.inbox)
         waiting = inbox.size() if inbox.exists() else 0
         partitions = max(partitions, math.ceil(HEADROOM * waiting / BATCH_BYTES_PER_PARTITION))
-        layout.append({"partitions": partitions})
+        self._layout.append({"partitions": partitions, "timed_sightings": False})
         return partitions
 
     def _handle(self, changes: DataFrame, batch: int) -> None:
@@ -158,12 +164,17 @@ def holds_batch(table: StoredTable, notes: Notes) -> bool:
     return last.get("batch") == notes["batch"]
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+def first_sightings(stream: DataFrame, timed: bool = False) -> DataFrame:
     """Each different row of a stream once, in the batch in which it first appears.
 
-    ``dropDuplicates`` would shuffle every copy to its key's task. An aggregate merges the copies
-    first, and a row is new as long as all its sightings carry one batch's timestamp.
+    Rows meet the state one by one, so no task gathers them, however large the files or the batch.
+
+    Spark resumes a state only with the operator that saved it. ``timed`` is for streams begun with
+    an aggregate, in which a row is new as long as all its sightings carry one batch's timestamp.
+    There a task holds every different row that it reads.
     """
+    if not timed:
+        return _without_nearby_copies(stream).dropDuplicates()
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*stream.columns)
@@ -171,3 +182,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
         .where("_new")
         .drop("_new")
     )
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Merge the copies in each Arrow batch, so that a flood of one row never reaches one task."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge, rows.schema)
